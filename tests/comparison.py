@@ -39,9 +39,8 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame |
     assert len(got) == len(wanted), f"got {len(got)} rows, expected {len(wanted)}"
 
 
-def assert_matches_sql(result: DataFrame, statement: str, data_dir: str):
+def assert_matches_sql(actual: pa.Table, statement: str, data_dir: str):
     """The same column names, types and rows as the statement gives over the shop tables."""
-    actual = result.toArrow()
     with connect(data_dir) as connection:
         expected = connection.sql(statement).to_arrow_table()
     assert _columns(actual) == _columns(expected), f"{_columns(actual)} != {_columns(expected)}"

@@ -1,0 +1,211 @@
+"""The command line: one subcommand for each job."""
+
+import argparse
+import datetime
+import inspect
+import logging
+from collections.abc import Callable, Mapping, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillworks.plans import analysis, archive_upkeep, curation, publishing, sample_data
+from tillworks.registry import all_queries
+from tillworks.reports.leaders import preview
+from tillworks.session import build_session
+from tillworks.sources import jsonl
+from tillworks.sources.topics import FileTopic, KafkaTopic, Topic
+from tillworks.streaming import (
+    archive,
+    customers,
+    dashboard,
+    dead_letters,
+    landing,
+    metrics,
+    products,
+    settlement,
+)
+from tillworks.streaming.sinks import DEFAULT_INTERVAL, Destination, wait_for
+
+Command = Callable[[SparkSession, argparse.Namespace], None]
+
+# The streams that need nothing but the topic and a destination.
+TOPIC_STREAMS = {
+    "archive": archive.start_archive,
+    "deduplicated-archive": archive.start_deduplicated_archive,
+    "dead-letters": dead_letters.start_dead_letters,
+    "metrics": metrics.start_exact_metrics,
+    "platform-totals": metrics.start_platform_totals,
+    "leaderboard": products.start_leaderboard,
+    "segments": customers.start_segments,
+    "sessions": customers.start_sessions,
+    "failure-alerts": customers.start_failure_alerts,
+    "settlement": settlement.start_settlement,
+}
+
+
+def generate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write sample transactions as JSON Lines."""
+    accounts = sample_data.make_customers(spark, args.customers, args.seed, args.as_of)
+    catalog = sample_data.make_products(spark, args.products, args.seed)
+    sample_data.write_sample(accounts, catalog, args.output, args.rows, args.seed, args.as_of)
+
+
+def curate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Clean JSON Lines transactions into the curated table."""
+    _show({"curated": preview(curation.run_curation(spark, args.input, args.curated).table)})
+
+
+def analyze(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Curate JSON Lines transactions and store the six standard reports."""
+    _show(analysis.first_rows(analysis.run_analysis(spark, args.input, args.curated, args.reports)))
+
+
+def views(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show the archive's count and the leading rows of each stored report."""
+    _show(analysis.read_views(spark, args.reports, args.archive))
+
+
+def publish(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Send JSON Lines transactions to the topic."""
+    rows = jsonl.read_transactions(spark, args.input)
+    if args.as_events:
+        rows = publishing.as_events(rows, _now(), args.seed)
+    publishing.publish(rows, _topic(args))
+
+
+def live(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Archive the topic and show its sliding-window category metrics."""
+    dashboard.start_dashboard(
+        spark,
+        _topic(args),
+        Destination(args.archive, f"{args.checkpoints}/archive", None, args.until_drained),
+        Destination(args.metrics, f"{args.checkpoints}/metrics", args.interval, args.until_drained),
+        display=dashboard.print_changes,
+    ).wait()
+
+
+def stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run one stream from the topic into a table."""
+    wait_for(TOPIC_STREAMS[args.job](_topic(args).stream(spark), _destination(args)))
+
+
+def watch(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Curate JSON Lines files as they land."""
+    wait_for(landing.start_curation(jsonl.watch_landing(spark, args.landing), _destination(args)))
+
+
+def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add the retained messages that the archive lacks."""
+    _show({"archive": archive_upkeep.backfill(_topic(args).replay(spark), args.archive)})
+
+
+def compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the archive's small files."""
+    _show({"archive": archive_upkeep.compact(spark, args.archive, args.rows_per_file)})
+
+
+def query(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a named query over a folder of shop tables."""
+    result = all_queries()[args.name](spark, args.data)
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        _show({args.name: result})
+
+
+def build_parser() -> argparse.ArgumentParser:
+    """The parser for all subcommands."""
+    parser = argparse.ArgumentParser(prog="tillworks", description="Analytics for shop transactions.")
+    parser.add_argument("--master", help="Spark master; by default that of spark-submit, or local")
+    commands = parser.add_subparsers(required=True, metavar="command")
+
+    def add(command: Command, *paths: str, parents=(), **options) -> argparse.ArgumentParser:
+        summary = inspect.getdoc(command)
+        added = commands.add_parser(
+            command.__name__, help=summary, description=summary, parents=parents, **options
+        )
+        added.set_defaults(command=command)
+        for path in paths:
+            added.add_argument(f"--{path}", required=True, metavar="PATH")
+        return added
+
+    topic, trigger = _topic_options(), _trigger_options()
+
+    generating = add(generate, "output")
+    generating.add_argument("--rows", type=int, default=5000)
+    generating.add_argument("--customers", type=int, default=100)
+    generating.add_argument("--products", type=int, default=50)
+    generating.add_argument("--seed", type=int, default=0)
+    generating.add_argument(
+        "--as-of", type=datetime.datetime.fromisoformat, default=_now(), help="UTC; by default now"
+    )
+    add(curate, "input", "curated")
+    add(analyze, "input", "curated", "reports")
+    add(views, "reports", "archive")
+    sending = add(publish, "input", parents=[topic])
+    sending.add_argument("--as-events", action="store_true", help="add event fields and flash sales")
+    sending.add_argument("--seed", type=int, default=0)
+    add(live, "archive", "metrics", "checkpoints", parents=[topic, trigger])
+    streaming = add(stream, "table", "checkpoint", parents=[topic, trigger])
+    streaming.add_argument("job", choices=TOPIC_STREAMS)
+    add(watch, "landing", "table", "checkpoint", parents=[trigger])
+    add(backfill, "archive", parents=[topic])
+    compacting = add(compact, "archive")
+    compacting.add_argument("--rows-per-file", type=int, default=archive_upkeep.ROWS_PER_FILE)
+
+    named = all_queries()
+    listing = "\n".join(f"  {name}: {inspect.getdoc(function)}" for name, function in named.items())
+    querying = add(
+        query, "data", epilog=f"queries:\n{listing}", formatter_class=argparse.RawTextHelpFormatter
+    )
+    querying.add_argument("name", choices=named, metavar="name")
+    querying.add_argument("--output", metavar="PATH", help="write to this new Parquet folder")
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run one subcommand in a session of its own."""
+    args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("tillworks").setLevel(logging.INFO)
+    with build_session(f"tillworks {args.command.__name__}", args.master) as spark:
+        args.command(spark, args)
+
+
+def _topic_options() -> argparse.ArgumentParser:
+    options, default = argparse.ArgumentParser(add_help=False), KafkaTopic()
+    options.add_argument("--brokers", default=default.brokers)
+    options.add_argument("--topic", default=default.name)
+    options.add_argument("--starting-offsets", default=default.starting_offsets)
+    options.add_argument("--kafka-option", action="append", default=[], metavar="KEY=VALUE")
+    options.add_argument("--topic-folder", metavar="PATH", help="use this folder instead of Kafka")
+    return options
+
+
+def _trigger_options() -> argparse.ArgumentParser:
+    options = argparse.ArgumentParser(add_help=False)
+    usual = f"by default {DEFAULT_INTERVAL}, and {archive.ARCHIVE_INTERVAL} for an archive"
+    options.add_argument("--interval", help=f"time between triggers; {usual}")
+    options.add_argument("--until-drained", action="store_true", help="stop when caught up")
+    return options
+
+
+def _topic(args: argparse.Namespace) -> Topic:
+    if args.topic_folder:
+        return FileTopic(args.topic_folder)
+    options = dict(option.split("=", 1) for option in args.kafka_option)
+    return KafkaTopic(args.brokers, args.topic, args.starting_offsets, options)
+
+
+def _destination(args: argparse.Namespace) -> Destination:
+    return Destination(args.table, args.checkpoint, args.interval, args.until_drained)
+
+
+def _now() -> datetime.datetime:
+    return datetime.datetime.now(datetime.timezone.utc)
+
+
+def _show(results: Mapping[str, DataFrame]) -> None:
+    for name, result in results.items():
+        print(name)
+        result.show(50, truncate=False)

@@ -22,8 +22,26 @@ def utf8_text(value: str) -> Column:
     return F.expr(f"try_validate_utf8(CAST({value} AS STRING))")
 
 
+def may_hold(value: str, word: str) -> Column:
+    """Whether JSON bytes can hold a lower-case word: they spell it out, or escape some such letter.
+
+    This is far cheaper than parsing, and never false for text that does hold the word.
+    """
+    signs = (word, r"\u006", r"\u007")
+    return F.expr(" OR ".join(f"contains(string({value}), r'{sign}')" for sign in signs))
+
+
+def with_unread(schema: StructType) -> StructType:
+    """`schema` and the `UNREAD` field."""
+    return extend(schema, **{UNREAD: StringType()})
+
+
 def parse_object(text: Column | str, schema: StructType) -> Column:
-    """The fields of `schema` as a struct. Take them out of it with `typed_fields`."""
+    """The fields of `schema` as a struct. Take them out of it with `typed_fields`.
+
+    Spark salvages the first fields of some malformed text, just as it does around a mistyped field.
+    So text that was partly unread has to pass `is_object` before its fields can be trusted.
+    """
     return F.from_json(text, schema, READ_OPTIONS)
 
 
@@ -49,7 +67,7 @@ def typed_fields(parsed: str, text: str, schema: StructType) -> list[str]:
 
 def is_object(text: Column | str) -> Column:
     """Whether the text is one complete JSON object. Never null."""
-    outcome = parse_object(text, extend(StructType(), **{UNREAD: StringType()}))
+    outcome = parse_object(text, with_unread(StructType()))
     return outcome.eqNullSafe(F.struct(F.lit(None).cast("string").alias(UNREAD)))
 
 

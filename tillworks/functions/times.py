@@ -55,6 +55,11 @@ def utc_hour(instant: str) -> Column:
     return F.expr(f"CAST(pmod({_slot_sql(instant, SECONDS_PER_HOUR)}, 24) AS INT)")
 
 
+def monday_of(date: str) -> Column:
+    """The first day of a date's week."""
+    return F.trunc(date, "week")
+
+
 def hour_label(instant: str) -> Column:
     """The UTC hour of an instant as `yyyy-MM-dd-HH`, fit for the name of a folder."""
     return F.format_string("%s-%02d", utc_date(instant).cast("string"), utc_hour(instant))

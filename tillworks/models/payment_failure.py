@@ -44,8 +44,11 @@ class FailureModel:
         """
         examples = (
             _with_features(payments.where(has_status(COMPLETED, FAILED)))
-            .groupBy(*_FEATURES, has_status(FAILED).alias("label"))
-            .agg(F.expr("double(count(*)) AS weight"))
+            .groupBy(*_FEATURES)
+            .agg(
+                F.avg(has_status(FAILED).cast("double")).alias("label"),
+                F.count("*").cast("double").alias("weight"),
+            )
         )
         return cls(fit_logistic(examples, _NUMERIC, _CATEGORICAL))
 

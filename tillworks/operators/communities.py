@@ -1,9 +1,10 @@
 """Communities in a two-sided graph, by label propagation that raises bipartite modularity.
 
-See Barber and Clark, "Detecting network communities by propagating labels under constraints"
-(2009). Plain propagation lets hubs pull everything into one community. Here a node joins the
-community that it has the most edges to beyond what that community's size would explain. The sides
-move in turn, so all nodes of one side can move at once and modularity never falls.
+Plain propagation lets hubs pull everything into one community. Here a node joins the community that
+it has the most edges to beyond what that community's size would explain. The sides move in turn, so
+all nodes of one side can move at once and modularity never falls. Communities that single moves
+cannot unite are merged in pairs. See Liu and Murata, "An Efficient Algorithm for Optimizing
+Bipartite Modularity in Bipartite Networks" (2010).
 """
 
 from dataclasses import dataclass
@@ -14,10 +15,13 @@ from pyspark.sql import functions as F
 from tillworks.operators.skew import HotKeys, lookup
 from tillworks.sources.scratch import materialize, materialize_measured
 
+# Labels are hashes. Scaled down to almost nothing, they settle ties the same way on every run.
+_TIE_BREAK = "1e-28"
+
 
 @dataclass(frozen=True)
 class Communities:
-    """Each side's nodes with their `label` and `degree`, and the modularity of that split."""
+    """Each side's nodes with their `degree` and `label`, and the modularity of that split."""
 
     left: DataFrame
     right: DataFrame
@@ -31,41 +35,84 @@ def find_communities(
 
     Passes stop when one gains less than `min_gain`. Every community has a right node.
     """
-    edges, seen = materialize_measured(edges, weight=F.sum("weight"))
-    total = seen["weight"] or 1.0
-    hubs = {side: HotKeys(edges, [side]) for side in (left, right)}
-
-    def follow(labels: DataFrame, side: str, other_side: str) -> tuple[DataFrame, float]:
-        volumes = labels.groupBy("label").agg((F.sum("degree") / total).alias("volume"))
-        offers = lookup(labels.select(other_side, "label"), volumes, ["label"])
-        ties = (
-            lookup(edges, offers, [other_side], hot=hubs[other_side])
-            .groupBy(side, "label", "volume")
-            .agg(F.sum("weight").alias("tie"))
-        )
-        chosen = _best_labels(lookup(ties, degrees[side], [side], hot=hubs[side]), side)
-        stored, measured = materialize_measured(chosen, gain=F.sum("gain"))
-        return stored.drop("gain"), (measured["gain"] or 0.0) / total
-
-    degrees = {
-        side: materialize(edges.groupBy(side).agg(F.sum("weight").alias("degree")))
-        for side in (left, right)
-    }
-    rights = degrees[right].withColumn("label", F.xxhash64(right))
-    lefts, modularity = follow(rights, left, right)
+    graph = _Graph(edges, left, right)
+    rights = graph.degrees[right].withColumn("label", F.xxhash64(right))
+    lefts, modularity = graph.follow(rights, left)
     for _ in range(max_passes):
-        rights, _ = follow(lefts, right, left)
-        lefts, reached = follow(rights, left, right)
+        rights = graph.merge(lefts, graph.follow(lefts, right)[0])
+        lefts, reached = graph.follow(rights, left)
         gain, modularity = reached - modularity, reached
         if gain < min_gain:
             break
     return Communities(lefts, rights, modularity)
 
 
-def _best_labels(ties: DataFrame, side: str) -> DataFrame:
-    # Labels are hashes. Scaled down to almost nothing, they settle ties the same way on every run.
-    return (
-        ties.withColumn("gain", F.expr("tie - degree * volume"))
-        .groupBy(side, "degree")
-        .agg(F.expr("max_by(label, gain / degree + label * 1e-28) AS label"), F.expr("max(gain) gain"))
-    )
+class _Graph:
+    """The stored edges, each with the degrees of its two ends."""
+
+    def __init__(self, edges: DataFrame, left: str, right: str):
+        edges, seen = materialize_measured(edges, weight=F.sum("weight"))
+        self.total = float(seen["weight"] or 1)
+        self.left, self.right = left, right
+        self.hubs = {side: HotKeys(edges, [side]) for side in (left, right)}
+        self.degrees = {
+            side: materialize(edges.groupBy(side).agg(F.sum("weight").alias("degree")))
+            for side in (left, right)
+        }
+        for side, degrees in self.degrees.items():
+            edges = self._attach(edges, degrees.toDF(side, f"{side}_degree"), side)
+        self.edges = materialize(edges)
+
+    def follow(self, opposite: DataFrame, side: str) -> tuple[DataFrame, float]:
+        """The best labels for `side`, given those of the `opposite` side, and their modularity."""
+        other = self.left if side == self.right else self.right
+        volumes = opposite.groupBy("label").agg((F.sum("degree") / self.total).alias("volume"))
+        offers = materialize(lookup(opposite.select(other, "label"), volumes, ["label"]))
+        choices = (
+            self._attach(self.edges, offers, other)
+            .groupBy(side, F.col(f"{side}_degree").alias("degree"), "label", "volume")
+            .agg(F.sum("weight").alias("tie"))
+            .groupBy(side, "degree")
+            .agg(
+                F.expr(f"max_by(label, tie / degree - volume + label * {_TIE_BREAK}) AS label"),
+                F.expr("max(tie - degree * volume) AS gain"),
+            )
+        )
+        stored, seen = materialize_measured(choices, gain=F.zeroifnull(F.sum("gain")))
+        return stored.drop("gain"), seen["gain"] / self.total
+
+    def merge(self, lefts: DataFrame, rights: DataFrame) -> DataFrame:
+        """The right labels, after uniting each two communities that gain most from each other."""
+        labelled = self._attach(self.edges, lefts.selectExpr(self.left, "label AS a"), self.left)
+        labelled = self._attach(labelled, rights.selectExpr(self.right, "label AS b"), self.right)
+        pairs = materialize(
+            labelled.where("a <> b")
+            .groupBy(F.expr("least(a, b) AS a"), F.expr("greatest(a, b) AS b"))
+            .agg((F.sum("weight") / self.total).alias("tie"))
+        )
+        volumes = (
+            lefts.selectExpr("label", "degree AS left", "0 AS right")
+            .union(rights.selectExpr("label", "0", "degree"))
+            .groupBy("label")
+            .agg(F.sum("left") / self.total, F.sum("right") / self.total)
+        )
+        weighed = pairs
+        for end in ("a", "b"):
+            ends = volumes.toDF(end, f"{end}_left", f"{end}_right")
+            weighed = lookup(weighed, ends, [end], hot=HotKeys(pairs, [end]))
+        unions = (
+            weighed.withColumn("gain", F.expr("tie - a_left * b_right - b_left * a_right"))
+            .where("gain > 0")
+            .withColumn("suitor", F.expr("explode(array(a, b))"))
+            .groupBy("suitor")
+            .agg(F.expr("max(struct(gain, a, b)) AS best"))
+            .groupBy(F.expr("best.b AS label"), F.expr("best.a AS united"))
+            .count()
+            .where("count = 2")
+        )
+        return lookup(rights, materialize(unions), ["label"], "left").selectExpr(
+            self.right, "degree", "coalesce(united, label) AS label"
+        )
+
+    def _attach(self, edges: DataFrame, nodes: DataFrame, side: str) -> DataFrame:
+        return lookup(edges, nodes, [side], hot=self.hubs[side])

@@ -3,18 +3,32 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillworks.functions.evaluation import once
-from tillworks.functions.json_text import parse_object, typed_fields, utf8_text, write_object
+from tillworks.functions.json_text import (
+    UNREAD,
+    is_object,
+    may_hold,
+    parse_object,
+    typed_fields,
+    utf8_text,
+    with_unread,
+    write_object,
+)
 from tillworks.functions.rules import COMPLETED, has_status
 from tillworks.schemas import PAYLOAD, TRANSACTION
 
 
 def parse_column(rows: DataFrame, column: str, schema: StructType) -> DataFrame:
     """Put the fields of the JSON in a text or binary column before the existing columns."""
-    parsed = rows.withColumn("parsed", once(parse_object(utf8_text(column), schema)))
-    return parsed.selectExpr(*typed_fields("parsed", f"string({column})", schema), *rows.columns)
+    unread = F.expr(f"attempt.{UNREAD}")
+    return (
+        rows.withColumn("attempt", once(parse_object(utf8_text(column), with_unread(schema))))
+        .withColumn("parsed", once(F.when(unread.isNull() | is_object(unread), F.expr("attempt"))))
+        .selectExpr(*typed_fields("parsed", f"string({column})", schema), *rows.columns)
+    )
 
 
 def decode(records: DataFrame, fields: Sequence[str] = tuple(PAYLOAD.names)) -> DataFrame:
@@ -28,7 +42,8 @@ def completed(records: DataFrame, fields: Sequence[str] = tuple(PAYLOAD.names))
     The live side checks only the status, so unlike curated sales these may have a negative amount
     or no customer. Unreadable records have no status and drop out.
     """
-    return decode(records, [*fields, "status"]).where(has_status(COMPLETED)).drop("value")
+    candidates = records.where(may_hold("value", COMPLETED))
+    return decode(candidates, [*fields, "status"]).where(has_status(COMPLETED)).drop("value")
 
 
 def decode_lines(lines: DataFrame) -> DataFrame:

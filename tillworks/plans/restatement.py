@@ -1,20 +1,23 @@
 """Keeping the daily report current as deliveries of sales arrive, late ones included.
 
-Exact buyer counts cannot be added up, so a date that gains sales is recomputed. Its sales are kept
-in a folder of their own, and a refresh reads only the folders of the dates that it touches.
+Exact buyer counts cannot be added up, so a date that gains sales is recomputed. Sales are kept by
+delivery and week, and a refresh reads only the weeks of the dates that it touches.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
 
 from tillworks.functions.money import buyers, orders, revenue
+from tillworks.functions.times import monday_of
 from tillworks.operators.calendar import latest_date
 from tillworks.operators.curation import clean
 from tillworks.operators.messages import decode_lines
 from tillworks.registry import query
+from tillworks.schemas import extend
 from tillworks.sources import tables
-from tillworks.sources.parquet import in_folders_of, latest_by, read_table, replace_folders, upsert
-from tillworks.sources.scratch import persisted, scratch_folder
+from tillworks.sources.parquet import among_values_of, latest_by, read_table, upsert, write_folders
+from tillworks.sources.scratch import scratch_folder
 
 _DATE = "transaction_date"
 _REPORT_SCHEMA = (
@@ -31,15 +34,15 @@ def refresh_daily_report(sales: DataFrame, delivery: int, store_path: str) -> Da
     """
     spark = sales.sparkSession
     delivered = sales.select(
-        "transaction_id", "customer_id", "total_amount", _DATE, F.lit(delivery).alias("delivery")
+        "transaction_id", "customer_id", "total_amount", _DATE, monday_of(_DATE).alias("week")
     )
-    with persisted(delivered):
-        touched = in_folders_of(delivered, _DATE)
-        replace_folders(delivered, f"{store_path}/sales", _DATE, "delivery")
+    delivery_path = f"{store_path}/sales/delivery={delivery}"
+    write_folders(delivered, delivery_path, "week", mode="overwrite")
+    delivered = read_table(spark, delivery_path, delivered.schema)
 
     restated = (
-        read_table(spark, f"{store_path}/sales", delivered.schema)
-        .where(touched)
+        read_table(spark, f"{store_path}/sales", extend(delivered.schema, delivery=IntegerType()))
+        .where(among_values_of(delivered, "week", _DATE))
         .groupBy(_DATE)
         .agg(
             revenue().alias("daily_revenue"),

@@ -65,7 +65,7 @@ def compare_amounts(
         usable = has_status(COMPLETED) & F.isnotnull("transaction_id") & is_finite("total_amount")
         return rows.where(usable).selectExpr("transaction_id", f"total_amount AS {name}")
 
-    streamed = messages.decode(records, ["transaction_id", "total_amount", "status"])
+    streamed = messages.completed(records, ["transaction_id", "total_amount"])
     outcome = (
         F.when(F.isnull("stream_amount"), "batch_only")
         .when(F.isnull("batch_amount"), "stream_only")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.evaluation import overall_max
 from tillworks.functions.money import revenue, spend_segment, sum_where, to_cents
-from tillworks.functions.times import parse_date, seconds_between
+from tillworks.functions.times import monday_of, parse_date, seconds_between
 from tillworks.operators import running
 from tillworks.operators.calendar import every_day
 from tillworks.operators.quantiles import GROUP_SIZE, values_at_ranks
@@ -71,7 +71,7 @@ def quintile_scores(dated_sales: DataFrame) -> DataFrame:
 
 def weekly_cohorts(dated_sales: DataFrame) -> DataFrame:
     """How many of the customers who first bought in one week buy again in each later week."""
-    monday = F.expr("date_sub(transaction_date, weekday(transaction_date))")
+    monday = monday_of("transaction_date")
     weeks = dated_sales.groupBy("customer_id", monday.alias("week")).agg(revenue().alias("spend"))
     cohorts = (
         weeks.withColumn("cohort_week", F.min("week").over(Window.partitionBy("customer_id")))

@@ -40,7 +40,7 @@ def roll_up_buyers(sketches: DataFrame) -> DataFrame:
     """Buyers per category by day, by week and for all time, from the daily sketches alone."""
     periods = """stack(3,
         'day', transaction_date,
-        'week', date_sub(transaction_date, weekday(transaction_date)),
+        'week', trunc(transaction_date, 'week'),
         'all', NULL
     ) AS (grain, period_start)"""
     return (

@@ -69,7 +69,7 @@ def daily_sales_of_both(transactions: DataFrame, records: DataFrame) -> DataFram
     """
     columns = ("transaction_id", "transaction_date", "customer_id", "total_amount")
     history = clean(transactions).select(*columns)
-    streamed = clean(messages.decode(records, [*columns, *SALE_FIELDS]))
+    streamed = clean(messages.completed(records, [*columns, *SALE_FIELDS]))
     # A sale without an id forms a group of its own, under the place of its record.
     grouped = streamed.selectExpr(
         "*",

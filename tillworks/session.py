@@ -1,6 +1,7 @@
 """A Spark session for running the jobs on their own. Every job also accepts the caller's."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -25,14 +26,16 @@ def local_defaults(spark: SparkSession) -> dict[str, str]:
     """Settings that suit one machine better than Spark's defaults; none on a cluster."""
     if not is_local(spark):
         return {}
+    cores = str(spark.sparkContext.defaultParallelism)
     return {
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.shuffle.partitions": cores,
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
         # On a local disk, the default manager starts several processes for each file it commits.
         "spark.sql.streaming.checkpointFileManagerClass": _RENAME_BASED_CHECKPOINTS,
     }
 
 
-def apply_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+def _apply_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
     """Set those of `defaults` that the user has not set, and return their keys."""
     unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
@@ -40,6 +43,17 @@ def apply_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str
     return unset
 
 
+@contextmanager
+def using_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Apply tuning settings for the length of a block. Any that the user has set prevail."""
+    applied = _apply_defaults(spark, defaults)
+    try:
+        yield
+    finally:
+        for key in applied:
+            spark.conf.unset(key)
+
+
 def build_session(
     name: str = "tillworks",
     master: str | None = None,
@@ -48,5 +62,5 @@ def build_session(
     """Create or reuse a session. Without `master`, the one given to spark-submit applies."""
     builder = SparkSession.builder.appName(name).config(map={**_DEFAULTS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    apply_defaults(spark, local_defaults(spark))
+    _apply_defaults(spark, local_defaults(spark))
     return spark

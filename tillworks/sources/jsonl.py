@@ -10,14 +10,17 @@ from tillworks.functions.evaluation import once
 from tillworks.functions.json_text import (
     READ_OPTIONS,
     UNREAD,
+    is_object,
     parse_object,
     typed_fields,
+    with_unread,
     write_object,
 )
 from tillworks.functions.times import utc_date
 from tillworks.schemas import TRANSACTION, extend
+from tillworks.sources.parquet import write_folders
 
-_FILE_SCHEMA = extend(TRANSACTION, **{UNREAD: StringType()})
+_FILE_SCHEMA = with_unread(TRANSACTION)
 _LANDING_SCHEMA = extend(_FILE_SCHEMA, drop_date=DateType(), file_name=StringType())
 _FILE_OPTIONS = {**READ_OPTIONS, "mode": "PERMISSIVE", "allowNonNumericNumbers": "false"}
 
@@ -52,7 +55,8 @@ def _typed(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     "NaN" by refusing a bare one too. So the few lines that it objects to get a second reading.
     """
     first_reading = F.expr(f"struct({', '.join(TRANSACTION.names)})")
-    parsed = F.when(F.isnull(UNREAD), first_reading).otherwise(parse_object(UNREAD, TRANSACTION))
+    second_reading = parse_object(UNREAD, TRANSACTION)
+    parsed = F.when(F.isnull(UNREAD), first_reading).when(is_object(UNREAD), second_reading)
     return lines.select(once(parsed).alias("parsed"), UNREAD, *keep).selectExpr(
         *typed_fields("parsed", UNREAD, TRANSACTION), *keep
     )
@@ -71,4 +75,4 @@ def export_lines(lines: DataFrame, path: str) -> None:
 def land_lines(lines: DataFrame, path: str) -> None:
     """Add stored lines to a landing folder, under the day and the file name they came with."""
     origin = ("drop_date", "file_name")
-    lines.select("line", *origin).write.mode("append").partitionBy(*origin).text(path)
+    write_folders(lines.select("line", *origin), path, *origin, format="text", mode="append")

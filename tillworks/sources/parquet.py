@@ -12,12 +12,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillworks.session import using_defaults
 from tillworks.sources import files
 from tillworks.sources.scratch import persisted
 
 # Combines the stored rows of the affected folders with the changes, into the folders' new content.
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
+# Creating a file takes longer than filling a small one, so small folders get several tasks too.
+FOLDER_WRITE_DEFAULTS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+
 
 def read_table(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read a table of known schema. One that has not been written to yet is empty."""
@@ -31,20 +35,34 @@ def overwrite_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def replace_folders(rows: DataFrame, path: str, *folder_columns: str) -> None:
-    """Overwrite the partition folders that occur in `rows`, and leave all others alone.
+def write_folders(rows: DataFrame, path: str, *folder_columns: str, **options: str) -> None:
+    """Write one partition folder per value of the columns, with the options of `DataFrameWriter.save`.
 
     Rebalancing gathers a small folder's rows into one file and spreads a large one over many tasks.
     """
-    writer = rows.hint("rebalance", *folder_columns).write.partitionBy(*folder_columns)
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+    with using_defaults(rows.sparkSession, FOLDER_WRITE_DEFAULTS):
+        writer = rows.hint("rebalance", *folder_columns).write.format("parquet")
+        writer.save(path, partitionBy=list(folder_columns), **options)
+
+
+def replace_folders(rows: DataFrame, path: str, folder_column: str) -> None:
+    """Overwrite the partition folders that occur in `rows`, and leave all others alone."""
+    write_folders(rows, path, folder_column, mode="overwrite", partitionOverwriteMode="dynamic")
+
+
+def among_values_of(rows: DataFrame, *columns: str) -> Column:
+    """A filter of constants for the values that `rows` have, so that a scan can skip other folders.
+
+    It is meant for columns with few values, such as dates, hours and buckets.
+    """
+    found = rows.select(*columns).distinct().collect()
 
+    def among(column: str) -> Column:
+        values = {row[column] for row in found}
+        named = F.col(column).isin(sorted(values - {None}))
+        return named | F.isnull(column) if None in values else named
 
-def in_folders_of(rows: DataFrame, folder_column: str) -> Column:
-    """A filter for the partition folders that occur in `rows`, so that a scan skips the others."""
-    values = [row[0] for row in rows.select(folder_column).distinct().collect()]
-    named = F.col(folder_column).isin([value for value in values if value is not None])
-    return named | F.isnull(folder_column) if None in values else named
+    return reduce(and_, map(among, columns))
 
 
 def without_keys_of(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -68,5 +86,5 @@ def upsert(
         return
     with persisted(changes):
         table = spark.read.schema(changes.schema).parquet(path)
-        affected = table.where(in_folders_of(changes, folder_column))
+        affected = table.where(among_values_of(changes, folder_column))
         replace_folders(merge(affected, changes), path, folder_column)

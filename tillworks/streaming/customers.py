@@ -41,7 +41,7 @@ def start_segments(records: DataFrame, destination: Destination, buckets: int =
     nothing. A batch rewrites the folders of the customers it changes; `buckets` must stay the same
     for the life of the table.
     """
-    sales = messages.decode(records, ["transaction_id", *SALE_FIELDS]).where(is_sale())
+    sales = messages.completed(records, ["transaction_id", *SALE_FIELDS]).where(is_sale())
     totals = sales.groupBy("customer_id").agg(
         orders().alias("total_orders"),
         revenue().alias("total_spent"),

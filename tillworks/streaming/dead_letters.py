@@ -6,7 +6,14 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, StringType, StructType
 
 from tillworks.functions.evaluation import once
-from tillworks.functions.json_text import UNREAD, is_object, is_quoted, parse_object, utf8_text
+from tillworks.functions.json_text import (
+    UNREAD,
+    is_object,
+    is_quoted,
+    parse_object,
+    utf8_text,
+    with_unread,
+)
 from tillworks.functions.rules import STATUSES
 from tillworks.registry import query
 from tillworks.schemas import PAYLOAD, RECORD, extend
@@ -17,7 +24,7 @@ from tillworks.streaming.sinks import Destination, append_to, wait_for
 DEAD_LETTER = extend(RECORD, reason=StringType(), value_bytes=IntegerType())
 
 _CHECKED_FIELDS = ("status", "quantity", "unit_price", "total_amount", "is_flash_sale")
-_CHECKED = extend(StructType([PAYLOAD[name] for name in _CHECKED_FIELDS]), **{UNREAD: StringType()})
+_CHECKED = with_unread(StructType([PAYLOAD[name] for name in _CHECKED_FIELDS]))
 
 
 def faulty(records: DataFrame) -> DataFrame:

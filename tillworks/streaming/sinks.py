@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillworks.functions.times import hour_label
-from tillworks.session import apply_defaults, local_defaults
-from tillworks.sources.parquet import Merge, read_table, upsert
+from tillworks.session import local_defaults, using_defaults
+from tillworks.sources.parquet import FOLDER_WRITE_DEFAULTS, Merge, read_table, upsert
 from tillworks.sources.scratch import scratch_folder
 
 DEFAULT_INTERVAL = "10 seconds"
@@ -55,12 +55,9 @@ class Destination:
         else:
             writer = writer.trigger(processingTime=self.interval or interval)
         # The stream copies the session's settings as it starts, so they need not stay in place.
-        applied = apply_defaults(spark, {**_STATE_DEFAULTS, **local_defaults(spark)})
-        try:
+        defaults = {**_STATE_DEFAULTS, **FOLDER_WRITE_DEFAULTS, **local_defaults(spark)}
+        with using_defaults(spark, defaults):
             return writer.option("checkpointLocation", self.checkpoint).start()
-        finally:
-            for key in applied:
-                spark.conf.unset(key)
 
 
 def append_to(
