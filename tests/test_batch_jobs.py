@@ -32,7 +32,7 @@ def test_curation_reports_its_counts_and_replaces_its_table(spark, tmp_path):
     source = write_lines(tmp_path, rows, "", "not JSON")
     for _ in range(2):
         curation = run_curation(spark, source, str(tmp_path / "curated"))
-        assert (curation.counts["raw_rows"], curation.counts["clean_rows"]) == (4, 1)
+        assert (curation.raw_rows, curation.clean_rows) == (4, 1)
         assert curation.statuses == {"completed": 2, "failed": 1, None: 1}
         assert curation.table.count() == 1
 

@@ -8,7 +8,7 @@ import pytest
 from tests.builders import frame, raw, sales, transaction
 from tests.comparison import assert_same_rows, rows_of
 from tillworks.functions.money import order_size, spend_segment
-from tillworks.quality.history import cleaning_measures
+from tillworks.quality.history import account_for_rows
 from tillworks.reports import standard
 
 MONDAY, TUESDAY = date(2024, 1, 15), date(2024, 1, 16)
@@ -70,7 +70,7 @@ def test_each_dropped_row_counts_under_the_first_rule_it_breaks(spark):
         transaction(product_id=None),
         transaction(customer_id="", transaction_date="junk", product_category=None),
     ]
-    assert rows_of(raw(spark, rows).agg(*cleaning_measures())) == [(15, 4, 5, 3, 2, 1, 1)]
+    assert rows_of(account_for_rows(raw(spark, rows))) == [(15, 4, 5, 3, 2, 1, 1)]
     assert [row.customer_id for row in sales(spark, rows).collect()] == [""]
 
 

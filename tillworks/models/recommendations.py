@@ -36,10 +36,8 @@ def recommend(dated_sales: DataFrame, count: int = 5, min_confidence: float = 0.
         .where(F.col("confidence") >= min_confidence)
     )
     # Votes are whole numbers, so that their sum does not depend on the order of adding.
-    votes = (
-        lookup(owned, rules, ["product_id"])
-        .groupBy("customer_id", F.col("other_id").alias("product_id"))
-        .agg(F.expr("sum(ceil(1e6 * confidence * times)) AS merit"))
+    votes = lookup(owned, rules, ["product_id"]).selectExpr(
+        "customer_id", "other_id AS product_id", "ceil(1e6 * confidence * times) AS merit"
     )
     picks = materialize(_best_unowned(votes, owned, count))
 
@@ -53,8 +51,15 @@ def recommend(dated_sales: DataFrame, count: int = 5, min_confidence: float = 0.
     return picks.union(_fill_with_popular(short, owned, picks, count)) if found["customers"] else picks
 
 
-def _best_unowned(candidates: DataFrame, taken: DataFrame, count: int) -> DataFrame:
-    unowned = candidates.join(taken, _PURCHASE, "left_anti")
+def _best_unowned(votes: DataFrame, taken: DataFrame, count: int) -> DataFrame:
+    """Each customer's products with the most `merit`. A taken one is vetoed in the same shuffle."""
+    unowned = (
+        votes.select(*_PURCHASE, "merit")
+        .union(taken.selectExpr(*_PURCHASE, "NULL"))
+        .groupBy(_PURCHASE)
+        .agg(F.expr("count(merit) < count(*) AS is_taken"), F.sum("merit").alias("merit"))
+        .where("NOT is_taken")
+    )
     best = top_per_group(unowned, ["customer_id"], [F.desc("merit"), "product_id"], count)
     return best.select("customer_id", "position", "product_id")
 

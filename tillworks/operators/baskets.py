@@ -59,7 +59,7 @@ class Baskets:
 
     def pair_counts(self, at_least: int) -> DataFrame:
         """Each two items `a` < `b` that share `at_least` so many `baskets`."""
-        pairs = _extend(self._singletons()).selectExpr("itemset[0] AS a", "itemset[1] AS b")
+        pairs = self._ordinary_pairs(min_items=2).select("a", "b")
         if self.oversized is None:
             counts = pairs.groupBy("a", "b").agg(F.count("*").alias("baskets"))
         else:
@@ -73,7 +73,7 @@ class Baskets:
         """
         pairs, found = materialize_measured(self.pair_counts(at_least), sets=F.count("*"))
         result = level = pairs.selectExpr("array(a, b) AS itemset", "baskets")
-        listed = _extend(self._singletons())
+        listed = self._ordinary_pairs(min_items=3).selectExpr("array(a, b) AS itemset", "rest")
         probed = None
         if self.oversized is not None:
             probed = self._probe(self.oversized.selectExpr("basket", "array(item) itemset"), pairs)
@@ -90,9 +90,15 @@ class Baskets:
             result = result.union(level)
         return result
 
-    def _singletons(self) -> DataFrame:
-        several = self.ordinary.where("size(items) > 1")
-        return _extend(several.selectExpr("slice(items, 1, 0) AS itemset", "items AS rest"))
+    def _ordinary_pairs(self, min_items: int) -> DataFrame:
+        """Each `a` < `b` in a basket of `min_items` or more, with the `rest` of it after `b`."""
+        return (
+            self.ordinary.where(f"size(items) >= {min_items}")
+            .selectExpr("items", "explode(items) AS a")
+            .selectExpr("*", "posexplode(items) AS (at, b)")
+            .where("a < b")
+            .selectExpr("a", "b", "slice(items, at + 2, size(items)) AS rest")
+        )
 
     def _probe(self, occurrences: DataFrame, pairs: DataFrame) -> DataFrame:
         """Grow sets in oversized baskets by those frequent partners of their last item that are there."""

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.operators.skew import HotKeys, lookup
+from tillworks.operators.skew import HotKeys, lookup, lookup_each
 from tillworks.sources.scratch import materialize, materialize_measured
 
 # Labels are hashes. Scaled down to almost nothing, they settle ties the same way on every run.
@@ -94,14 +94,11 @@ class _Graph:
             lefts.selectExpr("label", "degree AS left", "0 AS right")
             .union(rights.selectExpr("label", "0", "degree"))
             .groupBy("label")
-            .agg(F.sum("left") / self.total, F.sum("right") / self.total)
+            .agg(*((F.sum(side) / self.total).alias(side) for side in ("left", "right")))
         )
-        weighed = pairs
-        for end in ("a", "b"):
-            ends = volumes.toDF(end, f"{end}_left", f"{end}_right")
-            weighed = lookup(weighed, ends, [end], hot=HotKeys(pairs, [end]))
         unions = (
-            weighed.withColumn("gain", F.expr("tie - a_left * b_right - b_left * a_right"))
+            lookup_each(pairs, volumes, ["a", "b"])
+            .withColumn("gain", F.expr("tie - a_left * b_right - b_left * a_right"))
             .where("gain > 0")
             .withColumn("suitor", F.expr("explode(array(a, b))"))
             .groupBy("suitor")

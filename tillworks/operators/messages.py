@@ -36,14 +36,19 @@ def decode(records: DataFrame, fields: Sequence[str] = tuple(PAYLOAD.names)) ->
     return parse_column(records, "value", StructType([PAYLOAD[n] for n in dict.fromkeys(fields)]))
 
 
+def possibly_completed(records: DataFrame) -> DataFrame:
+    """All completed messages and few others, found without parsing any."""
+    return records.where(may_hold("value", COMPLETED))
+
+
 def completed(records: DataFrame, fields: Sequence[str] = tuple(PAYLOAD.names)) -> DataFrame:
     """The decoded messages of completed payments.
 
     The live side checks only the status, so unlike curated sales these may have a negative amount
     or no customer. Unreadable records have no status and drop out.
     """
-    candidates = records.where(may_hold("value", COMPLETED))
-    return decode(candidates, [*fields, "status"]).where(has_status(COMPLETED)).drop("value")
+    decoded = decode(possibly_completed(records), [*fields, "status"])
+    return decoded.where(has_status(COMPLETED)).drop("value")
 
 
 def decode_lines(lines: DataFrame) -> DataFrame:

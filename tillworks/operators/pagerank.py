@@ -1,41 +1,71 @@
 """PageRank on a weighted, directed graph, to a guaranteed relative accuracy for every node."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.operators.skew import HotKeys, lookup
-from tillworks.sources.scratch import materialize, materialize_measured
+from tillworks.operators.skew import HotKeys, broadcast_limit, lookup, lookup_each
+from tillworks.sources.scratch import materialize, materialize_measured, persisted
+
+_STEPS_PER_CHECKPOINT = 6
 
-_STEPS_PER_CHECKPOINT = 4
+# A node's number and score, as Spark holds them in a row.
+_SCORE_BYTES = 24
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001) -> DataFrame:
-    """Each `node` and its `score`, for stored edges of `source`, `target` and `weight`.
+    """Each `node`, its `in_weight` and its `score`, for edges of `source`, `target` and `weight`.
+
+    An edge of weight 0 only makes its ends known. A node with no way out passes its score to all
+    nodes alike. The scores add up to 1.
+    """
+    ends = edges.selectExpr("stack(2, source, weight, 0L, target, 0L, weight) AS (node, away, to)")
+    nodes, seen = materialize_measured(
+        ends.groupBy("node")
+        .agg(F.sum("away").alias("out_weight"), F.sum("to").alias("in_weight"))
+        .withColumn("number", F.monotonically_increasing_id()),
+        count=F.count("*"),
+    )
+    shares = lookup_each(edges.where("weight > 0"), nodes, ["source", "target"]).selectExpr(
+        "source_number AS source",
+        "target_number AS target",
+        f"{damping}D * weight / source_out_weight AS share",
+    )
+    # A link of share 0 to itself carries each node, and its previous score, through a step.
+    links = materialize(shares.union(nodes.selectExpr("number", "number", "0D")))
+    start = nodes.selectExpr("number AS target", f"{damping}D AS inflow")
 
-    Every node must be the target of some edge; one of weight 0 from itself will do. A node with no
-    way out passes its score to all nodes alike. The scores add up to 1.
+    if seen["count"] * _SCORE_BYTES <= broadcast_limit(edges.sparkSession):
+        # Links kept by target need no further shuffle when the scores are brought to them.
+        with persisted(links.repartition("target")) as by_target:
+            scores = _iterate(
+                lambda scores: by_target.join(F.broadcast(scores), "source"),
+                start,
+                1 - damping,
+                tolerance,
+            )
+    else:
+        hubs = HotKeys(links, ["source"])
+        scores = _iterate(
+            lambda scores: lookup(links, scores, hubs.keys, hot=hubs), start, 1 - damping, tolerance
+        )
+    return nodes.join(scores, "number").select("node", "in_weight", "score")
+
+
+def _iterate(
+    links_with: Callable[[DataFrame], DataFrame], state: DataFrame, jump: float, tolerance: float
+) -> DataFrame:
+    """Let scores flow along the links until they settle, and scale them to a sum of 1.
 
     Any scores are the exact solution for some uneven jump, namely each node's score less its
     inflow. Scores grow in step with the jump, so once it is even to within `tolerance`, each score
     is within `tolerance` of its limit.
     """
-    followed = edges.where("weight > 0")
-    outflows = followed.groupBy("source").agg(F.sum("weight").alias("outflow"))
-    shares = lookup(followed, outflows, ["source"]).selectExpr(
-        "source", "target", f"{damping}D * weight / outflow AS share"
-    )
-    # A link of share 0 to itself carries each node, and its previous score, through a step.
-    carriers = edges.selectExpr("target AS source", "target", "0D AS share").distinct()
-    links = materialize(shares.union(carriers))
-    hubs = HotKeys(links, ["source"])
-
-    state = links.where("share = 0").selectExpr("target", f"{damping}D AS inflow")
-    jump = 1 - damping
     while True:
         for _ in range(_STEPS_PER_CHECKPOINT):
-            scores = state.selectExpr("target AS source", f"inflow + {jump!r}D AS score")
             state = (
-                lookup(links, scores, hubs.keys, hot=hubs)
+                links_with(state.selectExpr("target AS source", f"inflow + {jump}D AS score"))
                 .groupBy("target")
                 .agg(
                     F.expr("sum(share * score) AS inflow"),
@@ -50,5 +80,5 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001)
             greatest_jump=F.expr("max(score - inflow)"),
         )
         if seen["total"] is None or seen["greatest_jump"] <= (1 + tolerance) * seen["least_jump"]:
-            return state.select(F.col("target").alias("node"), (F.col("score") / seen["total"]).alias("score"))
+            return state.select("target", F.col("score") / seen["total"]).toDF("number", "score")
         jump = seen["mean_jump"]

@@ -49,11 +49,15 @@ class HotKeys:
         return F.expr(f"{fingerprint} IN ({', '.join(hot)})" if hot else "false")
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that the session allows to be broadcast."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the size of `rows` is known to be within the session's broadcast threshold."""
+    """Whether the planner's size for `rows` is within the session's broadcast limit."""
     size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return int(size) <= settings.autoBroadcastJoinThreshold()
+    return int(size) <= broadcast_limit(rows.sparkSession)
 
 
 def lookup(
@@ -78,3 +82,15 @@ def lookup(
     salts = F.sequence(F.lit(0), F.when(is_hot, width - 1).otherwise(0))
     replicated = dimension.withColumn(_SALT, F.explode(salts))
     return salted.join(replicated, [*keys, _SALT], how).drop(_SALT)
+
+
+def lookup_each(pairs: DataFrame, nodes: DataFrame, ends: Sequence[str]) -> DataFrame:
+    """Look up each of the `ends` columns in `nodes`, whose first column is its key.
+
+    The other columns of `nodes` are added once per end, as `<end>_<column>`.
+    """
+    result = pairs
+    for end in ends:
+        renamed = nodes.toDF(end, *(f"{end}_{column}" for column in nodes.columns[1:]))
+        result = lookup(result, renamed, [end], hot=HotKeys(pairs, [end]))
+    return result

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions.money import orders, revenue
+from tillworks.operators.messages import possibly_completed
 from tillworks.sources.archive import (
     DATE,
     RECORD_KEY,
@@ -18,8 +19,8 @@ from tillworks.sources.archive import (
 )
 from tillworks.sources.scratch import materialize
 
-# About 128 MB of compressed archive rows.
-ROWS_PER_FILE = 2_500_000
+# About 64 MB of compressed archive rows.
+ROWS_PER_FILE = 1_000_000
 
 
 def backfill(records: DataFrame, archive_path: str) -> DataFrame:
@@ -31,7 +32,10 @@ def backfill(records: DataFrame, archive_path: str) -> DataFrame:
     """
     spark = records.sparkSession
     archive = read_archive(spark, archive_path)
-    missed = materialize(to_archive(records).join(archive, list(RECORD_KEY), "left_anti"))
+    # Only offsets are compared, so archived messages are neither shuffled nor decoded again.
+    key = list(RECORD_KEY)
+    absent = materialize(possibly_completed(records).select(key).join(archive, key, "left_anti"))
+    missed = materialize(to_archive(records.join(absent, key, "left_semi")))
     dates = [row[DATE] for row in missed.select(DATE).distinct().collect()]
     is_rebuilt = F.col(DATE).isin(dates)
     if dates:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.operators.curation import clean, curate
-from tillworks.quality.history import cleaning_measures, count_statuses
+from tillworks.quality.history import count_statuses
 from tillworks.registry import query
 from tillworks.sources import jsonl, tables
 from tillworks.sources.parquet import overwrite_table
@@ -21,10 +21,11 @@ _STATUSES_COUNTED_IN_PASSING = 100
 
 @dataclass(frozen=True)
 class Curation:
-    """The stored curated table, what became of the raw rows, and their number per status."""
+    """The stored curated table, the rows before and after cleaning, and the raw rows per status."""
 
     table: DataFrame
-    counts: dict[str, int]
+    raw_rows: int
+    clean_rows: int
     statuses: dict[str | None, int]
 
 
@@ -34,18 +35,18 @@ def run_curation(spark: SparkSession, input_path: str, curated_path: str) -> Cur
     The counts are taken while the table is written, so the files are parsed once.
     """
     raw = jsonl.read_transactions(spark, input_path)
-    observation = Observation()
+    before, after = Observation(), Observation()
     by_status = F.expr(f"approx_top_k(status, {_STATUSES_COUNTED_IN_PASSING}) AS statuses")
-    observed = raw.observe(observation, by_status, *cleaning_measures())
-    table = overwrite_table(curate(observed), curated_path)
+    curated = curate(raw.observe(before, F.count("*").alias("rows"), by_status))
+    table = overwrite_table(curated.observe(after, F.count("*").alias("rows")), curated_path)
 
-    counts = dict(observation.get)
-    statuses = dict(counts.pop("statuses"))
-    if len(statuses) == _STATUSES_COUNTED_IN_PASSING or sum(statuses.values()) != counts["raw_rows"]:
+    raw_rows, clean_rows = before.get["rows"], after.get["rows"]
+    statuses = dict(before.get["statuses"])
+    if len(statuses) == _STATUSES_COUNTED_IN_PASSING or sum(statuses.values()) != raw_rows:
         statuses = dict(count_statuses(raw).collect())
-    log.info("Curated %(clean_rows)d of %(raw_rows)d raw rows", counts)
+    log.info("Curated %d of %d raw rows", clean_rows, raw_rows)
     log.info("Raw rows per status: %s", statuses)
-    return Curation(table, counts, statuses)
+    return Curation(table, raw_rows, clean_rows, statuses)
 
 
 def landed_files(spark: SparkSession, data_dir: str) -> str:

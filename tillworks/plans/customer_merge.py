@@ -15,7 +15,7 @@ from tillworks.registry import query
 from tillworks.reports.standard import with_recency_and_segment
 from tillworks.sources import tables
 from tillworks.sources.parquet import read_table
-from tillworks.sources.scratch import scratch_folder
+from tillworks.sources.scratch import materialize, scratch_folder
 from tillworks.sources.versions import current_version, new_version
 
 
@@ -34,7 +34,7 @@ def merge_landed_files(lines: DataFrame, path: str) -> None:
     if unmerged.isEmpty():
         return
 
-    added = _totals(clean(decode_lines(unmerged)))
+    added = materialize(_totals(clean(decode_lines(unmerged))))
     stored = spark.read.parquet(f"{current}/report").select(added.columns)
     totals = (
         stored.selectExpr("*", "false AS is_new")

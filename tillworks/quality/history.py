@@ -1,6 +1,6 @@
 """Checks on the raw transaction history."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -18,16 +18,16 @@ def count_statuses(transactions: DataFrame) -> DataFrame:
     return transactions.groupBy("status").count()
 
 
-def cleaning_measures() -> list[Column]:
-    """Aggregates that account for each raw row: under the first rule it breaks, or as clean."""
-    rule = broken_rule()
-    is_clean, is_undated = rule.isNull(), parse_time("transaction_date").isNull()
-    return [
+def account_for_rows(transactions: DataFrame) -> DataFrame:
+    """One row that counts each raw row under the first rule it breaks, or as clean."""
+    return transactions.withColumn("rule", broken_rule()).agg(
         F.count("*").alias("raw_rows"),
-        *(F.count_if(rule == name).alias(name) for name in SALE_RULES),
-        F.count_if(is_clean).alias("clean_rows"),
-        F.count_if(is_clean & is_undated).alias("undated_clean_rows"),
-    ]
+        *(F.expr(f"count_if(rule = '{name}') AS {name}") for name in SALE_RULES),
+        F.expr("count_if(rule IS NULL) AS clean_rows"),
+        F.count_if(F.isnull("rule") & parse_time("transaction_date").isNull()).alias(
+            "undated_clean_rows"
+        ),
+    )
 
 
 def profile(rows: DataFrame) -> DataFrame:
@@ -123,7 +123,7 @@ def status_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def cleaning_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows each cleaning rule removes, and how many remain."""
-    return tables.transactions(spark, data_dir).agg(*cleaning_measures())
+    return account_for_rows(tables.transactions(spark, data_dir))
 
 
 @query

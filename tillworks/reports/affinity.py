@@ -7,7 +7,7 @@ from tillworks.operators.baskets import Baskets
 from tillworks.operators.components import connected_components
 from tillworks.operators.pagerank import pagerank
 from tillworks.operators.sequences import transitions
-from tillworks.operators.skew import HotKeys, lookup
+from tillworks.operators.skew import HotKeys, lookup, lookup_each
 from tillworks.registry import query
 from tillworks.sources import tables
 from tillworks.sources.scratch import materialize
@@ -20,15 +20,15 @@ def checkouts(dated_sales: DataFrame) -> Baskets:
 
 def associated_pairs(baskets: Baskets, at_least: int = 3) -> DataFrame:
     """The pairs of products that share `at_least` so many baskets, with confidence and lift."""
-    pairs = _with_own_counts(baskets.pair_counts(at_least), materialize(baskets.item_counts()))
+    pairs = _counted_pairs(baskets, materialize(baskets.item_counts()), at_least)
     return pairs.selectExpr(
         "a AS product_a",
         "b AS product_b",
         "baskets AS pair_baskets",
-        "baskets_a",
-        "baskets_b",
-        "baskets / baskets_a AS confidence",
-        f"baskets / baskets_a * {baskets.count} / baskets_b AS lift",
+        "a_baskets AS baskets_a",
+        "b_baskets AS baskets_b",
+        "baskets / a_baskets AS confidence",
+        f"baskets / a_baskets * {baskets.count} / b_baskets AS lift",
     )
 
 
@@ -50,8 +50,8 @@ def families(baskets: Baskets, at_least: int = 2, one_in: int = 20) -> DataFrame
     baskets that hold either. That share keeps best-sellers from linking everything.
     """
     products = materialize(baskets.item_counts())
-    pairs = _with_own_counts(baskets.pair_counts(at_least), products)
-    is_link = f"baskets * {one_in} >= baskets_a + baskets_b - baskets"
+    pairs = _counted_pairs(baskets, products, at_least)
+    is_link = f"baskets * {one_in} >= a_baskets + b_baskets - baskets"
     links = materialize(pairs.where(is_link).select("a", "b"))
     link_counts = links.selectExpr("explode(array(a, b)) AS item").groupBy("item").count()
 
@@ -72,17 +72,11 @@ def families(baskets: Baskets, at_least: int = 2, one_in: int = 20) -> DataFrame
 
 def purchase_pagerank(dated_sales: DataFrame) -> DataFrame:
     """Score products by how strongly customers' successive purchases lead to them."""
-    edges = materialize(transitions(dated_sales))
-    incoming = edges.groupBy("target").agg(F.sum("weight")).toDF("product_id", "in_weight")
-    return incoming.join(pagerank(edges).toDF("product_id", "score"), "product_id")
+    return pagerank(materialize(transitions(dated_sales))).withColumnRenamed("node", "product_id")
 
 
-def _with_own_counts(pairs: DataFrame, products: DataFrame) -> DataFrame:
-    result = pairs = materialize(pairs)
-    for end in ("a", "b"):
-        counts = products.toDF(end, f"baskets_{end}")
-        result = lookup(result, counts, [end], hot=HotKeys(pairs, [end]))
-    return result
+def _counted_pairs(baskets: Baskets, products: DataFrame, at_least: int) -> DataFrame:
+    return lookup_each(materialize(baskets.pair_counts(at_least)), products, ["a", "b"])
 
 
 @query

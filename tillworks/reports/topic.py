@@ -70,18 +70,11 @@ def daily_sales_of_both(transactions: DataFrame, records: DataFrame) -> DataFram
     columns = ("transaction_id", "transaction_date", "customer_id", "total_amount")
     history = clean(transactions).select(*columns)
     streamed = clean(messages.completed(records, [*columns, *SALE_FIELDS]))
-    # A sale without an id forms a group of its own, under the place of its record.
-    grouped = streamed.selectExpr(
-        "*",
-        "IF(transaction_id IS NULL, topic_partition, NULL) AS own_partition",
-        "IF(transaction_id IS NULL, record_offset, NULL) AS own_offset",
-    )
-    identity = ["transaction_id", "own_partition", "own_offset"]
-    firsts = top_per_group(grouped, identity, ["timestamp", "topic_partition", "record_offset"], 1)
-    known = history.selectExpr("transaction_id", "0L AS spread").distinct()
-    unseen = firsts.withColumn("spread", F.zeroifnull("own_offset")).join(
-        known, ["transaction_id", "spread"], "left_anti"
-    )
+    # A sale without an id goes by the place of its record, so it matches no other.
+    by_id, by_place = "'=' || transaction_id", "concat('@', topic_partition, ':', record_offset)"
+    keyed = streamed.withColumn("key", F.expr(f"coalesce({by_id}, {by_place})"))
+    firsts = top_per_group(keyed, ["key"], ["timestamp", "topic_partition", "record_offset"], 1)
+    unseen = firsts.join(history.selectExpr(f"{by_id} AS key").distinct(), "key", "left_anti")
     return (
         history.selectExpr("*", "false AS streamed")
         .unionByName(unseen.selectExpr(*columns, "true AS streamed"))
