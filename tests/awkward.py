@@ -20,7 +20,9 @@ STATUSES = [*["completed"] * 12, *["failed"] * 5, *["pending"] * 3, "Completed",
 AMOUNTS = [0.01, 10.0, 10.0, 49.99, 50.0, 100.0, 100.01, 199.99, 200.0, 500.0, 1000.0, 99999.99]
 ODD_NUMBERS = [0.0, -0.0, -5.0, math.nan, None]
 ODD_TIMES = [None, "", "soon", "02/17/2024", "2024-02-30", "2024-01-01T24:00:00", "10:30:00"]
-BROKEN_JSON = ["", "  ", "{}", "null", "7", "ping", '{"status": "completed"', "{'status': 'completed'}"]
+BROKEN_JSON = [
+    "", "  ", "{}", "null", "7", "ping", '{"status": "completed"', "{'status': 'completed'}"
+]
 MISTYPED = {
     "quantity": ["2", 2.0, 2**31, True, [1]],
     "unit_price": ["9.5", "NaN", {"amount": 1}],

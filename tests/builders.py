@@ -96,7 +96,7 @@ def destination(folder: Path, name: str = "out") -> Destination:
 
 
 def forget_last_commit(target: Destination) -> None:
-    """Leave a checkpoint as a crash would that came after a batch's output but before its commit."""
+    """Leave a checkpoint as after a crash between a batch's output and its commit."""
     commits = Path(target.checkpoint, "commits")
     last = max(int(path.name) for path in commits.glob("[0-9]*"))
     for name in (str(last), f".{last}.crc"):

@@ -46,7 +46,9 @@ def assert_complete(spark, topic, target):
     assert_same_rows(read_archive(spark, target.table), to_archive(topic.files.replay(spark)))
 
 
-def test_an_uncommitted_batch_is_redone_and_stray_files_are_ignored(spark, topic, target, run_stream):
+def test_an_uncommitted_batch_is_redone_and_stray_files_are_ignored(
+    spark, topic, target, run_stream
+):
     topic.send(message(-1), message(1), message(2, status="failed"))
     run_stream()
     topic.send(message(3))

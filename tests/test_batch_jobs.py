@@ -98,12 +98,16 @@ def test_a_file_is_merged_into_the_customer_report_only_once(spark, tmp_path):
         customer_merge.merge_landed_files(frame(spark, lines, LANDED_LINE), str(tmp_path))
 
     report = customer_merge.read_customer_report(spark, str(tmp_path))
-    assert_same_rows(report.drop("merge_action"), by_customer(sales(spark, history + first + second)))
+    assert_same_rows(
+        report.drop("merge_action"), by_customer(sales(spark, history + first + second))
+    )
 
 
 def test_an_older_message_never_overwrites_a_newer_one_in_the_ledger(spark, tmp_path):
     history = [transaction(status="pending"), transaction(transaction_id="T2")]
-    newer = records(spark, (1, message(20, total_amount=None)), (2, message(0, transaction_id="T3")))
+    newer = records(
+        spark, (1, message(20, total_amount=None)), (2, message(0, transaction_id="T3"))
+    )
     older = records(spark, (3, message(10, status="failed")))
     ledger.start_ledger(raw(spark, history), str(tmp_path))
     for batch in (newer, older, newer, older):

@@ -9,7 +9,9 @@ from tillworks.plans.analysis import count_archive
 @pytest.fixture
 def run(spark, tmp_path, capsys):
     def run_command(line: str) -> str:
-        args = build_parser().parse_args([word.replace("@", f"{tmp_path}/") for word in line.split()])
+        args = build_parser().parse_args(
+            [word.replace("@", f"{tmp_path}/") for word in line.split()]
+        )
         args.command(spark, args)
         return capsys.readouterr().out
 

@@ -87,7 +87,9 @@ def test_times_are_read_in_utc_in_any_session(request, session):
         "1969-12-31T23:00:01": (datetime(1969, 12, 31, 23, 0, 1), date(1969, 12, 31), 23, 4, False),
         **dict.fromkeys([None, "", "now", "10:30:00", "2024-02-30", "01/15/2024"], undated),
     }
-    curated = sales(request.getfixturevalue(session), [transaction(transaction_date=t) for t in cases])
+    curated = sales(
+        request.getfixturevalue(session), [transaction(transaction_date=t) for t in cases]
+    )
     calendar = curated.select(
         "transaction_timestamp", "transaction_date", "hour_of_day", "day_of_week", "is_weekend"
     )

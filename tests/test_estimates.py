@@ -19,9 +19,10 @@ def data_dir(request) -> str:
 
 
 def test_buyers_rolled_up_from_daily_sketches(spark, data_dir):
-    sold = tables.dated_sales(spark, data_dir)
+    columns = ("transaction_date", "product_category", "customer_id")
+    sold = tables.dated_sales(spark, data_dir).select(*columns)
     buyers = defaultdict(list)
-    for day, category, who in rows_of(sold.select("transaction_date", "product_category", "customer_id")):
+    for day, category, who in rows_of(sold):
         for period in (("day", day), ("week", day - timedelta(day.weekday())), ("all", None)):
             buyers[(*period, category)].append(who)
 
@@ -32,9 +33,10 @@ def test_buyers_rolled_up_from_daily_sketches(spark, data_dir):
 
 
 def test_quantiles_are_real_amounts_near_their_rank(spark, data_dir):
-    sold = tables.dated_sales(spark, data_dir).orderBy("total_amount")
+    columns = ("customer_country", "transaction_date", "total_amount")
+    sold = tables.dated_sales(spark, data_dir).select(*columns).orderBy("total_amount")
     amounts = defaultdict(list)
-    for country, day, paid in rows_of(sold.select("customer_country", "transaction_date", "total_amount")):
+    for country, day, paid in rows_of(sold):
         amounts[country, day.replace(day=1)].append(paid)
 
     rows = rows_of(estimates.approx_order_quantiles(spark, data_dir))
@@ -66,7 +68,7 @@ def test_heavy_hitters_of_the_history(spark, data_dir):
 
 def test_heavy_hitters_among_more_ids_than_counters(spark):
     rows = spark.range(400_000).selectExpr(
-        "CASE WHEN id % 200 = 0 THEN 'just in' WHEN id % 260 = 1 THEN 'just out' ELSE string(id) END id"
+        "IF(id % 200 = 0, 'just in', IF(id % 260 = 1, 'just out', string(id))) AS id"
     )
     found = rows_of(estimates.heavy_hitters(rows, {"any": "id"}))
     assert_heavy_hitters(found, [row[0] for row in rows_of(rows)])

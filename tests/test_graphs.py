@@ -31,7 +31,9 @@ def mixed_baskets() -> list[list[int]]:
 
 @pytest.mark.parametrize("at_least", [1, 2, 3])
 def test_pair_counts_are_exact_with_oversized_baskets(strict_spark, mixed_baskets, at_least):
-    counts = Counter(pair for items in mixed_baskets for pair in combinations(sorted(set(items)), 2))
+    counts = Counter(
+        pair for items in mixed_baskets for pair in combinations(sorted(set(items)), 2)
+    )
     expected = [(f"{a:05d}", f"{b:05d}", n) for (a, b), n in counts.items() if n >= at_least]
     assert_same_rows(baskets_of(strict_spark, mixed_baskets).pair_counts(at_least), expected)
 
@@ -80,12 +82,16 @@ def exact_pagerank(purchases: list[tuple]) -> dict[str, tuple[int, float]]:
         weights[index[source], index[target]] += buyer == next_buyer and source != target
     outflow = weights.sum(axis=1, keepdims=True)
     walk = np.where(outflow > 0, weights / np.maximum(outflow, 1), 1 / len(index))
-    scores = np.linalg.solve(np.eye(len(index)) - 0.85 * walk.T, np.full(len(index), 0.15 / len(index)))
+    scores = np.linalg.solve(
+        np.eye(len(index)) - 0.85 * walk.T, np.full(len(index), 0.15 / len(index))
+    )
     return {product: (weights[:, n].sum(), scores[n]) for product, n in index.items()}
 
 
 def assert_ranks_are_exact(ranked, sold):
-    expected = exact_pagerank(rows_of(sold.select("customer_id", "transaction_timestamp", "product_id")))
+    expected = exact_pagerank(
+        rows_of(sold.select("customer_id", "transaction_timestamp", "product_id"))
+    )
     rows = rows_of(ranked)
     assert len(rows) == len(expected)
     assert sum(score for _, _, score in rows) == pytest.approx(1, abs=1e-9)
@@ -94,7 +100,9 @@ def assert_ranks_are_exact(ranked, sold):
         assert score == pytest.approx(expected[product][1], rel=0.001)
 
 
-@pytest.mark.parametrize(("session", "folder"), [("spark", "shop"), ("strict_spark", "awkward_shop")])
+@pytest.mark.parametrize(
+    ("session", "folder"), [("spark", "shop"), ("strict_spark", "awkward_shop")]
+)
 def test_product_rank_is_within_its_tolerance_of_a_direct_solution(request, session, folder):
     spark, data_dir = request.getfixturevalue(session), request.getfixturevalue(folder)
     assert_ranks_are_exact(product_rank(spark, data_dir), tables.dated_sales(spark, data_dir))
@@ -143,7 +151,9 @@ def test_planted_communities_are_found_in_spite_of_hubs(spark):
     customers, products = ({edge[side] for edge in purchases} for side in (0, 1))
     purchases.update([*(("guest", p) for p in products), *((c, "hit") for c in customers)])
     rows = [(*edge, weight) for edge, weight in purchases.items()]
-    found = find_communities(frame(spark, rows, "who string, what string, weight bigint"), "who", "what")
+    found = find_communities(
+        frame(spark, rows, "who string, what string, weight bigint"), "who", "what"
+    )
 
     lefts = dict(rows_of(found.left.select("who", "label")))
     rights = dict(rows_of(found.right.select("what", "label")))
@@ -155,5 +165,7 @@ def test_planted_communities_are_found_in_spite_of_hubs(spark):
 
     total = purchases.total()
     inside = sum(weight for who, what, weight in rows if lefts[who] == rights[what]) / total
-    by_chance = sum(a * b for who, _, a in rows for _, what, b in rows if lefts[who] == rights[what])
+    by_chance = sum(
+        a * b for who, _, a in rows for _, what, b in rows if lefts[who] == rights[what]
+    )
     assert found.modularity == pytest.approx(inside - by_chance / total**2)

@@ -17,8 +17,10 @@ from tillworks.sources import jsonl
 
 @pytest.fixture(scope="module")
 def texts() -> list[str]:
-    """Made-up lines: well formed, mistyped, cut off at every position, and with a stray character."""
-    whole = json.dumps({"device": {"status": "new", "tags": [1]}, **transaction(customer_id='é"\\')})
+    """Made-up lines: well formed, mistyped, cut off anywhere, and with a stray character."""
+    whole = json.dumps(
+        {"device": {"status": "new", "tags": [1]}, **transaction(customer_id='é"\\')}
+    )
     odd_values = ["3", "NaN", "Infinity", "", 2.5, 3, 2**31, math.nan, True, None, [1], {"a": 1}]
     draw = random.Random(1)
     places = [draw.randrange(1, len(whole) - 1) for _ in range(400)]
@@ -71,7 +73,9 @@ def test_messages_agree_with_a_strict_parser(spark, texts):
 
 def test_objects_and_their_names_agree_with_a_strict_parser(spark, texts):
     lines = frame(spark, [(text,) for text in texts], "line string")
-    expected = [(p is not None, None if p is None else list(p)) for p in map(strictly_parsed, texts)]
+    expected = [
+        (p is not None, None if p is None else list(p)) for p in map(strictly_parsed, texts)
+    ]
     assert rows_of(lines.select(is_object("line"), field_names("line"))) == expected
 
 
@@ -94,6 +98,8 @@ def test_the_live_side_checks_only_the_status(spark):
 
 
 def test_written_lines_read_back_unchanged(spark, tmp_path):
-    rows = raw(spark, [transaction(customer_id=' "\n\r\\é\U0001f381'), dict.fromkeys(TRANSACTION.names)])
+    rows = raw(
+        spark, [transaction(customer_id=' "\n\r\\é\U0001f381'), dict.fromkeys(TRANSACTION.names)]
+    )
     jsonl.write_transactions(rows, str(tmp_path / "lines"))
     assert_same_rows(jsonl.read_transactions(spark, str(tmp_path / "lines")), rows)

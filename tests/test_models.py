@@ -31,7 +31,8 @@ DAY = 86_400
 
 def area_under_roc(outcomes: pd.Series, scores: pd.Series) -> float:
     positives, negatives = outcomes.sum(), (~outcomes).sum()
-    return (scores.rank()[outcomes].sum() - positives * (positives + 1) / 2) / (positives * negatives)
+    ordered_pairs = scores.rank()[outcomes].sum() - positives * (positives + 1) / 2
+    return ordered_pairs / (positives * negatives)
 
 
 def on_day(day: float, **changes) -> dict:
@@ -46,7 +47,9 @@ def test_quality_measures(spark):
 
 
 def test_a_logistic_fit_recovers_rates_and_survives_saving(spark, tmp_path):
-    rows = [(0.0, "it's", 0.2, 1e5), (0.0, "b", 0.5, 1e5), (1.0, "b", 0.8, 1e5), (0.0, None, 0.4, 1e5)]
+    rows = [
+        (0.0, "it's", 0.2, 1e5), (0.0, "b", 0.5, 1e5), (1.0, "b", 0.8, 1e5), (0.0, None, 0.4, 1e5)
+    ]
     examples = frame(spark, rows, "x double, kind string, label double, weight double")
     fit_logistic(examples, ["x"], ["kind"]).save(spark, str(tmp_path / "model"))
     model = LinearModel.load(spark, str(tmp_path / "model"))
@@ -65,13 +68,17 @@ def test_failures_are_ranked_and_calibrated_without_seeing_the_scored_statuses(s
     all_failed = F.expr(
         f"IF(transaction_date > '{second_scored_day}' AND status = 'completed', 'failed', status)"
     )
-    altered = payment_failure.backtest(tables.transactions(spark, shop).withColumn("status", all_failed))
+    altered = payment_failure.backtest(
+        tables.transactions(spark, shop).withColumn("status", all_failed)
+    )
     assert_same_rows(altered.drop("failed"), result.drop("failed"))
 
 
 def test_odd_payments_get_a_risk_even_with_nothing_to_learn_from(spark):
     rows = [transaction(total_amount=a, payment_method=None) for a in (None, np.nan, np.inf, -1.0)]
-    risks = [row.failure_probability for row in payment_failure.backtest(raw(spark, rows)).collect()]
+    risks = [
+        row.failure_probability for row in payment_failure.backtest(raw(spark, rows)).collect()
+    ]
     assert risks == pytest.approx([0.5] * 4)
 
 
@@ -165,7 +172,8 @@ def test_clusters_are_tighter_than_the_fixed_spend_segments(spark, shop):
 
 def test_identical_customers_share_a_cluster(spark):
     rows = [transaction(customer_id=name) for name in "abc"]
-    assert {row.cluster for row in segmentation.behaviour_clusters(dated_sales(spark, rows)).collect()} == {0}
+    clustered = segmentation.behaviour_clusters(dated_sales(spark, rows))
+    assert {row.cluster for row in clustered.collect()} == {0}
 
 
 def test_communities_cover_everyone_and_hold_far_more_sales_than_chance(spark, shop):
@@ -181,7 +189,9 @@ def test_communities_cover_everyone_and_hold_far_more_sales_than_chance(spark, s
 
 def test_recommendations_beat_the_best_sellers(spark, large_shop):
     training, held_out = split_latest(tables.dated_sales(spark, large_shop), 14)
-    owned, later = (set(rows_of(s.select("customer_id", "product_id"))) for s in (training, held_out))
+    owned, later = (
+        set(rows_of(s.select("customer_id", "product_id"))) for s in (training, held_out)
+    )
     customers, buyers = {who for who, _ in owned}, Counter(what for _, what in owned)
     popular = sorted(buyers, key=lambda product: (-buyers[product], product))
     baseline = {
@@ -219,10 +229,14 @@ def test_neighbours_match_an_exhaustive_search_and_predict_later_baskets(spark,
     assert np.linalg.norm(vectors, axis=1) == pytest.approx(1, abs=1e-5)
 
     cosines = pd.DataFrame(vectors @ vectors.T - 2 * np.eye(len(found)), found.index, found.index)
-    recalled = [len(set(row.neighbours) & set(cosines[p].nlargest(5).index)) for p, row in found.iterrows()]
+    recalled = [
+        len(set(row.neighbours) & set(cosines[p].nlargest(5).index)) for p, row in found.iterrows()
+    ]
     assert np.mean(recalled) / 5 >= 0.9
 
-    baskets = held_out.groupBy("customer_id", "transaction_timestamp").agg(F.collect_set("product_id"))
+    baskets = held_out.groupBy("customer_id", "transaction_timestamp").agg(
+        F.collect_set("product_id")
+    )
     together = {(a, b) for *_, items in rows_of(baskets) for a in items for b in items if a != b}
     listed = {(product, other) for product, others in found.neighbours.items() for other in others}
     assert len(listed & together) / len(listed) > 20 * len(together) / len(found) ** 2
@@ -230,7 +244,9 @@ def test_neighbours_match_an_exhaustive_search_and_predict_later_baskets(spark,
 
 def test_planted_anomalies_score_highest_for_the_right_reason(spark):
     usual = [
-        on_day(n + 0.5, customer_id=f"C{n % 10}", quantity=n % 3 + 1, total_amount=10.0 * (n % 3 + 1))
+        on_day(
+            n + 0.5, customer_id=f"C{n % 10}", quantity=n % 3 + 1, total_amount=10.0 * (n % 3 + 1)
+        )
         for n in range(600)
     ]
     planted = [
@@ -238,10 +254,13 @@ def test_planted_anomalies_score_highest_for_the_right_reason(spark):
         on_day(0.5, transaction_id="country", customer_country="Chile"),
         on_day(0.125, transaction_id="hour"),
     ]
-    accounts = frame(spark, [{"customer_id": f"C{n}", "country": "PERU "} for n in range(10)], CUSTOMER)
+    accounts = frame(
+        spark, [{"customer_id": f"C{n}", "country": "PERU "} for n in range(10)], CUSTOMER
+    )
     catalog = frame(spark, [{"product_id": "P1", "price": 10.0}], PRODUCT)
     blank = dict.fromkeys(transaction())
-    scored = anomalies.score_transactions(raw(spark, [*usual, *planted, blank]), accounts, catalog).toPandas()
+    history = raw(spark, [*usual, *planted, blank])
+    scored = anomalies.score_transactions(history, accounts, catalog).toPandas()
 
     assert len(scored) == 604
     assert np.isfinite(scored.anomaly_score).all()

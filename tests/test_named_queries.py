@@ -17,7 +17,9 @@ WITHOUT_SQL = [name for name in QUERIES if name not in WITH_SQL]
 @pytest.fixture(scope="module")
 def results(request) -> Iterator[dict[tuple[str, str], Future]]:
     """The result of each selected case. The jobs are small, so several run at a time."""
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    cases = [
+        item.callspec.params for item in request.session.items if item.module is request.module
+    ]
     pool = ThreadPoolExecutor(4)
     yield {
         (case["name"], case["tables"]): pool.submit(

@@ -28,7 +28,9 @@ def final_plan(result: DataFrame) -> str:
 
 def test_cleaning_rules_and_column_choice_reach_the_scan(verbose_spark, shop):
     plan = final_plan(standard.country_analysis(verbose_spark, shop))
-    for pushed in ("EqualTo(status,completed)", "GreaterThan(total_amount,0.0)", "GreaterThan(quantity,0)"):
+    for pushed in (
+        "EqualTo(status,completed)", "GreaterThan(total_amount,0.0)", "GreaterThan(quantity,0)"
+    ):
         assert pushed in plan
     assert "transaction_date" not in plan
     assert "payment_method" not in plan
@@ -47,7 +49,9 @@ def test_messages_are_parsed_once_however_many_fields_are_checked(spark, shop):
 
 def test_top_rows_are_chosen_before_the_shuffle(spark, shop):
     assert "TakeOrderedAndProject" in final_plan(leaders.top_customers(spark, shop))
-    assert re.search("WindowGroupLimit.*Partial", final_plan(leaders.top_products_per_market(spark, shop)))
+    assert re.search(
+        "WindowGroupLimit.*Partial", final_plan(leaders.top_products_per_market(spark, shop))
+    )
 
 
 def test_a_dimension_is_broadcast_only_within_the_threshold(spark, shop):

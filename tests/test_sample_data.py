@@ -51,7 +51,9 @@ def test_transactions_take_their_details_from_the_dimensions(strict_spark, tmp_p
     countries = {"C1": "Peru", "C2": None, "": "Chile"}
     prices = {"P1": 19.99, "P2": 0.5, "unpriced": None, "broken": math.nan, "priceless": math.inf}
     accounts = [{"customer_id": key, "country": value} for key, value in countries.items()]
-    catalog = [{"product_id": key, "category": key, "price": value} for key, value in prices.items()]
+    catalog = [
+        {"product_id": key, "category": key, "price": value} for key, value in prices.items()
+    ]
     rows = sample_data.write_sample(
         frame(strict_spark, accounts, CUSTOMER),
         frame(strict_spark, catalog, PRODUCT),

@@ -1,5 +1,6 @@
 """Working space, versions, upserts and the topic's connector settings."""
 
+import shutil
 from pathlib import Path
 
 import pytest
@@ -8,9 +9,10 @@ from tests.builders import at, frame
 from tests.comparison import assert_same_rows, rows_of
 from tillworks.schemas import RECORD
 from tillworks.session import using_defaults
-from tillworks.sources import files, scratch
-from tillworks.sources.parquet import latest_by, read_table, upsert
+from tillworks.sources import files, scratch, upserts
+from tillworks.sources.parquet import read_table
 from tillworks.sources.topics import KafkaTopic, from_kafka
+from tillworks.sources.upserts import BufferedTable, latest_by, upsert
 from tillworks.sources.versions import current_version, latest_version, new_version
 
 
@@ -71,6 +73,34 @@ def test_an_upsert_matches_null_keys_and_leaves_other_folders_alone(spark, tmp_p
     assert set(Path(path, "folder=0").iterdir()) == untouched
 
 
+def test_an_upsert_that_was_cut_off_while_swapping_loses_nothing(spark, tmp_path, monkeypatch):
+    path, schema = str(tmp_path / "table"), "key string, value int, folder int"
+
+    def merge(*rows):
+        upsert(spark, frame(spark, rows, schema), path, "folder", latest_by(["key"]))
+
+    def stop_halfway(*_, **__):
+        shutil.rmtree(Path(path, "folder=0"))
+        raise InterruptedError
+
+    merge(("a", 1, 0), ("b", 1, 0))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(upserts, "write_folders", stop_halfway)
+        merge(("b", 2, 0))
+    merge(("b", 2, 0))
+    assert_same_rows(read_table(spark, path, schema), [("a", 1, 0), ("b", 2, 0)])
+
+
+def test_a_buffered_table_is_current_after_every_batch_and_replay(spark, tmp_path):
+    table = BufferedTable(str(tmp_path), ["key"], "key string, value int", slots=2)
+    expected = {}
+    for batch, keys in [(0, "ab"), (1, "bc"), (1, "bc"), (2, "d"), (3, "b"), (4, "a"), (4, "a")]:
+        changes = dict.fromkeys(keys, batch)
+        table.write(spark, frame(spark, changes.items(), table.schema), batch)
+        expected.update(changes)
+        assert_same_rows(table.read(spark), expected.items())
+
+
 def test_kafka_settings():
     topic = KafkaTopic("broker:9092", "payments", options={"kafka.security.protocol": "SSL"})
     shared = {"kafka.bootstrap.servers": "broker:9092", "kafka.security.protocol": "SSL"}
@@ -85,6 +115,8 @@ def test_kafka_rows_become_records(spark):
         "key binary, value binary, topic string, partition int, offset bigint, "
         "timestamp timestamp, timestampType int"
     )
-    records = from_kafka(frame(spark, [(None, b"{}", "payments", 2, 17, at(5), 0)], connector_schema))
+    records = from_kafka(
+        frame(spark, [(None, b"{}", "payments", 2, 17, at(5), 0)], connector_schema)
+    )
     assert records.schema == RECORD
     assert rows_of(records) == [(2, 17, at(5), b"{}")]

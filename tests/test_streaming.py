@@ -39,7 +39,7 @@ def target(tmp_path):
 
 @pytest.fixture
 def deliver(spark, topic, target):
-    """Send messages, run a job from its checkpoint until drained, and give its state's row counts."""
+    """Send messages, resume a job until it is drained, and give its state's row counts."""
 
     def run(start, *messages) -> list[int]:
         if messages:
@@ -59,9 +59,12 @@ def test_a_late_message_reaches_only_the_windows_still_open(spark, deliver, targ
     forget_last_commit(target)
     deliver(start)
 
-    assert state == [2, 2]
+    # Two windows are still open, each with its totals and one customer.
+    assert state == [4]
     assert_same_rows(
-        metrics.read_metrics(spark, target.table).select("window_start", "revenue", "unique_customers"),
+        metrics.read_metrics(spark, target.table).select(
+            "window_start", "revenue", "unique_customers"
+        ),
         [
             (at(0), 30.0, 1),
             (at(30), 230.0, 2),
@@ -93,13 +96,18 @@ def test_dead_letters_keep_the_original_bytes(spark, deliver, target):
 
 
 def test_customer_totals_survive_a_restart_and_a_replayed_batch(spark, deliver, target):
-    deliver(customers.start_segments, message(9_000, total_amount=100.0), message(5, customer_id="C2"))
+    deliver(
+        customers.start_segments, message(9_000, total_amount=100.0), message(5, customer_id="C2")
+    )
     deliver(customers.start_segments, message(0, total_amount=0.01))
     forget_last_commit(target)
     deliver(customers.start_segments)
     assert_same_rows(
         customers.read_segments(spark, target.table),
-        [("C1", 2, 100.01, at(0), at(9_000), "Regular"), ("C2", 1, 10.0, at(5), at(5), "Occasional")],
+        [
+            ("C1", 2, 100.01, at(0), at(9_000), "Regular"),
+            ("C2", 1, 10.0, at(5), at(5), "Occasional"),
+        ],
     )
 
 
@@ -108,7 +116,9 @@ def test_a_session_spans_deliveries_and_is_released_when_it_ends(spark, deliver,
     deliver(customers.start_sessions, message(600), message(1_259.999, customer_id="C2"))
     assert customers.read_sessions(spark, target.table).isEmpty()
     assert deliver(customers.start_sessions, message(1_260, customer_id="C2")) == [1]
-    assert rows_of(customers.read_sessions(spark, target.table)) == [("C1", at(0), at(600), 2, 1, 10.0)]
+    assert rows_of(customers.read_sessions(spark, target.table)) == [
+        ("C1", at(0), at(600), 2, 1, 10.0)
+    ]
 
 
 def test_an_alert_is_withdrawn_when_successes_catch_up(spark, deliver, target):
@@ -130,7 +140,9 @@ def test_a_product_outside_the_leaderboard_climbs_with_all_its_revenue(spark, de
 
 def test_brand_revenue_sees_catalog_edits_and_adds_a_replay_once(spark, deliver, target, tmp_path):
     def start(records, where):
-        paths = (tables.path_of(str(tmp_path), name) for name in ("shop_products", "shop_customers"))
+        paths = (
+            tables.path_of(str(tmp_path), name) for name in ("shop_products", "shop_customers")
+        )
         return products.start_brand_revenue(records, *paths, where)
 
     write_shop(tmp_path)
@@ -150,7 +162,12 @@ def test_payments_are_matched_across_batches_and_then_released(spark, deliver, t
         return message(second, transaction_id=name, status=status)
 
     start = settlement.start_settlement
-    deliver(start, payment(0, "tie", "pending"), payment(0, "slow", "pending"), payment(9, "early", "failed"))
+    deliver(
+        start,
+        payment(0, "tie", "pending"),
+        payment(0, "slow", "pending"),
+        payment(9, "early", "failed"),
+    )
     deliver(start, payment(5, "early", "pending"), payment(300, "slow", "pending"))
     outcomes = [payment(600, "tie", status) for status in ("failed", "completed")]
     deliver(start, *outcomes, payment(600.001, "slow", "completed"), payment(700, "x", "failed"))
@@ -186,7 +203,9 @@ def test_the_dashboard_agrees_with_exact_metrics_and_its_archive(spark, shop):
     assert_same_rows(live.drop("unique_customers", "archived_rows"), exact.drop("unique_customers"))
 
     pairs = list(zip(live.collect(), exact.collect(), strict=True))
-    close = [a.unique_customers == pytest.approx(b.unique_customers, rel=0.15, abs=2) for a, b in pairs]
+    close = [
+        a.unique_customers == pytest.approx(b.unique_customers, rel=0.15, abs=2) for a, b in pairs
+    ]
     assert sum(close) >= 0.99 * len(pairs)
     completed = decode_messages(spark, shop).count()
     assert sum(row.archived_rows for row, _ in pairs) == 2 * completed
@@ -194,8 +213,13 @@ def test_the_dashboard_agrees_with_exact_metrics_and_its_archive(spark, shop):
 
 def test_a_live_dashboard_runs_until_it_is_stopped(spark, topic, tmp_path, capsys):
     topic.send(*(message(60 * minute) for minute in range(20)))
-    targets = [replace(destination(tmp_path, name), until_drained=False, interval="1 second") for name in "am"]
-    running = dashboard.start_dashboard(spark, topic.files, *targets, display=dashboard.print_changes)
+    targets = [
+        replace(destination(tmp_path, name), until_drained=False, interval="1 second")
+        for name in "am"
+    ]
+    running = dashboard.start_dashboard(
+        spark, topic.files, *targets, display=dashboard.print_changes
+    )
     running.metrics.processAllAvailable()
     assert len(spark.streams.active) == 2
     running.stop()

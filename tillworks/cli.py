@@ -115,7 +115,9 @@ def query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser for all subcommands."""
-    parser = argparse.ArgumentParser(prog="tillworks", description="Analytics for shop transactions.")
+    parser = argparse.ArgumentParser(
+        prog="tillworks", description="Analytics for shop transactions."
+    )
     parser.add_argument("--master", help="Spark master; by default that of spark-submit, or local")
     commands = parser.add_subparsers(required=True, metavar="command")
 
@@ -143,7 +145,9 @@ def build_parser() -> argparse.ArgumentParser:
     add(analyze, "input", "curated", "reports")
     add(views, "reports", "archive")
     sending = add(publish, "input", parents=[topic])
-    sending.add_argument("--as-events", action="store_true", help="add event fields and flash sales")
+    sending.add_argument(
+        "--as-events", action="store_true", help="add event fields and flash sales"
+    )
     sending.add_argument("--seed", type=int, default=0)
     add(live, "archive", "metrics", "checkpoints", parents=[topic, trigger])
     streaming = add(stream, "table", "checkpoint", parents=[topic, trigger])

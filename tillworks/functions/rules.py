@@ -30,5 +30,7 @@ def is_sale() -> Column:
 
 def broken_rule() -> Column:
     """The name of the first rule that a row breaks, or null for a sale."""
-    cases = " ".join(f"WHEN ({rule}) IS NOT TRUE THEN '{name}'" for name, rule in SALE_RULES.items())
+    cases = " ".join(
+        f"WHEN ({rule}) IS NOT TRUE THEN '{name}'" for name, rule in SALE_RULES.items()
+    )
     return F.expr(f"CASE {cases} END")

@@ -30,7 +30,9 @@ _PRICE_SPREAD = 0.2
 _MIN_VARIANCE = 0.01
 
 
-def score_transactions(transactions: DataFrame, accounts: DataFrame, catalog: DataFrame) -> DataFrame:
+def score_transactions(
+    transactions: DataFrame, accounts: DataFrame, catalog: DataFrame
+) -> DataFrame:
     """Every transaction with its five signals, their sum and the name of the strongest.
 
     The signals are the amount against the customer's other amounts and against the product's, the
@@ -50,7 +52,9 @@ def score_transactions(transactions: DataFrame, accounts: DataFrame, catalog: Da
         mean=F.expr("zeroifnull(try_divide(sum(product_sum), sum(product_rows)))"),
         mean_square=F.expr("zeroifnull(try_divide(sum(product_squares), sum(product_rows)))"),
     )
-    homes = accounts.selectExpr("customer_id", "lower(trim(country)) AS home", "true AS has_account")
+    homes = accounts.selectExpr(
+        "customer_id", "lower(trim(country)) AS home", "true AS has_account"
+    )
     customers = materialize(_amount_moments(rows, "customer").join(homes, "customer_id", "left"))
 
     profiled = rows
@@ -99,11 +103,12 @@ def _amount_moments(rows: DataFrame, entity: str) -> DataFrame:
 def _hour_shares(rows: DataFrame) -> DataFrame:
     counts = rows.groupBy("place", "hour").count().where("hour IS NOT NULL")
     in_place = F.sum("count").over(Window.partitionBy("place"))
-    return counts.select("place", "hour", ((F.col("count") + 1) / (in_place + 24)).alias("hour_share"))
+    smoothed_share = (F.col("count") + 1) / (in_place + 24)
+    return counts.select("place", "hour", smoothed_share.alias("hour_share"))
 
 
 def _amount_surprise(entity: str, mean: float, mean_square: float) -> str:
-    """The row itself is left out of its profile, so that an outlier cannot make itself look usual."""
+    """A row is left out of its own profile, so that an outlier cannot make itself look usual."""
     others = f"({entity}_rows - 1 + {_PRIOR_ROWS})"
     centre = f"({entity}_sum - log_amount + {_PRIOR_ROWS * mean}D) / {others}"
     square = f"({entity}_squares - pow(log_amount, 2) + {_PRIOR_ROWS * mean_square}D) / {others}"

@@ -77,7 +77,9 @@ def backtest_repeat_purchases(dated_sales: DataFrame, horizon: int = HORIZON_DAY
     training, current = snapshots(dated_sales, horizon)
     examples = training.selectExpr(*_FEATURES, "double(bought_again) AS label", "1D AS weight")
     probability = fit_logistic(examples, _FEATURES).probability().alias("repeat_probability")
-    scored = current.select("customer_id", "past_sales", "recency_days", "bought_again", probability)
+    scored = current.select(
+        "customer_id", "past_sales", "recency_days", "bought_again", probability
+    )
     quality = probability_quality(scored, "bought_again", "repeat_probability")
     log.info("Repeat-purchase model on the last %d days: %s", horizon, quality)
     return scored

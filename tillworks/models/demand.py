@@ -12,7 +12,7 @@ _WEEK = 7
 _WEEKS_OF_HISTORY = 4
 
 # A category's share of one weekday is pulled towards its overall share by this many sales.
-_SHARE_PRIOR_SALES = 20_000
+_PRIOR_SALES = 20_000
 
 
 def backtest_demand(dated_sales: DataFrame) -> DataFrame:
@@ -23,12 +23,16 @@ def backtest_demand(dated_sales: DataFrame) -> DataFrame:
     count and a plain baseline, the category's daily mean.
     """
     daily, seen = materialize_measured(
-        dated_sales.groupBy("product_category", "transaction_date").agg(F.count("*").alias("sales")),
+        dated_sales.groupBy("product_category", "transaction_date").agg(
+            F.count("*").alias("sales")
+        ),
         first=F.min("transaction_date"),
         last=F.max("transaction_date"),
     )
     first, last = (F.lit(seen[end]).cast("date") for end in ("first", "last"))
-    aged = daily.select("product_category", F.datediff(last, "transaction_date").alias("age"), "sales")
+    aged = daily.select(
+        "product_category", F.datediff(last, "transaction_date").alias("age"), "sales"
+    )
     span = _WEEK * (1 + _WEEKS_OF_HISTORY)
 
     # Zeros make the calendar gapless, and mark the categories that have anything to learn from.
@@ -56,7 +60,7 @@ def backtest_demand(dated_sales: DataFrame) -> DataFrame:
     in_category = "sum(past) OVER (PARTITION BY product_category)"
     on_weekday = "sum(past) OVER (PARTITION BY transaction_date)"
     overall_share = f"{in_category} / greatest(sum(past) OVER (), 1)"
-    share = f"(past + {_SHARE_PRIOR_SALES} * {overall_share}) / ({on_weekday} + {_SHARE_PRIOR_SALES})"
+    share = f"(past + {_PRIOR_SALES} * {overall_share}) / ({on_weekday} + {_PRIOR_SALES})"
     return weekdays.selectExpr(
         "product_category",
         "transaction_date",

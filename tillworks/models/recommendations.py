@@ -41,14 +41,17 @@ def recommend(dated_sales: DataFrame, count: int = 5, min_confidence: float = 0.
     )
     picks = materialize(_best_unowned(votes, owned, count))
 
-    tallies = owned.selectExpr("customer_id", "0 AS picked").union(picks.selectExpr("customer_id", "1"))
     short, found = materialize_measured(
-        tallies.groupBy("customer_id")
+        owned.selectExpr("customer_id", "0 AS picked")
+        .union(picks.selectExpr("customer_id", "1"))
+        .groupBy("customer_id")
         .agg(F.sum("picked").alias("picked"), F.count("*").alias("taken"))
         .where(f"picked < {count}"),
         customers=F.count("*"),
     )
-    return picks.union(_fill_with_popular(short, owned, picks, count)) if found["customers"] else picks
+    if not found["customers"]:
+        return picks
+    return picks.union(_fill_with_popular(short, owned, picks, count))
 
 
 def _best_unowned(votes: DataFrame, taken: DataFrame, count: int) -> DataFrame:
@@ -64,7 +67,9 @@ def _best_unowned(votes: DataFrame, taken: DataFrame, count: int) -> DataFrame:
     return best.select("customer_id", "position", "product_id")
 
 
-def _fill_with_popular(short: DataFrame, owned: DataFrame, picks: DataFrame, count: int) -> DataFrame:
+def _fill_with_popular(
+    short: DataFrame, owned: DataFrame, picks: DataFrame, count: int
+) -> DataFrame:
     """The missing places of the `short` customers.
 
     Only products that a customer has taken can be in the way, so it is enough to go that far down

@@ -42,8 +42,8 @@ class Baskets:
         if found["baskets"]:
             sized = materialize(lookup(members, large, keys, "left"))
             members = sized.where("size IS NULL")
-            oversized = sized.where("size IS NOT NULL").distinct()
-            oversized = materialize(oversized.select(F.struct(*keys).alias("basket"), "size", "item"))
+            named = sized.select(F.struct(*keys).alias("basket"), "size", "item")
+            oversized = materialize(named.where("size IS NOT NULL").distinct())
         ordinary, gathered = materialize_measured(
             members.groupBy(*keys).agg(F.expr("sort_array(collect_set(item)) items")).drop(*keys),
             baskets=F.count("*"),
@@ -78,7 +78,8 @@ class Baskets:
         if self.oversized is not None:
             probed = self._probe(self.oversized.selectExpr("basket", "array(item) itemset"), pairs)
         while found["sets"]:
-            listed = _extend(lookup(listed.where("size(rest) > 0"), level, ["itemset"], "left_semi"))
+            unfinished = listed.where("size(rest) > 0")
+            listed = _extend(lookup(unfinished, level, ["itemset"], "left_semi"))
             occurrences = listed.select("itemset")
             if probed is not None:
                 probed = self._probe(lookup(probed, level, ["itemset"], "left_semi"), pairs)
@@ -101,7 +102,7 @@ class Baskets:
         )
 
     def _probe(self, occurrences: DataFrame, pairs: DataFrame) -> DataFrame:
-        """Grow sets in oversized baskets by those frequent partners of their last item that are there."""
+        """Grow each set by the frequent partners of its last item that its basket holds."""
         proposed = lookup(
             occurrences.withColumn("a", F.element_at("itemset", -1)),
             pairs.selectExpr("a", "b AS item"),

@@ -38,7 +38,9 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001)
 
     if seen["count"] * _SCORE_BYTES <= broadcast_limit(edges.sparkSession):
         # Links kept by target need no further shuffle when the scores are brought to them.
-        with persisted(links.repartition("target")) as by_target:
+        with persisted(
+            links.repartition(max(links.rdd.getNumPartitions(), 1), "target")
+        ) as by_target:
             scores = _iterate(
                 lambda scores: by_target.join(F.broadcast(scores), "source"),
                 start,

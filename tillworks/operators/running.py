@@ -14,7 +14,7 @@ from tillworks.functions.times import time_slot
 from tillworks.operators.skew import HotKeys
 from tillworks.sources.scratch import materialize
 
-TIME_BLOCK_SECONDS = 600
+TIME_BLOCK_SECONDS = 60
 
 _BLOCK = "_block"
 
@@ -47,15 +47,15 @@ def with_preceding(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[Column | str],
-    block: Column,
+    block: Column | None,
     **folds: Fold,
 ) -> DataFrame:
     """Add each of `folds` as a column, taken over the rows of the same key that come earlier.
 
     `block` must not decrease along `order`. It may be null for all rows of a key that is small
-    enough to need no cutting. `keys` must not be null.
+    enough to need no cutting, or None if all keys are. `keys` must not be null.
     """
-    blocked = rows.withColumn(_BLOCK, block)
+    blocked = rows.withColumn(_BLOCK, F.lit(block).cast("bigint"))
     earlier = (Window.unboundedPreceding, -1)
     in_block = Window.partitionBy(*keys, _BLOCK).orderBy(*order).rowsBetween(*earlier)
     over_blocks = Window.partitionBy(*keys).orderBy(_BLOCK).rowsBetween(*earlier)
@@ -79,7 +79,7 @@ def with_preceding(
 
 
 def time_blocks(rows: DataFrame, keys: Sequence[str], instant: str) -> Column:
-    """Blocks for an order by time: slots of ten minutes for the hot keys, and null for others."""
+    """Blocks for an order by time: minutes for the hot keys, and null for others."""
     return F.when(HotKeys(rows, keys).condition, time_slot(instant, TIME_BLOCK_SECONDS))
 
 
@@ -91,5 +91,5 @@ def with_preceding_overall(
     The blocks are the ranges of a distributed sort. They are stored, because Spark picks their
     bounds from a sample and every later step has to see the same ones.
     """
-    ranges = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
-    return with_preceding(ranges, [], order, F.col("_range"), **folds).drop("_range")
+    ranges = rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    return with_preceding(materialize(ranges), [], order, F.col("_range"), **folds).drop("_range")

@@ -20,10 +20,11 @@ def stratified_sample(rows: DataFrame, stratum: str, size: Column, seed: int) ->
     hold winners, so that only those are sorted and no stratum has to pass through one task.
     """
     lot = Draws(seed, [*rows.columns, "_copy"]).bits("sample")
+    band = F.shiftright("_lot", 64 - _BAND_BITS).alias("number")
     entries = (
         number_copies(rows, "_copy")
         .withColumn("_lot", lot)
-        .withColumn("_band", F.expr(f"struct({stratum}, shiftright(_lot, {64 - _BAND_BITS}) number)"))
+        .withColumn("_band", F.struct(stratum, band))
     )
     in_stratum = Window.partitionBy(f"_band.{stratum}")
     in_order = in_stratum.orderBy("_band.number")

@@ -54,7 +54,9 @@ def proximity(dated_sales: DataFrame, reach: int = 3) -> DataFrame:
         .where(f"chunk = {own_chunk}")
         .selectExpr("product_id", "explode(earlier) AS other_id")
         .where("product_id <> other_id")
-        .groupBy(F.expr("least(product_id, other_id) a"), F.expr("greatest(product_id, other_id) b"))
+        .groupBy(
+            F.expr("least(product_id, other_id) a"), F.expr("greatest(product_id, other_id) b")
+        )
         .agg(F.count("*").alias("weight"))
     )
     return pairs.selectExpr("stack(2, a, b, b, a) AS (product_id, other_id)", "weight")

@@ -59,16 +59,3 @@ def category_metrics(
         unique_customers = F.approx_count_distinct("customer_id")
     groups = windows.assign(messages).groupBy("window", "product_category")
     return with_window_bounds(groups.agg(*category_measures(unique_customers)))
-
-
-def exact_category_metrics(messages: DataFrame, windows: Windows = Windows()) -> DataFrame:
-    """The metrics with exact customer counts, in a form that a stream accepts.
-
-    A stream cannot count distinct values, and a set per window would grow without bound in one
-    state row. So each customer's first appearance is kept as a row of its own and counted.
-    """
-    keys = ("window", "product_category")
-    windowed = windows.assign(messages).drop("timestamp")
-    newcomers = windowed.where("customer_id IS NOT NULL").select(*keys, "customer_id").distinct()
-    groups = windowed.drop("customer_id").unionByName(newcomers, allowMissingColumns=True)
-    return with_window_bounds(groups.groupBy(*keys).agg(*category_measures(F.count("customer_id"))))

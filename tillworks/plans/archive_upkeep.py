@@ -57,11 +57,13 @@ def backfill(records: DataFrame, archive_path: str) -> DataFrame:
     )
 
 
-def compact(spark: SparkSession, archive_path: str, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+def compact(
+    spark: SparkSession, archive_path: str, rows_per_file: int = ROWS_PER_FILE
+) -> DataFrame:
     """Rewrite each date that has appended files into files of about `rows_per_file` rows.
 
     Readers switch over only once the new files are complete and their rows counted, so the archive
-    stays readable if this is interrupted. Returns each date's totals and its files before and after.
+    stays readable if this is interrupted. Returns each date's totals and file counts.
     """
     archive = read_archive_with_files(spark, archive_path)
     dates = (

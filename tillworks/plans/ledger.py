@@ -25,7 +25,7 @@ _SCHEMA = (
 
 
 def start_ledger(transactions: DataFrame, path: str) -> None:
-    """Start the ledger afresh from the history. Of rows with one id, the latest-dated one counts."""
+    """Start the ledger afresh from the history. Of rows with one id, the latest counts."""
     rows = _greatest_per_id(transactions.select("transaction_id", *_FIELDS), _HISTORY_PRECEDENCE)
     with new_version(transactions.sparkSession, path) as folder:
         rows.withColumn("in_history", F.lit(True)).write.parquet(folder)

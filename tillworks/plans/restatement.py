@@ -6,7 +6,6 @@ delivery and week, and a refresh reads only the weeks of the dates that it touch
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType
 
 from tillworks.functions.money import buyers, orders, revenue
 from tillworks.functions.times import monday_of
@@ -14,12 +13,16 @@ from tillworks.operators.calendar import latest_date
 from tillworks.operators.curation import clean
 from tillworks.operators.messages import decode_lines
 from tillworks.registry import query
-from tillworks.schemas import extend
 from tillworks.sources import tables
-from tillworks.sources.parquet import among_values_of, latest_by, read_table, upsert, write_folders
+from tillworks.sources.parquet import among_values_of, read_table, write_folders
 from tillworks.sources.scratch import scratch_folder
+from tillworks.sources.upserts import latest_by, upsert
 
 _DATE = "transaction_date"
+_SALES_SCHEMA = (
+    "transaction_id string, customer_id string, total_amount double, transaction_date date, "
+    "delivery int, week date"
+)
 _REPORT_SCHEMA = (
     "transaction_date date, daily_revenue double, daily_orders bigint, unique_customers bigint, "
     "previous_revenue double, delivery int"
@@ -38,23 +41,25 @@ def refresh_daily_report(sales: DataFrame, delivery: int, store_path: str) -> Da
     )
     delivery_path = f"{store_path}/sales/delivery={delivery}"
     write_folders(delivered, delivery_path, "week", mode="overwrite")
-    delivered = read_table(spark, delivery_path, delivered.schema)
+    is_touched = among_values_of(read_table(spark, delivery_path, _SALES_SCHEMA), "week", _DATE)
+    if is_touched is not None:
+        touched = read_table(spark, f"{store_path}/sales", _SALES_SCHEMA).where(is_touched)
+        restated = _report_rows(touched, delivery).withColumn("month", F.trunc(_DATE, "month"))
+        upsert(spark, restated, f"{store_path}/report", "month", latest_by([_DATE]))
+    return _read_report(spark, store_path, delivery)
+
 
-    restated = (
-        read_table(spark, f"{store_path}/sales", extend(delivered.schema, delivery=IntegerType()))
-        .where(among_values_of(delivered, "week", _DATE))
-        .groupBy(_DATE)
-        .agg(
-            revenue().alias("daily_revenue"),
-            orders().alias("daily_orders"),
-            buyers().alias("unique_customers"),
-            F.expr(f"sum(total_amount) FILTER (WHERE delivery < {delivery}) AS previous_revenue"),
-            F.lit(delivery).alias("delivery"),
-        )
-        .withColumn("month", F.trunc(_DATE, "month"))
+def _report_rows(sales: DataFrame, delivery: int) -> DataFrame:
+    return sales.groupBy(_DATE).agg(
+        revenue().alias("daily_revenue"),
+        orders().alias("daily_orders"),
+        buyers().alias("unique_customers"),
+        F.expr(f"sum(total_amount) FILTER (WHERE delivery < {delivery}) AS previous_revenue"),
+        F.lit(delivery).alias("delivery"),
     )
-    upsert(spark, restated, f"{store_path}/report", "month", latest_by([_DATE]))
 
+
+def _read_report(spark: SparkSession, store_path: str, delivery: int) -> DataFrame:
     is_kept = f"delivery <> {delivery}"
     return read_table(spark, f"{store_path}/report", _REPORT_SCHEMA).selectExpr(
         _DATE,

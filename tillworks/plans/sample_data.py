@@ -86,8 +86,13 @@ def make_transactions(
         draws.choice("payment method", PAYMENT_METHODS).alias("payment_method"),
         draws.choice("status", STATUSES).alias("status"),
     )
-    complete = _with_amount(drawn.join(customers, "customer_number").join(products, "product_number"))
-    return complete.withColumn("transaction_date", iso_text("epoch_seconds")).select(TRANSACTION.names)
+    return (
+        drawn.join(customers, "customer_number")
+        .join(products, "product_number")
+        .transform(_with_amount)
+        .withColumn("transaction_date", iso_text("epoch_seconds"))
+        .select(TRANSACTION.names)
+    )
 
 
 def write_sample(

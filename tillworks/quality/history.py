@@ -90,7 +90,7 @@ def reused_ids(transactions: DataFrame) -> DataFrame:
 def disagreements_with_dimensions(
     sales: DataFrame, accounts: DataFrame, catalog: DataFrame
 ) -> DataFrame:
-    """The sales whose customer or product is unlisted, or listed with another country or category."""
+    """Sales whose customer or product is unlisted, or listed with another country or category."""
     return _check_dimension(sales, accounts, "customer", "country").unionByName(
         _check_dimension(sales, catalog, "product", "category")
     )

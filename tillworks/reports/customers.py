@@ -119,10 +119,10 @@ def monthly_migration(dated_sales: DataFrame) -> DataFrame:
         "customer_id", F.trunc("transaction_date", "month").alias("month")
     ).agg(revenue().alias("spend"))
     # A month's spend is where the customer arrives in that month and starts from in the next.
-    both_roles = """inline(array(
-        struct(month AS month_start, double(NULL) AS spend_before, spend AS spend_now),
-        struct(add_months(month, 1) AS month_start, spend AS spend_before, double(NULL) AS spend_now)
-    ))"""
+    both_roles = """stack(2,
+        month, NULL, spend,
+        add_months(month, 1), spend, NULL
+    ) AS (month_start, spend_before, spend_now)"""
     steps = (
         monthly.selectExpr("customer_id", both_roles)
         .groupBy("customer_id", "month_start")

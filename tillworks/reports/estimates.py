@@ -121,7 +121,9 @@ def audit_sample(
     """One in `one_in` of each country's sales, but `at_least` a few, with weights to scale up."""
     shown = ("transaction_id", "customer_id", "product_id", "total_amount")
     size = F.expr(f"greatest((stratum_size + {one_in - 1}) DIV {one_in}, {at_least})")
-    drawn = stratified_sample(sales.select("customer_country", *shown), "customer_country", size, seed)
+    drawn = stratified_sample(
+        sales.select("customer_country", *shown), "customer_country", size, seed
+    )
     return drawn.select("customer_country", "stratum_size", "weight", *shown)
 
 

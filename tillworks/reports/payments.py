@@ -1,6 +1,6 @@
 """Payment attempts of any status: outcomes, sessions, and recovery after a failure."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions.money import is_positive, sum_where
@@ -13,9 +13,12 @@ from tillworks.functions.times import (
 )
 from tillworks.operators import running
 from tillworks.operators.curation import dated
+from tillworks.operators.skew import HotKeys, lookup
 from tillworks.registry import query
 from tillworks.sources import tables
 
+_PURCHASE = ["customer_id", "product_id"]
+
 
 def outcomes(transactions: DataFrame) -> DataFrame:
     """Attempts by status for each payment method and country, and the money lost to failures."""
@@ -65,31 +68,40 @@ def sessions(transactions: DataFrame, gap_seconds: int = 1800) -> DataFrame:
 def recoveries(transactions: DataFrame, within_seconds: int = SECONDS_PER_DAY) -> DataFrame:
     """Each failed payment, with the customer's next completed purchase of the same product.
 
-    Walking back in time and carrying the earliest completion seen does this without pairing
-    failures with purchases. A failure goes before a completion at the same instant, and so misses it.
+    Where one customer and product are hot, their attempts are first reduced to distinct instants,
+    so that a storm of retries at one instant cannot pile up in a task.
     """
-    keys = ["customer_id", "product_id"]
-    shown = ("transaction_id", *keys, "payment_method")
-    decided = transactions.where(has_status(COMPLETED, FAILED)).dropna(subset=keys)
+    shown = ("transaction_id", *_PURCHASE, "payment_method")
+    decided = transactions.where(has_status(COMPLETED, FAILED)).dropna(subset=_PURCHASE)
     attempts = dated(decided).select(
         *shown, F.col("transaction_timestamp").alias("at"), has_status(COMPLETED).alias("bought")
     )
-    followed = running.with_preceding(
-        attempts,
-        keys,
-        order=[F.desc("at"), "bought"],
-        block=-running.time_blocks(decided, keys, "at"),
-        next_purchase=running.least(F.expr("IF(bought, at, NULL)")),
-    )
+    is_hot = HotKeys(decided, _PURCHASE).condition
+    usual = _failures_with_next_purchase(attempts.where(~is_hot), block=None)
+    instants = attempts.where(is_hot).select(*_PURCHASE, "at", "bought").distinct()
+    followed = _failures_with_next_purchase(instants, -time_slot("at", running.TIME_BLOCK_SECONDS))
+    hot = lookup(attempts.where(is_hot).where("NOT bought"), followed, instants.columns)
+
     wait = F.unix_micros("next_purchase") - F.unix_micros("at")
     recovered_at = F.when(wait <= within_seconds * MICROS_PER_SECOND, F.col("next_purchase"))
     return (
-        followed.where("NOT bought")
+        usual.unionByName(hot)
         .select(*shown, F.col("at").alias("failed_at"), recovered_at.alias("recovered_at"))
         .withColumn("seconds_to_recover", seconds_between("failed_at", "recovered_at"))
     )
 
 
+def _failures_with_next_purchase(attempts: DataFrame, block: Column | None) -> DataFrame:
+    """Walk back in time and carry the earliest purchase seen, so that nothing has to be paired.
+
+    A failure goes before a purchase at the same instant, and so does not see it.
+    """
+    earliest = running.least(F.expr("IF(bought, at, NULL)"))
+    order = [F.desc("at"), "bought"]
+    followed = running.with_preceding(attempts, _PURCHASE, order, block, next_purchase=earliest)
+    return followed.where("NOT bought")
+
+
 @query
 def payment_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failure rates and failed amounts for each payment method and country."""

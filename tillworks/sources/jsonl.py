@@ -57,7 +57,8 @@ def _typed(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     first_reading = F.expr(f"struct({', '.join(TRANSACTION.names)})")
     second_reading = parse_object(UNREAD, TRANSACTION)
     parsed = F.when(F.isnull(UNREAD), first_reading).when(is_object(UNREAD), second_reading)
-    return lines.select(once(parsed).alias("parsed"), UNREAD, *keep).selectExpr(
+    written = lines.where(rf"{UNREAD} IS NULL OR {UNREAD} RLIKE r'\S'")
+    return written.select(once(parsed).alias("parsed"), UNREAD, *keep).selectExpr(
         *typed_fields("parsed", UNREAD, TRANSACTION), *keep
     )
 

@@ -1,10 +1,5 @@
-"""Stored Parquet tables: overwriting, replacing folders, and upserting by key.
+"""Reading and writing stored Parquet tables."""
 
-Spark stages new files and swaps them in when the job commits, so a failed task or a lost executor
-leaves the table as it was. Each table must have one writer at a time.
-"""
-
-from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import and_
 
@@ -14,10 +9,6 @@ from pyspark.sql.types import StructType
 
 from tillworks.session import using_defaults
 from tillworks.sources import files
-from tillworks.sources.scratch import persisted
-
-# Combines the stored rows of the affected folders with the changes, into the folders' new content.
-Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
 # Creating a file takes longer than filling a small one, so small folders get several tasks too.
 FOLDER_WRITE_DEFAULTS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
@@ -25,8 +16,8 @@ FOLDER_WRITE_DEFAULTS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize
 
 def read_table(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read a table of known schema. One that has not been written to yet is empty."""
-    paths = [path] if files.exists(spark, path) else []
-    return spark.read.schema(schema).parquet(*paths)
+    reader = spark.read.schema(schema)
+    return reader.parquet(path) if files.exists(spark, path) else reader.parquet().limit(0)
 
 
 def overwrite_table(rows: DataFrame, path: str) -> DataFrame:
@@ -36,7 +27,7 @@ def overwrite_table(rows: DataFrame, path: str) -> DataFrame:
 
 
 def write_folders(rows: DataFrame, path: str, *folder_columns: str, **options: str) -> None:
-    """Write one partition folder per value of the columns, with the options of `DataFrameWriter.save`.
+    """Write one partition folder per value of the columns. `options` go to `DataFrameWriter.save`.
 
     Rebalancing gathers a small folder's rows into one file and spreads a large one over many tasks.
     """
@@ -45,15 +36,10 @@ def write_folders(rows: DataFrame, path: str, *folder_columns: str, **options: s
         writer.save(path, partitionBy=list(folder_columns), **options)
 
 
-def replace_folders(rows: DataFrame, path: str, folder_column: str) -> None:
-    """Overwrite the partition folders that occur in `rows`, and leave all others alone."""
-    write_folders(rows, path, folder_column, mode="overwrite", partitionOverwriteMode="dynamic")
-
-
-def among_values_of(rows: DataFrame, *columns: str) -> Column:
+def among_values_of(rows: DataFrame, *columns: str) -> Column | None:
     """A filter of constants for the values that `rows` have, so that a scan can skip other folders.
 
-    It is meant for columns with few values, such as dates, hours and buckets.
+    It is meant for columns with few values, such as dates and buckets. Without rows it is None.
     """
     found = rows.select(*columns).distinct().collect()
 
@@ -62,29 +48,4 @@ def among_values_of(rows: DataFrame, *columns: str) -> Column:
         named = F.col(column).isin(sorted(values - {None}))
         return named | F.isnull(column) if None in values else named
 
-    return reduce(and_, map(among, columns))
-
-
-def without_keys_of(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose keys occur in no row of `others`. Null keys are equal."""
-    same_key = reduce(and_, (rows[key].eqNullSafe(others[key]) for key in keys))
-    return rows.join(others, same_key, "left_anti")
-
-
-def latest_by(keys: Sequence[str]) -> Merge:
-    """The usual merge: a changed row takes the place of the stored row with the same keys."""
-    return lambda stored, changes: without_keys_of(stored, changes, keys).unionByName(changes)
-
-
-def upsert(
-    spark: SparkSession, changes: DataFrame, path: str, folder_column: str, merge: Merge
-) -> None:
-    """Merge `changes` into a table, rewriting only the partition folders that they fall in."""
-    if not files.exists(spark, path):
-        nothing = spark.read.schema(changes.schema).parquet().limit(0)
-        replace_folders(merge(nothing, changes), path, folder_column)
-        return
-    with persisted(changes):
-        table = spark.read.schema(changes.schema).parquet(path)
-        affected = table.where(among_values_of(changes, folder_column))
-        replace_folders(merge(affected, changes), path, folder_column)
+    return reduce(and_, map(among, columns)) if found else None

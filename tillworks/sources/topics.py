@@ -109,9 +109,10 @@ class FileTopic:
             F.coalesce(F.max("record_offset"), F.lit(-1))
         )
         first_offset = last_offset.first()[0] + 1
+        offset = F.monotonically_increasing_id() % _ROWS_PER_TASK + first_offset
         records = messages.select(
             F.spark_partition_id().cast("bigint").alias("topic_partition"),
-            (F.monotonically_increasing_id() % _ROWS_PER_TASK + first_offset).alias("record_offset"),
+            offset.alias("record_offset"),
             F.date_trunc("millisecond", F.current_timestamp()).alias("timestamp"),
             "value",
         )

@@ -1,5 +1,7 @@
 """Live state per customer: running spend, shopping sessions, and bursts of failed payments."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,7 +12,8 @@ from tillworks.operators import messages
 from tillworks.operators.windows import LATENESS, Windows, with_window_bounds
 from tillworks.registry import query
 from tillworks.sources import deliveries, tables
-from tillworks.sources.parquet import latest_by, read_table, upsert
+from tillworks.sources.parquet import read_table
+from tillworks.sources.upserts import BufferedTable, latest_by
 from tillworks.streaming.sinks import (
     Destination,
     append_to,
@@ -34,12 +37,11 @@ _BURSTS_SCHEMA = (
 )
 
 
-def start_segments(records: DataFrame, destination: Destination, buckets: int = 8) -> StreamingQuery:
-    """Keep each customer's lifetime totals and segment in a table of `buckets` folders.
+def start_segments(records: DataFrame, destination: Destination) -> StreamingQuery:
+    """Keep each customer's lifetime totals and segment current, counting late messages too.
 
     The totals live in the stream's state and overwrite the stored row, so a replayed batch adds
-    nothing. A batch rewrites the folders of the customers it changes; `buckets` must stay the same
-    for the life of the table.
+    nothing.
     """
     sales = messages.completed(records, ["transaction_id", *SALE_FIELDS]).where(is_sale())
     totals = sales.groupBy("customer_id").agg(
@@ -48,22 +50,14 @@ def start_segments(records: DataFrame, destination: Destination, buckets: int =
         F.min("timestamp").alias("first_seen"),
         F.max("timestamp").alias("last_seen"),
     )
-    customers = totals.withColumns(
-        {
-            "customer_segment": spend_segment("total_spent"),
-            "bucket": F.pmod(F.hash("customer_id"), F.lit(buckets)),
-        }
-    )
-
-    def store(changes: DataFrame, _: int) -> None:
-        upsert(records.sparkSession, changes, destination.table, "bucket", latest_by(["customer_id"]))
-
-    return for_each_change(customers, destination, store)
+    customers = totals.withColumn("customer_segment", spend_segment("total_spent"))
+    table = _segments_table(destination.table)
+    return for_each_change(customers, destination, partial(table.write, records.sparkSession))
 
 
 def read_segments(spark: SparkSession, table: str) -> DataFrame:
     """Each customer's current totals and segment."""
-    return read_table(spark, table, _SEGMENTS_SCHEMA).drop("bucket")
+    return _segments_table(table).read(spark)
 
 
 def start_sessions(
@@ -121,6 +115,10 @@ def read_failure_alerts(spark: SparkSession, table: str) -> DataFrame:
     return read_hourly_table(spark, table, _BURSTS_SCHEMA).where("is_active").drop("is_active")
 
 
+def _segments_table(path: str) -> BufferedTable:
+    return BufferedTable(path, ["customer_id"], _SEGMENTS_SCHEMA)
+
+
 def _attempts(records: DataFrame) -> DataFrame:
     decoded = messages.decode(records, ["customer_id", "status", "total_amount"])
     return decoded.where("customer_id IS NOT NULL")

@@ -14,9 +14,9 @@ from tillworks.operators.windows import METRIC_FIELDS, Windows, category_metrics
 from tillworks.registry import query
 from tillworks.sources import tables
 from tillworks.sources.archive import read_archive
-from tillworks.sources.parquet import latest_by
 from tillworks.sources.scratch import persisted
 from tillworks.sources.topics import Topic
+from tillworks.sources.upserts import latest_by
 from tillworks.streaming.archive import start_archive
 from tillworks.streaming.metrics import METRICS_KEY, read_metrics
 from tillworks.streaming.sinks import Destination, for_each_change, upsert_by_hour
@@ -30,7 +30,7 @@ _POLL_SECONDS = 0.2
 
 @dataclass(frozen=True)
 class Dashboard:
-    """The two running streams. Each has its own offsets, so a slow one does not hold up the other."""
+    """The two running streams. Each has its own offsets, so neither holds up the other."""
 
     archive: StreamingQuery
     metrics: StreamingQuery
@@ -111,4 +111,5 @@ def live_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's final metrics for the retained topic, beside what it archived."""
     archive, metrics = Destination.scratch(spark, "archive"), Destination.scratch(spark, "metrics")
     start_dashboard(spark, tables.topic(data_dir), archive, metrics).wait()
-    return with_archived_rows(read_metrics(spark, metrics.table), read_archive(spark, archive.table))
+    archived = read_archive(spark, archive.table)
+    return with_archived_rows(read_metrics(spark, metrics.table), archived)

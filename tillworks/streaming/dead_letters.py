@@ -28,7 +28,7 @@ _CHECKED = with_unread(StructType([PAYLOAD[name] for name in _CHECKED_FIELDS]))
 
 
 def faulty(records: DataFrame) -> DataFrame:
-    """The records that have a fault, unchanged, with the first reason that applies and their size."""
+    """The faulty records, unchanged, with the first reason that applies and their size."""
     partly_unread = F.isnotnull(f"parsed.{UNREAD}")
     quoted_number = " OR ".join(
         is_quoted("parsed", name, "string(value)") for name in ("unit_price", "total_amount")

@@ -21,7 +21,7 @@ def start_curation(landed: DataFrame, destination: Destination) -> StreamingQuer
 
 
 def arrivals_by_date(curated: DataFrame) -> DataFrame:
-    """Per sale date: its rows and revenue, the files they came in, and how many came on a later day."""
+    """Per sale date: its rows and revenue, the files they came in, and how many came late."""
     return curated.groupBy("transaction_date").agg(
         F.count("*").alias("curated_rows"),
         revenue().alias("revenue"),

@@ -9,17 +9,20 @@ from tillworks.operators import messages
 from tillworks.operators.windows import (
     METRIC_FIELDS,
     Windows,
-    exact_category_metrics,
+    category_measures,
     with_window_bounds,
 )
 from tillworks.registry import query
 from tillworks.sources import deliveries, tables
-from tillworks.sources.parquet import latest_by, read_table
+from tillworks.sources.parquet import read_table
+from tillworks.sources.upserts import adding_by, from_batch, latest_by
 from tillworks.streaming.sinks import (
     Destination,
     append_to,
+    for_each_change,
     keep_windows_current,
     read_hourly_table,
+    upsert_by_hour,
     wait_for,
 )
 
@@ -41,9 +44,36 @@ _TOTALS_SCHEMA = (
 def start_exact_metrics(
     records: DataFrame, destination: Destination, windows: Windows = Windows()
 ) -> StreamingQuery:
-    """Keep the category metrics of every window current, with exact customer counts."""
-    metrics = exact_category_metrics(messages.completed(records, METRIC_FIELDS), windows)
-    return keep_windows_current(metrics, destination, latest_by(METRICS_KEY))
+    """Keep the category metrics of every window current, with exact customer counts.
+
+    A stream cannot count distinct values, and a set per window would grow without bound in one
+    state row. So the state has a row for each customer in a window and category, beside the one
+    for their totals, and the customers whose row a batch creates are added to the stored count.
+    """
+    # The time is that of the micro-batch, and a replayed batch gets the same one.
+    purchases = messages.completed(records, METRIC_FIELDS).withColumn("now", F.current_timestamp())
+    state = (
+        windows.assign(purchases)
+        .withColumn("member", F.expr("explode(array_distinct(array(NULL, customer_id)))"))
+        .groupBy("window", "product_category", "member")
+        .agg(*category_measures(unique_customers=F.min("now") == F.max("now")))
+        .withColumnRenamed("unique_customers", "is_new")
+    )
+
+    def store(changes: DataFrame, number: int) -> None:
+        totals = ("revenue", "order_count", "avg_order_value", "total_items_sold")
+        groups = changes.groupBy("window", "product_category").agg(
+            *(F.expr(f"max({name}) FILTER (WHERE member IS NULL) AS {name}") for name in totals),
+            F.expr("count(member) FILTER (WHERE is_new) AS unique_customers"),
+        )
+        upsert_by_hour(
+            records.sparkSession,
+            from_batch(with_window_bounds(groups), number),
+            destination.table,
+            adding_by(METRICS_KEY, ["unique_customers"]),
+        )
+
+    return for_each_change(state, destination, store)
 
 
 def read_metrics(spark: SparkSession, table: str) -> DataFrame:
@@ -94,7 +124,7 @@ def stream_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def stream_late_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A lateness drill: window revenue when the topic arrives in thirds and windows close between."""
+    """A lateness drill: window revenue without what comes too late, in three deliveries."""
     destination = Destination.scratch(spark, "window-revenue")
     for topic in deliveries.in_equal_ranges(tables.topic(data_dir).replay(spark), 3):
         wait_for(start_window_revenue(topic.stream(spark), destination))

@@ -13,10 +13,9 @@ from tillworks.operators.windows import Windows, with_window_bounds
 from tillworks.registry import query
 from tillworks.schemas import CUSTOMER, PRODUCT
 from tillworks.sources import tables
-from tillworks.sources.parquet import latest_by, without_keys_of
 from tillworks.sources.scratch import persisted
+from tillworks.sources.upserts import adding_by, from_batch, latest_by
 from tillworks.streaming.sinks import (
-    HOUR_FOLDER,
     Destination,
     for_each_change,
     keep_windows_current,
@@ -54,7 +53,9 @@ def start_leaderboard(
 
     def rerank(leaders: DataFrame, changes: DataFrame) -> DataFrame:
         contenders = latest_by(["window_start", "product_id"])(leaders, changes)
-        return top_per_group(contenders, ["window_start"], by_amount("revenue", "product_id"), places)
+        return top_per_group(
+            contenders, ["window_start"], by_amount("revenue", "product_id"), places
+        )
 
     return keep_windows_current(with_window_bounds(totals), destination, rerank)
 
@@ -85,29 +86,15 @@ def start_brand_revenue(
             for dimension, keys in ((brands, ["product_id"]), (homes, ["customer_id"])):
                 enriched = lookup(enriched, dimension, keys, "left", HotKeys(batch, keys))
             totals = enriched.groupBy(*_BRAND_KEY).agg(
-                revenue().alias("revenue"),
-                orders().alias("order_count"),
-                F.lit(number).cast("bigint").alias("last_batch"),
+                revenue().alias("revenue"), orders().alias("order_count")
             )
-            upsert_by_hour(spark, totals, destination.table, _add_totals, time="hour_start")
+            merge = adding_by(_BRAND_KEY, ["revenue", "order_count"])
+            changes = from_batch(totals, number)
+            upsert_by_hour(spark, changes, destination.table, merge, time="hour_start")
 
     return for_each_change(purchases, destination, store)
 
 
-def _add_totals(stored: DataFrame, added: DataFrame) -> DataFrame:
-    """Add a batch's totals to the stored rows, except to those that this batch already reached."""
-    fresh = without_keys_of(added, stored, [*_BRAND_KEY, "last_batch"])
-    return (
-        stored.unionByName(fresh)
-        .groupBy(HOUR_FOLDER, *_BRAND_KEY)
-        .agg(
-            F.sum("revenue").alias("revenue"),
-            F.sum("order_count").alias("order_count"),
-            F.max("last_batch").alias("last_batch"),
-        )
-    )
-
-
 def read_brand_revenue(spark: SparkSession, table: str) -> DataFrame:
     """The current totals of every hour, brand and home country."""
     return read_hourly_table(spark, table, _BRAND_SCHEMA)

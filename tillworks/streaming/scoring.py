@@ -26,7 +26,9 @@ def start_scoring(records: DataFrame, model_path: str, destination: Destination)
     payments = messages.decode(records, [*shown, *RISK_FIELDS]).where(has_status(*STATUSES))
     scores = model.score(timed(payments))
     return append_to(
-        scores.select("topic_partition", "record_offset", *shown, "failure_probability"), destination
+        scores.select(
+            "topic_partition", "record_offset", *shown, "failure_probability"
+        ), destination
     )
 
 

@@ -26,7 +26,9 @@ OVERDUE = "overdue"
 
 _ID = ["transaction_id"]
 _MESSAGE_SCHEMA = "transaction_id string, status string, timestamp timestamp"
-_DECISION_SCHEMA = "transaction_id string, pending_at timestamp, settled_at timestamp, outcome string"
+_DECISION_SCHEMA = (
+    "transaction_id string, pending_at timestamp, settled_at timestamp, outcome string"
+)
 
 
 @dataclass(frozen=True)

@@ -8,13 +8,14 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillworks.functions.times import hour_label
 from tillworks.session import local_defaults, using_defaults
-from tillworks.sources.parquet import FOLDER_WRITE_DEFAULTS, Merge, read_table, upsert
+from tillworks.sources.parquet import FOLDER_WRITE_DEFAULTS, read_table
 from tillworks.sources.scratch import scratch_folder
+from tillworks.sources.upserts import Merge, upsert
 
 DEFAULT_INTERVAL = "10 seconds"
 
 # Tables keyed by a time window have one folder per hour, so that an upsert rewrites little.
-HOUR_FOLDER = "hour"
+_HOUR_FOLDER = "hour"
 
 _STATE_DEFAULTS = {
     # State on disk can outgrow the heap, and logging its changes keeps commits short.
@@ -61,11 +62,14 @@ class Destination:
 
 
 def append_to(
-    rows: DataFrame, destination: Destination, *folder_columns: str, interval: str = DEFAULT_INTERVAL
+    rows: DataFrame,
+    destination: Destination,
+    *folder_columns: str,
+    interval: str = DEFAULT_INTERVAL,
 ) -> StreamingQuery:
     """Append a stream to a Parquet table exactly once. Readers see only committed files."""
-    writer = rows.writeStream.outputMode("append").format("parquet").option("path", destination.table)
-    return destination.start(rows.sparkSession, writer.partitionBy(*folder_columns), interval)
+    writer = rows.writeStream.outputMode("append").format("parquet").partitionBy(*folder_columns)
+    return destination.start(rows.sparkSession, writer.option("path", destination.table), interval)
 
 
 def for_each_change(
@@ -83,7 +87,7 @@ def upsert_by_hour(
     spark: SparkSession, changes: DataFrame, table: str, merge: Merge, time: str = "window_start"
 ) -> None:
     """Merge changed rows into a table that is foldered by the hour of their `time`."""
-    upsert(spark, changes.withColumn(HOUR_FOLDER, hour_label(time)), table, HOUR_FOLDER, merge)
+    upsert(spark, changes.withColumn(_HOUR_FOLDER, hour_label(time)), table, _HOUR_FOLDER, merge)
 
 
 def keep_windows_current(rows: DataFrame, destination: Destination, merge: Merge) -> StreamingQuery:
@@ -97,7 +101,7 @@ def keep_windows_current(rows: DataFrame, destination: Destination, merge: Merge
 
 def read_hourly_table(spark: SparkSession, table: str, schema: str) -> DataFrame:
     """Read a table that is foldered by hour."""
-    return read_table(spark, table, schema).drop(HOUR_FOLDER)
+    return read_table(spark, table, schema).drop(_HOUR_FOLDER)
 
 
 def wait_for(stream: StreamingQuery) -> None:
