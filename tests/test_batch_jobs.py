@@ -37,6 +37,11 @@ def test_curation_reports_its_counts_and_replaces_its_table(spark, tmp_path):
         assert curation.table.count() == 1
 
 
+def test_curation_refuses_to_overwrite_its_own_input(spark, tmp_path):
+    with pytest.raises(ValueError, match="must not lie within"):
+        run_curation(spark, write_lines(tmp_path, [transaction()]), f"file:{tmp_path}")
+
+
 def test_status_counts_stay_exact_with_very_many_statuses(spark, tmp_path):
     source = write_lines(tmp_path, [{"status": str(n % 300)} for n in range(600)])
     curation = run_curation(spark, source, str(tmp_path / "curated"))

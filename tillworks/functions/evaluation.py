@@ -1,16 +1,16 @@
-"""Expressions that keep Spark from doing the same work twice."""
+"""Ways to keep Spark from doing the same work twice."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def once(costly: Column) -> Column:
-    """The same value, computed once per row however many later filters use it.
+def computed_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
+    """Like `withColumn`, but computed once per row however many later filters use the column.
 
     The optimizer copies an expression into every condition that it pushes down, which would parse
     a JSON message five times to check five fields. It does not push through a generator.
     """
-    return F.explode(F.array(costly))
+    return rows.withColumn(name, costly).withColumn(name, F.expr(f"explode(array({name}))"))
 
 
 def overall_max(groups: DataFrame, column: str) -> Column:

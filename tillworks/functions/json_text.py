@@ -18,8 +18,13 @@ READ_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": UNREA
 
 
 def utf8_text(value: str) -> Column:
-    """The bytes of a column as text, or null if they are not UTF-8."""
-    return F.expr(f"try_validate_utf8(CAST({value} AS STRING))")
+    """The bytes of a column as text, or null if they are not UTF-8.
+
+    Formatting replaces malformed bytes, so only valid text comes out of it unchanged. That check
+    costs a fraction of what `try_validate_utf8` does.
+    """
+    text = f"string({value})"
+    return F.expr(f"IF(format_string('%s', {text}) = {text}, {text}, NULL)")
 
 
 def may_hold(value: str, word: str) -> Column:

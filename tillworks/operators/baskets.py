@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.operators.ranking import top_per_group
-from tillworks.operators.skew import lookup
+from tillworks.operators.skew import lookup, shuffle_width
 from tillworks.sources.scratch import materialize, materialize_measured
 
 ORDINARY_BASKET_ROWS = 32
@@ -130,7 +130,8 @@ def _count_with_oversized(pairs: DataFrame, oversized: DataFrame, at_least: int)
     largest = top_per_group(oversized, ["item"], [F.desc("size"), "basket"], at_least - 1)
     set_aside = materialize(largest.select(members.columns))
     remaining = materialize(members.join(set_aside, members.columns, "left_anti"))
-    met = lookup(remaining.toDF("basket", "a"), remaining.toDF("basket", "b"), ["basket"])
+    spread = remaining.repartition(shuffle_width(pairs.sparkSession), *remaining.columns)
+    met = lookup(spread.toDF("basket", "a"), remaining.toDF("basket", "b"), ["basket"])
     candidates = materialize(
         pairs.union(met.where("a < b").select("a", "b"))
         .groupBy("a", "b")

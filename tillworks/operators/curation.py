@@ -1,13 +1,15 @@
 """From raw transactions to curated sales. These steps need no shuffle and also run on streams."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.functions.evaluation import once
+from tillworks.functions.evaluation import computed_once
 from tillworks.functions.money import order_size
 from tillworks.functions.rules import is_sale
 from tillworks.functions.times import is_weekend, parse_time, utc_date, utc_hour
 
+_INSTANT = "transaction_timestamp"
+
 
 def clean(transactions: DataFrame) -> DataFrame:
     """Keep the sales and read their time.
@@ -19,19 +21,19 @@ def clean(transactions: DataFrame) -> DataFrame:
 
 def timed(transactions: DataFrame) -> DataFrame:
     """Add `transaction_timestamp`, and turn `transaction_date` from text into its UTC date."""
-    return _with_time(transactions, parse_time("transaction_date"))
+    return _with_date(transactions.withColumn(_INSTANT, parse_time("transaction_date")))
 
 
 def dated(transactions: DataFrame) -> DataFrame:
     """Read the time of transactions of any status, and keep those that have one."""
-    parsed = _with_time(transactions, once(parse_time("transaction_date")))
-    return parsed.where("transaction_timestamp IS NOT NULL")
+    parsed = computed_once(transactions, _INSTANT, parse_time("transaction_date"))
+    return _with_date(parsed.where(f"{_INSTANT} IS NOT NULL"))
 
 
 def add_features(transactions: DataFrame) -> DataFrame:
     """Add the hour, the weekday (1 is Sunday), the weekend flag and the order size."""
     calendar = {
-        "hour_of_day": utc_hour("transaction_timestamp"),
+        "hour_of_day": utc_hour(_INSTANT),
         "day_of_week": F.dayofweek("transaction_date"),
     }
     return transactions.withColumns(calendar).withColumns(
@@ -49,7 +51,5 @@ def curate_dated(transactions: DataFrame) -> DataFrame:
     return add_features(dated(transactions.where(is_sale())))
 
 
-def _with_time(transactions: DataFrame, instant: Column) -> DataFrame:
-    return transactions.withColumn("transaction_timestamp", instant).withColumn(
-        "transaction_date", utc_date("transaction_timestamp")
-    )
+def _with_date(transactions: DataFrame) -> DataFrame:
+    return transactions.withColumn("transaction_date", utc_date(_INSTANT))

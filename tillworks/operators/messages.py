@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillworks.functions.evaluation import once
+from tillworks.functions.evaluation import computed_once
 from tillworks.functions.json_text import (
     UNREAD,
     is_object,
@@ -23,11 +23,11 @@ from tillworks.schemas import PAYLOAD, TRANSACTION
 
 def parse_column(rows: DataFrame, column: str, schema: StructType) -> DataFrame:
     """Put the fields of the JSON in a text or binary column before the existing columns."""
-    unread = F.expr(f"attempt.{UNREAD}")
-    return (
-        rows.withColumn("attempt", once(parse_object(utf8_text(column), with_unread(schema))))
-        .withColumn("parsed", once(F.when(unread.isNull() | is_object(unread), F.expr("attempt"))))
-        .selectExpr(*typed_fields("parsed", f"string({column})", schema), *rows.columns)
+    attempts = rows.withColumn("parsed", parse_object(utf8_text(column), with_unread(schema)))
+    unread = F.expr(f"parsed.{UNREAD}")
+    trusted = F.when(unread.isNull() | is_object(unread), F.expr("parsed"))
+    return computed_once(attempts, "parsed", trusted).selectExpr(
+        *typed_fields("parsed", f"string({column})", schema), *rows.columns
     )
 
 

@@ -32,21 +32,28 @@ class HotKeys:
     keys: Sequence[str]
 
     @cached_property
-    def condition(self) -> Column:
-        """Whether a row has a hot key, on any frame with the key columns.
+    def fingerprints(self) -> list[int]:
+        """The hashes of the hot keys, found in one pass with a frequent-items sketch.
 
-        One pass with a frequent-items sketch finds them. By definition there are at most four for
-        each shuffle task, so the list is small whatever the size of the data. It only steers how
-        work is split, never what is computed.
+        By definition there are at most four for each shuffle task, so the list is small whatever
+        the size of the data. It only steers how work is split, never what is computed.
         """
         most = int(shuffle_width(self.rows.sparkSession) / HOT_TASK_SHARE)
         most = min(most, _MAX_COUNTERS // _COUNTERS_PER_HOT_KEY)
-        fingerprint = f"xxhash64({', '.join(self.keys)})"
         frequent, total = self.rows.selectExpr(
-            f"approx_top_k({fingerprint}, {most}, {most * _COUNTERS_PER_HOT_KEY})", "count(*)"
+            f"approx_top_k({self._hash}, {most}, {most * _COUNTERS_PER_HOT_KEY})", "count(*)"
         ).first()
-        hot = [f"{value}L" for value, count in frequent if count * most >= total]
-        return F.expr(f"{fingerprint} IN ({', '.join(hot)})" if hot else "false")
+        return [value for value, count in frequent if count * most >= total]
+
+    @property
+    def condition(self) -> Column:
+        """Whether a row has a hot key, on any frame with the key columns."""
+        listed = ", ".join(f"{value}L" for value in self.fingerprints)
+        return F.expr(f"{self._hash} IN ({listed})" if listed else "false")
+
+    @property
+    def _hash(self) -> str:
+        return f"xxhash64({', '.join(self.keys)})"
 
 
 def broadcast_limit(spark: SparkSession) -> int:

@@ -13,6 +13,7 @@ from tillworks.reports.leaders import VIEWS
 from tillworks.reports.standard import STANDARD_REPORTS
 from tillworks.sources import tables
 from tillworks.sources.archive import create_archive, read_archive, to_archive
+from tillworks.sources.files import require_apart
 from tillworks.sources.parquet import overwrite_table
 from tillworks.sources.scratch import scratch_folder
 
@@ -36,6 +37,8 @@ def run_analysis(
     spark: SparkSession, input_path: str, curated_path: str, reports_path: str
 ) -> dict[str, DataFrame]:
     """Curate the JSON Lines files at `input_path`, then store the reports of the curated table."""
+    report_paths = (f"{reports_path}/{name}" for name in STANDARD_REPORTS)
+    require_apart(spark, input_path, curated_path, *report_paths)
     return store_reports(run_curation(spark, input_path, curated_path).table, reports_path)
 
 

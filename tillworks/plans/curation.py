@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillworks.operators.curation import clean, curate
 from tillworks.quality.history import count_statuses
 from tillworks.registry import query
-from tillworks.sources import jsonl, tables
+from tillworks.sources import files, jsonl, tables
 from tillworks.sources.parquet import overwrite_table
 from tillworks.sources.scratch import scratch_folder
 
@@ -34,6 +34,7 @@ def run_curation(spark: SparkSession, input_path: str, curated_path: str) -> Cur
 
     The counts are taken while the table is written, so the files are parsed once.
     """
+    files.require_apart(spark, input_path, curated_path)
     raw = jsonl.read_transactions(spark, input_path)
     before, after = Observation(), Observation()
     by_status = F.expr(f"approx_top_k(status, {_STATUSES_COUNTED_IN_PASSING}) AS statuses")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.functions.evaluation import once
+from tillworks.functions.evaluation import computed_once
 from tillworks.functions.json_text import field_names, is_object
 from tillworks.functions.rules import broken_rule
 from tillworks.operators.messages import decode_lines
@@ -32,7 +32,7 @@ def quarantine(lines: DataFrame, path: str) -> DataFrame:
 
 def field_usage(lines: DataFrame) -> DataFrame:
     """How often, in how many files and on which days each top-level JSON field has occurred."""
-    objects = lines.withColumn("names", once(field_names("line"))).where("names IS NOT NULL")
+    objects = computed_once(lines, "names", field_names("line")).where("names IS NOT NULL")
     # Every object also counts under a null name, which yields their total in the same pass.
     usage = (
         objects.withColumn("field_name", F.expr("explode(array_append(names, string(NULL)))"))

@@ -16,6 +16,7 @@ from tillworks.operators.curation import dated
 from tillworks.operators.skew import HotKeys, lookup
 from tillworks.registry import query
 from tillworks.sources import tables
+from tillworks.sources.scratch import materialize
 
 _PURCHASE = ["customer_id", "product_id"]
 
@@ -76,19 +77,20 @@ def recoveries(transactions: DataFrame, within_seconds: int = SECONDS_PER_DAY) -
     attempts = dated(decided).select(
         *shown, F.col("transaction_timestamp").alias("at"), has_status(COMPLETED).alias("bought")
     )
-    is_hot = HotKeys(decided, _PURCHASE).condition
-    usual = _failures_with_next_purchase(attempts.where(~is_hot), block=None)
-    instants = attempts.where(is_hot).select(*_PURCHASE, "at", "bought").distinct()
-    followed = _failures_with_next_purchase(instants, -time_slot("at", running.TIME_BLOCK_SECONDS))
-    hot = lookup(attempts.where(is_hot).where("NOT bought"), followed, instants.columns)
+    hot = HotKeys(decided, _PURCHASE)
+    failures = _failures_with_next_purchase(attempts.where(~hot.condition), block=None)
+    if hot.fingerprints:
+        crowded = materialize(attempts.where(hot.condition))
+        instants = crowded.select(*_PURCHASE, "at", "bought").distinct()
+        minutes = -time_slot("at", running.TIME_BLOCK_SECONDS)
+        followed = _failures_with_next_purchase(instants, minutes)
+        failures = failures.unionByName(lookup(crowded, followed, instants.columns))
 
     wait = F.unix_micros("next_purchase") - F.unix_micros("at")
     recovered_at = F.when(wait <= within_seconds * MICROS_PER_SECOND, F.col("next_purchase"))
-    return (
-        usual.unionByName(hot)
-        .select(*shown, F.col("at").alias("failed_at"), recovered_at.alias("recovered_at"))
-        .withColumn("seconds_to_recover", seconds_between("failed_at", "recovered_at"))
-    )
+    return failures.select(
+        *shown, F.col("at").alias("failed_at"), recovered_at.alias("recovered_at")
+    ).withColumn("seconds_to_recover", seconds_between("failed_at", "recovered_at"))
 
 
 def _failures_with_next_purchase(attempts: DataFrame, block: Column | None) -> DataFrame:

@@ -10,6 +10,9 @@ from tillworks.sources import files
 from tillworks.sources.scratch import materialize, scratch_folder
 from tillworks.sources.topics import FileTopic
 
+# A delivery may come from only a few tasks. Small row groups let many tasks read its files.
+_RECORDS_PER_ROW_GROUP = 20_000
+
 
 def in_equal_ranges(records: DataFrame, count: int) -> Iterator[FileTopic]:
     """Deliver each topic partition in `count` equally wide ranges of offsets."""
@@ -32,7 +35,8 @@ def _deliver(records: DataFrame, delivery: Column, count: int) -> Iterator[FileT
     numbered = lookup(records, materialize(offsets), ["topic_partition"]).select(
         *records.columns, delivery.alias("delivery")
     )
-    numbered.write.partitionBy("delivery").parquet(f"{folder}/waiting")
+    writer = numbered.write.option("parquet.block.row.count.limit", _RECORDS_PER_ROW_GROUP)
+    writer.partitionBy("delivery").parquet(f"{folder}/waiting")
     files.make_folder(spark, f"{folder}/topic")
     for number in range(count):
         waiting = f"{folder}/waiting/delivery={number}"

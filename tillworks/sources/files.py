@@ -1,5 +1,7 @@
 """The few folder operations that jobs need, on any file system that Spark can reach."""
 
+from itertools import permutations
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -21,6 +23,15 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
 
 
+def require_apart(spark: SparkSession, *paths: str) -> None:
+    """Refuse paths of which one lies in another, where writing one would destroy the other."""
+    located = (_locate(spark, path) for path in paths)
+    folders = [f"{system.makeQualified(location)}/" for system, location in located]
+    for outer, inner in permutations(folders, 2):
+        if inner.startswith(outer):
+            raise ValueError(f"{inner} must not lie within {outer}")
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless it exists."""
     system, location = _locate(spark, path)

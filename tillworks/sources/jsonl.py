@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType
 
-from tillworks.functions.evaluation import once
+from tillworks.functions.evaluation import computed_once
 from tillworks.functions.json_text import (
     READ_OPTIONS,
     UNREAD,
@@ -58,7 +58,7 @@ def _typed(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     second_reading = parse_object(UNREAD, TRANSACTION)
     parsed = F.when(F.isnull(UNREAD), first_reading).when(is_object(UNREAD), second_reading)
     written = lines.where(rf"{UNREAD} IS NULL OR {UNREAD} RLIKE r'\S'")
-    return written.select(once(parsed).alias("parsed"), UNREAD, *keep).selectExpr(
+    return computed_once(written, "parsed", parsed).selectExpr(
         *typed_fields("parsed", UNREAD, TRANSACTION), *keep
     )
 

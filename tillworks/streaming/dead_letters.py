@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, StringType, StructType
 
-from tillworks.functions.evaluation import once
+from tillworks.functions.evaluation import computed_once
 from tillworks.functions.json_text import (
     UNREAD,
     is_object,
@@ -40,7 +40,7 @@ def faulty(records: DataFrame) -> DataFrame:
         .when(partly_unread | F.expr(quoted_number), "mistyped")
     )
     return (
-        records.withColumn("parsed", once(parse_object(utf8_text("value"), _CHECKED)))
+        computed_once(records, "parsed", parse_object(utf8_text("value"), _CHECKED))
         .select(*RECORD.names, reason.alias("reason"), F.length("value").alias("value_bytes"))
         .where("reason IS NOT NULL")
     )
