@@ -18,6 +18,7 @@ CATEGORIES = ["Toys", "Toys", "Toys", "toys", "Caf\u00e9", "Cafe\u0301", "", Non
 COUNTRIES = ["Peru", "Peru", "Peru ", "Chile", " ", None]
 STATUSES = [*["completed"] * 12, *["failed"] * 5, *["pending"] * 3, "Completed", "", None]
 AMOUNTS = [0.01, 10.0, 10.0, 49.99, 50.0, 100.0, 100.01, 199.99, 200.0, 500.0, 1000.0, 99999.99]
+EMAILS = ["zo\u00eb@a.example", " ZOE\u0308@a.example", "zoe@a.example", "-", "-", "-", " ", None]
 ODD_NUMBERS = [0.0, -0.0, -5.0, math.nan, None]
 ODD_TIMES = [None, "", "soon", "02/17/2024", "2024-02-30", "2024-01-01T24:00:00", "10:30:00"]
 BROKEN_JSON = [
@@ -52,12 +53,13 @@ def write_awkward_shop(folder: Path) -> str:
             {
                 "customer_id": customer,
                 "name": draw.choice([None, "Pat Doe"]),
+                "email": EMAILS[number % len(EMAILS)] if number % 3 else f"{number}@b.example",
                 "country": draw.choice(COUNTRIES),
                 "signup_date": draw.choice(
                     ["2023-12-25", "2024-01-01", "2024-03-01", "2024-1-1", "2023-02-29", "", None]
                 ),
             }
-            for customer in [*CUSTOMERS[:-5], "guest", "idle"]
+            for number, customer in enumerate([*CUSTOMERS[:-5], "guest", "idle"])
         ],
     )
 

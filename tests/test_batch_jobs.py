@@ -33,7 +33,7 @@ def test_curation_reports_its_counts_and_replaces_its_table(spark, tmp_path):
     for _ in range(2):
         curation = run_curation(spark, source, str(tmp_path / "curated"))
         assert (curation.raw_rows, curation.clean_rows) == (4, 1)
-        assert curation.statuses == {"completed": 2, "failed": 1, None: 1}
+        assert dict(rows_of(curation.statuses)) == {"completed": 2, "failed": 1, None: 1}
         assert curation.table.count() == 1
 
 
@@ -45,7 +45,7 @@ def test_curation_refuses_to_overwrite_its_own_input(spark, tmp_path):
 def test_status_counts_stay_exact_with_very_many_statuses(spark, tmp_path):
     source = write_lines(tmp_path, [{"status": str(n % 300)} for n in range(600)])
     curation = run_curation(spark, source, str(tmp_path / "curated"))
-    assert curation.statuses == {str(n): 2 for n in range(300)}
+    assert dict(rows_of(curation.statuses)) == {str(n): 2 for n in range(300)}
 
 
 def test_a_rerun_on_empty_input_replaces_all_reports_by_empty_ones(spark, tmp_path):

@@ -1,9 +1,16 @@
 """The subcommands, chained as a user would chain them."""
 
+import json
+
 import pytest
 
+from tests.builders import transaction, write_shop
+from tests.comparison import assert_same_rows, rows_of
 from tillworks.cli import build_parser
 from tillworks.plans.analysis import count_archive
+from tillworks.plans.customer_merge import read_customer_report
+from tillworks.plans.ledger import read_ledger
+from tillworks.streaming.products import read_brand_revenue
 
 
 @pytest.fixture
@@ -35,6 +42,49 @@ def test_from_sample_data_to_reports_and_the_live_dashboard(spark, run, tmp_path
     assert count_archive(spark, f"{tmp_path}/archive").first().total_transaction == sold
 
 
+@pytest.fixture
+def two_files(tmp_path) -> None:
+    """One sale, and then its correction after a line that is broken on purpose."""
+    (tmp_path / "first.json").write_text(json.dumps(transaction()))
+    (tmp_path / "second.json").write_text("{\n" + json.dumps(transaction(total_amount=12.0)))
+
+
+def test_a_new_file_updates_the_stored_reports_once(spark, run, two_files, tmp_path):
+    run("curate --input @first.json --curated @curated")
+    run("start-customers --curated @curated --report @customers")
+    assert "inserted" in run("restate --input @first.json --delivery 0 --store @daily")
+    assert "restated" in run("restate --input @second.json --delivery 1 --store @daily")
+    for _ in range(2):
+        run("merge-customers --input @second.json --report @customers")
+    assert read_customer_report(spark, f"{tmp_path}/customers").first().total_spent == 22
+
+    run("quarantine --input @second.json --output @rejected")
+    rejected = spark.read.parquet(f"{tmp_path}/rejected")
+    assert rows_of(rejected.drop("file_name")) == [(1, "malformed", "{")]
+
+
+def test_a_published_correction_reaches_the_jobs_on_the_topic(spark, run, two_files, tmp_path):
+    run("publish --input @second.json --topic-folder @topic")
+    compared = run("reconcile --input @first.json --topic-folder @topic --output @differences")
+    assert "amount_differs" in compared
+    run("start-ledger --input @first.json --ledger @ledger")
+    run("merge-ledger --topic-folder @topic --ledger @ledger")
+    assert read_ledger(spark, f"{tmp_path}/ledger").first().total_amount == 12
+
+    drained = "--topic-folder @topic --until-drained"
+    run("train --input @first.json --model @model")
+    run(f"score {drained} --model @model --table @scores --checkpoint @scoring")
+    assert spark.read.parquet(f"{tmp_path}/scores").first().failure_probability < 0.5
+
+    write_shop(tmp_path, shop_products=[{"product_id": "P1", "brand": "Acme"}])
+    run(
+        f"brands {drained} --catalog @shop_products.parquet --accounts @shop_customers.parquet"
+        " --table @brands --checkpoint @branding"
+    )
+    revenue = read_brand_revenue(spark, f"{tmp_path}/brands").select("brand", "revenue")
+    assert_same_rows(revenue, [("Acme", 12.0)])
+
+
 def test_a_named_query_is_shown_or_stored(spark, run, shop, tmp_path):
     assert "completed" in run(f"query status_distribution --data {shop}")
     run(f"query cleaning_counts --data {shop} --output @counts")

@@ -121,12 +121,13 @@ def test_pagerank_converges_on_traps_dead_ends_and_loners(spark):
     assert_ranks_are_exact(purchase_pagerank(sold), sold)
 
 
-def test_proximity_reaches_across_the_chunks_of_a_long_history(spark):
+@pytest.mark.parametrize("pause", [1, 400, 2_000])
+def test_proximity_reaches_across_the_blocks_of_a_long_history(spark, pause):
     draw = random.Random(4)
     histories = {"guest": draw.choices("abcdefgh", k=9_000), "regular": "abca", "once": "z"}
     rows = [
-        transaction(customer_id=customer, product_id=product, transaction_date=str(at(step)))
-        for customer, products in histories.items()
+        transaction(customer_id=who, product_id=product, transaction_date=str(at(step * pause)))
+        for who, products in histories.items()
         for step, product in enumerate(products)
     ]
     near = Counter(

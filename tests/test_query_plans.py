@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from tests.builders import frame
 from tillworks.operators.skew import lookup
 from tillworks.reports import leaders, standard, topic
-from tillworks.sources import tables
+from tillworks.sources import jsonl, tables
 from tillworks.sources.archive import create_archive, read_archive, to_archive
 
 
@@ -42,6 +42,10 @@ def test_the_customer_report_scans_its_input_once_and_joins_nothing(spark, shop)
     assert "Join" not in plan
 
 
+def test_the_revenue_share_of_top_products_needs_no_second_scan(verbose_spark, shop):
+    assert final_plan(leaders.top_products(verbose_spark, shop)).count("raw_transactions") == 1
+
+
 def test_messages_are_parsed_once_however_many_fields_are_checked(spark, shop):
     plan = final_plan(topic.flash_sale_impact(spark, shop))
     assert plan.count("from_json(StructField(product_category") == 1
@@ -63,6 +67,11 @@ def test_a_dimension_is_broadcast_only_within_the_threshold(spark, shop):
     assert "Broadcast" not in final_plan(lookup(facts, large, ["customer_id"], "left"))
 
 
+def test_lines_are_not_shuffled_unless_their_numbers_are_used(spark, tmp_path):
+    (tmp_path / "file.json").write_text("{}")
+    assert "Exchange" not in final_plan(jsonl.read_lines(spark, str(tmp_path)).drop("line_no"))
+
+
 def test_the_archive_is_pruned_by_date(verbose_spark, shop, tmp_path):
     path = str(tmp_path / "archive")
     create_archive(to_archive(tables.topic(shop).replay(verbose_spark)), path)

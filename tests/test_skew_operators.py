@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.builders import frame
 from tests.comparison import assert_same_rows, rows_of
 from tillworks.operators import running
-from tillworks.operators.copies import number_copies, number_rows, repeat_rows
+from tillworks.operators.copies import number_copies, number_rows, repeat_rows, thin_copies
 from tillworks.operators.quantiles import GROUP_SIZE, values_at_ranks
 from tillworks.operators.sampling import stratified_sample
 from tillworks.operators.skew import HotKeys, lookup
@@ -112,6 +112,24 @@ def test_identical_rows_get_different_numbers(spark):
     assert_same_rows(number_copies(rows, "copy"), expected)
 
 
+def test_thinning_leaves_a_task_one_copy_of_a_hot_row_and_loses_no_other(skewed):
+    rows = skewed.selectExpr("id", "IF(key = 'hot', NULL, binary(string(id))) AS value")
+    thinned = rows_of(thin_copies(rows, ["value"]))
+    assert sum(value is None for _, value in thinned) == 8
+    assert_same_rows([row for row in thinned if row[1]], rows.dropna())
+
+
+def test_trailing_counts_equal_a_plain_range_window(skewed):
+    rows = skewed.selectExpr("key", "time", "id % 4 AS n")
+    spans = {"short": 21, "long": 7_000}
+    in_order = Window.partitionBy("key").orderBy(F.unix_seconds("time"))
+    plain = (F.sum("n").over(in_order.rangeBetween(-seconds, -1)) for seconds in spans.values())
+    assert_same_rows(
+        running.with_trailing_counts(rows, ["key"], "time", ["n"], spans),
+        rows.select("*", *map(F.zeroifnull, plain)),
+    )
+
+
 def test_row_numbers_are_gapless_and_independent_of_partitioning(spark):
     few, many = (number_rows(spark.range(0, 20_000, 1, n), "id", "number") for n in (1, 7))
     assert sorted(number for _, number in rows_of(few)) == list(range(20_000))

@@ -1,6 +1,8 @@
 """Working space, versions, upserts and the topic's connector settings."""
 
 import shutil
+import threading
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -8,8 +10,8 @@ import pytest
 from tests.builders import at, frame
 from tests.comparison import assert_same_rows, rows_of
 from tillworks.schemas import RECORD
-from tillworks.session import using_defaults
-from tillworks.sources import files, scratch, upserts
+from tillworks.session import side_by_side, using_defaults
+from tillworks.sources import files, jsonl, scratch, upserts
 from tillworks.sources.parquet import read_table
 from tillworks.sources.topics import KafkaTopic, from_kafka
 from tillworks.sources.upserts import BufferedTable, latest_by, upsert
@@ -37,6 +39,17 @@ def test_defaults_yield_to_the_user_and_do_not_outlast_their_block(spark):
     assert (spark.conf.get(chosen), spark.conf.get(open_to_tuning, None)) == ("8", None)
 
 
+def test_steps_run_side_by_side_without_sharing_their_job_properties(spark):
+    both_have_set_theirs = threading.Barrier(2, timeout=30)
+
+    def step(name: str) -> str:
+        spark.sparkContext.setLocalProperty("step", name)
+        both_have_set_theirs.wait()
+        return spark.sparkContext.getLocalProperty("step")
+
+    assert side_by_side(spark, partial(step, "a"), partial(step, "b")) == ["a", "b"]
+
+
 def test_a_version_counts_only_once_its_block_has_succeeded(spark, tmp_path):
     root = str(tmp_path)
     with pytest.raises(FileNotFoundError):
@@ -101,6 +114,16 @@ def test_a_buffered_table_is_current_after_every_batch_and_replay(spark, tmp_pat
         assert_same_rows(table.read(spark), expected.items())
 
 
+def test_lines_keep_their_numbers_when_many_tasks_read_one_file(spark, tmp_path):
+    for name, count in (("long", 5_000), ("short", 3)):
+        (tmp_path / name).write_text("".join(f"{name} {n}\n" for n in range(1, count + 1)))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    lines = rows_of(jsonl.read_lines(session, str(tmp_path)))
+    assert len(lines) == 5_003
+    assert all(line == f"{Path(file).name} {number}" for file, number, _, line in lines)
+
+
 def test_kafka_settings():
     topic = KafkaTopic("broker:9092", "payments", options={"kafka.security.protocol": "SSL"})
     shared = {"kafka.bootstrap.servers": "broker:9092", "kafka.security.protocol": "SSL"}

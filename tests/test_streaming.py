@@ -1,10 +1,11 @@
 """Streams over several deliveries: late data, restarts, replayed batches and released state."""
 
 import json
+import time
 from dataclasses import replace
 
 import pytest
-from pyspark.errors import AnalysisException, StreamingQueryException
+from pyspark.errors import AnalysisException, IllegalArgumentException, StreamingQueryException
 
 from tests.builders import (
     GrowingTopic,
@@ -24,6 +25,7 @@ from tillworks.streaming import customers, dashboard, metrics, products, settlem
 from tillworks.streaming.archive import start_deduplicated_archive
 from tillworks.streaming.dead_letters import start_dead_letters
 from tillworks.streaming.landing import start_curation
+from tillworks.streaming.monitoring import ProgressLog
 from tillworks.streaming.sinks import wait_for
 
 
@@ -73,6 +75,28 @@ def test_a_late_message_reaches_only_the_windows_still_open(spark, deliver, targ
     )
 
 
+def test_dropping_late_messages_is_logged(spark, deliver, target, caplog, request):
+    listener = ProgressLog()
+    spark.streams.addListener(listener)
+    request.addfinalizer(lambda: spark.streams.removeListener(listener))
+    deliver(metrics.start_platform_totals, message(900))
+    deliver(metrics.start_platform_totals, message(0))
+
+    # Listeners hear of a batch a moment after it ends.
+    deadline = time.monotonic() + 30
+    while not caplog.messages and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert caplog.messages == [f"{target.table}: batch 2 dropped 1 late rows"]
+
+
+def test_a_table_cannot_get_a_second_writer(spark, topic, target, request):
+    live = replace(target, until_drained=False)
+    request.addfinalizer(start_dead_letters(topic.files.stream(spark), live).stop)
+    rival = replace(live, checkpoint=f"{live.checkpoint}-2")
+    with pytest.raises(IllegalArgumentException, match="already active"):
+        start_dead_letters(topic.files.stream(spark), rival)
+
+
 def test_a_window_is_written_when_it_closes_and_never_revised(spark, deliver, target):
     deliver(metrics.start_platform_totals, message(0), message(359.999))
     assert spark.read.parquet(target.table).isEmpty()

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_CHANCE_STEPS = 2**53
+_FRACTION_STEPS = 2**53
 
 
 @dataclass(frozen=True)
@@ -33,6 +33,10 @@ class Draws:
         position = self.integer(purpose, 1, len(options)).cast("int")
         return F.element_at(F.lit(list(options)), position)
 
+    def fraction(self, purpose: str) -> Column:
+        """A uniform number from 0 up to, but not including, 1."""
+        return self.integer(purpose, 0, _FRACTION_STEPS - 1) / _FRACTION_STEPS
+
     def chance(self, purpose: str, probability: float) -> Column:
         """True with the given probability."""
-        return self.integer(purpose, 0, _CHANCE_STEPS - 1) < int(probability * _CHANCE_STEPS)
+        return self.fraction(purpose) < probability

@@ -14,6 +14,7 @@ from tillworks.functions.times import utc_hour
 from tillworks.operators.curation import timed
 from tillworks.operators.skew import HotKeys, lookup
 from tillworks.registry import query
+from tillworks.session import side_by_side
 from tillworks.sources import tables
 from tillworks.sources.scratch import materialize, materialize_measured
 
@@ -47,19 +48,23 @@ def score_transactions(
         }
     )
     listed = catalog.selectExpr("product_id", "price", "true AS is_listed")
-    products, shop = materialize_measured(
-        _amount_moments(rows, "product").join(listed, "product_id", "left"),
-        mean=F.expr("zeroifnull(try_divide(sum(product_sum), sum(product_rows)))"),
-        mean_square=F.expr("zeroifnull(try_divide(sum(product_squares), sum(product_rows)))"),
-    )
     homes = accounts.selectExpr(
         "customer_id", "lower(trim(country)) AS home", "true AS has_account"
     )
-    customers = materialize(_amount_moments(rows, "customer").join(homes, "customer_id", "left"))
+    (products, shop), customers, hours = side_by_side(
+        transactions.sparkSession,
+        lambda: materialize_measured(
+            _amount_moments(rows, "product").join(listed, "product_id", "left"),
+            mean=F.expr("zeroifnull(try_divide(sum(product_sum), sum(product_rows)))"),
+            mean_square=F.expr("zeroifnull(try_divide(sum(product_squares), sum(product_rows)))"),
+        ),
+        lambda: materialize(_amount_moments(rows, "customer").join(homes, "customer_id", "left")),
+        lambda: materialize(_hour_shares(rows)),
+    )
 
     profiled = rows
     for profile, keys in (
-        (materialize(_hour_shares(rows)), ["place", "hour"]),
+        (hours, ["place", "hour"]),
         (products, ["product_id"]),
         (customers, ["customer_id"]),
     ):

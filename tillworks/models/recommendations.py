@@ -12,6 +12,7 @@ from tillworks.operators.ranking import top_per_group
 from tillworks.operators.sequences import proximity
 from tillworks.operators.skew import lookup
 from tillworks.registry import query
+from tillworks.session import side_by_side
 from tillworks.sources import tables
 from tillworks.sources.scratch import materialize, materialize_measured
 
@@ -27,13 +28,10 @@ def recommend(dated_sales: DataFrame, count: int = 5, min_confidence: float = 0.
     `min_confidence` of the purchases around the first. Each product a customer owns votes through
     all its rules. Where that yields too few products, the most widely bought ones fill the list.
     """
-    owned = materialize(dated_sales.groupBy(_PURCHASE).agg(F.count("*").alias("times")))
-    near = materialize(proximity(dated_sales))
-    surroundings = near.groupBy("product_id").agg(F.sum("weight").alias("all_weight"))
-    rules = materialize(
-        lookup(near, surroundings, ["product_id"])
-        .selectExpr("product_id", "other_id", "weight / all_weight AS confidence")
-        .where(F.col("confidence") >= min_confidence)
+    owned, rules = side_by_side(
+        dated_sales.sparkSession,
+        lambda: materialize(dated_sales.groupBy(_PURCHASE).agg(F.count("*").alias("times"))),
+        lambda: materialize(_rules(dated_sales).where(F.col("confidence") >= min_confidence)),
     )
     # Votes are whole numbers, so that their sum does not depend on the order of adding.
     votes = lookup(owned, rules, ["product_id"]).selectExpr(
@@ -54,6 +52,15 @@ def recommend(dated_sales: DataFrame, count: int = 5, min_confidence: float = 0.
     return picks.union(_fill_with_popular(short, owned, picks, count))
 
 
+def _rules(dated_sales: DataFrame) -> DataFrame:
+    """The share, as `confidence`, that each `other_id` has of the purchases around a product."""
+    near = materialize(proximity(dated_sales))
+    surroundings = near.groupBy("product_id").agg(F.sum("weight").alias("all_weight"))
+    return lookup(near, surroundings, ["product_id"]).selectExpr(
+        "product_id", "other_id", "weight / all_weight AS confidence"
+    )
+
+
 def _best_unowned(votes: DataFrame, taken: DataFrame, count: int) -> DataFrame:
     """Each customer's products with the most `merit`. A taken one is vetoed in the same shuffle."""
     unowned = (
@@ -93,7 +100,8 @@ def _fill_with_popular(
 
 def backtest(dated_sales: DataFrame, days: int = 14) -> DataFrame:
     """Recommend from all but the latest `days`, and log how many picks were bought in those."""
-    training, held_out = split_latest(dated_sales, days)
+    purchases = dated_sales.select(*_PURCHASE, "transaction_timestamp", "transaction_date")
+    training, held_out = split_latest(materialize(purchases), days)
     recommendations = materialize(recommend(training))
     bought = held_out.select(_PURCHASE).distinct()
     hits = recommendations.join(bought, _PURCHASE, "left_semi").count()

@@ -8,7 +8,7 @@ never gathered into one row, and is probed for combinations rather than expanded
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.operators.ranking import top_per_group
@@ -23,7 +23,7 @@ class Baskets:
     """Stored baskets and their number.
 
     `ordinary` has one sorted array of `items` per basket. `oversized`, if there are any such
-    baskets, has one row of `basket`, `size` and `item` per member.
+    baskets, has one row of `basket` and `item` per member.
     """
 
     ordinary: DataFrame
@@ -32,23 +32,30 @@ class Baskets:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], item: str) -> "Baskets":
-        """The sets of `item` values among rows with equal `keys`. None of these may be null."""
+        """The sets of `item` values among rows with equal `keys`. None of these may be null.
+
+        One pass gathers just enough rows of each basket to tell whether it is oversized. Only if
+        some are, a second pass fetches all of their members.
+        """
         members = rows.select(*keys, F.col(item).alias("item"))
-        sizes = members.groupBy(*keys).agg(F.count("*").alias("size"))
-        large, found = materialize_measured(
-            sizes.where(f"size > {ORDINARY_BASKET_ROWS}"), baskets=F.count("*")
+        gathered = (
+            top_per_group(members, keys, ["item"], ORDINARY_BASKET_ROWS + 1)
+            .withColumn("items", F.collect_list("item").over(Window.partitionBy(*keys)))
+            .where("position = 1")
+            .select(
+                F.expr("sort_array(array_distinct(items)) AS items"),
+                F.when(F.size("items") > ORDINARY_BASKET_ROWS, F.struct(*keys)).alias("basket"),
+            )
         )
-        oversized = None
-        if found["baskets"]:
-            sized = materialize(lookup(members, large, keys, "left"))
-            members = sized.where("size IS NULL")
-            named = sized.select(F.struct(*keys).alias("basket"), "size", "item")
-            oversized = materialize(named.where("size IS NOT NULL").distinct())
-        ordinary, gathered = materialize_measured(
-            members.groupBy(*keys).agg(F.expr("sort_array(collect_set(item)) items")).drop(*keys),
-            baskets=F.count("*"),
+        stored, found = materialize_measured(
+            gathered, baskets=F.count("*"), oversized=F.count("basket")
         )
-        return cls(ordinary, oversized, found["baskets"] + gathered["baskets"])
+        oversized = None
+        if found["oversized"]:
+            wanted = materialize(stored.select("basket").dropna())
+            named = members.select(F.struct(*keys).alias("basket"), "item")
+            oversized = materialize(lookup(named, wanted, ["basket"], "left_semi").distinct())
+        return cls(stored.where("basket IS NULL").select("items"), oversized, found["baskets"])
 
     def item_counts(self) -> DataFrame:
         """Each `item`, and the number of `baskets` that hold it."""
@@ -119,15 +126,15 @@ def _extend(occurrences: DataFrame) -> DataFrame:
     )
 
 
-def _count_with_oversized(pairs: DataFrame, oversized: DataFrame, at_least: int) -> DataFrame:
+def _count_with_oversized(pairs: DataFrame, members: DataFrame, at_least: int) -> DataFrame:
     """Exact counts for the `pairs` of ordinary baskets, and any other that might be frequent.
 
     This is prefix filtering, as in set-similarity joins. Each item sets aside its `at_least - 1`
     largest baskets. Two items that share `at_least` baskets still meet in one that neither set
     aside, so the set-aside baskets only have to be checked for pairs found elsewhere.
     """
-    members = oversized.select("basket", "item")
-    largest = top_per_group(oversized, ["item"], [F.desc("size"), "basket"], at_least - 1)
+    sized = lookup(members, members.groupBy("basket").count(), ["basket"])
+    largest = top_per_group(sized, ["item"], [F.desc("count"), "basket"], at_least - 1)
     set_aside = materialize(largest.select(members.columns))
     remaining = materialize(members.join(set_aside, members.columns, "left_anti"))
     spread = remaining.repartition(shuffle_width(pairs.sparkSession), *remaining.columns)

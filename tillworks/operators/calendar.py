@@ -1,4 +1,6 @@
-"""Gapless calendars, for reports that must also show the days on which nothing happened."""
+"""Steps along the calendar: gapless days, month-over-month comparisons and held-out periods."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +16,29 @@ def every_day(rows: DataFrame, date: str = "transaction_date") -> Column:
     return F.explode(rows.agg(F.sequence(F.min(date), F.max(date))).scalar()).alias(date)
 
 
+def beside_previous_month(monthly: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Put each measure of a key's `month_start` beside `previous_<measure>` of the month before.
+
+    A key gets a row in every month in which either exists, and the other is then null. That
+    includes the month after the last; `within_span` takes it out of a finished report.
+    """
+    measures = [name for name in monthly.columns if name not in (*keys, "month_start")]
+    return (
+        monthly.withColumn("age", F.expr("explode(array(0, 1))"))
+        .groupBy(*keys, F.add_months("month_start", F.col("age")).alias("month_start"))
+        .agg(
+            *(F.expr(f"max(IF(age = 0, {name}, NULL)) AS {name}") for name in measures),
+            *(F.expr(f"max(IF(age = 1, {name}, NULL)) AS previous_{name}") for name in measures),
+        )
+    )
+
+
+def within_span(report: DataFrame) -> DataFrame:
+    """Drop a small report's first month, which has none before it, and its last, past the data."""
+    is_inner = "month_start > min(month_start) OVER () AND month_start < max(month_start) OVER ()"
+    return report.withColumn("is_inner", F.expr(is_inner)).where("is_inner").drop("is_inner")
+
+
 def split_latest(
     rows: DataFrame, days: int, date: str = "transaction_date"
 ) -> tuple[DataFrame, DataFrame]:

@@ -1,5 +1,9 @@
-"""Giving rows an identity that does not depend on how they are split into tasks."""
+"""Identical rows: making, numbering and thinning them, however many copies one row has."""
 
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +35,22 @@ def number_copies(rows: DataFrame, number: str) -> DataFrame:
     return repeat_rows(counted, "_copies", number).drop("_copies")
 
 
+def thin_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Of nearby rows with equal `keys`, keep the first. Copies that lie far apart all stay.
+
+    A stream's `dropDuplicates` shuffles every copy to one task. This needs no shuffle and leaves it
+    one copy for each Arrow batch of some thousand rows.
+    """
+
+    def keep_firsts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places = pa.table({"place": np.arange(len(batch)), **{key: batch[key] for key in keys}})
+            firsts = places.group_by(list(keys), use_threads=False).aggregate([("place", "min")])
+            yield batch.take(np.sort(firsts["place_min"].to_numpy()))
+
+    return rows.mapInArrow(keep_firsts, rows.schema)
+
+
 def number_rows(rows: DataFrame, key: str, number: str) -> DataFrame:
     """Number rows from 0 without gaps, in an order that depends only on their unique `key`."""
     bucket = F.pmod(F.xxhash64(key), F.lit(_NUMBERING_BUCKETS))

@@ -4,18 +4,18 @@ A plain window sorts each key in a single task. Here a key's rows are cut into c
 Each block is scanned on its own and then combined with the totals of the blocks before it.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillworks.functions.times import time_slot
-from tillworks.operators.skew import HotKeys
+from tillworks.functions.times import MICROS_PER_SECOND, SECONDS_PER_DAY, time_slot
+from tillworks.operators.skew import HotKeys, shuffle_width
 from tillworks.sources.scratch import materialize
 
-TIME_BLOCK_SECONDS = 60
-
+_MIN_BLOCK_SECONDS = 60
+_DAILY_BLOCKS_PER_TASK = 4
 _BLOCK = "_block"
 
 
@@ -78,9 +78,47 @@ def with_preceding(
     )
 
 
+def time_block(spark: SparkSession, instant: str) -> Column:
+    """The block of an instant. Blocks are short enough to spread a single day over all tasks."""
+    seconds = SECONDS_PER_DAY // (_DAILY_BLOCKS_PER_TASK * shuffle_width(spark))
+    return time_slot(instant, max(seconds, _MIN_BLOCK_SECONDS))
+
+
 def time_blocks(rows: DataFrame, keys: Sequence[str], instant: str) -> Column:
-    """Blocks for an order by time: minutes for the hot keys, and null for others."""
-    return F.when(HotKeys(rows, keys).condition, time_slot(instant, TIME_BLOCK_SECONDS))
+    """Blocks for an order by time: slots of the clock for the hot keys, and null for others."""
+    return F.when(HotKeys(rows, keys).condition, time_block(rows.sparkSession, instant))
+
+
+def with_trailing_counts(
+    rows: DataFrame,
+    keys: Sequence[str],
+    instant: str,
+    counts: Sequence[str],
+    spans: Mapping[str, int],
+) -> DataFrame:
+    """Add `<count>_<span>`: a count's sum over the key's rows up to so many seconds earlier.
+
+    There must be one row per key and instant. Each row adds its counts at its own time and takes
+    them back a span later, so a running total does the work of a range window.
+    """
+    shifts = ", ".join(str(seconds) for seconds in sorted({0, *spans.values()}))
+    shifted = f"timestamp_micros(unix_micros({instant}) + _shift * {MICROS_PER_SECOND}L)"
+    changes = rows.withColumn("_shift", F.expr(f"explode(array({shifts}))"))
+    totals = {
+        f"{count}_{span}": total(
+            F.expr(f"CASE _shift WHEN 0 THEN {count} WHEN {seconds} THEN -{count} END")
+        )
+        for span, seconds in spans.items()
+        for count in counts
+    }
+    followed = with_preceding(
+        changes.withColumn(instant, F.expr(shifted)),
+        keys,
+        [instant, "_shift"],
+        time_blocks(rows, keys, instant),
+        **totals,
+    )
+    return followed.where("_shift = 0").drop("_shift")
 
 
 def with_preceding_overall(

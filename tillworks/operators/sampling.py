@@ -1,13 +1,18 @@
 """Samples of an exact size from every stratum, the same however the input is split."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.draws import Draws
+from tillworks.operators import running
 from tillworks.operators.copies import number_copies
+from tillworks.operators.skew import HotKeys, lookup
+from tillworks.sources.scratch import materialize
 
-# Lots are grouped into 2^14 bands by their leading bits.
-_BAND_BITS = 14
+# By the Chernoff bound, a winner has a higher lot than this with a probability below 1e-21.
+_HIGHEST_WINNING_LOT = "_wanted + 10 * sqrt(_wanted) + 100"
+
+_LOTS_PER_BLOCK = 50_000
 
 
 def stratified_sample(rows: DataFrame, stratum: str, size: Column, seed: int) -> DataFrame:
@@ -16,31 +21,31 @@ def stratified_sample(rows: DataFrame, stratum: str, size: Column, seed: int) ->
     `size` is an expression of `stratum_size`. That column is added to the result, as is the
     `weight` that makes sums over the sample estimate sums over the input.
 
-    Every row draws a lot, and the lowest lots win. Counting the lots per band shows which bands
-    hold winners, so that only those are sorted and no stratum has to pass through one task.
+    Every row draws a lot from 0 to its stratum's size, and the lowest lots win. A lot is then close
+    to its own rank, so only those that can win are sorted, in blocks of about equal size. See Meng,
+    "Scalable Simple Random Sampling and Stratified Sampling" (2013).
     """
-    lot = Draws(seed, [*rows.columns, "_copy"]).bits("sample")
-    band = F.shiftright("_lot", 64 - _BAND_BITS).alias("number")
-    entries = (
-        number_copies(rows, "_copy")
+    # In a struct, the null stratum joins like any other.
+    key = F.struct(stratum).alias("_stratum")
+    quotas = materialize(
+        rows.groupBy(stratum)
+        .agg(F.count("*").alias("stratum_size"))
+        .select(key, "stratum_size", F.least(size, F.col("stratum_size")).alias("_wanted"))
+    )
+    entries = number_copies(rows, "_copy").select("*", key)
+    lot = Draws(seed, [*rows.columns, "_copy"]).fraction("sample") * F.col("stratum_size")
+    contenders = materialize(
+        lookup(entries, quotas, ["_stratum"], hot=HotKeys(rows.select(key), ["_stratum"]))
         .withColumn("_lot", lot)
-        .withColumn("_band", F.struct(stratum, band))
+        .where(f"_lot <= {_HIGHEST_WINNING_LOT}")
     )
-    in_stratum = Window.partitionBy(f"_band.{stratum}")
-    in_order = in_stratum.orderBy("_band.number")
-    winning_bands = (
-        entries.groupBy("_band")
-        .count()
-        .withColumn("_lower_lots", F.sum("count").over(in_order) - F.col("count"))
-        .withColumn("stratum_size", F.sum("count").over(in_stratum))
-        .withColumn("_wanted", F.least(size, F.col("stratum_size")))
-        .where("_lower_lots < _wanted")
-        .drop("count")
+    ranked = running.with_preceding(
+        contenders,
+        keys=["_stratum"],
+        order=["_lot", *rows.columns],
+        block=F.floor(F.col("_lot") / _LOTS_PER_BLOCK),
+        lower_lots=running.total(F.lit(1)),
     )
-    in_band = Window.partitionBy("_band").orderBy("_lot", *rows.columns)
-    return (
-        entries.join(winning_bands, "_band")
-        .withColumn("_rank", F.col("_lower_lots") + F.row_number().over(in_band))
-        .where("_rank <= _wanted")
-        .selectExpr(*rows.columns, "stratum_size", "stratum_size / _wanted AS weight")
+    return ranked.where("lower_lots < _wanted").selectExpr(
+        *rows.columns, "stratum_size", "stratum_size / _wanted AS weight"
     )

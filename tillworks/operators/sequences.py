@@ -10,17 +10,6 @@ from pyspark.sql import functions as F
 from tillworks.operators import running
 
 _TIME = "transaction_timestamp"
-_STEPS_PER_CHUNK = 4_096
-
-
-def _along_purchases(dated_sales: DataFrame, **folds: running.Fold) -> DataFrame:
-    return running.with_preceding(
-        dated_sales.select("customer_id", _TIME, "product_id").distinct(),
-        keys=["customer_id"],
-        order=[_TIME, "product_id"],
-        block=running.time_blocks(dated_sales, ["customer_id"], _TIME),
-        **folds,
-    )
 
 
 def transitions(dated_sales: DataFrame) -> DataFrame:
@@ -29,9 +18,9 @@ def transitions(dated_sales: DataFrame) -> DataFrame:
     A purchase that follows no other product gives a row of weight 0 from its product to itself, so
     that every product sold is a target.
     """
-    steps = _along_purchases(dated_sales, previous=running.greatest(F.struct(_TIME, "product_id")))
     return (
-        steps.selectExpr("coalesce(previous.product_id, product_id) source", "product_id target")
+        _with_earlier(dated_sales, reach=1)
+        .selectExpr("coalesce(other_id, product_id) AS source", "product_id AS target")
         .groupBy("source", "target")
         .agg(F.expr("count_if(source <> target) AS weight"))
     )
@@ -42,21 +31,40 @@ def proximity(dated_sales: DataFrame, reach: int = 3) -> DataFrame:
 
     Each pair is listed in both directions.
     """
-    steps = _along_purchases(dated_sales, step=running.total(F.lit(1)))
-    # A long history is cut into chunks, each of which also gets the last steps of the one before.
-    own_chunk = f"step DIV {_STEPS_PER_CHUNK}"
-    chunks = F.expr(f"explode(sequence({own_chunk}, (step + {reach}) DIV {_STEPS_PER_CHUNK}))")
-    in_order = Window.partitionBy("customer_id", "chunk").orderBy("step")
-    earlier = F.array(*(F.lag("product_id", back).over(in_order) for back in range(1, reach + 1)))
     pairs = (
-        steps.withColumn("chunk", chunks)
-        .withColumn("earlier", earlier)
-        .where(f"chunk = {own_chunk}")
-        .selectExpr("product_id", "explode(earlier) AS other_id")
+        _with_earlier(dated_sales, reach)
         .where("product_id <> other_id")
-        .groupBy(
-            F.expr("least(product_id, other_id) a"), F.expr("greatest(product_id, other_id) b")
-        )
+        .selectExpr("least(product_id, other_id) AS a", "greatest(product_id, other_id) AS b")
+        .groupBy("a", "b")
         .agg(F.count("*").alias("weight"))
     )
     return pairs.selectExpr("stack(2, a, b, b, a) AS (product_id, other_id)", "weight")
+
+
+def _with_earlier(dated_sales: DataFrame, reach: int) -> DataFrame:
+    """Each purchased `product_id` beside each `other_id` up to `reach` before it, or beside null.
+
+    A hot customer's history is cut into blocks. A step from one block into a later one involves
+    only purchases within `reach` of a block's ends, so only those are put in one order again.
+    """
+    block = running.time_blocks(dated_sales, ["customer_id"], _TIME).alias("block")
+    purchases = dated_sales.select("customer_id", _TIME, "product_id").distinct().select("*", block)
+    in_block = Window.partitionBy("customer_id", "block").orderBy(_TIME, "product_id")
+    in_history = Window.partitionBy("customer_id").orderBy(_TIME, "product_id")
+    distances = range(1, reach + 1)
+
+    inside = [F.lag("product_id", back).over(in_block) for back in distances]
+    across = [
+        F.when(
+            F.lag("block", back).over(in_history) != F.col("block"),
+            F.lag("product_id", back).over(in_history),
+        )
+        for back in distances
+    ]
+    is_near_an_end = inside[-1].isNull() | F.lead("product_id", reach).over(in_block).isNull()
+    ends = purchases.where("block IS NOT NULL").withColumn("is_end", is_near_an_end).where("is_end")
+    return (
+        purchases.select("product_id", F.array(*inside).alias("earlier"))
+        .union(ends.select("product_id", F.array(*across)))
+        .selectExpr("product_id", "explode(earlier) AS other_id")
+    )

@@ -1,9 +1,7 @@
 """The batch analysis job, which stores the six standard reports, and the views that read them."""
 
-from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.functions.money import orders
@@ -11,6 +9,7 @@ from tillworks.plans.curation import landed_files, run_curation
 from tillworks.registry import query
 from tillworks.reports.leaders import VIEWS
 from tillworks.reports.standard import STANDARD_REPORTS
+from tillworks.session import side_by_side
 from tillworks.sources import tables
 from tillworks.sources.archive import create_archive, read_archive, to_archive
 from tillworks.sources.files import require_apart
@@ -19,18 +18,13 @@ from tillworks.sources.scratch import scratch_folder
 
 
 def store_reports(sales: DataFrame, reports_path: str) -> dict[str, DataFrame]:
-    """Overwrite one folder per standard report, and return the reports as read back.
+    """Overwrite one folder per standard report, and return the reports as read back."""
 
-    They are written side by side, so that one's scan fills the cluster while another's last few
-    tasks finish. If any of them fails, so does this.
-    """
+    def store(name: str) -> tuple[str, DataFrame]:
+        return name, overwrite_table(STANDARD_REPORTS[name](sales), f"{reports_path}/{name}")
 
-    @inheritable_thread_target(sales.sparkSession)
-    def store(name: str) -> DataFrame:
-        return overwrite_table(STANDARD_REPORTS[name](sales), f"{reports_path}/{name}")
-
-    with ThreadPoolExecutor(len(STANDARD_REPORTS)) as pool:
-        return dict(zip(STANDARD_REPORTS, pool.map(store, STANDARD_REPORTS), strict=True))
+    steps = (partial(store, name) for name in STANDARD_REPORTS)
+    return dict(side_by_side(sales.sparkSession, *steps))
 
 
 def run_analysis(
@@ -49,10 +43,12 @@ def first_rows(reports: dict[str, DataFrame], count: int = 5) -> dict[str, DataF
 
 def read_views(spark: SparkSession, reports_path: str, archive_path: str) -> dict[str, DataFrame]:
     """The archive's transaction count and the view of each report, from stored outputs only."""
-    views = {"archive_count": count_archive(spark, archive_path)}
-    for name, view in VIEWS.items():
-        views[name] = view.head(spark.read.parquet(f"{reports_path}/{view.report}"))
-    return views
+
+    def read(name: str) -> tuple[str, DataFrame]:
+        return name, VIEWS[name].head(spark.read.parquet(f"{reports_path}/{VIEWS[name].report}"))
+
+    heads = side_by_side(spark, *(partial(read, name) for name in VIEWS))
+    return {"archive_count": count_archive(spark, archive_path), **dict(heads)}
 
 
 def count_archive(spark: SparkSession, archive_path: str) -> DataFrame:
@@ -89,8 +85,12 @@ def complete_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
 def saved_report_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive's count and the leading rows of each stored report, as one list."""
     reports_path = f"{scratch_folder(spark, 'analysis')}/reports"
-    store_reports(tables.sales(spark, data_dir), reports_path)
-    views = read_views(spark, reports_path, _archive_topic(spark, data_dir))
+    archive_path, _ = side_by_side(
+        spark,
+        lambda: _archive_topic(spark, data_dir),
+        lambda: store_reports(tables.sales(spark, data_dir), reports_path),
+    )
+    views = read_views(spark, reports_path, archive_path)
     count = views["archive_count"].selectExpr(
         "'archive_count' AS view_name",
         "1 AS position",

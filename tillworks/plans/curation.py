@@ -11,7 +11,7 @@ from tillworks.quality.history import count_statuses
 from tillworks.registry import query
 from tillworks.sources import files, jsonl, tables
 from tillworks.sources.parquet import overwrite_table
-from tillworks.sources.scratch import scratch_folder
+from tillworks.sources.scratch import materialize, scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -26,13 +26,14 @@ class Curation:
     table: DataFrame
     raw_rows: int
     clean_rows: int
-    statuses: dict[str | None, int]
+    statuses: DataFrame
 
 
 def run_curation(spark: SparkSession, input_path: str, curated_path: str) -> Curation:
     """Overwrite the curated table from the JSON Lines files at `input_path`.
 
-    The counts are taken while the table is written, so the files are parsed once.
+    The counts are taken while the table is written, so the files are parsed once. Only a status
+    column full of garbage takes a second pass.
     """
     files.require_apart(spark, input_path, curated_path)
     raw = jsonl.read_transactions(spark, input_path)
@@ -42,11 +43,14 @@ def run_curation(spark: SparkSession, input_path: str, curated_path: str) -> Cur
     table = overwrite_table(curated.observe(after, F.count("*").alias("rows")), curated_path)
 
     raw_rows, clean_rows = before.get["rows"], after.get["rows"]
-    statuses = dict(before.get["statuses"])
-    if len(statuses) == _STATUSES_COUNTED_IN_PASSING or sum(statuses.values()) != raw_rows:
-        statuses = dict(count_statuses(raw).collect())
+    commonest = dict(before.get["statuses"])
+    if len(commonest) < _STATUSES_COUNTED_IN_PASSING and sum(commonest.values()) == raw_rows:
+        statuses = spark.createDataFrame(commonest.items(), "status string, count bigint")
+    else:
+        statuses = materialize(count_statuses(raw))
+        commonest = dict(statuses.orderBy(F.desc("count")).take(_STATUSES_COUNTED_IN_PASSING))
     log.info("Curated %d of %d raw rows", clean_rows, raw_rows)
-    log.info("Raw rows per status: %s", statuses)
+    log.info("Raw rows of the commonest statuses: %s", commonest)
     return Curation(table, raw_rows, clean_rows, statuses)
 
 

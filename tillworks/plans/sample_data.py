@@ -16,6 +16,7 @@ from tillworks.operators.copies import number_rows
 from tillworks.operators.skew import HotKeys, lookup
 from tillworks.registry import query
 from tillworks.schemas import TRANSACTION
+from tillworks.session import side_by_side
 from tillworks.sources import jsonl, tables
 from tillworks.sources.scratch import materialize_measured, scratch_folder
 
@@ -69,9 +70,11 @@ def make_transactions(
     as_of: datetime.datetime = AS_OF,
 ) -> DataFrame:
     """`count` transactions of uniformly drawn customers and priced products, with unique ids."""
-    customers, customer_count = _numbered(_customer_attributes(accounts), "customer")
-    on_sale = _product_attributes(catalog).where(is_finite("unit_price"))
-    products, product_count = _numbered(on_sale, "product")
+    (customers, customer_count), (products, product_count) = side_by_side(
+        accounts.sparkSession,
+        lambda: _numbered(_customer_attributes(accounts), "customer"),
+        lambda: _numbered(_product_attributes(catalog).where(is_finite("unit_price")), "product"),
+    )
     if count and not (customer_count and product_count):
         raise ValueError("transactions need at least one customer and one product with a price")
 

@@ -1,11 +1,13 @@
 """Checks on the JSON Lines files as they land."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions.evaluation import computed_once
 from tillworks.functions.json_text import field_names, is_object
+from tillworks.functions.money import revenue
 from tillworks.functions.rules import broken_rule
+from tillworks.operators.curation import curate_dated
 from tillworks.operators.messages import decode_lines
 from tillworks.registry import query
 from tillworks.schemas import TRANSACTION
@@ -57,6 +59,24 @@ def field_usage(lines: DataFrame) -> DataFrame:
     )
 
 
+def completeness_by_delay(lines: DataFrame) -> DataFrame:
+    """The sales that landed so many days after their date, and the shares that were in by then.
+
+    This tells how long a day's report keeps changing. The calendar bounds the rows of the window.
+    """
+    delay = F.expr("greatest(datediff(drop_date, transaction_date), 0) AS delay_days")
+    delays = (
+        curate_dated(decode_lines(lines))
+        .groupBy(delay)
+        .agg(F.count("*").alias("sale_count"), revenue().alias("revenue"))
+    )
+    by_then, ever = Window.orderBy("delay_days"), Window.partitionBy()
+    shares = {"sales_landed": "sale_count", "revenue_landed": "revenue"}
+    return delays.withColumns(
+        {name: F.sum(of).over(by_then) / F.sum(of).over(ever) for name, of in shares.items()}
+    )
+
+
 @query
 def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine of JSON lines that curation drops, with their origin and the reason."""
@@ -68,3 +88,9 @@ def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def json_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields that landed files really hold, and when each was first and last seen."""
     return field_usage(tables.landed_lines(spark, data_dir))
+
+
+@query
+def arrival_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of sales and revenue that has landed within each number of days."""
+    return completeness_by_delay(tables.landed_lines(spark, data_dir))

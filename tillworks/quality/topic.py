@@ -1,9 +1,11 @@
 """Checks on the message topic, and on how it agrees with the history."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.functions.money import FLASH_SALE_FACTOR, is_finite
+from tillworks.functions.money import FLASH_SALE_FACTOR, is_finite, sum_where
 from tillworks.functions.rules import COMPLETED, has_status
 from tillworks.functions.times import MICROS_PER_SECOND
 from tillworks.operators import messages, running
@@ -16,6 +18,8 @@ from tillworks.sources.scratch import materialize, scratch_folder
 PRICING_TOLERANCE = 0.0055
 RECONCILIATION_TOLERANCE = 0.005
 
+LATENESS_LIMITS_SECONDS = (0, 10, 30, 60, 300, 900, 3600)
+
 _OFFSETS_PER_BLOCK = 4_096
 
 
@@ -33,16 +37,8 @@ def mispriced(records: DataFrame, tolerance: float = PRICING_TOLERANCE) -> DataF
 
 def partition_health(records: DataFrame) -> DataFrame:
     """Offset gaps per topic partition, and how far records lag the newest one before them."""
-    traced = running.with_preceding(
-        records.drop("value"),
-        keys=["topic_partition"],
-        order=["record_offset"],
-        block=F.expr(f"record_offset DIV {_OFFSETS_PER_BLOCK}"),
-        newest=running.greatest("timestamp"),
-    )
-    delay = F.expr("greatest(unix_micros(newest) - unix_micros(timestamp), 0)")
     return (
-        traced.withColumn("delay", delay)
+        _with_delay(records.drop("value"))
         .groupBy("topic_partition")
         .agg(
             F.count("*").alias("record_count"),
@@ -56,6 +52,29 @@ def partition_health(records: DataFrame) -> DataFrame:
     )
 
 
+def cost_of_lateness_limits(
+    records: DataFrame, limits: Sequence[int] = LATENESS_LIMITS_SECONDS
+) -> DataFrame:
+    """For each lateness limit in seconds: the completed messages beyond it, and their revenue.
+
+    A message is judged against the earlier ones of its own topic partition, which is the only order
+    that the topic records. A stream with that limit may drop it, depending on where batches end.
+    """
+    purchases = materialize(messages.completed(records, ["total_amount"]).drop("status"))
+
+    def cost(seconds: int) -> Column:
+        is_late = F.col("delay") > seconds * MICROS_PER_SECOND
+        return F.struct(
+            F.lit(seconds).alias("limit_seconds"),
+            F.count_if(is_late).alias("late_messages"),
+            F.try_divide(F.count_if(is_late), F.count("*")).alias("late_share"),
+            sum_where(is_late).alias("late_revenue"),
+        )
+
+    costs = _with_delay(purchases).agg(F.array(*map(cost, limits)).alias("costs"))
+    return costs.select(F.inline("costs"))
+
+
 def compare_amounts(
     transactions: DataFrame, records: DataFrame, tolerance: float = RECONCILIATION_TOLERANCE
 ) -> DataFrame:
@@ -96,6 +115,19 @@ def reconcile(transactions: DataFrame, records: DataFrame, differences_path: str
     return findings.groupBy("outcome").agg(F.sum("id_count").alias("id_count"), *sums)
 
 
+def _with_delay(records: DataFrame) -> DataFrame:
+    """Add the microseconds by which a record lags the newest before it in its topic partition."""
+    traced = running.with_preceding(
+        records,
+        keys=["topic_partition"],
+        order=["record_offset"],
+        block=F.expr(f"record_offset DIV {_OFFSETS_PER_BLOCK}"),
+        newest=running.greatest("timestamp"),
+    )
+    delay = F.expr("greatest(unix_micros(newest) - unix_micros(timestamp), 0)")
+    return traced.withColumn("delay", delay)
+
+
 @query
 def amount_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Completed messages whose amount does not follow from their price and quantity."""
@@ -108,6 +140,12 @@ def topic_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return partition_health(tables.topic(data_dir).replay(spark))
 
 
+@query
+def lateness_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The messages and revenue that each of several lateness limits would put at risk."""
+    return cost_of_lateness_limits(tables.topic(data_dir).replay(spark))
+
+
 @query
 def batch_stream_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many completed transactions the history and the topic agree and disagree on."""

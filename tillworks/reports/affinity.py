@@ -9,18 +9,20 @@ from tillworks.operators.pagerank import pagerank
 from tillworks.operators.sequences import transitions
 from tillworks.operators.skew import HotKeys, lookup, lookup_each
 from tillworks.registry import query
+from tillworks.session import side_by_side
 from tillworks.sources import tables
 from tillworks.sources.scratch import materialize
 
 
 def checkouts(dated_sales: DataFrame) -> Baskets:
     """The sets of products that one customer bought at one instant."""
-    return Baskets.of(dated_sales, ["customer_id", "transaction_timestamp"], "product_id")
+    # The time goes first because it sorts faster than ids, which all start alike.
+    return Baskets.of(dated_sales, ["transaction_timestamp", "customer_id"], "product_id")
 
 
 def associated_pairs(baskets: Baskets, at_least: int = 3) -> DataFrame:
     """The pairs of products that share `at_least` so many baskets, with confidence and lift."""
-    pairs = _counted_pairs(baskets, materialize(baskets.item_counts()), at_least)
+    _, pairs = _counted(baskets, at_least)
     return pairs.selectExpr(
         "a AS product_a",
         "b AS product_b",
@@ -49,8 +51,7 @@ def families(baskets: Baskets, at_least: int = 2, one_in: int = 20) -> DataFrame
     Two products are linked if they share `at_least` so many baskets, and one in `one_in` of the
     baskets that hold either. That share keeps best-sellers from linking everything.
     """
-    products = materialize(baskets.item_counts())
-    pairs = _counted_pairs(baskets, products, at_least)
+    products, pairs = _counted(baskets, at_least)
     is_link = f"baskets * {one_in} >= a_baskets + b_baskets - baskets"
     links = materialize(pairs.where(is_link).select("a", "b"))
     link_counts = links.selectExpr("explode(array(a, b)) AS item").groupBy("item").count()
@@ -75,8 +76,14 @@ def purchase_pagerank(dated_sales: DataFrame) -> DataFrame:
     return pagerank(materialize(transitions(dated_sales))).withColumnRenamed("node", "product_id")
 
 
-def _counted_pairs(baskets: Baskets, products: DataFrame, at_least: int) -> DataFrame:
-    return lookup_each(materialize(baskets.pair_counts(at_least)), products, ["a", "b"])
+def _counted(baskets: Baskets, at_least: int) -> tuple[DataFrame, DataFrame]:
+    """The baskets of each product, and those of each pair beside those of its two products."""
+    products, pairs = side_by_side(
+        baskets.ordinary.sparkSession,
+        lambda: materialize(baskets.item_counts()),
+        lambda: materialize(baskets.pair_counts(at_least)),
+    )
+    return products, lookup_each(pairs, products, ["a", "b"])
 
 
 @query

@@ -11,7 +11,7 @@ from tillworks.functions.evaluation import overall_max
 from tillworks.functions.money import revenue, spend_segment, sum_where, to_cents
 from tillworks.functions.times import monday_of, parse_date, seconds_between
 from tillworks.operators import running
-from tillworks.operators.calendar import every_day
+from tillworks.operators.calendar import beside_previous_month, every_day, latest_date, within_span
 from tillworks.operators.quantiles import GROUP_SIZE, values_at_ranks
 from tillworks.registry import query
 from tillworks.sources import tables
@@ -115,27 +115,48 @@ def checkouts_in_order(dated_sales: DataFrame) -> DataFrame:
 
 def monthly_migration(dated_sales: DataFrame) -> DataFrame:
     """How many customers went from each segment to each other, judged by one month's spend."""
-    monthly = dated_sales.groupBy(
-        "customer_id", F.trunc("transaction_date", "month").alias("month")
-    ).agg(revenue().alias("spend"))
-    # A month's spend is where the customer arrives in that month and starts from in the next.
-    both_roles = """stack(2,
-        month, NULL, spend,
-        add_months(month, 1), spend, NULL
-    ) AS (month_start, spend_before, spend_now)"""
-    steps = (
-        monthly.selectExpr("customer_id", both_roles)
-        .groupBy("customer_id", "month_start")
-        .agg(F.max("spend_before").alias("spend_before"), F.max("spend_now").alias("spend_now"))
-    )
-    moves = steps.groupBy(
-        "month_start",
-        spend_segment("spend_before").alias("from_segment"),
-        spend_segment("spend_now").alias("to_segment"),
-    ).agg(F.count("*").alias("customers"), F.zeroifnull(F.sum("spend_now")).alias("revenue"))
-    # The first month has none before it, and the last one lies beyond the data.
-    is_inner = "month_start > min(month_start) OVER () AND month_start < max(month_start) OVER ()"
-    return moves.withColumn("is_inner", F.expr(is_inner)).where("is_inner").drop("is_inner")
+    month = F.trunc("transaction_date", "month").alias("month_start")
+    monthly = dated_sales.groupBy("customer_id", month).agg(revenue().alias("spend"))
+    return within_span(
+        beside_previous_month(monthly, ["customer_id"])
+        .groupBy(
+            "month_start",
+            spend_segment("previous_spend").alias("from_segment"),
+            spend_segment("spend").alias("to_segment"),
+        )
+        .agg(F.count("*").alias("customers"), F.zeroifnull(F.sum("spend")).alias("revenue"))
+    )
+
+
+def time_to_second_purchase(dated_sales: DataFrame) -> DataFrame:
+    """The share of customers who have bought on a second day, by the days since their first.
+
+    This is the Kaplan-Meier estimate. A customer who has not returned counts as `waiting` only for
+    as long as the data has watched them, so recent newcomers do not drag the curve down.
+    """
+    in_order = Window.partitionBy("customer_id").orderBy("transaction_date")
+    buying_days = dated_sales.select("customer_id", "transaction_date").distinct()
+    steps = materialize(
+        buying_days.withColumn("is_first", F.row_number().over(in_order) == 1)
+        .withColumn("next_day", F.lead("transaction_date").over(in_order))
+        .groupBy("transaction_date", "is_first", F.expr("IF(is_first, next_day, NULL) AS back_on"))
+        .count()
+    )
+    watched_until = F.coalesce("back_on", latest_date(steps))
+    spans = (
+        steps.where("is_first")
+        .withColumn("days_since_first", F.datediff(watched_until, "transaction_date"))
+        .groupBy("days_since_first")
+        .agg(
+            F.sum("count").alias("leaving"),
+            sum_where(F.isnotnull("back_on"), "count").alias("returned"),
+        )
+    )
+    waiting = F.sum("leaving").over(Window.orderBy(F.desc("days_since_first")))
+    away = F.product(F.expr("1 - returned / waiting")).over(Window.orderBy("days_since_first"))
+    return spans.withColumn("waiting", waiting).select(
+        "days_since_first", "waiting", "returned", (1 - away).alias("share_returned")
+    )
 
 
 def conversion_by_signup_month(dated_sales: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -225,6 +246,12 @@ def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly_migration(tables.dated_sales(spark, data_dir))
 
 
+@query
+def repurchase_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How soon first-time buyers come back, allowing for those who have had little time to."""
+    return time_to_second_purchase(tables.dated_sales(spark, data_dir))
+
+
 @query
 def signup_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each month's new accounts buy, and after how many days."""

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.functions.money import orders, revenue, spend_segment
+from tillworks.functions.money import orders, revenue, spend_segment, sum_where
 from tillworks.operators.ranking import by_amount, top, top_per_group, with_details
 from tillworks.registry import query
 from tillworks.reports.standard import STANDARD_REPORTS
@@ -96,7 +96,10 @@ def best_products(sales: DataFrame, catalog: DataFrame, count: int = 15) -> Data
     totals = sales.groupBy("product_id", "product_category").agg(
         revenue().alias("total_revenue"), F.sum("quantity").alias("total_quantity_sold")
     )
+    # Every product has units. Reading them too lets the total share the leaders' scan and shuffle.
+    all_revenue = totals.agg(sum_where(F.expr("total_quantity_sold > 0"), "total_revenue")).scalar()
     leaders = top(totals, by_amount("total_revenue", "product_id", "product_category"), count)
+    leaders = leaders.withColumn("revenue_share", F.col("total_revenue") / all_revenue)
     details = catalog.select("product_id", "product_name", "brand")
     return with_details(leaders, details, "product_id").select(
         "position",
@@ -106,7 +109,7 @@ def best_products(sales: DataFrame, catalog: DataFrame, count: int = 15) -> Data
         "brand",
         "total_revenue",
         "total_quantity_sold",
-        (F.col("total_revenue") / sales.agg(revenue()).scalar()).alias("revenue_share"),
+        "revenue_share",
     )
 
 

@@ -1,5 +1,7 @@
 """Payment attempts of any status: outcomes, sessions, and recovery after a failure."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from tillworks.functions.rules import COMPLETED, FAILED, STATUSES, has_status
 from tillworks.functions.times import (
     MICROS_PER_SECOND,
     SECONDS_PER_DAY,
+    SECONDS_PER_HOUR,
     seconds_between,
     time_slot,
 )
@@ -18,6 +21,8 @@ from tillworks.registry import query
 from tillworks.sources import tables
 from tillworks.sources.scratch import materialize
 
+VELOCITY_SPANS = {"last_hour": SECONDS_PER_HOUR, "last_day": SECONDS_PER_DAY}
+
 _PURCHASE = ["customer_id", "product_id"]
 
 
@@ -39,6 +44,49 @@ def outcomes(transactions: DataFrame) -> DataFrame:
     )
 
 
+def daily_failures(
+    transactions: DataFrame, baseline_days: int = 28, threshold: float = 4.0
+) -> DataFrame:
+    """Each payment method's failures per day, against its own rate over the days before.
+
+    The `z_score` is that of a two-proportion test, so a quiet day or a short history cannot raise
+    an alarm by chance as easily as a bare rate would. It is null where there is nothing to compare.
+    """
+    days = (
+        dated(transactions.where(has_status(COMPLETED, FAILED)))
+        .groupBy("payment_method", "transaction_date")
+        .agg(F.count("*").alias("decided"), F.count_if(has_status(FAILED)).alias("failed"))
+    )
+    in_order = Window.partitionBy("payment_method").orderBy(F.unix_date("transaction_date"))
+    baseline = in_order.rangeBetween(-baseline_days, -1)
+    pooled = "(failed + failed_before) / (decided + decided_before)"
+    error = f"sqrt({pooled} * (1 - {pooled}) * (1 / decided + 1 / decided_before))"
+    return (
+        days.withColumns({f"{n}_before": F.sum(n).over(baseline) for n in ("decided", "failed")})
+        .withColumn("usual_rate", F.expr("failed_before / decided_before"))
+        .withColumn("z_score", F.expr(f"try_divide(failed / decided - usual_rate, {error})"))
+        .withColumn("is_spike", (F.col("z_score") > threshold).eqNullSafe(True))
+        .drop("decided_before", "failed_before")
+    )
+
+
+def velocity(transactions: DataFrame, spans: Mapping[str, int] = VELOCITY_SPANS) -> DataFrame:
+    """Each instant at which a customer tried to pay, with their attempts and failures before it.
+
+    A span reaches back exactly its seconds and leaves out the instant itself. So these are the
+    counts that a fraud rule or a model could have known at that time.
+    """
+    attempts = transactions.where("customer_id IS NOT NULL")
+    instants = (
+        dated(attempts)
+        .groupBy("customer_id", F.col("transaction_timestamp").alias("attempted_at"))
+        .agg(F.count("*").alias("attempts"), F.count_if(has_status(FAILED)).alias("failures"))
+    )
+    return running.with_trailing_counts(
+        materialize(instants), ["customer_id"], "attempted_at", ["attempts", "failures"], spans
+    )
+
+
 def sessions(transactions: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     """Each customer's runs of attempts with no pause of more than `gap_seconds` between them.
 
@@ -82,8 +130,8 @@ def recoveries(transactions: DataFrame, within_seconds: int = SECONDS_PER_DAY) -
     if hot.fingerprints:
         crowded = materialize(attempts.where(hot.condition))
         instants = crowded.select(*_PURCHASE, "at", "bought").distinct()
-        minutes = -time_slot("at", running.TIME_BLOCK_SECONDS)
-        followed = _failures_with_next_purchase(instants, minutes)
+        backwards = -running.time_block(transactions.sparkSession, "at")
+        followed = _failures_with_next_purchase(instants, backwards)
         failures = failures.unionByName(lookup(crowded, followed, instants.columns))
 
     wait = F.unix_micros("next_purchase") - F.unix_micros("at")
@@ -110,6 +158,18 @@ def payment_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes(tables.transactions(spark, data_dir))
 
 
+@query
+def payment_failure_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily failures of each payment method, with the days marked that suggest an outage."""
+    return daily_failures(tables.transactions(spark, data_dir))
+
+
+@query
+def payment_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """At every checkout, the customer's attempts and failures in the hour and the day before."""
+    return velocity(tables.transactions(spark, data_dir))
+
+
 @query
 def shopping_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers' visits, cut at pauses of over 30 minutes, with what each one brought in."""

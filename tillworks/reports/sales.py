@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.money import buyers, orders, revenue, sum_where, whole_cents
 from tillworks.functions.times import is_weekend
-from tillworks.operators.calendar import every_day
+from tillworks.operators.calendar import beside_previous_month, every_day, within_span
 from tillworks.operators.quantiles import GROUP_SIZE, values_at_ranks
 from tillworks.operators.skew import lookup
 from tillworks.registry import query
@@ -85,6 +85,33 @@ def daily_trend(dated_sales: DataFrame) -> DataFrame:
     )
 
 
+def monthly_bridge(dated_sales: DataFrame) -> DataFrame:
+    """Split each category's change in revenue since the month before into four causes.
+
+    Products sold in both months add a volume effect, at last month's mean price, and a price
+    effect. The others count as gained or lost. The four lead exactly from one revenue to the next.
+    """
+    product = ("product_category", "product_id")
+    month = F.trunc("transaction_date", "month").alias("month_start")
+    monthly = dated_sales.groupBy(*product, month).agg(
+        revenue().alias("amount"), F.sum("quantity").alias("units")
+    )
+    at_old_price = "previous_amount * (units / previous_units)"
+    parts = {
+        "previous_revenue": "previous_amount",
+        "volume_effect": f"{at_old_price} - previous_amount",
+        "price_effect": f"amount - {at_old_price}",
+        "gained_products_effect": "IF(previous_amount IS NULL, amount, 0)",
+        "lost_products_effect": "IF(amount IS NULL, -previous_amount, 0)",
+        "revenue": "amount",
+    }
+    return within_span(
+        beside_previous_month(monthly, product)
+        .groupBy("month_start", "product_category")
+        .agg(*(F.expr(f"zeroifnull(sum({part})) AS {name}") for name, part in parts.items()))
+    )
+
+
 def value_percentiles(sales: DataFrame, percentiles: tuple[int, ...] = PERCENTILES) -> DataFrame:
     """Exact percentiles of the order value per category, interpolated between neighbours."""
     ranks = {"max_amount": F.col(GROUP_SIZE)}
@@ -149,6 +176,12 @@ def revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_trend(tables.dated_sales(spark, data_dir))
 
 
+@query
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each category's revenue changed from month to month: volume, price or range."""
+    return monthly_bridge(tables.dated_sales(spark, data_dir))
+
+
 @query
 def order_value_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact percentiles of the order value in each category."""

@@ -1,8 +1,11 @@
 """A Spark session for running the jobs on their own. Every job also accepts the caller's."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 _DEFAULTS = {
@@ -54,6 +57,17 @@ def using_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator
             spark.conf.unset(key)
 
 
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run independent steps at once, and return their results in order.
+
+    One step's scan then fills the cluster while another's last few tasks finish. Each gets its own
+    copy of the caller's job group and tags. If any of them fails, so does this.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in started]
+
+
 def build_session(
     name: str = "tillworks",
     master: str | None = None,

@@ -17,7 +17,8 @@ from tillworks.functions.json_text import (
     write_object,
 )
 from tillworks.functions.times import utc_date
-from tillworks.schemas import TRANSACTION, extend
+from tillworks.operators import running
+from tillworks.schemas import LANDED_LINE, TRANSACTION, extend
 from tillworks.sources.parquet import write_folders
 
 _FILE_SCHEMA = with_unread(TRANSACTION)
@@ -30,6 +31,25 @@ def read_transactions(spark: SparkSession, path: str) -> DataFrame:
     return _typed(spark.read.schema(_FILE_SCHEMA).options(**_FILE_OPTIONS).json(path))
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The unparsed lines of the files at `path`, as rows of `schemas.LANDED_LINE`.
+
+    A file goes by its whole path and the day it was last modified. Its lines count from 1, also
+    where several tasks each read a part of it. A job that ignores `line_no` pays no shuffle for it.
+    """
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        utc_date("_metadata.file_modification_time").alias("drop_date"),
+        F.col("value").alias("line"),
+        F.col("_metadata.file_block_start").alias("part"),
+        F.monotonically_increasing_id().alias("place"),
+    )
+    counted = running.with_preceding(
+        lines, ["file_name"], ["place"], F.col("part"), lines_before=running.total(F.lit(1))
+    )
+    return counted.withColumn("line_no", F.col("lines_before") + 1).select(LANDED_LINE.names)
+
+
 def watch_landing(
     spark: SparkSession, path: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillworks.functions.money import orders, revenue
+from tillworks.operators.copies import thin_copies
+from tillworks.operators.messages import possibly_completed
 from tillworks.registry import query
 from tillworks.sources import deliveries, tables
 from tillworks.sources.archive import DATE, RECORD_KEY, read_archive, to_archive
@@ -28,9 +30,11 @@ def start_deduplicated_archive(
     """Archive each completed message once, however often its sender retried.
 
     Copies have the same bytes and record timestamp. The state holds only a digest of each message,
-    and drops it after `horizon`; a record that is later still is not archived.
+    and drops it after `horizon`; a record that is later still is not archived. Copies are thinned
+    before the shuffle, so that a storm of retries cannot flood one task.
     """
-    fingerprinted = records.withColumn("digest", F.unhex(F.sha2("value", 256)))
+    thinned = thin_copies(possibly_completed(records), ["timestamp", "value"])
+    fingerprinted = thinned.withColumn("digest", F.unhex(F.sha2("value", 256)))
     first_copies = (
         to_archive(fingerprinted)
         .withWatermark("timestamp", horizon)

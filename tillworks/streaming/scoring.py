@@ -9,6 +9,7 @@ from tillworks.operators import messages
 from tillworks.operators.curation import timed
 from tillworks.registry import query
 from tillworks.sources import tables
+from tillworks.sources.archive import RECORD_KEY
 from tillworks.sources.parquet import read_table
 from tillworks.sources.scratch import scratch_folder
 from tillworks.streaming.sinks import Destination, append_to, wait_for
@@ -24,12 +25,8 @@ def start_scoring(records: DataFrame, model_path: str, destination: Destination)
     model = FailureModel.load(records.sparkSession, model_path)
     shown = ("transaction_id", "status")
     payments = messages.decode(records, [*shown, *RISK_FIELDS]).where(has_status(*STATUSES))
-    scores = model.score(timed(payments))
-    return append_to(
-        scores.select(
-            "topic_partition", "record_offset", *shown, "failure_probability"
-        ), destination
-    )
+    scores = model.score(timed(payments)).select(*RECORD_KEY, *shown, "failure_probability")
+    return append_to(scores, destination)
 
 
 @query

@@ -50,7 +50,11 @@ class Destination:
     def start(
         self, spark: SparkSession, writer: DataStreamWriter, interval: str = DEFAULT_INTERVAL
     ) -> StreamingQuery:
-        """Start a stream with this checkpoint and trigger. The session's own settings prevail."""
+        """Start a stream with this checkpoint and trigger. The session's own settings prevail.
+
+        The stream is named after its table, so the session refuses a second writer of that table.
+        """
+        writer = writer.queryName(self.table).option("checkpointLocation", self.checkpoint)
         if self.until_drained:
             writer = writer.trigger(availableNow=True)
         else:
@@ -58,7 +62,7 @@ class Destination:
         # The stream copies the session's settings as it starts, so they need not stay in place.
         defaults = {**_STATE_DEFAULTS, **FOLDER_WRITE_DEFAULTS, **local_defaults(spark)}
         with using_defaults(spark, defaults):
-            return writer.option("checkpointLocation", self.checkpoint).start()
+            return writer.start()
 
 
 def append_to(
