@@ -19,7 +19,8 @@ def spark() -> Iterator[SparkSession]:
         # Tests run many short jobs, which finish before the optimizing compiler would pay off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
-    with build_session("tillworks tests", "local[*]", settings) as session:
+    # As on a cluster, a failed task gets another attempt.
+    with build_session("tillworks tests", "local[*, 2]", settings) as session:
         session.sparkContext.setLogLevel("ERROR")
         yield session
 

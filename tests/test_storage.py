@@ -7,12 +7,12 @@ from pathlib import Path
 
 import pytest
 
-from tests.builders import at, frame
+from tests.builders import at, frame, raw, transaction
 from tests.comparison import assert_same_rows, rows_of
 from tillworks.schemas import RECORD
 from tillworks.session import side_by_side, using_defaults
 from tillworks.sources import files, jsonl, scratch, upserts
-from tillworks.sources.parquet import read_table
+from tillworks.sources.parquet import overwrite_table, read_table
 from tillworks.sources.topics import KafkaTopic, from_kafka
 from tillworks.sources.upserts import BufferedTable, latest_by, upsert
 from tillworks.sources.versions import current_version, latest_version, new_version
@@ -50,6 +50,20 @@ def test_steps_run_side_by_side_without_sharing_their_job_properties(spark):
     assert side_by_side(spark, partial(step, "a"), partial(step, "b")) == ["a", "b"]
 
 
+@pytest.mark.parametrize("overwrite", [overwrite_table, jsonl.write_transactions])
+def test_only_an_earlier_output_is_overwritten(spark, tmp_path, overwrite):
+    rows, notes = raw(spark, [transaction()]), tmp_path / "notes.txt"
+    notes.write_text("keep me")
+    for path in (tmp_path, notes):
+        with pytest.raises(FileExistsError):
+            overwrite(rows, str(path))
+    assert notes.read_text() == "keep me"
+
+    (tmp_path / "interrupted" / "_temporary").mkdir(parents=True)
+    for _ in range(2):
+        overwrite(rows, str(tmp_path / "interrupted"))
+
+
 def test_a_version_counts_only_once_its_block_has_succeeded(spark, tmp_path):
     root = str(tmp_path)
     with pytest.raises(FileNotFoundError):
@@ -127,7 +141,11 @@ def test_lines_keep_their_numbers_when_many_tasks_read_one_file(spark, tmp_path)
 def test_kafka_settings():
     topic = KafkaTopic("broker:9092", "payments", options={"kafka.security.protocol": "SSL"})
     shared = {"kafka.bootstrap.servers": "broker:9092", "kafka.security.protocol": "SSL"}
-    reading = {"subscribe": "payments", "startingOffsets": "latest"}
+    reading = {
+        "subscribe": "payments",
+        "startingOffsets": "latest",
+        "maxRecordsPerPartition": "250000",
+    }
     writing = {"topic": "payments", "kafka.acks": "all", "kafka.retries": "3"}
     assert topic.read_options(topic.starting_offsets) == {**shared, **reading}
     assert topic.write_options() == {**shared, **writing}

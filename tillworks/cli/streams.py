@@ -5,6 +5,7 @@ from argparse import ArgumentParser, Namespace
 from pyspark.sql import SparkSession
 
 from tillworks.cli.options import Commands, topic_of, topic_options
+from tillworks.operators.windows import Windows
 from tillworks.sources import jsonl
 from tillworks.streaming import (
     archive,
@@ -42,6 +43,7 @@ def live(spark: SparkSession, args: Namespace) -> None:
         topic_of(args),
         Destination(args.archive, f"{args.checkpoints}/archive", None, args.until_drained),
         Destination(args.metrics, f"{args.checkpoints}/metrics", args.interval, args.until_drained),
+        Windows(args.window, args.slide, args.lateness),
         display=dashboard.print_changes,
     ).wait()
 
@@ -76,7 +78,10 @@ def register(commands: Commands) -> None:
     trigger.add_argument("--until-drained", action="store_true", help="stop when caught up")
     from_topic, into = [topic_options(), trigger], ("table", "checkpoint")
 
-    commands.add(live, "archive", "metrics", "checkpoints", parents=from_topic)
+    showing = commands.add(live, "archive", "metrics", "checkpoints", parents=from_topic)
+    showing.add_argument("--window", default=Windows.length, help="how long a window is")
+    showing.add_argument("--slide", default=Windows.slide, help="how often a window starts")
+    showing.add_argument("--lateness", default=Windows.lateness, help="how long it stays open")
     commands.add(stream, *into, parents=from_topic).add_argument("job", choices=TOPIC_STREAMS)
     commands.add(brands, "catalog", "accounts", *into, parents=from_topic)
     commands.add(score, "model", *into, parents=from_topic)

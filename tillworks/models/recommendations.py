@@ -12,9 +12,8 @@ from tillworks.operators.ranking import top_per_group
 from tillworks.operators.sequences import proximity
 from tillworks.operators.skew import lookup
 from tillworks.registry import query
-from tillworks.session import side_by_side
 from tillworks.sources import tables
-from tillworks.sources.scratch import materialize, materialize_measured
+from tillworks.sources.scratch import materialize, materialize_all, materialize_measured
 
 log = logging.getLogger(__name__)
 
@@ -28,10 +27,9 @@ def recommend(dated_sales: DataFrame, count: int = 5, min_confidence: float = 0.
     `min_confidence` of the purchases around the first. Each product a customer owns votes through
     all its rules. Where that yields too few products, the most widely bought ones fill the list.
     """
-    owned, rules = side_by_side(
-        dated_sales.sparkSession,
-        lambda: materialize(dated_sales.groupBy(_PURCHASE).agg(F.count("*").alias("times"))),
-        lambda: materialize(_rules(dated_sales).where(F.col("confidence") >= min_confidence)),
+    owned, rules = materialize_all(
+        dated_sales.groupBy(_PURCHASE).agg(F.count("*").alias("times")),
+        _rules(dated_sales).where(F.col("confidence") >= min_confidence),
     )
     # Votes are whole numbers, so that their sum does not depend on the order of adding.
     votes = lookup(owned, rules, ["product_id"]).selectExpr(

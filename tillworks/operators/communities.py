@@ -2,8 +2,8 @@
 
 Plain propagation lets hubs pull everything into one community. Here a node joins the community that
 it has the most edges to beyond what that community's size would explain. The sides move in turn, so
-all nodes of one side can move at once and modularity never falls. Communities that single moves
-cannot unite are merged in pairs. See Liu and Murata, "An Efficient Algorithm for Optimizing
+all nodes of one side can move at once without lowering modularity. Communities that single moves
+cannot unite are merged as wholes. See Liu and Murata, "An Efficient Algorithm for Optimizing
 Bipartite Modularity in Bipartite Networks" (2010).
 """
 
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.operators.skew import HotKeys, lookup, lookup_each
-from tillworks.sources.scratch import materialize, materialize_measured
+from tillworks.sources.scratch import materialize, materialize_all, materialize_measured
 
 # Labels are hashes. Scaled down to almost nothing, they settle ties the same way on every run.
 _TIE_BREAK = "1e-28"
@@ -33,18 +33,25 @@ def find_communities(
 ) -> Communities:
     """Split a graph whose edges have a `left` and a `right` node and a positive `weight`.
 
-    Passes stop when one gains less than `min_gain`. Every community has a right node.
+    Passes stop when one gains less than `min_gain`, and the best split counts. Every community has
+    a right node.
     """
     graph = _Graph(edges, left, right)
-    rights = graph.degrees[right].withColumn("label", F.xxhash64(right))
-    lefts, modularity = graph.follow(rights, left)
+
+    def around(rights: DataFrame) -> Communities:
+        lefts, modularity = graph.follow(rights, left)
+        return Communities(lefts, rights, modularity)
+
+    best = around(graph.degrees[right].withColumn("label", F.xxhash64(right)))
     for _ in range(max_passes):
-        rights = graph.merge(lefts, graph.follow(lefts, right)[0])
-        lefts, reached = graph.follow(rights, left)
-        gain, modularity = reached - modularity, reached
+        moved, _ = graph.follow(best.left, right)
+        split = around(graph.merge(best.left, moved))
+        gain = split.modularity - best.modularity
+        if gain > 0:
+            best = split
         if gain < min_gain:
             break
-    return Communities(lefts, rights, modularity)
+    return best
 
 
 class _Graph:
@@ -55,10 +62,8 @@ class _Graph:
         self.total = float(seen["weight"] or 1)
         self.left, self.right = left, right
         self.hubs = {side: HotKeys(edges, [side]) for side in (left, right)}
-        self.degrees = {
-            side: materialize(edges.groupBy(side).agg(F.sum("weight").alias("degree")))
-            for side in (left, right)
-        }
+        sums = (edges.groupBy(side).agg(F.sum("weight").alias("degree")) for side in (left, right))
+        self.degrees = dict(zip((left, right), materialize_all(*sums), strict=True))
         for side, degrees in self.degrees.items():
             edges = self._attach(edges, degrees.toDF(side, f"{side}_degree"), side)
         self.edges = materialize(edges)
@@ -82,32 +87,33 @@ class _Graph:
         return stored.drop("gain"), seen["gain"] / self.total
 
     def merge(self, lefts: DataFrame, rights: DataFrame) -> DataFrame:
-        """The right labels, after uniting each two communities that gain most from each other."""
+        """The right labels, after each community has joined the one that it gains most from.
+
+        It joins only a larger one that itself stays put, so merges never run along a chain.
+        """
         labelled = self._attach(self.edges, lefts.selectExpr(self.left, "label AS a"), self.left)
         labelled = self._attach(labelled, rights.selectExpr(self.right, "label AS b"), self.right)
-        pairs = materialize(
+        pairs, volumes = materialize_all(
             labelled.where("a <> b")
             .groupBy(F.expr("least(a, b) AS a"), F.expr("greatest(a, b) AS b"))
-            .agg((F.sum("weight") / self.total).alias("tie"))
-        )
-        volumes = (
+            .agg((F.sum("weight") / self.total).alias("tie")),
             lefts.selectExpr("label", "degree AS left", "0 AS right")
             .union(rights.selectExpr("label", "0", "degree"))
             .groupBy("label")
-            .agg(*((F.sum(side) / self.total).alias(side) for side in ("left", "right")))
+            .agg(*((F.sum(side) / self.total).alias(side) for side in ("left", "right"))),
         )
-        unions = (
+        wishes = materialize(
             lookup_each(pairs, volumes, ["a", "b"])
             .withColumn("gain", F.expr("tie - a_left * b_right - b_left * a_right"))
             .where("gain > 0")
-            .withColumn("suitor", F.expr("explode(array(a, b))"))
-            .groupBy("suitor")
-            .agg(F.expr("max(struct(gain, a, b)) AS best"))
-            .groupBy(F.expr("best.b AS label"), F.expr("best.a AS united"))
-            .count()
-            .where("count = 2")
+            .withColumn("larger", F.expr("IF(a_left + a_right >= b_left + b_right, a, b)"))
+            .withColumn("label", F.expr("explode(array(a, b))"))
+            .groupBy("label")
+            .agg(F.expr("max(struct(gain, larger)).larger AS united"))
+            .where("label <> united")
         )
-        return lookup(rights, materialize(unions), ["label"], "left").selectExpr(
+        unions = lookup(wishes, wishes.selectExpr("label AS united"), ["united"], "left_anti")
+        return lookup(rights, unions, ["label"], "left").selectExpr(
             self.right, "degree", "coalesce(united, label) AS label"
         )
 

@@ -9,9 +9,8 @@ from tillworks.operators.pagerank import pagerank
 from tillworks.operators.sequences import transitions
 from tillworks.operators.skew import HotKeys, lookup, lookup_each
 from tillworks.registry import query
-from tillworks.session import side_by_side
 from tillworks.sources import tables
-from tillworks.sources.scratch import materialize
+from tillworks.sources.scratch import materialize, materialize_all
 
 
 def checkouts(dated_sales: DataFrame) -> Baskets:
@@ -78,11 +77,7 @@ def purchase_pagerank(dated_sales: DataFrame) -> DataFrame:
 
 def _counted(baskets: Baskets, at_least: int) -> tuple[DataFrame, DataFrame]:
     """The baskets of each product, and those of each pair beside those of its two products."""
-    products, pairs = side_by_side(
-        baskets.ordinary.sparkSession,
-        lambda: materialize(baskets.item_counts()),
-        lambda: materialize(baskets.pair_counts(at_least)),
-    )
+    products, pairs = materialize_all(baskets.item_counts(), baskets.pair_counts(at_least))
     return products, lookup_each(pairs, products, ["a", "b"])
 
 

@@ -5,9 +5,13 @@ from itertools import permutations
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# The entries that a finished or an interrupted write of Spark's leaves in its folder.
+_SIGNS_OF_OUTPUT = "{_SUCCESS,part-*,_temporary,.spark-staging-*,__magic*}"
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    # Naming the class at once spares the JVM a failed search for each of its packages.
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -32,6 +36,14 @@ def require_apart(spark: SparkSession, *paths: str) -> None:
             raise ValueError(f"{inner} must not lie within {outer}")
 
 
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse a path that is in use but holds no earlier output, such as a mistyped home folder."""
+    system, location = _locate(spark, path)
+    in_use = system.exists(location) and system.listStatusIterator(location).hasNext()
+    if in_use and not system.globStatus(location.suffix(f"/{_SIGNS_OF_OUTPUT}")):
+        raise FileExistsError(f"{path} is not the output of an earlier run, so it is not replaced")
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless it exists."""
     system, location = _locate(spark, path)

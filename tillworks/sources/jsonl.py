@@ -19,6 +19,7 @@ from tillworks.functions.json_text import (
 from tillworks.functions.times import utc_date
 from tillworks.operators import running
 from tillworks.schemas import LANDED_LINE, TRANSACTION, extend
+from tillworks.sources import files
 from tillworks.sources.parquet import write_folders
 
 _FILE_SCHEMA = with_unread(TRANSACTION)
@@ -85,6 +86,7 @@ def _typed(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 def write_transactions(transactions: DataFrame, path: str) -> None:
     """Overwrite a folder with one JSON object per transaction."""
+    files.require_replaceable(transactions.sparkSession, path)
     transactions.select(write_object(TRANSACTION)).write.mode("overwrite").text(path)
 
 

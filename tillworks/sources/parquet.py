@@ -22,6 +22,7 @@ def read_table(spark: SparkSession, path: str, schema: StructType | str) -> Data
 
 def overwrite_table(rows: DataFrame, path: str) -> DataFrame:
     """Make `rows` the whole content of the table, and return it as read back."""
+    files.require_replaceable(rows.sparkSession, path)
     rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

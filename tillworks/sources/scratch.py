@@ -4,11 +4,12 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from tillworks.session import is_local
+from tillworks.session import is_local, side_by_side
 from tillworks.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -44,6 +45,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_all(*frames: DataFrame) -> list[DataFrame]:
+    """Like `materialize`, for independent frames that can be computed side by side."""
+    return side_by_side(frames[0].sparkSession, *(partial(materialize, rows) for rows in frames))
+
+
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like `materialize`, and take aggregates over all the rows in the same pass."""
     observation = Observation()

@@ -17,6 +17,9 @@ from tillworks.sources.parquet import read_table
 # `monotonically_increasing_id` counts the rows of a task in its lowest 33 bits.
 _ROWS_PER_TASK = 2**33
 
+# A topic has far fewer partitions than a cluster has cores, so long offset ranges are cut up.
+_RECORDS_PER_KAFKA_TASK = 250_000
+
 
 class Topic(Protocol):
     """A log of keyless messages."""
@@ -35,8 +38,8 @@ class Topic(Protocol):
 class KafkaTopic:
     """A Kafka topic. The `spark-sql-kafka-0-10` package must be on Spark's class path.
 
-    `options` go to the connector as they are: credentials, `maxOffsetsPerTrigger` to bound a
-    micro-batch, or `minPartitions` to read one busy topic partition with several tasks.
+    `options` go to the connector as they are, such as credentials, or `maxOffsetsPerTrigger` to
+    bound a micro-batch.
     """
 
     brokers: str = "localhost:9093"
@@ -50,6 +53,7 @@ class KafkaTopic:
             "kafka.bootstrap.servers": self.brokers,
             "subscribe": self.name,
             "startingOffsets": starting_offsets,
+            "maxRecordsPerPartition": str(_RECORDS_PER_KAFKA_TASK),
             **self.options,
         }
 
