@@ -81,7 +81,7 @@ def register(commands: Commands) -> None:
     showing = commands.add(live, "archive", "metrics", "checkpoints", parents=from_topic)
     showing.add_argument("--window", default=Windows.length, help="how long a window is")
     showing.add_argument("--slide", default=Windows.slide, help="how often a window starts")
-    showing.add_argument("--lateness", default=Windows.lateness, help="how long it stays open")
+    showing.add_argument("--lateness", default=Windows.lateness, help="how late a message may be")
     commands.add(stream, *into, parents=from_topic).add_argument("job", choices=TOPIC_STREAMS)
     commands.add(brands, "catalog", "accounts", *into, parents=from_topic)
     commands.add(score, "model", *into, parents=from_topic)

@@ -13,6 +13,11 @@ _DEFAULTS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of each column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Spark renders the whole plan as text each time that it adapts it, so the short form is used.
+    "spark.sql.ui.explainMode": "simple",
+    # These let streams and iterative jobs reuse the code that Spark has already generated.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 _RENAME_BASED_CHECKPOINTS = (
