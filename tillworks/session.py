@@ -27,7 +27,7 @@ _RENAME_BASED_CHECKPOINTS = (
 
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run on this machine, and so see the same file system."""
-    return spark.conf.get("spark.master").startswith("local")
+    return spark.conf.get("spark.master").partition("[")[0] == "local"
 
 
 def local_defaults(spark: SparkSession) -> dict[str, str]:

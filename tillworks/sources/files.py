@@ -1,5 +1,6 @@
 """The few folder operations that jobs need, on any file system that Spark can reach."""
 
+import uuid
 from itertools import permutations
 
 from py4j.java_gateway import JavaObject
@@ -51,14 +52,20 @@ def make_folder(spark: SparkSession, path: str) -> None:
         raise OSError(f"could not create {path}")
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a new folder that is removed, with its content, when the application ends."""
-    system, location = _locate(spark, path)
-    if system.exists(location):
-        raise FileExistsError(path)
-    if not system.mkdirs(location):
-        raise OSError(f"could not create {path}")
-    system.deleteOnExit(location)
+class TemporaryFolder:
+    """A new folder that is removed, with its content, when the application ends at the latest."""
+
+    def __init__(self, spark: SparkSession, parent: str, purpose: str):
+        self.path = f"{parent.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+        self._system, self._location = _locate(spark, self.path)
+        if not self._system.mkdirs(self._location):
+            raise OSError(f"could not create {self.path}")
+        self._system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._system.delete(self._location, True)
+        self._system.cancelDeleteOnExit(self._location)
 
 
 def make_marker(spark: SparkSession, path: str) -> None:

@@ -1,11 +1,11 @@
 """Working space in the folder that the cluster shares through `spark.checkpoint.dir`."""
 
 import tempfile
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import partial
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -14,23 +14,25 @@ from tillworks.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_stored_tables: WeakKeyDictionary[DataFrame, files.TemporaryFolder] = WeakKeyDictionary()
+
 
 def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
     if not is_local(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillworks-"))
-    return context.getCheckpointDir()
+    return f"file:{tempfile.gettempdir()}"
+
+
+def _new_folder(spark: SparkSession, purpose: str) -> files.TemporaryFolder:
+    return files.TemporaryFolder(spark, _shared_folder(spark), f"tillworks-{purpose}")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new, empty folder that lasts until the application ends."""
-    folder = f"{_shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
-    files.make_temporary_folder(spark, folder)
-    return folder
+    return _new_folder(spark, purpose).path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -40,9 +42,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     the true size of the rows, and lets later steps read only the columns they need.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'table')}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = _new_folder(spark, "table")
+    rows.write.parquet(f"{folder.path}/rows")
+    table = spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+    _stored_tables[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free tables that `materialize` returned, once nothing will read them. Others are ignored."""
+    for table in tables:
+        if folder := _stored_tables.pop(table, None):
+            folder.remove()
 
 
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:
