@@ -20,10 +20,9 @@ def _sigmoid(logits: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Network:
-    """Standardised inputs, one layer of rectified units, and a logit divided by `temperature`."""
+    """Centred inputs, one layer of rectified units, and a logit divided by `temperature`."""
 
     centre: np.ndarray
-    scale: np.ndarray
     weights: list[np.ndarray]
     temperature: float = 1.0
 
@@ -31,7 +30,7 @@ class Network:
         """The raw output for each row of features."""
         first, first_bias, second, second_bias = self.weights
         # Unlike a matrix product, einsum gives a row the same sum wherever it lies in the batch.
-        hidden = np.einsum("rf,fh->rh", (features - self.centre) / self.scale, first) + first_bias
+        hidden = np.einsum("rf,fh->rh", features - self.centre, first) + first_bias
         return (np.maximum(hidden, 0) * second).sum(axis=1) + second_bias
 
     def probabilities(self, features: np.ndarray) -> np.ndarray:
@@ -48,7 +47,7 @@ def train(features: np.ndarray, labels: np.ndarray, hidden_units: int = HIDDEN_U
     if len(set(labels.tolist())) < 2:
         width, odds = features.shape[1], (labels.sum() + 1) / ((1 - labels).sum() + 1)
         weights = [np.zeros((width, 1)), np.zeros(1), np.zeros(1), np.log([odds])]
-        return Network(np.zeros(width), np.ones(width), weights)
+        return Network(np.zeros(width), weights)
 
     unseen = np.zeros(len(labels), bool)
     for label in (0, 1):
@@ -60,24 +59,21 @@ def train(features: np.ndarray, labels: np.ndarray, hidden_units: int = HIDDEN_U
 
 
 def best_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
-    """The temperature with the least log loss (Guo et al., 2017), or 1 without both labels.
+    """The temperature with the least log loss (Guo et al., 2017).
 
-    The labels are softened by Platt's rule, so a few examples that are all right do not make the
-    network certain.
+    A weak prior holds it near 1, so a few examples that are all right do not make the network
+    certain.
     """
-    positives, negatives = labels.sum(), (1 - labels).sum()
-    if not positives or not negatives:
-        return 1.0
-    targets = np.where(labels == 1, (positives + 1) / (positives + 2), 1 / (negatives + 2))
     scaled = logits / _TEMPERATURES[:, None]
-    return float(_TEMPERATURES[(np.logaddexp(0, scaled) - targets * scaled).sum(axis=1).argmin()])
+    losses = (np.logaddexp(0, scaled) - labels * scaled).sum(axis=1)
+    return float(_TEMPERATURES[(losses + np.log(_TEMPERATURES) ** 2).argmin()])
 
 
 def _fit(features: np.ndarray, labels: np.ndarray, hidden_units: int) -> Network:
     """Minimise the log loss with Adam, on seeded batches and with a falling learning rate."""
     random = np.random.RandomState(0)
-    centre, scale = features.mean(axis=0), features.std(axis=0) + 1e-3
-    inputs, width = (features - centre) / scale, features.shape[1]
+    centre = features.mean(axis=0)
+    inputs, width = features - centre, features.shape[1]
     weights = [
         random.normal(0, 0.1 / np.sqrt(width), (width, hidden_units)),
         np.zeros(hidden_units),
@@ -93,7 +89,7 @@ def _fit(features: np.ndarray, labels: np.ndarray, hidden_units: int) -> Network
             mean += 0.1 * (gradient - mean)
             square += 0.001 * (gradient**2 - square)
             weight -= rate * mean / (np.sqrt(square) + 1e-8)
-    return Network(centre, scale, weights)
+    return Network(centre, weights)
 
 
 def _gradients(weights: list[np.ndarray], inputs: np.ndarray, labels: np.ndarray) -> list:

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tillworks.llm.batches import slices
+from tillworks.llm.batches import offsets_of, slices
 from tillworks.llm.columns import whole_text
 from tillworks.llm.words import hashed_words, sum_rows
 
@@ -32,6 +32,13 @@ def _index_entries(slots: int, dimensions: int) -> list[tuple[int, np.ndarray]]:
     return [(sign, random.randint(dimensions, size=slots)) for sign in (1, -1) * _ENTRIES_PER_SIGN]
 
 
+def _follows_a_word(offsets: np.ndarray) -> np.ndarray:
+    """For each word, and then for the end: whether the word before it is of the same text."""
+    follows = np.ones(offsets[-1] + 1, bool)
+    follows[offsets] = False
+    return follows
+
+
 def _as_rows(blocks: dict[int, np.ndarray]) -> pa.RecordBatch:
     sums = pa.array([block.tobytes() for block in blocks.values()], pa.binary())
     return pa.record_batch({"block": pa.array(list(blocks), pa.int32()), "sums": sums})
@@ -54,8 +61,7 @@ def context_vectors(
         entries, sums = _index_entries(slots, dimensions), np.zeros(slots * dimensions, np.int64)
         for texts in (batch["text"][part] for batch in batches for part in slices(batch["text"])):
             words, offsets = hashed_words(texts, slots)
-            follows = np.ones(len(words) + 1, bool)
-            follows[offsets] = False
+            follows = _follows_a_word(offsets)
             before, after = words[follows[1:]], words[follows[:-1]]
             for rows, neighbours in ((before * dimensions, after), (after * dimensions, before)):
                 for sign, dimension_of in entries:
@@ -89,13 +95,16 @@ def word_vectors(docs: DataFrame, slots: int = SLOTS, dimensions: int = DIMENSIO
 
 
 def pool(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
-    """Each text's mean word vector, how widely its words scatter about that, and their number.
+    """Each text's mean word vector, and three numbers for what a mean hides.
 
-    The scatter is near zero for a text that repeats a few words, whichever those are. It and the
-    number of words are given as logarithms.
+    Those are how widely its words scatter about the mean, how often a word has the same vector as
+    the one before, and how many words there are. All are scaled to vary by about one.
     """
     words, offsets = hashed_words(texts, len(vectors))
     counts = np.diff(offsets)
-    means = sum_rows(vectors, words, offsets) / np.maximum(counts, 1)[:, None]
+    divisors = np.maximum(counts, 1)
+    means = sum_rows(vectors, words, offsets) / divisors[:, None]
     scatter = np.where(counts > 0, 1 - (means**2).sum(axis=1), 0)
-    return np.column_stack([means, np.log(scatter + 0.05), np.log1p(counts)])
+    is_echo = _follows_a_word(offsets)[:-1] & (words == np.roll(words, 1))
+    echoes = np.diff(offsets_of(is_echo)[offsets]) / divisors
+    return np.column_stack([6 * means, np.log(scatter + 0.05), 6 * echoes, np.log1p(counts) / 4])
