@@ -9,8 +9,9 @@ Only bucket counts are shuffled. All else is computed within a document's row.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,10 +19,11 @@ from pyspark.sql import functions as F
 from tillworks.llm.columns import integer_table, let, whole_text, with_fields
 
 BUCKETS = 1 << 16
-WINDOW_WORDS = 3
 
-_WORD = r"[^\x20\x09-\x0D]+"
+# In Java, only the six ASCII white-space characters end this.
+_WORD = r"\S+"
 _SYMBOL = r"[#*$%&|<>]"
+_START_BITS = 32
 # Log ratios are held as whole thousandths, so their sums are exact.
 _UNITS_PER_NAT = 1000
 # So many imagined occurrences pull a rarely seen bucket's ratio toward one.
@@ -43,23 +45,21 @@ def _words() -> Column:
     return F.regexp_extract_all(whole_text(), F.lit(_WORD), 0)
 
 
-def _windows(items: Column, width: int) -> list[Column]:
-    """The first, second and later items of all windows of `width` items, as parallel arrays."""
-    count = F.greatest(F.size(items) - width + 1, F.lit(0))
-    return [F.slice(items, start + 1, count) for start in range(width)]
+def _word_bucket(word_hash: Column) -> Column:
+    return word_hash.bitwiseAND(BUCKETS - 1)
 
 
-def _gram_hashes(words: Column) -> Column:
-    """The hashes of all words and of all pairs of neighbouring words."""
-    return let(
-        F.transform(words, lambda word: F.xxhash64(word)),
-        lambda hashes: F.concat(
-            hashes, F.zip_with(*_windows(hashes, 2), lambda one, other: F.xxhash64(one, other))
-        ),
-    )
+def _pair_bucket(first_hash: Column, second_hash: Column) -> Column:
+    return _word_bucket(F.shiftright(first_hash, 20).bitwiseXOR(F.shiftright(second_hash, 40)))
+
+
+def _with_next(items: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """`combine` of each item and the one after it."""
+    count = F.greatest(F.size(items) - 1, F.lit(0))
+    return F.zip_with(F.slice(items, 1, count), F.slice(items, 2, count), combine)
 
 
-def fit_log_ratios(docs: DataFrame, trusted_ids: DataFrame, buckets: int = BUCKETS) -> list[int]:
+def fit_log_ratios(docs: DataFrame, trusted_ids: DataFrame) -> list[int]:
     """Each bucket's log ratio of trusted to overall frequency, in thousandths.
 
     Both are counted in one pass over all of `docs`; `trusted_ids` has the `doc_id`s of the trusted
@@ -68,48 +68,65 @@ def fit_log_ratios(docs: DataFrame, trusted_ids: DataFrame, buckets: int = BUCKE
     trusted = trusted_ids.select("doc_id", F.lit(True).alias("trusted")).distinct()
     if trusted.count() <= _MAX_BROADCAST_IDS:
         trusted = F.broadcast(trusted)
-    marked = docs.select("doc_id", "text").join(trusted, "doc_id", "left")
-    grams = marked.select("trusted", F.explode(_gram_hashes(_words())).alias("hash"))
-    counts = grams.groupBy(F.pmod("hash", F.lit(buckets))).agg(F.count("trusted"), F.count("*"))
-    counts = counts.collect()
+    words = (
+        docs.select("doc_id", "text")
+        .join(trusted, "doc_id", "left")
+        .select("trusted", _words().alias("words"))
+        .select("*", F.posexplode_outer("words").alias("place", "word"))
+        .where("word IS NOT NULL")
+    )
+    word, before = F.xxhash64("word"), F.xxhash64(F.get("words", F.col("place") - 1))
+    buckets = F.array(_word_bucket(word), F.when(F.col("place") > 0, _pair_bucket(before, word)))
+    grams = words.select("trusted", F.explode(buckets).alias("bucket")).where("bucket IS NOT NULL")
+    counts = grams.groupBy("bucket").agg(F.count("trusted"), F.count("*")).collect()
 
     share = sum(row[1] for row in counts) / max(1, sum(row[2] for row in counts))
-    ratios = [0] * buckets
+    ratios = [0] * BUCKETS
     for bucket, in_trusted, in_all in counts:
         ratio = (in_trusted + _SMOOTHING) / (share * in_all + _SMOOTHING)
         ratios[bucket] = round(_UNITS_PER_NAT * math.log(ratio))
     return ratios
 
 
-def _mean_log_ratio(words: Column, log_ratios: Sequence[int]) -> Column:
-    table, buckets = integer_table(log_ratios), F.lit(len(log_ratios)).cast("long")
-    total = F.aggregate(
-        _gram_hashes(words),
-        F.lit(0).cast("long"),
-        lambda so_far, gram: so_far + table[F.pmod(gram, buckets)],
+def _mean_log_ratio(hashes: Column, log_ratios: Sequence[int]) -> Column:
+    table, zero = integer_table(log_ratios), F.lit(0).cast("long")
+    of_words = F.aggregate(hashes, zero, lambda total, word: total + table[_word_bucket(word)])
+    of_pairs = F.aggregate(
+        _with_next(hashes, _pair_bucket), zero, lambda total, bucket: total + table[bucket]
     )
-    return total / F.greatest(2 * F.size(words) - 1, F.lit(1)) / _UNITS_PER_NAT
+    return (of_words + of_pairs) / F.greatest(2 * F.size(hashes) - 1, F.lit(1)) / _UNITS_PER_NAT
 
 
-def _repeat_words(words: Column) -> Column:
-    """How many words lie in a window that occurs twice or more. Sorting brings those together."""
-    parts = _windows(words, WINDOW_WORDS)
-    # The hash comes first because it settles nearly every comparison of the sort.
-    windows = F.transform(
-        F.arrays_zip(*parts),
-        lambda it, start: F.struct(F.xxhash64(it), it.alias("words"), start.alias("start")),
+def _with_a_twin(items: Column, are_twins: Callable[[Column, Column], Column]) -> Column:
+    """The items that lie beside a twin once they are sorted. Some are listed twice."""
+    twins = let(
+        F.sort_array(items),
+        lambda ordered: _with_next(ordered, lambda a, b: F.when(are_twins(a, b), F.array(a, b))),
     )
+    return F.flatten(F.array_compact(twins))
+
 
-    def covered(ordered: Column) -> Column:
-        twins = F.zip_with(
-            *_windows(ordered, 2),
-            lambda a, b: F.when(a["words"] == b["words"], F.array(a["start"], b["start"])),
-        )
-        starts = F.flatten(F.array_compact(twins))
-        places = F.transform(starts, lambda at: F.array(*(at + it for it in range(WINDOW_WORDS))))
-        return F.size(F.array_distinct(F.flatten(places)))
+def _repeat_words(words: Column, hashes: Column) -> Column:
+    """How many words lie in a three-word window that occurs twice or more.
 
-    return let(F.sort_array(windows), covered)
+    Each window is first sorted as one number, with a hash above and its start below. Only those
+    that share a hash are then sorted by their words, which is slower and exact.
+    """
+
+    def as_number(first: Column, start: Column) -> Column:
+        rest = F.shiftright(hashes[start + 1], 16).bitwiseXOR(F.shiftright(hashes[start + 2], 32))
+        return F.shiftleft(first.bitwiseXOR(rest), _START_BITS) + start
+
+    numbers = F.transform(F.slice(hashes, 1, F.greatest(F.size(hashes) - 2, F.lit(0))), as_number)
+    suspects = _with_a_twin(numbers, lambda a, b: F.shiftright(a.bitwiseXOR(b), _START_BITS) == 0)
+    starts = F.transform(suspects, lambda it: it.bitwiseAND(2**_START_BITS - 1).cast("int"))
+    windows = F.transform(
+        F.array_distinct(starts),
+        lambda at: F.struct(F.concat_ws(" ", F.slice(words, at + 1, 3)).alias("text"), at.alias("at")),
+    )
+    repeated = _with_a_twin(windows, lambda a, b: a["text"] == b["text"])["at"]
+    places = F.transform(repeated, lambda at: F.array(at, at + 1, at + 2))
+    return F.size(F.array_distinct(F.flatten(places)))
 
 
 def _duplicate_lines() -> Column:
@@ -134,20 +151,23 @@ def apply_quality_rules(
     columns pass through, whatever they hold, and repeated rows stay.
     """
 
-    def measures(words: Column) -> Column:
+    def measures(words: Column, hashes: Column) -> Column:
         counts = {
             "n_words": F.size(words),
             "word_chars": F.length(F.concat_ws("", words)),
             "n_symbols": F.regexp_count(whole_text(), F.lit(_SYMBOL)),
             "n_dup_lines": _duplicate_lines(),
-            "n_repeat_words": _repeat_words(words),
+            "n_repeat_words": _repeat_words(words, hashes),
         }
         fields = [count.cast("long").alias(name) for name, count in counts.items()]
-        return F.struct(*fields, _mean_log_ratio(words, log_ratios).alias("log_ratio"))
+        return F.struct(*fields, _mean_log_ratio(hashes, log_ratios).alias("log_ratio"))
+
+    def hashed(words: Column) -> Column:
+        return let(F.transform(words, lambda word: F.xxhash64(word)), partial(measures, words))
 
     n_words = F.col("n_words")
     repetitive = 100 * F.col("n_repeat_words") > thresholds.max_repeat_percent * n_words
     failed = (n_words < thresholds.min_words) | repetitive
-    return with_fields(docs, let(_words(), measures)).withColumns(
+    return with_fields(docs, let(_words(), hashed)).withColumns(
         {"base_failed": failed, "kept": ~failed & (F.col("log_ratio") >= thresholds.min_log_ratio)}
     )
