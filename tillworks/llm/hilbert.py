@@ -5,7 +5,7 @@ each level it reads one bit of every coordinate, writes one digit of the index,
 """
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 from itertools import product
 from operator import add
 
@@ -48,9 +48,9 @@ def hilbert_index(coordinates: Sequence[Column], bits: int) -> Column:
     dimensions = len(coordinates)
     if not 1 <= dimensions <= MAX_DIMENSIONS or not 1 <= dimensions * bits <= 62:
         raise ValueError(f"a curve has 1 to {MAX_DIMENSIONS} dimensions and at most 62 bits")
-    corners, moves = 1 << dimensions, integer_table(_moves(dimensions))
+    corners = 1 << dimensions
 
-    def walk(cell: Column) -> Column:
+    def walk(moves: Column, cell: Column) -> Column:
         def descend(at: Column, level: Column) -> Column:
             parts = (F.getbit(cell[axis], level) * (1 << axis) for axis in range(dimensions))
             move = moves[at["state"] + reduce(add, parts)]
@@ -62,4 +62,5 @@ def hilbert_index(coordinates: Sequence[Column], bits: int) -> Column:
         start = F.struct(F.lit(0).alias("state"), F.lit(0).cast("long").alias("index"))
         return F.aggregate(F.sequence(F.lit(bits - 1), F.lit(0)), start, descend)["index"]
 
-    return let(F.array(*coordinates), walk)
+    table = integer_table(_moves(dimensions))
+    return let(table, lambda moves: let(F.array(*coordinates), partial(walk, moves)))

@@ -89,12 +89,13 @@ def fit_log_ratios(docs: DataFrame, trusted_ids: DataFrame) -> list[int]:
 
 
 def _mean_log_ratio(hashes: Column, log_ratios: Sequence[int]) -> Column:
-    table, zero = integer_table(log_ratios), F.lit(0).cast("long")
-    of_words = F.aggregate(hashes, zero, lambda total, word: total + table[_word_bucket(word)])
-    of_pairs = F.aggregate(
-        _with_next(hashes, _pair_bucket), zero, lambda total, bucket: total + table[bucket]
-    )
-    return (of_words + of_pairs) / F.greatest(2 * F.size(hashes) - 1, F.lit(1)) / _UNITS_PER_NAT
+    def total(table: Column) -> Column:
+        zero, pairs = F.lit(0).cast("long"), _with_next(hashes, _pair_bucket)
+        of_words = F.aggregate(hashes, zero, lambda so_far, it: so_far + table[_word_bucket(it)])
+        return F.aggregate(pairs, of_words, lambda so_far, bucket: so_far + table[bucket])
+
+    grams = F.greatest(2 * F.size(hashes) - 1, F.lit(1))
+    return let(integer_table(log_ratios), total) / grams / _UNITS_PER_NAT
 
 
 def _with_a_twin(items: Column, are_twins: Callable[[Column, Column], Column]) -> Column:
@@ -117,13 +118,14 @@ def _repeat_words(words: Column, hashes: Column) -> Column:
         rest = F.shiftright(hashes[start + 1], 16).bitwiseXOR(F.shiftright(hashes[start + 2], 32))
         return F.shiftleft(first.bitwiseXOR(rest), _START_BITS) + start
 
+    def as_words(at: Column) -> Column:
+        text = F.concat_ws(" ", words[at], words[at + 1], words[at + 2])
+        return F.struct(text.alias("text"), at.alias("at"))
+
     numbers = F.transform(F.slice(hashes, 1, F.greatest(F.size(hashes) - 2, F.lit(0))), as_number)
     suspects = _with_a_twin(numbers, lambda a, b: F.shiftright(a.bitwiseXOR(b), _START_BITS) == 0)
     starts = F.transform(suspects, lambda it: it.bitwiseAND(2**_START_BITS - 1).cast("int"))
-    windows = F.transform(
-        F.array_distinct(starts),
-        lambda at: F.struct(F.concat_ws(" ", F.slice(words, at + 1, 3)).alias("text"), at.alias("at")),
-    )
+    windows = F.transform(F.array_distinct(starts), as_words)
     repeated = _with_a_twin(windows, lambda a, b: a["text"] == b["text"])["at"]
     places = F.transform(repeated, lambda at: F.array(at, at + 1, at + 2))
     return F.size(F.array_distinct(F.flatten(places)))
