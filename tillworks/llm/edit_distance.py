@@ -1,8 +1,12 @@
 """Exact Levenshtein similarity, with shortcuts that settle most pairs in linear time."""
 
 from collections import Counter
+from itertools import product
 from os.path import commonprefix
 
+# How many words to pass over on each side after a difference, fewest first.
+_SKIPS = sorted(product(range(5), repeat=2), key=lambda skips: (max(skips), -min(skips)))[1:]
+
 
 def edit_distance(first: str, second: str) -> int:
     """The fewest insertions, deletions and substitutions, by Myers's bit-vector method (1999)."""
@@ -27,7 +31,7 @@ def are_similar(first: str, second: str, min_similarity: float) -> bool:
     allowed = int((1 - min_similarity) * max(len(first), len(second)) + 1e-9)
     if abs(len(first) - len(second)) > allowed:
         return False
-    if _word_for_word_cost(first, second) <= allowed:
+    if _word_for_word_cost(first, second, allowed) <= allowed:
         return True
     first, second = _without_shared_ends(first, second)
     longest = max(len(first), len(second))
@@ -38,12 +42,29 @@ def are_similar(first: str, second: str, min_similarity: float) -> bool:
     return edit_distance(first, second) <= allowed
 
 
-def _word_for_word_cost(first: str, second: str) -> int:
-    """An upper bound on the distance: the cost of rewriting each word that differs."""
+def _word_for_word_cost(first: str, second: str, limit: int) -> int:
+    """An upper bound on the distance, or a number above `limit`.
+
+    It is the cost of rewriting each stretch of differing words, up to where two words agree again.
+    """
     words, others = first.split(" "), second.split(" ")
-    if len(words) != len(others):
-        return max(len(first), len(second))
-    return sum(max(len(word), len(other)) for word, other in zip(words, others) if word != other)
+    at = to = cost = 0
+    while at < len(words) and to < len(others) and cost <= limit:
+        if words[at] == others[to]:
+            at, to = at + 1, to + 1
+            continue
+        for skipped, added in _SKIPS:
+            if words[at + skipped : at + skipped + 2] == others[to + added : to + added + 2]:
+                break
+        else:
+            skipped = added = 1
+        cost += _rewriting_cost(words[at : at + skipped], others[to : to + added])
+        at, to = at + skipped, to + added
+    return cost + _rewriting_cost(words[at:], others[to:])
+
+
+def _rewriting_cost(words: list[str], others: list[str]) -> int:
+    return max(len(" ".join(words)), len(" ".join(others))) + (bool(words) != bool(others))
 
 
 def _without_shared_ends(first: str, second: str) -> tuple[str, str]:

@@ -150,39 +150,38 @@ def _distinct_lines(docs: DataFrame, matching: LineMatching) -> DataFrame:
     return distinct.select(F.monotonically_increasing_id().alias("node"), "fingerprint", "first")
 
 
-def _fingerprint_words(tile: pa.Table) -> np.ndarray:
+def _fingerprints(tile: pa.Table) -> np.ndarray:
     data, _ = flat_bytes(tile["fingerprint"].combine_chunks())
-    return data.view(np.uint64).reshape(tile.num_rows, -1)
+    return data.reshape(tile.num_rows, -1)
 
 
 def _candidates(lines: DataFrame, matching: LineMatching) -> DataFrame:
-    """Each `node` with the `cluster`s it is in: sets of lines with a shared block and close bits.
+    """Each `node` with the `cluster`s it is in: sets of lines with a shared `block` and close bits.
 
     A cluster is named after its members, so one that shows up under several blocks counts once.
     """
     width = matching.block_bytes
     blocks = [F.substring("fingerprint", 1 + block * width, width) for block in range(BLOCKS)]
-    buckets = F.array(*(F.xxhash64(F.lit(number), block) for number, block in enumerate(blocks)))
-    keyed = lines.where(F.isnotnull("fingerprint")).select(
-        "node", "fingerprint", F.explode(buckets).alias("bucket")
-    )
+    keyed = lines.where(F.isnotnull("fingerprint")).select("*", F.posexplode(F.array(*blocks)))
+    # A bucket's remainder tells which block it is of.
+    bucket = F.shiftright(F.xxhash64("col"), 8) * BLOCKS + F.col("pos")
+    keyed = keyed.select("node", "fingerprint", bucket.alias("bucket"))
 
     def cluster(tile: pa.Table) -> pa.Table:
-        roots = close_forest(
-            tile["bucket"].to_numpy(), _fingerprint_words(tile), matching.max_distance
-        )
-        accompanied = np.bincount(roots)[roots] > 1
-        nodes, roots = tile["node"].to_numpy()[accompanied], roots[accompanied]
-        order = np.lexsort((nodes, roots))
-        nodes = nodes[order]
-        _, starts, sizes = np.unique(roots[order], return_index=True, return_counts=True)
+        nodes, buckets = tile["node"].to_numpy(), tile["bucket"].to_numpy()
+        roots = close_forest(buckets, _fingerprints(tile).view(np.uint64), matching.max_distance)
+        rows = np.flatnonzero(np.bincount(roots)[roots] > 1)
+        rows = rows[np.lexsort((nodes[rows], roots[rows]))]
+        nodes = nodes[rows]
+        _, starts, sizes = np.unique(roots[rows], return_index=True, return_counts=True)
         names = [xxhash.xxh3_64_intdigest(nodes[at : at + size]) for at, size in zip(starts, sizes)]
-        names = np.array(names, np.uint64).view(np.int64)
-        return pa.table({"node": nodes, "cluster": np.repeat(names, sizes)})
+        names = np.repeat(np.array(names, np.uint64).view(np.int64), sizes)
+        return pa.table({"node": nodes, "cluster": names, "block": buckets[rows] % BLOCKS})
 
     pool = linking.pooled(F.col("bucket"), lines.count() * BLOCKS, matching.tile_rows)
-    schema = "node long, cluster long"
-    return linking.compare_in_tiles(keyed, pool, cluster, schema, matching.tile_rows).distinct()
+    schema = "node long, cluster long, block long"
+    members = linking.compare_in_tiles(keyed, pool, cluster, schema, matching.tile_rows)
+    return members.groupBy("node", "cluster").agg(F.min("block").alias("block"))
 
 
 def _texts_of(lines: DataFrame, docs: DataFrame) -> DataFrame:
@@ -204,14 +203,19 @@ def _verified_links(
     """Enough links to connect all candidates whose edit similarity is high enough."""
 
     def verify(tile: pa.Table) -> pa.Table:
-        lines = normalized_lines("\n".join(as_strings(tile["line"])))
-        lines = [line.decode() for line in lines]
-        roots = close_forest(
-            tile["cluster"].to_numpy(),
-            _fingerprint_words(tile),
-            matching.max_distance,
-            lambda one, other: are_similar(lines[one], lines[other], matching.min_similarity),
-        )
+        lines = [line.decode() for line in normalized_lines("\n".join(as_strings(tile["line"])))]
+        prints, own_blocks = _fingerprints(tile), tile["block"].to_numpy()
+
+        def confirm(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+            # A pair that meets under several blocks is verified only under the first of them.
+            shared = (prints[left] == prints[right]).reshape(len(left), BLOCKS, -1).all(axis=2)
+            linked = shared.argmax(axis=1) == own_blocks[left]
+            for at in np.flatnonzero(linked):
+                linked[at] = are_similar(lines[left[at]], lines[right[at]], matching.min_similarity)
+            return linked
+
+        clusters = tile["cluster"].to_numpy()
+        roots = close_forest(clusters, prints.view(np.uint64), matching.max_distance, confirm)
         return forest_links(tile["node"].to_numpy(), roots)
 
     rows, limit = candidates.join(texts, "node"), matching.tile_rows

@@ -75,12 +75,12 @@ def close_forest(
     buckets: np.ndarray,
     fingerprints: np.ndarray,
     max_distance: int,
-    confirm: Callable[[int, int], bool] | None = None,
+    confirm: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None,
 ) -> np.ndarray:
     """Each row's root, when rows of one bucket are linked at up to `max_distance` differing bits.
 
-    `fingerprints` has a row of 64-bit words for each row. `confirm` can veto a link, and is asked
-    only about rows that other links have not connected yet.
+    `fingerprints` has a row of 64-bit words for each row. `confirm` tells which of some pairs of
+    rows to link, and is asked only about those that other links have not connected yet.
     """
     order = np.argsort(buckets, kind="stable")
     buckets, words = buckets[order], np.ascontiguousarray(fingerprints[order].T)
@@ -90,9 +90,8 @@ def close_forest(
         left = rows[roots[rows] != roots[rows + gap]]
         distances = np.bitwise_count(words[:, left] ^ words[:, left + gap]).sum(axis=0)
         left = left[distances <= max_distance]
-        if confirm is not None:
-            verdicts = map(confirm, order[left].tolist(), order[left + gap].tolist())
-            left = left[np.fromiter(verdicts, bool, len(left))]
+        if confirm is not None and len(left):
+            left = left[confirm(order[left], order[left + gap])]
         unite(roots, left, left + gap)
         gap += 1
     return order[roots][np.argsort(order)]
