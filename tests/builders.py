@@ -1,6 +1,7 @@
 """Building small inputs. Every customer, product and payment here is made up for the tests."""
 
 import datetime
+import itertools
 import json
 from collections.abc import Iterable, Sequence
 from pathlib import Path
@@ -111,6 +112,7 @@ class GrowingTopic:
         self.folder.mkdir(parents=True)
         self.files = FileTopic(str(self.folder))
         self.next_offset = 0
+        self._deliveries = itertools.count()
 
     def send(self, *messages: dict) -> None:
         first, self.next_offset = self.next_offset, self.next_offset + len(messages)
@@ -118,4 +120,5 @@ class GrowingTopic:
             {"topic_partition": 0, "record_offset": offset, **one}
             for offset, one in enumerate(messages, first)
         ]
-        pq.write_table(_table(records, schemas.RECORD), self.folder / f"{first:06d}.parquet")
+        path = self.folder / f"{next(self._deliveries):06d}.parquet"
+        pq.write_table(_table(records, schemas.RECORD), path)

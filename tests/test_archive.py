@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.builders import GrowingTopic, destination, forget_last_commit, message
 from tests.comparison import assert_same_rows, rows_of
 from tillworks.plans.archive_upkeep import backfill, compact
+from tillworks.sources import staging
 from tillworks.sources.archive import (
     create_archive,
     read_archive,
@@ -42,6 +43,15 @@ def run_stream(spark, topic, target):
     return run
 
 
+@pytest.fixture
+def run_batch(spark, topic, target):
+    def run(first_offset: int = 0) -> None:
+        records = topic.files.replay(spark).where(F.col("record_offset") >= first_offset)
+        create_archive(to_archive(records).repartition(4), target.table)
+
+    return run
+
+
 def assert_complete(spark, topic, target):
     assert_same_rows(read_archive(spark, target.table), to_archive(topic.files.replay(spark)))
 
@@ -121,9 +131,60 @@ def test_compaction_makes_files_of_about_the_target_size(spark, topic, target):
     assert sizes == pytest.approx([1, 300, 300, 300], rel=0.2)
 
 
-def test_a_rewrite_that_loses_rows_is_not_published(spark, topic, target, run_stream):
+@pytest.mark.parametrize("writer", ["run_stream", "run_batch"])
+def test_a_rewrite_that_loses_rows_is_not_published(spark, topic, target, request, writer):
     topic.send(message(1), message(2))
-    run_stream()
+    request.getfixturevalue(writer)()
+    too_few = read_archive_with_files(spark, target.table).limit(1)
     with pytest.raises(RuntimeError, match="instead of"):
-        replace_dates(read_archive(spark, target.table).limit(1), target.table, {NEW_YEAR: 2})
+        replace_dates(too_few, target.table, {NEW_YEAR: 2})
     assert_complete(spark, topic, target)
+
+
+def test_lower_and_reused_offsets_that_arrive_after_a_compaction_are_seen(
+    spark, topic, target, run_stream
+):
+    topic.next_offset = 100
+    for second in (1, 2):
+        topic.send(message(second))
+        run_stream()
+    compact(spark, target.table)
+    for topic.next_offset in (0, 100):
+        topic.send(message(3), message(4), message(5))
+    run_stream()
+    assert_complete(spark, topic, target)
+
+
+def test_without_a_commit_log_the_date_folders_themselves_are_replaced(
+    spark, topic, target, run_batch
+):
+    def data_files(pattern: str = "**/*.parquet") -> set[Path]:
+        return set(Path(target.table).glob(pattern))
+
+    topic.send(*(message(second) for second in range(-20, 20)))
+    run_batch(first_offset=5)
+    untouched = data_files(f"*={NEW_YEAR}/*")
+    backfill(topic.files.replay(spark), target.table)
+    assert data_files(f"*={NEW_YEAR}/*") == untouched
+    assert_same_rows(spark.read.parquet(target.table), to_archive(topic.files.replay(spark)))
+
+    compacted = compact(spark, target.table).collect()
+    assert sum(row.files_after for row in compacted) == len(data_files()) == 2
+    assert_same_rows(spark.read.parquet(target.table), to_archive(topic.files.replay(spark)))
+
+
+def test_a_compaction_cut_off_in_the_middle_of_its_swap_loses_nothing(
+    spark, topic, target, run_batch, monkeypatch
+):
+    def stop_halfway(*_):
+        shutil.rmtree(Path(target.table, f"processing_date={EVE}"))
+        raise InterruptedError
+
+    topic.send(*(message(second) for second in range(-20, 20)))
+    run_batch()
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(staging.Staging, "_finish", stop_halfway)
+        compact(spark, target.table)
+    assert_complete(spark, topic, target)
+    compact(spark, target.table)
+    assert_same_rows(spark.read.parquet(target.table), to_archive(topic.files.replay(spark)))

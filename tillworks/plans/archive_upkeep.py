@@ -2,6 +2,7 @@
 
 import datetime
 import math
+from functools import partial
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,9 +12,11 @@ from tillworks.functions.money import orders, revenue
 from tillworks.operators.messages import possibly_completed
 from tillworks.sources.archive import (
     DATE,
+    RECORD_IDENTITY,
     RECORD_KEY,
     read_archive,
     read_archive_with_files,
+    recover_archive,
     replace_dates,
     to_archive,
 )
@@ -26,20 +29,20 @@ ROWS_PER_FILE = 1_000_000
 def backfill(records: DataFrame, archive_path: str) -> DataFrame:
     """Rebuild the archive's dates that lack any of the replayed `records`, and no others.
 
-    The replay must have no holes between the stream's position and its own end. Archived rows that
-    the topic no longer retains are kept. Returns, per date and category, whether it was rebuilt,
-    its rows before, and its totals now.
+    Archived rows that the topic no longer retains are kept. Returns, per date and category, whether
+    it was rebuilt, its rows before, and its totals now.
     """
     spark = records.sparkSession
-    archive = read_archive(spark, archive_path)
-    # Only offsets are compared, so archived messages are neither shuffled nor decoded again.
-    key = list(RECORD_KEY)
+    recover_archive(spark, archive_path)
+    archive = read_archive_with_files(spark, archive_path)
+    # Only keys are compared, so archived messages are neither shuffled nor decoded again.
+    key = RECORD_IDENTITY
     absent = materialize(possibly_completed(records).select(key).join(archive, key, "left_anti"))
     missed = materialize(to_archive(records.join(absent, key, "left_semi")))
     dates = [row[DATE] for row in missed.select(DATE).distinct().collect()]
     is_rebuilt = F.col(DATE).isin(dates)
     if dates:
-        rebuilt = archive.where(is_rebuilt).unionByName(missed)
+        rebuilt = archive.where(is_rebuilt).unionByName(missed, allowMissingColumns=True)
         replace_dates(rebuilt, archive_path, dict(rebuilt.groupBy(DATE).count().collect()))
 
     keys = (DATE, "product_category")
@@ -60,30 +63,20 @@ def backfill(records: DataFrame, archive_path: str) -> DataFrame:
 def compact(
     spark: SparkSession, archive_path: str, rows_per_file: int = ROWS_PER_FILE
 ) -> DataFrame:
-    """Rewrite each date that has appended files into files of about `rows_per_file` rows.
+    """Rewrite each date that has more files than it needs into files of about `rows_per_file`.
 
     Readers switch over only once the new files are complete and their rows counted, so the archive
     stays readable if this is interrupted. Returns each date's totals and file counts.
     """
+    recover_archive(spark, archive_path)
     archive = read_archive_with_files(spark, archive_path)
-    dates = (
-        archive.groupBy(DATE)
-        .agg(
-            F.count("*").alias("rows"),
-            F.count_distinct("file").alias("files"),
-            F.max("appended_at").alias("appended_at"),
-        )
-        .collect()
-    )
-    due = [date for date in dates if date.appended_at is not None]
+    sizes = (F.count("*").alias("rows"), F.count_distinct("file").alias("files"))
+    dates = archive.groupBy(DATE).agg(*sizes).collect()
+    due = {d[DATE]: d.rows for d in dates if d.files > math.ceil(d.rows / rows_per_file)}
     if due:
-        files = {d[DATE]: min(d.files, math.ceil(d.rows / rows_per_file)) for d in due}
-        replace_dates(
-            _one_task_per_file(archive, files),
-            archive_path,
-            expected={date[DATE]: date.rows for date in due},
-            absorbed_until=max(date.appended_at for date in due),
-        )
+        files = {date: math.ceil(rows / rows_per_file) for date, rows in due.items()}
+        layout = partial(_one_task_per_file, files=files)
+        replace_dates(archive.where(F.col(DATE).isin(list(due))), archive_path, due, layout)
     return (
         read_archive_with_files(spark, archive_path)
         .groupBy(DATE)
@@ -100,10 +93,10 @@ def compact(
 
 
 def _one_task_per_file(archive: DataFrame, files: dict[datetime.date, int]) -> DataFrame:
-    """The rows of the dates in `files`, spread evenly over that many tasks for each date."""
+    """Spread the rows of each date evenly over as many tasks as it is to have `files`."""
     first_tasks = dict(zip(files, accumulate(files.values(), initial=0), strict=False))
     task = _per_date(first_tasks) + F.pmod(F.hash(*RECORD_KEY), _per_date(files))
-    return archive.where(F.col(DATE).isin(list(files))).repartitionById(sum(files.values()), task)
+    return archive.repartitionById(sum(files.values()), task)
 
 
 def _per_date(numbers: dict[datetime.date, int]) -> Column:

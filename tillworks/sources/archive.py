@@ -1,34 +1,36 @@
 """The archive of completed messages: Parquet, with one folder per processing date.
 
-The stream appends files and lists them in Spark's commit log, which nothing else may change. So a
-job that rebuilds a date writes the new date folder under `_rewrites` and publishes it in one step.
-From then on, readers take that date from there, plus whatever the stream appends at later offsets.
-The stream need not stop for this, and no file is ever changed or removed.
+Upkeep replaces whole dates. In an archive that batch jobs wrote, it replaces the date folders
+themselves, so any Parquet reader sees the result.
+
+A stream lists its files in Spark's commit log, which nothing else may change. There, the new date
+folders are published under `_rewrites`, with the names of the files they take the place of and the
+keys of the records they add. `read_archive` lays them over the log, and the stream need not stop.
 """
 
 import datetime
 import posixpath
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions.times import utc_date
 from tillworks.operators import messages
-from tillworks.operators.skew import lookup
 from tillworks.schemas import ARCHIVE
+from tillworks.sources import files
 from tillworks.sources.parquet import read_table
-from tillworks.sources.versions import latest_version, new_version
+from tillworks.sources.staging import Staging
+from tillworks.sources.versions import new_version, published_versions
 
 DATE = "processing_date"
 RECORD_KEY = ("topic_partition", "record_offset")
+# A topic that is created anew uses its offsets again, so the time is part of a record's identity.
+RECORD_IDENTITY = [*RECORD_KEY, "timestamp"]
 
-# Per rewritten date and topic partition: where its rows are, and up to which offset they go.
-# Appended files older than the greatest `absorbed_until` (in microseconds) hold nothing else.
-_INDEX_SCHEMA = (
-    "processing_date date, topic_partition bigint, last_offset bigint, row_count bigint, "
-    "version string, absorbed_until bigint"
-)
+RowCounts = Mapping[datetime.date, int]
+Layout = Callable[[DataFrame], DataFrame]
 
 
 def to_archive(records: DataFrame) -> DataFrame:
@@ -47,67 +49,94 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_archive_with_files(spark: SparkSession, path: str) -> DataFrame:
-    """The archive, with each row's `file` and, unless it has been rewritten, `appended_at`."""
-    appended = read_table(spark, path, ARCHIVE).selectExpr(
-        *ARCHIVE.names,
-        "_metadata.file_path AS file",
-        "unix_micros(_metadata.file_modification_time) AS appended_at",
-    )
-    index = _read_index(spark, path)
-    if index is None:
-        return appended
-
-    dates = index.groupBy("version", DATE).agg(F.max("absorbed_until")).collect()
-    root = _rewrites(path)
-    folders = [f"{root}/{version}/{DATE}={date}" for version, date, _ in dates]
-    rewritten = spark.read.schema(ARCHIVE).option("basePath", root).parquet(*folders)
-    recent = appended.where(F.col("appended_at") >= max(until for _, _, until in dates))
-    keys = [DATE, "topic_partition"]
-    beyond = lookup(recent, index.select(*keys, "last_offset"), keys, "left").where(
-        "last_offset IS NULL OR record_offset > last_offset"
-    )
-    return beyond.select(appended.columns).union(
-        rewritten.selectExpr(*ARCHIVE.names, "_metadata.file_path", "NULL")
-    )
+    """The archive, with each row's `file`, named by its date folder and its own name."""
+    stored = _with_files(read_table(spark, path, ARCHIVE))
+    if staged := _staging(spark, path).pending():
+        rows = _with_files(read_table(spark, f"{staged}/rows", ARCHIVE))
+        return stored.where(~F.col(DATE).isin(list(_row_counts(rows)))).union(rows)
+    versions = published_versions(spark, _rewrites(path))
+    return _overlay(stored, path, versions) if versions else stored
+
+
+def recover_archive(spark: SparkSession, path: str) -> None:
+    """Finish a replacement of date folders that was interrupted, if there was one."""
+    _staging(spark, path).recover()
 
 
 def replace_dates(
-    rows: DataFrame, path: str, expected: Mapping[datetime.date, int], absorbed_until: int = 0
+    rows: DataFrame, path: str, expected: RowCounts, layout: Layout = lambda rows: rows
 ) -> None:
     """Make `rows` the content of their dates, if what was written has the `expected` row counts.
 
-    Give `absorbed_until` when every appended file older than that is now covered by a rewrite, so
-    that readers need not open those files any more.
+    They come from `read_archive_with_files`, and those new to the archive have a null `file`.
+    `layout` deals rows to the tasks that write the files.
     """
     spark = rows.sparkSession
-    with new_version(spark, _rewrites(path)) as folder:
-        rows.select(ARCHIVE.names).write.partitionBy(DATE).parquet(folder)
-        entries = (
-            read_table(spark, folder, ARCHIVE)
-            .groupBy(DATE, "topic_partition")
-            .agg(
-                F.max("record_offset").alias("last_offset"),
-                F.count("*").alias("row_count"),
-                F.lit(posixpath.basename(folder)).alias("version"),
-                F.lit(absorbed_until).cast("bigint").alias("absorbed_until"),
-            )
-        )
-        earlier = _read_index(spark, path)
-        if earlier is not None:
-            entries = entries.unionByName(earlier.where(~F.col(DATE).isin(list(expected))))
-        entries.write.parquet(f"{folder}/index")
-
-        index = read_table(spark, f"{folder}/index", _INDEX_SCHEMA)
-        added = index.where(F.col("version") == posixpath.basename(folder))
-        written = dict(added.groupBy(DATE).sum("row_count").collect())
-        if written != expected:
-            raise RuntimeError(f"rewrote {written} rows of {path} instead of {dict(expected)}")
 
+    def write_checked(content: DataFrame, folder: str) -> None:
+        create_archive(content.select(ARCHIVE.names), folder)
+        _require_counts(spark, folder, expected)
 
-def _rewrites(path: str) -> str:
-    return f"{path}/_rewrites"
+    if files.exists(spark, f"{path}/_spark_metadata"):
+        with new_version(spark, _rewrites(path)) as folder:
+            write_checked(layout(rows), folder)
+            rows.select("file").dropna().distinct().write.parquet(f"{folder}/absorbed")
+            rows.where("file IS NULL").select(RECORD_IDENTITY).write.parquet(f"{folder}/added")
+    else:
+        with _staging(spark, path, layout).replacing() as folder:
+            write_checked(rows, f"{folder}/rows")
+
+
+def _staging(spark: SparkSession, path: str, layout: Layout = lambda rows: rows) -> Staging:
+    def swap_in(folder: str) -> None:
+        rows = read_table(spark, f"{folder}/rows", ARCHIVE)
+        writer = layout(rows).write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(path, mode="overwrite", partitionBy=DATE)
+        _require_counts(spark, path, _row_counts(rows))
+
+    return Staging(spark, f"{path}/_staged", swap_in)
+
+
+def _overlay(logged: DataFrame, path: str, versions: list[str]) -> DataFrame:
+    """Each rewritten date's newest folder, and what the stream has written besides.
+
+    Only names of files are collected, which Spark holds on the driver for any scan.
+    """
+    spark = logged.sparkSession
 
+    def listed(name: str, *columns: str) -> DataFrame:
+        reader = spark.read.schema(logged.select(*columns).schema)
+        return reader.parquet(*(f"{version}/{name}" for version in versions))
 
-def _read_index(spark: SparkSession, path: str) -> DataFrame | None:
-    version = latest_version(spark, _rewrites(path))
-    return read_table(spark, f"{version}/index", _INDEX_SCHEMA) if version else None
+    def read(paths: list[str], root: str) -> DataFrame:
+        reader = spark.read.schema(ARCHIVE).option("basePath", root)
+        return _with_files(reader.parquet(*paths)) if paths else logged.limit(0)
+
+    newest = {
+        posixpath.basename(folder): folder
+        for version in versions
+        for folder in files.matching(spark, f"{version}/{DATE}=*")
+    }
+    absorbed = {row.file for row in listed("absorbed", "file").collect()}
+    later = [file for file in logged.inputFiles() if "/".join(file.split("/")[-2:]) not in absorbed]
+    appended = read(list(map(unquote, later)), path)
+    unseen = appended.join(listed("added", *RECORD_IDENTITY), RECORD_IDENTITY, "left_anti")
+    return read(list(newest.values()), _rewrites(path)).unionByName(unseen)
+
+
+def _with_files(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr(*ARCHIVE.names, "substring_index(_metadata.file_path, '/', -2) AS file")
+
+
+def _row_counts(rows: DataFrame) -> RowCounts:
+    return dict(rows.groupBy(DATE).count().collect())
+
+
+def _require_counts(spark: SparkSession, path: str, expected: RowCounts) -> None:
+    written = _row_counts(read_table(spark, path, ARCHIVE).where(F.col(DATE).isin(list(expected))))
+    if written != expected:
+        raise RuntimeError(f"wrote {written} rows to {path} instead of {dict(expected)}")
+
+
+def _rewrites(path: str) -> str:
+    return f"{path}/_rewrites"

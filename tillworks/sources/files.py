@@ -52,18 +52,21 @@ def make_folder(spark: SparkSession, path: str) -> None:
         raise OSError(f"could not create {path}")
 
 
-class TemporaryFolder:
-    """A new folder that is removed, with its content, when the application ends at the latest."""
+class OwnFolder:
+    """A new folder with a unique name. Having made it, this run may also remove it."""
 
-    def __init__(self, spark: SparkSession, parent: str, purpose: str):
-        self.path = f"{parent.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    def __init__(self, spark: SparkSession, prefix: str):
+        self.path = f"{prefix}-{uuid.uuid4().hex}"
         self._system, self._location = _locate(spark, self.path)
         if not self._system.mkdirs(self._location):
             raise OSError(f"could not create {self.path}")
+
+    def remove_on_exit(self) -> None:
+        """Have the folder and its content removed when the application ends."""
         self._system.deleteOnExit(self._location)
 
     def remove(self) -> None:
-        """Remove the folder now."""
+        """Remove the folder and its content now."""
         self._system.delete(self._location, True)
         self._system.cancelDeleteOnExit(self._location)
 

@@ -14,7 +14,7 @@ from tillworks.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_stored_tables: WeakKeyDictionary[DataFrame, files.TemporaryFolder] = WeakKeyDictionary()
+_stored_tables: WeakKeyDictionary[DataFrame, files.OwnFolder] = WeakKeyDictionary()
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -26,8 +26,10 @@ def _shared_folder(spark: SparkSession) -> str:
     return f"file:{tempfile.gettempdir()}"
 
 
-def _new_folder(spark: SparkSession, purpose: str) -> files.TemporaryFolder:
-    return files.TemporaryFolder(spark, _shared_folder(spark), f"tillworks-{purpose}")
+def _new_folder(spark: SparkSession, purpose: str) -> files.OwnFolder:
+    folder = files.OwnFolder(spark, f"{_shared_folder(spark).rstrip('/')}/tillworks-{purpose}")
+    folder.remove_on_exit()
+    return folder
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:

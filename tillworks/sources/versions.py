@@ -18,10 +18,15 @@ _PREFIX = "version="
 _MARKER = "_PUBLISHED"
 
 
+def published_versions(spark: SparkSession, root: str) -> list[str]:
+    """The folders of all published versions under `root`, oldest first."""
+    markers = files.matching(spark, f"{root}/{_PREFIX}*/{_MARKER}")
+    return [f"{root}/{posixpath.basename(posixpath.dirname(marker))}" for marker in markers]
+
+
 def latest_version(spark: SparkSession, root: str) -> str | None:
     """The folder of the newest published version under `root`, if there is one."""
-    markers = files.matching(spark, f"{root}/{_PREFIX}*/{_MARKER}")
-    return f"{root}/{posixpath.basename(posixpath.dirname(markers[-1]))}" if markers else None
+    return max(published_versions(spark, root), default=None)
 
 
 def current_version(spark: SparkSession, root: str) -> str:
