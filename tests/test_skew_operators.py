@@ -72,6 +72,23 @@ def test_running_aggregates_by_blocks_equal_a_plain_window(skewed):
     assert_same_rows(blocked, plain)
 
 
+def test_a_burst_within_one_second_is_cut_into_blocks(skewed):
+    burst = skewed.withColumn("time", F.timestamp_micros("id"))
+    blocks = burst.groupBy(running.time_blocks(burst, ["key"], "time").alias("block")).count()
+    assert max(count for block, count in rows_of(blocks) if block is not None) < 600
+
+
+def test_the_hot_values_of_several_keys_take_one_pass(strict_spark, skewed):
+    passes = strict_spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        passes.add(1)
+        yield from batches
+
+    by_key, by_id = HotKeys.together(skewed.mapInArrow(counted, skewed.schema), ["key"], ["id"])
+    assert (len(by_key.fingerprints), by_id.fingerprints, passes.value) == (1, [], 8)
+
+
 def test_an_overall_rank_is_exact_among_many_equal_values(skewed):
     ranked = running.with_preceding_overall(
         skewed, [F.desc("key"), "id"], ahead=running.total(F.lit(1))

@@ -5,6 +5,7 @@ an ordinary one. Being on one scale, the signals add up, and the largest explain
 """
 
 import math
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,6 +31,8 @@ _PRICE_SPREAD = 0.2
 # Keeps a history of identical amounts from making any other amount infinitely surprising.
 _MIN_VARIANCE = 0.01
 
+_PROFILE_KEYS = {"hour": ["place", "hour"], "product": ["product_id"], "customer": ["customer_id"]}
+
 
 def score_transactions(
     transactions: DataFrame, accounts: DataFrame, catalog: DataFrame
@@ -51,24 +54,22 @@ def score_transactions(
     homes = accounts.selectExpr(
         "customer_id", "lower(trim(country)) AS home", "true AS has_account"
     )
+    moments = materialize(_moments(rows))
     (products, shop), customers, hours = side_by_side(
         transactions.sparkSession,
         lambda: materialize_measured(
-            _amount_moments(rows, "product").join(listed, "product_id", "left"),
+            _amount_moments(moments, "product").join(listed, "product_id", "left"),
             mean=F.expr("zeroifnull(try_divide(sum(product_sum), sum(product_rows)))"),
             mean_square=F.expr("zeroifnull(try_divide(sum(product_squares), sum(product_rows)))"),
         ),
-        lambda: materialize(_amount_moments(rows, "customer").join(homes, "customer_id", "left")),
-        lambda: materialize(_hour_shares(rows)),
+        lambda: materialize(_amount_moments(moments, "customer").join(homes, "customer_id", "left")),
+        lambda: materialize(_hour_shares(moments)),
     )
 
     profiled = rows
-    for profile, keys in (
-        (hours, ["place", "hour"]),
-        (products, ["product_id"]),
-        (customers, ["customer_id"]),
-    ):
-        profiled = lookup(profiled, profile, keys, "left", HotKeys(rows, keys))
+    hot_keys = HotKeys.together(rows, *_PROFILE_KEYS.values())
+    for profile, hot in zip((hours, products, customers), hot_keys, strict=True):
+        profiled = lookup(profiled, profile, hot.keys, "left", hot)
 
     price_gap = f"(log_amount - ln(nanvl(price, NULL) * quantity)) / {_PRICE_SPREAD}"
     signals = {
@@ -97,16 +98,26 @@ def score_transactions(
     )
 
 
-def _amount_moments(rows: DataFrame, entity: str) -> DataFrame:
-    return rows.groupBy(f"{entity}_id").agg(
-        F.expr(f"count(log_amount) AS {entity}_rows"),
-        F.expr(f"sum(log_amount) AS {entity}_sum"),
-        F.expr(f"sum(log_amount * log_amount) AS {entity}_squares"),
+def _moments(rows: DataFrame) -> DataFrame:
+    """The rows and amount moments of each product, each customer, and each place and hour."""
+    key_sets = list(_PROFILE_KEYS.values())
+    cases = " ".join(f"WHEN grouping({keys[0]}) THEN '{of}'" for of, keys in _PROFILE_KEYS.items())
+    return rows.groupingSets(key_sets, *chain(*key_sets)).agg(
+        F.expr(f"CASE 0 {cases} END AS profile"),
+        F.expr("count(*) AS count"),
+        F.expr("count(log_amount) AS rows"),
+        F.expr("sum(log_amount) AS sum"),
+        F.expr("sum(log_amount * log_amount) AS squares"),
     )
 
 
-def _hour_shares(rows: DataFrame) -> DataFrame:
-    counts = rows.groupBy("place", "hour").count().where("hour IS NOT NULL")
+def _amount_moments(moments: DataFrame, entity: str) -> DataFrame:
+    named = (f"{name} AS {entity}_{name}" for name in ("rows", "sum", "squares"))
+    return moments.where(F.col("profile") == entity).selectExpr(f"{entity}_id", *named)
+
+
+def _hour_shares(moments: DataFrame) -> DataFrame:
+    counts = moments.where("profile = 'hour' AND hour IS NOT NULL")
     in_place = F.sum("count").over(Window.partitionBy("place"))
     smoothed_share = (F.col("count") + 1) / (in_place + 24)
     return counts.select("place", "hour", smoothed_share.alias("hour_share"))

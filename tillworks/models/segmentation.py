@@ -22,10 +22,13 @@ _MEASURES = ("recency_days", "frequency", "monetary")
 _MAX_LOG = 710
 
 
-def behaviour_clusters(dated_sales: DataFrame, clusters: int = 4, seed: int = 0) -> DataFrame:
+def behaviour_clusters(
+    dated_sales: DataFrame, clusters: int = 4, seed: int = 0, max_steps: int = 1000
+) -> DataFrame:
     """Group customers by k-means on the standardized logarithms of recency, frequency and spend.
 
-    Clusters are numbered by rising spend, so a number means about the same from run to run.
+    Clusters are numbered by rising spend, so a number means about the same from run to run. It is
+    an error if the centres are still moving after `max_steps`.
     """
     logs = [F.expr(f"least(log1p({measure}), {_MAX_LOG})") for measure in _MEASURES]
     customers, seen = materialize_measured(
@@ -42,7 +45,9 @@ def behaviour_clusters(dated_sales: DataFrame, clusters: int = 4, seed: int = 0)
         for value, mean, spread in zip(logs, seen["means"], seen["spreads"], strict=True)
     ]
     points = customers.withColumn("features", array_to_vector(F.array(*point)))
-    model = KMeans(k=clusters, seed=seed, tol=0.01, maxIter=30).fit(points)
+    model = KMeans(k=clusters, seed=seed, tol=0.01, maxIter=max_steps + 1).fit(points)
+    if model.summary.numIter > max_steps:
+        raise RuntimeError(f"the clusters did not settle in {max_steps} steps")
     spends = [centre[-1] for centre in model.clusterCenters()]
     by_spend = sorted(range(len(spends)), key=spends.__getitem__)
     number = F.array_position(F.lit(by_spend), F.col("prediction")) - 1

@@ -7,13 +7,14 @@ cannot unite are merged as wholes. See Liu and Murata, "An Efficient Algorithm f
 Bipartite Modularity in Bipartite Networks" (2010).
 """
 
-from dataclasses import dataclass
+import math
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.operators.skew import HotKeys, lookup, lookup_each
-from tillworks.sources.scratch import materialize, materialize_all, materialize_measured
+from tillworks.sources.scratch import materialize, materialize_all, materialize_measured, release
 
 # Labels are hashes. Scaled down to almost nothing, they settle ties the same way on every run.
 _TIE_BREAK = "1e-28"
@@ -28,75 +29,91 @@ class Communities:
     modularity: float
 
 
-def find_communities(
-    edges: DataFrame, left: str, right: str, min_gain: float = 0.01, max_passes: int = 20
-) -> Communities:
+def find_communities(edges: DataFrame, left: str, right: str, min_gain: float = 0.01) -> Communities:
     """Split a graph whose edges have a `left` and a `right` node and a positive `weight`.
 
-    Passes stop when one gains less than `min_gain`, and the best split counts. Every community has
-    a right node.
+    Passes go on until one gains no more than `min_gain`, and the best split counts. Every community
+    has a right node. Only the tables of the best and the current split are kept.
     """
     graph = _Graph(edges, left, right)
 
     def around(rights: DataFrame) -> Communities:
-        lefts, modularity = graph.follow(rights, left)
-        return Communities(lefts, rights, modularity)
+        offers = graph.offers(rights, right)
+        lefts, modularity = graph.choose(graph.ties(offers, left), left)
+        return Communities(lefts, offers, modularity)
 
     best = around(graph.degrees[right].withColumn("label", F.xxhash64(right)))
-    for _ in range(max_passes):
-        moved, _ = graph.follow(best.left, right)
-        split = around(graph.merge(best.left, moved))
+    gain = math.inf
+    while gain > min_gain:
+        offers = graph.offers(best.left, left)
+        ties = materialize(graph.ties(offers, right))
+        moved, _ = graph.choose(ties, right)
+        wishes = graph.wishes(ties, best.left, moved)
+        split = around(_united(moved, wishes))
         gain = split.modularity - best.modularity
-        if gain > 0:
-            best = split
-        if gain < min_gain:
-            break
-    return best
+        best, beaten = (split, best) if gain > 0 else (best, split)
+        release(offers, ties, moved, wishes, beaten.left, beaten.right)
+    release(graph.edges, *graph.degrees.values())
+    return replace(best, left=best.left.drop("gain"), right=best.right.drop("volume"))
+
+
+def _united(rights: DataFrame, wishes: DataFrame) -> DataFrame:
+    """The labels after merging. A community joins only one that stays put, so no chain forms."""
+    unions = lookup(wishes, wishes.selectExpr("label AS united"), ["united"], "left_anti")
+    merged = lookup(rights, unions, ["label"], "left")
+    return merged.withColumn("label", F.coalesce("united", "label"))
 
 
 class _Graph:
     """The stored edges, each with the degrees of its two ends."""
 
     def __init__(self, edges: DataFrame, left: str, right: str):
-        edges, seen = materialize_measured(edges, weight=F.sum("weight"))
+        stored, seen = materialize_measured(edges, weight=F.sum("weight"))
         self.total = float(seen["weight"] or 1)
-        self.left, self.right = left, right
-        self.hubs = {side: HotKeys(edges, [side]) for side in (left, right)}
-        sums = (edges.groupBy(side).agg(F.sum("weight").alias("degree")) for side in (left, right))
-        self.degrees = dict(zip((left, right), materialize_all(*sums), strict=True))
+        self.left, self.right = sides = left, right
+        self.hubs = dict(zip(sides, HotKeys.together(stored, [left], [right]), strict=True))
+        sums = (stored.groupBy(side).agg(F.sum("weight").alias("degree")) for side in sides)
+        self.degrees = dict(zip(sides, materialize_all(*sums), strict=True))
+        edges = stored
         for side, degrees in self.degrees.items():
             edges = self._attach(edges, degrees.toDF(side, f"{side}_degree"), side)
         self.edges = materialize(edges)
+        release(stored)
+
+    def offers(self, nodes: DataFrame, side: str) -> DataFrame:
+        """A side's labelled nodes, each with the `volume`, or share of all weight, of its label."""
+        volumes = nodes.groupBy("label").agg((F.sum("degree") / self.total).alias("volume"))
+        return materialize(lookup(nodes.select(side, "degree", "label"), volumes, ["label"]))
 
-    def follow(self, opposite: DataFrame, side: str) -> tuple[DataFrame, float]:
-        """The best labels for `side`, given those of the `opposite` side, and their modularity."""
+    def ties(self, offers: DataFrame, side: str) -> DataFrame:
+        """The weight, `tie`, between each node of `side` and each label of the other's `offers`."""
         other = self.left if side == self.right else self.right
-        volumes = opposite.groupBy("label").agg((F.sum("degree") / self.total).alias("volume"))
-        offers = materialize(lookup(opposite.select(other, "label"), volumes, ["label"]))
-        choices = (
-            self._attach(self.edges, offers, other)
+        return (
+            self._attach(self.edges, offers.drop("degree"), other)
             .groupBy(side, F.col(f"{side}_degree").alias("degree"), "label", "volume")
             .agg(F.sum("weight").alias("tie"))
-            .groupBy(side, "degree")
-            .agg(
-                F.expr(f"max_by(label, tie / degree - volume + label * {_TIE_BREAK}) AS label"),
-                F.expr("max(tie - degree * volume) AS gain"),
-            )
         )
-        stored, seen = materialize_measured(choices, gain=F.zeroifnull(F.sum("gain")))
-        return stored.drop("gain"), seen["gain"] / self.total
-
-    def merge(self, lefts: DataFrame, rights: DataFrame) -> DataFrame:
-        """The right labels, after each community has joined the one that it gains most from.
 
-        It joins only a larger one that itself stays put, so merges never run along a chain.
-        """
-        labelled = self._attach(self.edges, lefts.selectExpr(self.left, "label AS a"), self.left)
-        labelled = self._attach(labelled, rights.selectExpr(self.right, "label AS b"), self.right)
+    def choose(self, ties: DataFrame, side: str) -> tuple[DataFrame, float]:
+        """The best label for each node of `side`, and the modularity that those give."""
+        choices = ties.groupBy(side, "degree").agg(
+            F.expr(f"max_by(label, tie / degree - volume + label * {_TIE_BREAK}) AS label"),
+            F.expr("max(tie - degree * volume) AS gain"),
+        )
+        stored, seen = materialize_measured(choices, gain=F.zeroifnull(F.sum("gain")))
+        return stored, seen["gain"] / self.total
+
+    def wishes(self, ties: DataFrame, lefts: DataFrame, rights: DataFrame) -> DataFrame:
+        """Each `label` that gains most from a larger one, `united`, given the right side's `ties`."""
+        labelled = self._attach(
+            ties.selectExpr(self.right, "label AS a", "tie"),
+            rights.selectExpr(self.right, "label AS b"),
+            self.right,
+        )
         pairs, volumes = materialize_all(
             labelled.where("a <> b")
             .groupBy(F.expr("least(a, b) AS a"), F.expr("greatest(a, b) AS b"))
-            .agg((F.sum("weight") / self.total).alias("tie")),
+            .agg((F.sum("tie") / self.total).alias("tie")),
             lefts.selectExpr("label", "degree AS left", "0 AS right")
             .union(rights.selectExpr("label", "0", "degree"))
             .groupBy("label")
@@ -112,10 +129,8 @@ class _Graph:
             .agg(F.expr("max(struct(gain, larger)).larger AS united"))
             .where("label <> united")
         )
-        unions = lookup(wishes, wishes.selectExpr("label AS united"), ["united"], "left_anti")
-        return lookup(rights, unions, ["label"], "left").selectExpr(
-            self.right, "degree", "coalesce(united, label) AS label"
-        )
+        release(pairs, volumes)
+        return wishes
 
     def _attach(self, edges: DataFrame, nodes: DataFrame, side: str) -> DataFrame:
         return lookup(edges, nodes, [side], hot=self.hubs[side])

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.operators.skew import lookup
-from tillworks.sources.scratch import materialize_measured
+from tillworks.sources.scratch import materialize_measured, release
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,11 +20,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = edges.toDF("x", "y").where("x <> y")
     edges = edges.selectExpr("greatest(x, y) AS node", "least(x, y) AS root")
     steps = (_large_star, _small_star)
-    quiet_steps = 0
+    previous, quiet_steps = edges, 0
     while quiet_steps < len(steps):
         rewired = steps[0](edges).groupBy("node", "root").agg(F.max("moved").alias("moved"))
-        edges, seen = materialize_measured(rewired, moves=F.count_if("moved"))
-        edges = edges.drop("moved")
+        stored, seen = materialize_measured(rewired, moves=F.count_if("moved"))
+        release(previous)
+        previous, edges = stored, stored.drop("moved")
         quiet_steps = 0 if seen["moves"] else quiet_steps + 1
         steps = steps[::-1]
     return edges

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.operators.skew import HotKeys, broadcast_limit, lookup, lookup_each
-from tillworks.sources.scratch import materialize, materialize_measured, persisted
+from tillworks.sources.scratch import materialize, materialize_measured, persisted, release
 
 _STEPS_PER_CHECKPOINT = 6
 
@@ -52,6 +52,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001)
         scores = _iterate(
             lambda scores: lookup(links, scores, hubs.keys, hot=hubs), start, 1 - damping, tolerance
         )
+    release(links)
     return nodes.join(scores, "number").select("node", "in_weight", "score")
 
 
@@ -65,6 +66,7 @@ def _iterate(
     is within `tolerance` of its limit.
     """
     while True:
+        previous = state
         for _ in range(_STEPS_PER_CHECKPOINT):
             state = (
                 links_with(state.selectExpr("target AS source", f"inflow + {jump}D AS score"))
@@ -81,6 +83,7 @@ def _iterate(
             mean_jump=F.expr("avg(score - inflow)"),
             greatest_jump=F.expr("max(score - inflow)"),
         )
+        release(previous)
         if seen["total"] is None or seen["greatest_jump"] <= (1 + tolerance) * seen["least_jump"]:
             return state.select("target", F.col("score") / seen["total"]).toDF("number", "score")
         jump = seen["mean_jump"]

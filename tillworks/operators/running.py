@@ -7,15 +7,16 @@ Each block is scanned on its own and then combined with the totals of the blocks
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillworks.functions.times import MICROS_PER_SECOND, SECONDS_PER_DAY, time_slot
+from tillworks.functions.times import MICROS_PER_SECOND
 from tillworks.operators.skew import HotKeys, shuffle_width
 from tillworks.sources.scratch import materialize
 
-_MIN_BLOCK_SECONDS = 60
-_DAILY_BLOCKS_PER_TASK = 4
+_BLOCKS_PER_TASK = 4
+# The bounds of blocks are right to one part in so many of a block.
+_QUANTILE_ACCURACY = 4
 _BLOCK = "_block"
 
 
@@ -78,15 +79,28 @@ def with_preceding(
     )
 
 
-def time_block(spark: SparkSession, instant: str) -> Column:
-    """The block of an instant. Blocks are short enough to spread a single day over all tasks."""
-    seconds = SECONDS_PER_DAY // (_DAILY_BLOCKS_PER_TASK * shuffle_width(spark))
-    return time_slot(instant, max(seconds, _MIN_BLOCK_SECONDS))
+def time_block(rows: DataFrame, instant: str) -> Column:
+    """The block of an instant, for blocks that hold about equally many of `rows`.
+
+    The bounds are estimated quantiles, a few for each task, so a burst is cut however short it is.
+    """
+    levels = (_BLOCKS_PER_TASK * shuffle_width(rows.sparkSession) - 1).bit_length()
+    shares = ", ".join(f"{step / 2**levels}D" for step in range(1, 2**levels))
+    micros = f"unix_micros({instant})"
+    quantiles = f"percentile_approx({micros}, array({shares}), {_QUANTILE_ACCURACY << levels})"
+    bounds = rows.selectExpr(quantiles).first()[0]
+    if not bounds:
+        return F.lit(0)
+    steps = ", ".join(str(2**level) for level in reversed(range(levels)))
+    bound = f"array({', '.join(f'{it}L' for it in bounds)})[passed + step - 1]"
+    search = f"(passed, step) -> IF({micros} >= {bound}, passed + step, passed)"
+    return F.expr(f"aggregate(array({steps}), 0, {search})")
 
 
 def time_blocks(rows: DataFrame, keys: Sequence[str], instant: str) -> Column:
-    """Blocks for an order by time: slots of the clock for the hot keys, and null for others."""
-    return F.when(HotKeys(rows, keys).condition, time_block(rows.sparkSession, instant))
+    """Blocks for an order by time: those of `time_block` for the hot keys, and null for others."""
+    is_hot = HotKeys(rows, keys).condition
+    return F.when(is_hot, time_block(rows.where(is_hot), instant))
 
 
 def with_trailing_counts(
@@ -111,13 +125,9 @@ def with_trailing_counts(
         for span, seconds in spans.items()
         for count in counts
     }
-    followed = with_preceding(
-        changes.withColumn(instant, F.expr(shifted)),
-        keys,
-        [instant, "_shift"],
-        time_blocks(rows, keys, instant),
-        **totals,
-    )
+    changes = changes.withColumn(instant, F.expr(shifted))
+    blocks = time_blocks(changes, keys, instant)
+    followed = with_preceding(changes, keys, [instant, "_shift"], blocks, **totals)
     return followed.where("_shift = 0").drop("_shift")
 
 

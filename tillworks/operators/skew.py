@@ -5,8 +5,7 @@ because tasks combine rows before the shuffle. Joins and windows do not, and nee
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import cached_property
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,36 +23,52 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-@dataclass(frozen=True, eq=False)
 class HotKeys:
     """The hot values of `keys` in `rows`. They are looked for once, and only if they are needed."""
 
-    rows: DataFrame
-    keys: Sequence[str]
+    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+        self.keys = keys
+        self._search = cache(partial(_hot_hashes, rows, [keys]))
 
-    @cached_property
+    @classmethod
+    def together(cls, rows: DataFrame, *key_sets: Sequence[str]) -> list["HotKeys"]:
+        """The hot values of several keys of the same rows, all found in a single pass."""
+        search = cache(partial(_hot_hashes, rows, key_sets))
+        each = [cls(rows, keys) for keys in key_sets]
+        for hot in each:
+            hot._search = search
+        return each
+
+    @property
     def fingerprints(self) -> list[int]:
-        """The hashes of the hot keys, found in one pass with a frequent-items sketch.
+        """The hashes of the hot keys, found with a frequent-items sketch.
 
         By definition there are at most four for each shuffle task, so the list is small whatever
         the size of the data. It only steers how work is split, never what is computed.
         """
-        most = int(shuffle_width(self.rows.sparkSession) / HOT_TASK_SHARE)
-        most = min(most, _MAX_COUNTERS // _COUNTERS_PER_HOT_KEY)
-        frequent, total = self.rows.selectExpr(
-            f"approx_top_k({self._hash}, {most}, {most * _COUNTERS_PER_HOT_KEY})", "count(*)"
-        ).first()
-        return [value for value, count in frequent if count * most >= total]
+        return self._search()[_hash_of(self.keys)]
 
     @property
     def condition(self) -> Column:
         """Whether a row has a hot key, on any frame with the key columns."""
         listed = ", ".join(f"{value}L" for value in self.fingerprints)
-        return F.expr(f"{self._hash} IN ({listed})" if listed else "false")
+        return F.expr(f"{_hash_of(self.keys)} IN ({listed})" if listed else "false")
 
-    @property
-    def _hash(self) -> str:
-        return f"xxhash64({', '.join(self.keys)})"
+
+def _hash_of(keys: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(keys)})"
+
+
+def _hot_hashes(rows: DataFrame, key_sets: Sequence[Sequence[str]]) -> dict[str, list[int]]:
+    most = int(shuffle_width(rows.sparkSession) / HOT_TASK_SHARE)
+    most = min(most, _MAX_COUNTERS // _COUNTERS_PER_HOT_KEY)
+    hashes = list(map(_hash_of, key_sets))
+    sketches = (f"approx_top_k({it}, {most}, {most * _COUNTERS_PER_HOT_KEY})" for it in hashes)
+    total, *frequent = rows.selectExpr("count(*)", *sketches).first()
+    return {
+        name: [value for value, count in counts if count * most >= total]
+        for name, counts in zip(hashes, frequent, strict=True)
+    }
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -97,7 +112,7 @@ def lookup_each(pairs: DataFrame, nodes: DataFrame, ends: Sequence[str]) -> Data
     The other columns of `nodes` are added once per end, as `<end>_<column>`.
     """
     result = pairs
-    for end in ends:
+    for end, hot in zip(ends, HotKeys.together(pairs, *([end] for end in ends)), strict=True):
         renamed = nodes.toDF(end, *(f"{end}_{column}" for column in nodes.columns[1:]))
-        result = lookup(result, renamed, [end], hot=HotKeys(pairs, [end]))
+        result = lookup(result, renamed, [end], hot=hot)
     return result

@@ -117,9 +117,9 @@ def denormalize(purchases: DataFrame, accounts: DataFrame, catalog: DataFrame) -
     Purchases of unlisted customers or products drop out.
     """
     own = purchases.select("transaction_id", "customer_id", "product_id", "quantity")
-    with_country = lookup(own, _customer_attributes(accounts), ["customer_id"])
-    hot = HotKeys(own, ["product_id"])
-    with_price = lookup(with_country, _product_attributes(catalog), hot.keys, hot=hot)
+    buyers, products = HotKeys.together(own, ["customer_id"], ["product_id"])
+    with_country = lookup(own, _customer_attributes(accounts), buyers.keys, hot=buyers)
+    with_price = lookup(with_country, _product_attributes(catalog), products.keys, hot=products)
     return _with_amount(with_price).select(
         *own.columns, "customer_country", "product_category", "unit_price", "total_amount"
     )

@@ -20,8 +20,6 @@ RECONCILIATION_TOLERANCE = 0.005
 
 LATENESS_LIMITS_SECONDS = (0, 10, 30, 60, 300, 900, 3600)
 
-_OFFSETS_PER_BLOCK = 4_096
-
 
 def mispriced(records: DataFrame, tolerance: float = PRICING_TOLERANCE) -> DataFrame:
     """Completed messages whose amount is not price times quantity, less any flash-sale discount."""
@@ -116,12 +114,20 @@ def reconcile(transactions: DataFrame, records: DataFrame, differences_path: str
 
 
 def _with_delay(records: DataFrame) -> DataFrame:
-    """Add the microseconds by which a record lags the newest before it in its topic partition."""
+    """Add the microseconds by which a record lags the newest before it in its topic partition.
+
+    Blocks are as wide as the root of the longest range of offsets, so neither a block nor the list
+    of a partition's blocks is ever large.
+    """
+    ranges = records.groupBy("topic_partition").agg(
+        F.expr("max(record_offset) - min(record_offset) AS offsets")
+    )
+    width = F.floor(F.sqrt(ranges.agg(F.max("offsets")).scalar())) + 1
     traced = running.with_preceding(
         records,
         keys=["topic_partition"],
         order=["record_offset"],
-        block=F.expr(f"record_offset DIV {_OFFSETS_PER_BLOCK}"),
+        block=F.call_function("div", F.col("record_offset"), width),
         newest=running.greatest("timestamp"),
     )
     delay = F.expr("greatest(unix_micros(newest) - unix_micros(timestamp), 0)")

@@ -45,12 +45,17 @@ def outcomes(transactions: DataFrame) -> DataFrame:
 
 
 def daily_failures(
-    transactions: DataFrame, baseline_days: int = 28, threshold: float = 4.0
+    transactions: DataFrame,
+    baseline_days: int = 28,
+    threshold: float = 4.0,
+    min_failures: int = 10,
+    min_odds_ratio: float = 1.5,
 ) -> DataFrame:
     """Each payment method's failures per day, against its own rate over the days before.
 
-    The `z_score` is that of a two-proportion test, so a quiet day or a short history cannot raise
-    an alarm by chance as easily as a bare rate would. It is null where there is nothing to compare.
+    The `z_score` allows both for chance, which rules on a quiet day, and for how much the rate has
+    varied from day to day, which rules on a busy one. It is null where there is nothing to compare.
+    A spike must also matter: `min_failures` or more, at over `min_odds_ratio` times the usual odds.
     """
     days = (
         dated(transactions.where(has_status(COMPLETED, FAILED)))
@@ -58,16 +63,21 @@ def daily_failures(
         .agg(F.count("*").alias("decided"), F.count_if(has_status(FAILED)).alias("failed"))
     )
     in_order = Window.partitionBy("payment_method").orderBy(F.unix_date("transaction_date"))
-    baseline = in_order.rangeBetween(-baseline_days, -1)
-    pooled = "(failed + failed_before) / (decided + decided_before)"
-    error = f"sqrt({pooled} * (1 - {pooled}) * (1 / decided + 1 / decided_before))"
-    return (
-        days.withColumns({f"{n}_before": F.sum(n).over(baseline) for n in ("decided", "failed")})
-        .withColumn("usual_rate", F.expr("failed_before / decided_before"))
-        .withColumn("z_score", F.expr(f"try_divide(failed / decided - usual_rate, {error})"))
-        .withColumn("is_spike", (F.col("z_score") > threshold).eqNullSafe(True))
-        .drop("decided_before", "failed_before")
+    decided, failed = F.col("decided").cast("double"), F.col("failed").cast("double")
+    decided_before, failed_before, squares_before = (
+        F.sum(value).over(in_order.rangeBetween(-baseline_days, -1))
+        for value in (decided, failed, failed**2 / decided)
+    )
+    usual = failed_before / decided_before
+    pooled = (failed + failed_before) / (decided + decided_before)
+    by_chance = pooled * (1 - pooled) * (1 / decided + 1 / decided_before)
+    day_to_day = F.greatest(squares_before / decided_before - usual**2, F.lit(0))
+    z_score = F.try_divide(failed / decided - usual, F.sqrt(by_chance + day_to_day))
+    matters = (failed >= min_failures) & (
+        failed * (decided_before - failed_before) > min_odds_ratio * failed_before * (decided - failed)
     )
+    is_spike = ((z_score > threshold) & matters).eqNullSafe(True)
+    return days.withColumns({"usual_rate": usual, "z_score": z_score, "is_spike": is_spike})
 
 
 def velocity(transactions: DataFrame, spans: Mapping[str, int] = VELOCITY_SPANS) -> DataFrame:
@@ -130,7 +140,7 @@ def recoveries(transactions: DataFrame, within_seconds: int = SECONDS_PER_DAY) -
     if hot.fingerprints:
         crowded = materialize(attempts.where(hot.condition))
         instants = crowded.select(*_PURCHASE, "at", "bought").distinct()
-        backwards = -running.time_block(transactions.sparkSession, "at")
+        backwards = -running.time_block(crowded, "at")
         followed = _failures_with_next_purchase(instants, backwards)
         failures = failures.unionByName(lookup(crowded, followed, instants.columns))
 

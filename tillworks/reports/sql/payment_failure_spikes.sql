@@ -7,7 +7,9 @@ WITH days AS (
 ),
 compared AS (
     SELECT today.*, sum(past.decided) AS n, sum(past.failed) AS k,
-        (today.failed + k) / (today.decided + n) AS pooled
+        (today.failed + k) / (today.decided + n) AS pooled,
+        greatest(weighted_avg((past.failed / past.decided) ^ 2, past.decided) - (k / n) ^ 2, 0)
+            AS wobble
     FROM days today
     LEFT JOIN days past ON past.payment_method IS NOT DISTINCT FROM today.payment_method
         AND today.transaction_date - past.transaction_date BETWEEN 1 AND 28
@@ -15,6 +17,8 @@ compared AS (
 )
 SELECT payment_method, transaction_date, decided, failed, k / n AS usual_rate,
     (failed / decided - usual_rate)
-        / nullif(sqrt(pooled * (1 - pooled) * (1 / decided + 1 / n)), 0) AS z_score,
-    coalesce(z_score > 4, false) AS is_spike
+        / nullif(sqrt(pooled * (1 - pooled) * (1 / decided + 1 / n) + wobble), 0) AS z_score,
+    coalesce(
+        z_score > 4 AND failed >= 10 AND 2 * failed * (n - k) > 3 * k * (decided - failed), false
+    ) AS is_spike
 FROM compared
