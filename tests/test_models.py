@@ -1,5 +1,7 @@
 """Models beat their baselines on held-out data, and nothing held out reaches them."""
 
+import math
+import random
 from collections import Counter, defaultdict
 from itertools import islice
 
@@ -21,7 +23,9 @@ from tillworks.models import (
 )
 from tillworks.models.evaluation import probability_quality
 from tillworks.models.linear import LinearModel, fit_logistic
+from tillworks.models.payment_failure import FailureModel
 from tillworks.operators.calendar import split_latest
+from tillworks.operators.curation import timed
 from tillworks.schemas import CUSTOMER, PRODUCT
 from tillworks.sources import tables
 from tillworks.streaming.scoring import stream_failure_scoring
@@ -47,11 +51,9 @@ def test_quality_measures(spark):
 
 
 def test_a_logistic_fit_recovers_rates_and_survives_saving(spark, tmp_path):
-    rows = [
-        (0.0, "it's", 0.2, 1e5), (0.0, "b", 0.5, 1e5), (1.0, "b", 0.8, 1e5), (0.0, None, 0.4, 1e5)
-    ]
-    examples = frame(spark, rows, "x double, kind string, label double, weight double")
-    fit_logistic(examples, ["x"], ["kind"]).save(spark, str(tmp_path / "model"))
+    rows = [(0.0, 1.0, 0.2, 1e5), (0.0, 0.0, 0.5, 1e5), (1.0, 0.0, 0.8, 1e5), (1.0, 1.0, 0.5, 1e5)]
+    examples = frame(spark, rows, "x double, y double, label double, weight double")
+    fit_logistic(examples, ["x", "y"]).save(spark, str(tmp_path / "model"))
     model = LinearModel.load(spark, str(tmp_path / "model"))
     for label, probability in rows_of(examples.select("label", model.probability())):
         assert probability == pytest.approx(label, abs=0.01)
@@ -74,6 +76,22 @@ def test_failures_are_ranked_and_calibrated_without_seeing_the_scored_statuses(s
     assert_same_rows(altered.drop("failed"), result.drop("failed"))
 
 
+def test_a_small_market_and_very_large_amounts_have_risks_of_their_own(strict_spark, tmp_path):
+    def payments(count: int, failed: int, **changes) -> list[dict]:
+        statuses = ["failed"] * failed + ["completed"] * (count - failed)
+        return [transaction(status=status, **changes) for status in statuses]
+
+    odd = [{"customer_country": "Côte d'Ivoire"}, {"total_amount": 2e4}, {"total_amount": 2e6}]
+    history = payments(50_000, 10_000)
+    for changes, failed in zip(odd, (80, 20, 80), strict=True):
+        history += payments(100, failed, **changes)
+    FailureModel.train(timed(raw(strict_spark, history))).save(strict_spark, str(tmp_path))
+    asked = [transaction(transaction_id=str(n), **changes) for n, changes in enumerate([{}, *odd])]
+    scored = FailureModel.load(strict_spark, str(tmp_path)).score(timed(raw(strict_spark, asked)))
+    risks = [row.failure_probability for row in scored.orderBy("transaction_id").collect()]
+    assert risks == pytest.approx([0.2, 0.8, 0.2, 0.8], abs=0.03)
+
+
 def test_odd_payments_get_a_risk_even_with_nothing_to_learn_from(spark):
     rows = [transaction(total_amount=a, payment_method=None) for a in (None, np.nan, np.inf, -1.0)]
     risks = [
@@ -170,6 +188,11 @@ def test_clusters_are_tighter_than_the_fixed_spend_segments(spark, shop):
     assert scatter(customers.cluster) <= 0.85 * scatter(segments)
 
 
+def test_clusters_that_have_not_settled_are_not_returned(spark, shop):
+    with pytest.raises(RuntimeError, match="did not settle"):
+        segmentation.behaviour_clusters(tables.dated_sales(spark, shop), max_steps=1)
+
+
 def test_identical_customers_share_a_cluster(spark):
     rows = [transaction(customer_id=name) for name in "abc"]
     clustered = segmentation.behaviour_clusters(dated_sales(spark, rows))
@@ -208,6 +231,34 @@ def test_recommendations_beat_the_best_sellers(spark, large_shop):
     assert len(picks & later) > len(baseline & later)
 
 
+@pytest.mark.parametrize("first_depth", [2, 64])
+def test_recommendations_equal_those_of_casting_every_vote(spark, first_depth):
+    draw = random.Random(0)
+    products, popularity = zip(*((f"P{n:03d}", 1 / n) for n in range(1, 200)), strict=True)
+    histories = {f"C{n}": draw.choices(products, popularity, k=n % 25 + 1) for n in range(150)}
+    near = defaultdict(Counter)
+    for bought in histories.values():
+        for a, b in ((a, b) for n, a in enumerate(bought) for b in bought[n + 1 : n + 4]):
+            if a != b:
+                near[a][b] += 1
+                near[b][a] += 1
+    expected = set()
+    for who, bought in histories.items():
+        votes = Counter()
+        for weights in map(near.__getitem__, bought):
+            votes += {p: math.ceil(n / weights.total() * 1e9) for p, n in weights.items()}
+        ranked = sorted(set(votes) - set(bought), key=lambda p: (-votes[p], p))
+        expected |= {(who, position, p) for position, p in enumerate(ranked[:5], 1)}
+
+    rows = [
+        on_day(day, customer_id=who, product_id=p)
+        for who, bought in histories.items()
+        for day, p in enumerate(bought)
+    ]
+    found = rows_of(recommendations.recommend(dated_sales(spark, rows), 5, first_depth))
+    assert expected <= set(found) and len(found) == 5 * len(histories)
+
+
 def test_popular_products_fill_short_lists_until_none_are_left(strict_spark):
     histories = {"all": "abcdefg", "most": "abcde", "ab": "ab", "a": "a", "loner": "z"}
     rows = [

@@ -13,35 +13,25 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.sources.scratch import materialize_measured
-
-# A category gets a weight of its own if it is in this share of the examples, so at most 200 do.
-MIN_CATEGORY_SHARE = 0.005
+from tillworks.sources.scratch import materialize_measured, release
 
 # The penalty on the weights counts as much as this many examples.
 _PRIOR_EXAMPLES = 10
 
 _TOLERANCE = 1e-4
-_STORED_SCHEMA = (
-    "intercept double, slopes map<string, double>, effects map<string, map<string, double>>"
-)
+_STORED_SCHEMA = "intercept double, slopes map<string, double>"
 
 
 @dataclass(frozen=True)
 class LinearModel:
-    """An intercept, a slope for each numeric column, and an effect for each common category."""
+    """An intercept, and a slope for each numeric column."""
 
     intercept: float
     slopes: dict[str, float]
-    effects: dict[str, dict[str, float]]
 
     def value(self) -> Column:
-        """The weighted sum for a row. A null, rare or unseen category adds nothing."""
-        terms = [F.col(column) * slope for column, slope in self.slopes.items()]
-        terms += [
-            F.zeroifnull(_constant(effects, "map<string, double>")[F.col(column)])
-            for column, effects in self.effects.items()
-        ]
+        """The weighted sum for a row."""
+        terms = (F.col(column) * slope for column, slope in self.slopes.items())
         return sum(terms, F.lit(self.intercept))
 
     def probability(self) -> Column:
@@ -50,7 +40,7 @@ class LinearModel:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model to a new folder, as a Parquet table of one row."""
-        row = _constant(asdict(self), _STORED_SCHEMA).alias("model")
+        row = F.from_json(F.lit(json.dumps(asdict(self))), _STORED_SCHEMA).alias("model")
         spark.range(1, numPartitions=1).select(row).select("model.*").write.parquet(path)
 
     @classmethod
@@ -59,9 +49,7 @@ class LinearModel:
         return cls(**spark.read.schema(_STORED_SCHEMA).parquet(path).first().asDict())
 
 
-def fit_logistic(
-    examples: DataFrame, numeric: Sequence[str], categorical: Sequence[str] = ()
-) -> LinearModel:
+def fit_logistic(examples: DataFrame, numeric: Sequence[str]) -> LinearModel:
     """Fit the log-odds of a `label` from 0 to 1, on examples with a `weight`.
 
     Half an example of each outcome is added, so that a fit exists even if one never occurs.
@@ -70,43 +58,20 @@ def fit_logistic(
         "double(id) AS label", "0.5D AS weight", *(f"0D AS {column}" for column in numeric)
     )
     padded = examples.unionByName(both_outcomes, allowMissingColumns=True)
-    return _fit(padded, numeric, categorical, "binomial")
+    return _fit(padded, numeric, "binomial")
 
 
 def fit_least_squares(examples: DataFrame, numeric: Sequence[str]) -> LinearModel:
     """Fit a numeric `label`, on one or more examples with a `weight`."""
-    return _fit(examples, numeric, (), "gaussian")
+    return _fit(examples, numeric, "gaussian")
 
 
-def _fit(
-    examples: DataFrame, numeric: Sequence[str], categorical: Sequence[str], family: str
-) -> LinearModel:
+def _fit(examples: DataFrame, numeric: Sequence[str], family: str) -> LinearModel:
     examples, seen = materialize_measured(examples, weight=F.sum("weight"))
-    categories = _common_categories(examples, categorical, seen["weight"] * MIN_CATEGORY_SHARE)
-    indicators = [F.col(column).eqNullSafe(value).cast("double") for column, value in categories]
     regression = GeneralizedLinearRegression(
         family=family, weightCol="weight", regParam=_PRIOR_EXAMPLES / seen["weight"], tol=_TOLERANCE
     )
-    features = array_to_vector(F.array(*numeric, *indicators))
-    fitted = regression.fit(examples.withColumn("features", features))
-
-    weights = iter(fitted.coefficients.toArray().tolist())
-    slopes = {column: next(weights) for column in numeric}
-    effects = {column: {} for column in categorical}
-    for column, value in categories:
-        effects[column][value] = next(weights)
-    return LinearModel(fitted.intercept, slopes, effects)
-
-
-def _common_categories(
-    examples: DataFrame, columns: Sequence[str], min_weight: float
-) -> list[tuple[str, str]]:
-    if not columns:
-        return []
-    weights = examples.unpivot("weight", list(columns), "name", "value").groupBy("name", "value")
-    common = weights.agg(F.sum("weight").alias("weight")).where(F.col("weight") >= min_weight)
-    return sorted((row.name, row.value) for row in common.dropna().collect())
-
-
-def _constant(value: dict, schema: str) -> Column:
-    return F.from_json(F.lit(json.dumps(value)), schema)
+    fitted = regression.fit(examples.withColumn("features", array_to_vector(F.array(*numeric))))
+    release(examples)
+    slopes = fitted.coefficients.toArray().tolist()
+    return LinearModel(fitted.intercept, dict(zip(numeric, slopes, strict=True)))

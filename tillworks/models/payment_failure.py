@@ -3,18 +3,20 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillworks.functions.money import is_finite
 from tillworks.functions.rules import COMPLETED, FAILED, has_status
 from tillworks.functions.times import utc_hour
 from tillworks.models.evaluation import probability_quality
 from tillworks.models.linear import LinearModel, fit_logistic
 from tillworks.operators.calendar import split_latest
 from tillworks.operators.curation import dated
+from tillworks.operators.skew import HotKeys, lookup
 from tillworks.registry import query
 from tillworks.sources import tables
-from tillworks.sources.scratch import materialize
+from tillworks.sources.scratch import materialize, materialize_measured
 from tillworks.sources.versions import current_version, new_version
 
 log = logging.getLogger(__name__)
@@ -22,17 +24,39 @@ log = logging.getLogger(__name__)
 # The transaction fields that the risk depends on.
 RISK_FIELDS = ("payment_method", "customer_country", "transaction_date", "total_amount")
 
-_NUMERIC = ("risk_amount",)
-_CATEGORICAL = ("risk_method", "risk_country", "risk_hours")
-_FEATURES = (*_NUMERIC, *_CATEGORICAL)
 _HOURS_PER_PERIOD = 3
 _TYPICAL_AMOUNT = 50
 
+# A value starts out as if it had so many payments that fail at the overall rate.
+_PRIOR_PAYMENTS = 50
+_SHIFTS_SCHEMA = "feature string, value string, shift double"
+
+
+def risk_labels() -> dict[str, Column]:
+    """The features of a transaction whose time has been read, each as text."""
+    return {
+        "method": F.expr("lower(trim(payment_method))"),
+        "country": F.expr("lower(trim(customer_country))"),
+        "hours": F.floor(utc_hour("transaction_timestamp") / _HOURS_PER_PERIOD).cast("string"),
+        "amount": _doublings().cast("string"),
+    }
+
+
+def _doublings() -> Column:
+    """The amount in doublings of a typical one, to the nearest half; null if it is unusable."""
+    halves = F.expr(f"int(rint(2 * log2(total_amount / {_TYPICAL_AMOUNT})))")
+    return F.when(is_finite("total_amount"), halves / 2)
+
 
 @dataclass(frozen=True)
 class FailureModel:
-    """A logistic regression on transactions whose time has been read."""
+    """A logistic regression on the amount, and on how often each feature's value has failed.
+
+    `shifts` has a row for every value seen, however rare: the log-odds by which its shrunken
+    failure rate differs from the overall one. It is a table, so it may be of any size.
+    """
 
+    shifts: DataFrame
     regression: LinearModel
 
     @classmethod
@@ -42,30 +66,46 @@ class FailureModel:
         Payments with equal features are counted first. The optimizer then iterates over a table
         that stops growing once every combination has occurred.
         """
-        examples = (
-            _with_features(payments.where(has_status(COMPLETED, FAILED)))
-            .groupBy(*_FEATURES)
+        features = list(risk_labels())
+        examples, seen = materialize_measured(
+            payments.where(has_status(COMPLETED, FAILED))
+            .groupBy(*(label.alias(f"_{name}") for name, label in risk_labels().items()))
             .agg(
-                F.avg(has_status(FAILED).cast("double")).alias("label"),
+                F.count_if(has_status(FAILED)).alias("failed"),
                 F.count("*").cast("double").alias("weight"),
-            )
+            ),
+            rate=F.expr("(zeroifnull(sum(failed)) + 0.5D) / (zeroifnull(sum(weight)) + 1)"),
         )
-        return cls(fit_logistic(examples, _NUMERIC, _CATEGORICAL))
+        rate = seen["rate"]
+        failed = F.sum("failed") / rate + _PRIOR_PAYMENTS
+        completed = F.expr("sum(weight - failed)") / (1 - rate) + _PRIOR_PAYMENTS
+        shifts = materialize(
+            examples.toDF(*features, "failed", "weight")
+            .unpivot(["failed", "weight"], features, "feature", "value")
+            .groupBy("feature", "value")
+            .agg(F.log(failed / completed).alias("shift"))
+        )
+        inputs = _with_inputs(examples.withColumn("label", F.expr("failed / weight")), shifts)
+        return cls(shifts, fit_logistic(inputs, ["_doublings", *(f"_{it}" for it in features)]))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "FailureModel":
         """The model most recently saved under `path`."""
-        return cls(LinearModel.load(spark, current_version(spark, path)))
+        folder = current_version(spark, path)
+        shifts = spark.read.schema(_SHIFTS_SCHEMA).parquet(f"{folder}/shifts")
+        return cls(shifts, LinearModel.load(spark, f"{folder}/regression"))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Publish the model as the newest version under `path`."""
         with new_version(spark, path) as folder:
-            self.regression.save(spark, folder)
+            self.shifts.write.parquet(f"{folder}/shifts")
+            self.regression.save(spark, f"{folder}/regression")
 
     def score(self, payments: DataFrame) -> DataFrame:
         """Add a `failure_probability` to each row of a batch or a stream."""
-        risk = self.regression.probability()
-        return _with_features(payments).withColumn("failure_probability", risk).drop(*_FEATURES)
+        labelled = payments.withColumns({f"_{name}": it for name, it in risk_labels().items()})
+        risk = self.regression.probability().alias("failure_probability")
+        return _with_inputs(labelled, self.shifts).select(*payments.columns, risk)
 
 
 def backtest(transactions: DataFrame, days: int = 14) -> DataFrame:
@@ -87,18 +127,19 @@ def backtest(transactions: DataFrame, days: int = 14) -> DataFrame:
     return scored
 
 
-def _with_features(payments: DataFrame) -> DataFrame:
-    # The amount counts in doublings of a typical one, to the nearest half and up to 8 either way.
-    doublings = f"rint(2 * log2(nanvl(total_amount, NULL) / {_TYPICAL_AMOUNT})) / 2"
-    period = F.floor(utc_hour("transaction_timestamp") / _HOURS_PER_PERIOD)
-    return payments.withColumns(
-        {
-            "risk_method": F.expr("lower(trim(payment_method))"),
-            "risk_country": F.expr("lower(trim(customer_country))"),
-            "risk_hours": period.cast("string"),
-            "risk_amount": F.expr(f"greatest(-8, least(8, zeroifnull({doublings})))"),
-        }
-    )
+def _with_inputs(labelled: DataFrame, shifts: DataFrame) -> DataFrame:
+    """Replace each feature's value by its shift, which is zero for a null or unseen value."""
+    rows = labelled.withColumn("_doublings", F.expr("zeroifnull(double(_amount))"))
+    for hot in HotKeys.together(labelled, *([f"_{name}"] for name in risk_labels())):
+        (column,) = hot.keys
+        known = shifts.where(F.col("feature") == column[1:]).selectExpr(f"value {column}", "shift")
+        # A stream cannot be searched for hot keys, so there Spark alone decides on a broadcast.
+        if rows.isStreaming:
+            rows = rows.join(known, column, "left")
+        else:
+            rows = lookup(rows, known, [column], "left", hot)
+        rows = rows.withColumn(column, F.zeroifnull("shift")).drop("shift")
+    return rows
 
 
 @query

@@ -1,8 +1,10 @@
 """Recommending products from what other customers bought close to the same ones."""
 
 import logging
+from collections.abc import Iterator
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillworks.operators import running
@@ -10,32 +12,35 @@ from tillworks.operators.calendar import split_latest
 from tillworks.operators.copies import repeat_rows
 from tillworks.operators.ranking import top_per_group
 from tillworks.operators.sequences import proximity
-from tillworks.operators.skew import lookup
+from tillworks.operators.skew import HotKeys, lookup
 from tillworks.registry import query
 from tillworks.sources import tables
-from tillworks.sources.scratch import materialize, materialize_all, materialize_measured
+from tillworks.sources.scratch import materialize, materialize_all, materialize_measured, release
 
 log = logging.getLogger(__name__)
 
 _PURCHASE = ["customer_id", "product_id"]
+_PICK = ("customer_id", "position", "product_id")
+_FULL_STRENGTH = 10**9
+_DEEPENING = 16
+_DEPTH_PER_SHORTLIST_PLACE = 8
 
 
-def recommend(dated_sales: DataFrame, count: int = 5, min_confidence: float = 0.02) -> DataFrame:
+def recommend(dated_sales: DataFrame, count: int = 5, first_depth: int = 64) -> DataFrame:
     """For every customer, `count` products that they have not bought, best first.
 
-    The model is a set of rules "this product goes with that one", each holding for at least
-    `min_confidence` of the purchases around the first. Each product a customer owns votes through
-    all its rules. Where that yields too few products, the most widely bought ones fill the list.
+    The model is a set of rules "this product goes with that one", each with the share of the
+    purchases around the first that it holds for. Each product a customer owns votes through all its
+    rules. Where that yields too few products, the most widely bought ones fill the list.
+
+    A best-seller has many buyers and many rules, so not all votes can be cast. The search starts
+    with at most `first_depth` of a product's strongest rules, and goes deeper only for customers
+    whose list the weaker ones could still change. The result is that of casting every vote.
     """
     owned, rules = materialize_all(
-        dated_sales.groupBy(_PURCHASE).agg(F.count("*").alias("times")),
-        _rules(dated_sales).where(F.col("confidence") >= min_confidence),
-    )
-    # Votes are whole numbers, so that their sum does not depend on the order of adding.
-    votes = lookup(owned, rules, ["product_id"]).selectExpr(
-        "customer_id", "other_id AS product_id", "ceil(1e6 * confidence * times) AS merit"
+        dated_sales.groupBy(_PURCHASE).agg(F.count("*").alias("times")), _rules(dated_sales)
     )
-    picks = materialize(_best_unowned(votes, owned, count))
+    picks = reduce(DataFrame.union, _proven_picks(owned, rules, count, first_depth))
 
     short, found = materialize_measured(
         owned.selectExpr("customer_id", "0 AS picked")
@@ -51,12 +56,67 @@ def recommend(dated_sales: DataFrame, count: int = 5, min_confidence: float = 0.
 
 
 def _rules(dated_sales: DataFrame) -> DataFrame:
-    """The share, as `confidence`, that each `other_id` has of the purchases around a product."""
+    """The share that each `other_id` has of the purchases around a product, as its `strength`.
+
+    That is in whole billionths, so that a sum of votes does not depend on the order of adding.
+    """
     near = materialize(proximity(dated_sales))
     surroundings = near.groupBy("product_id").agg(F.sum("weight").alias("all_weight"))
     return lookup(near, surroundings, ["product_id"]).selectExpr(
-        "product_id", "other_id", "weight / all_weight AS confidence"
+        "product_id", "other_id", f"ceil(weight / all_weight * {_FULL_STRENGTH}) AS strength"
+    )
+
+
+def _proven_picks(owned: DataFrame, rules: DataFrame, count: int, depth: int) -> Iterator[DataFrame]:
+    """At ever greater depths, the lists of the customers for whom that depth is enough."""
+    open_cases = owned.select("*")
+    while True:
+        ranked, seen = materialize_measured(
+            _search(open_cases, rules, count, depth), unproven=F.count_if(~F.col("is_proven"))
+        )
+        yield ranked.where("is_proven AND product_id IS NOT NULL").drop("is_proven")
+        if not seen["unproven"]:
+            return
+        unproven = open_cases.join(ranked.where("NOT is_proven"), "customer_id", "left_semi")
+        searched, open_cases = open_cases, materialize(unproven)
+        release(searched)
+        depth *= _DEEPENING
+
+
+def _search(owned: DataFrame, rules: DataFrame, count: int, depth: int) -> DataFrame:
+    """Each customer's best products among those that strong rules suggest, and if that is proven.
+
+    No weak rule of a product is stronger than its `slack`. So a product's merit is at most the sum
+    of a customer's slacks, plus what strong rules give it in `excess` of those. The products with
+    the most excess are scored by all rules, and the bound on the others becomes a `rival` merit.
+    """
+    is_strong = F.col("strength") >= _FULL_STRENGTH // depth
+    slack = F.zeroifnull(F.max(F.when(~is_strong, F.col("strength")))).alias("slack")
+    voters = lookup(owned, materialize(rules.groupBy("product_id").agg(slack)), ["product_id"])
+    strong = materialize(rules.where(is_strong))
+    excesses = lookup(voters, strong, ["product_id"], hot=HotKeys(owned, ["product_id"])).selectExpr(
+        "customer_id", "other_id AS product_id", "(strength - slack) * times AS merit"
+    )
+    length = count + depth // _DEPTH_PER_SHORTLIST_PLACE
+    leading = materialize(_best_unowned(excesses, owned, length + 1))
+    rivals = (
+        voters.selectExpr("customer_id", "slack * times AS slack", "0 AS excess")
+        .union(leading.where(f"position > {length}").selectExpr("customer_id", "0", "merit"))
+        .groupBy("customer_id")
+        .agg(F.expr("IF(sum(slack) = 0, 0, sum(slack + excess)) AS rival"))
+    )
+
+    shortlist = leading.where(f"position <= {length}").select(_PURCHASE)
+    ballots = lookup(owned, shortlist.toDF("customer_id", "other_id"), ["customer_id"])
+    merits = (
+        lookup(ballots, rules, ["product_id", "other_id"])
+        .groupBy("customer_id", F.col("other_id").alias("product_id"))
+        .agg(F.expr("sum(strength * times) AS merit"))
     )
+    best = top_per_group(merits, ["customer_id"], [F.desc("merit"), "product_id"], count)
+    winners = F.count_if(F.col("merit") > F.col("rival")).over(Window.partitionBy("customer_id"))
+    is_proven = (F.col("rival") == 0) | (winners == count)
+    return rivals.join(best, "customer_id", "left").select(*_PICK, is_proven.alias("is_proven"))
 
 
 def _best_unowned(votes: DataFrame, taken: DataFrame, count: int) -> DataFrame:
@@ -68,8 +128,7 @@ def _best_unowned(votes: DataFrame, taken: DataFrame, count: int) -> DataFrame:
         .agg(F.expr("count(merit) < count(*) AS is_taken"), F.sum("merit").alias("merit"))
         .where("NOT is_taken")
     )
-    best = top_per_group(unowned, ["customer_id"], [F.desc("merit"), "product_id"], count)
-    return best.select("customer_id", "position", "product_id")
+    return top_per_group(unowned, ["customer_id"], [F.desc("merit"), "product_id"], count).select(*_PICK, "merit")
 
 
 def _fill_with_popular(
