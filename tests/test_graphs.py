@@ -13,8 +13,8 @@ from tillworks.operators.baskets import Baskets
 from tillworks.operators.communities import find_communities
 from tillworks.operators.components import connected_components
 from tillworks.operators.sequences import proximity
-from tillworks.reports.affinity import product_rank, purchase_pagerank
-from tillworks.sources import tables
+from tillworks.reports.affinity import families, product_rank, purchase_pagerank
+from tillworks.sources import scratch, tables
 
 
 def baskets_of(spark, contents: list[list[int]]) -> Baskets:
@@ -64,6 +64,38 @@ def test_baskets_of_the_whole_catalog_are_not_expanded(spark):
     assert rows_of(baskets.pair_counts(3)) == [("00003", "00008", 3)]
 
 
+@pytest.mark.parametrize("one_in", [3, 20])
+def test_families_are_exact_with_oversized_baskets(spark, mixed_baskets, one_in):
+    twins = [list(range(300, 340))] * 2 + [list(range(330, 380)), [300], [350, 351], [360, 400]]
+    contents = [set(items) for items in mixed_baskets + twins]
+    holders = {item: {n for n, it in enumerate(contents) if item in it} for item in range(401)}
+    partners = {
+        a: {b for b, y in holders.items() if len(x & y) >= max(2, len(x | y) / one_in)} - {a}
+        for a, x in holders.items()
+        if x
+    }
+    expected = []
+    for item in partners:
+        family = {item}
+        while grown := set().union(*map(partners.get, family)) - family:
+            family |= grown
+        expected.append((f"{item:05d}", f"{min(family):05d}", len(family), len(partners[item])))
+    assert_same_rows(families(baskets_of(spark, contents), one_in=one_in), expected)
+
+
+def test_a_family_of_the_whole_catalog_is_found_without_listing_its_links(spark):
+    # There are 200 million of them.
+    catalog = list(range(20_000))
+    found = families(baskets_of(spark, [catalog, catalog, *map(list, pairwise(range(0, 9_000, 3)))]))
+    assert Counter(rows_of(found.drop("product_id"))) == {("00000", 20_000, 19_999): 20_000}
+
+
+def test_a_loop_keeps_only_its_last_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "_shared_folder", lambda _: str(tmp_path))
+    connected_components(frame(spark, pairwise(range(9)), "a int, b int"))
+    assert len(list(tmp_path.iterdir())) == 1
+
+
 def test_components_of_long_chains_stars_and_loops(spark):
     shuffled = random.Random(2).sample(range(1_000, 1_300), 300)
     edges = [*pairwise(range(300)), *pairwise(shuffled), *((900, n) for n in range(500, 900))]

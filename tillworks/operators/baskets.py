@@ -17,6 +17,9 @@ from tillworks.sources.scratch import materialize, materialize_measured
 
 ORDINARY_BASKET_ROWS = 32
 
+# Up to so many rows of a group, Spark picks the first ones before the shuffle.
+_MOST_SET_ASIDE = 1000
+
 
 @dataclass(frozen=True)
 class Baskets:
@@ -64,13 +67,16 @@ class Baskets:
             items = items.union(self.oversized.select("item"))
         return items.groupBy("item").agg(F.count("*").alias("baskets"))
 
+    def ordinary_pair_counts(self) -> DataFrame:
+        """Each two items `a` < `b` that share an ordinary basket, and how many such `baskets`."""
+        return self._ordinary_pairs(min_items=2).groupBy("a", "b").agg(F.count("*").alias("baskets"))
+
     def pair_counts(self, at_least: int) -> DataFrame:
         """Each two items `a` < `b` that share `at_least` so many `baskets`."""
-        pairs = self._ordinary_pairs(min_items=2).select("a", "b")
-        if self.oversized is None:
-            counts = pairs.groupBy("a", "b").agg(F.count("*").alias("baskets"))
-        else:
-            counts = _count_with_oversized(pairs, self.oversized, at_least)
+        counts = self.ordinary_pair_counts()
+        if self.oversized is not None:
+            members = self.oversized.withColumn("needed", F.lit(at_least))
+            counts = add_oversized_counts(counts, members)
         return counts.where(f"baskets >= {at_least}")
 
     def frequent_sets(self, at_least: int) -> DataFrame:
@@ -126,23 +132,26 @@ def _extend(occurrences: DataFrame) -> DataFrame:
     )
 
 
-def _count_with_oversized(pairs: DataFrame, members: DataFrame, at_least: int) -> DataFrame:
-    """Exact counts for the `pairs` of ordinary baskets, and any other that might be frequent.
+def add_oversized_counts(pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """Add the shared oversized `baskets` to those of `pairs`, and list any pair that shares enough.
 
-    This is prefix filtering, as in set-similarity joins. Each item sets aside its `at_least - 1`
-    largest baskets. Two items that share `at_least` baskets still meet in one that neither set
-    aside, so the set-aside baskets only have to be checked for pairs found elsewhere.
+    `members` has a `basket`, an `item`, and how many baskets that item `needed` a partner to share.
+
+    This is prefix filtering, as in set-similarity joins. Each item sets aside its largest baskets,
+    fewer than it needs. Two items that share enough still meet in one that neither set aside, so
+    the set-aside baskets only have to be checked for pairs found elsewhere.
     """
     sized = lookup(members, members.groupBy("basket").count(), ["basket"])
-    largest = top_per_group(sized, ["item"], [F.desc("count"), "basket"], at_least - 1)
-    set_aside = materialize(largest.select(members.columns))
+    largest = top_per_group(sized, ["item"], [F.desc("count"), "basket"], _MOST_SET_ASIDE)
+    members = members.select("basket", "item")
+    set_aside = materialize(largest.where("position < needed").select(members.columns))
     remaining = materialize(members.join(set_aside, members.columns, "left_anti"))
     spread = remaining.repartition(shuffle_width(pairs.sparkSession), *remaining.columns)
     met = lookup(spread.toDF("basket", "a"), remaining.toDF("basket", "b"), ["basket"])
     candidates = materialize(
-        pairs.union(met.where("a < b").select("a", "b"))
+        pairs.union(met.where("a < b").selectExpr("a", "b", "1L"))
         .groupBy("a", "b")
-        .agg(F.count("*").alias("baskets"))
+        .agg(F.sum("baskets").alias("baskets"))
     )
     both_ways = candidates.selectExpr("a", "b", "stack(2, a, b, b, a) AS (owner, item)")
     also_shared = (

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillworks.operators.baskets import Baskets
 from tillworks.operators.components import connected_components
+from tillworks.operators.overlaps import Overlap
 from tillworks.operators.pagerank import pagerank
 from tillworks.operators.sequences import transitions
 from tillworks.operators.skew import HotKeys, lookup, lookup_each
@@ -21,8 +22,8 @@ def checkouts(dated_sales: DataFrame) -> Baskets:
 
 def associated_pairs(baskets: Baskets, at_least: int = 3) -> DataFrame:
     """The pairs of products that share `at_least` so many baskets, with confidence and lift."""
-    _, pairs = _counted(baskets, at_least)
-    return pairs.selectExpr(
+    products, pairs = materialize_all(baskets.item_counts(), baskets.pair_counts(at_least))
+    return lookup_each(pairs, products, ["a", "b"]).selectExpr(
         "a AS product_a",
         "b AS product_b",
         "baskets AS pair_baskets",
@@ -50,23 +51,16 @@ def families(baskets: Baskets, at_least: int = 2, one_in: int = 20) -> DataFrame
     Two products are linked if they share `at_least` so many baskets, and one in `one_in` of the
     baskets that hold either. That share keeps best-sellers from linking everything.
     """
-    products, pairs = _counted(baskets, at_least)
-    is_link = f"baskets * {one_in} >= a_baskets + b_baskets - baskets"
-    links = materialize(pairs.where(is_link).select("a", "b"))
-    link_counts = links.selectExpr("explode(array(a, b)) AS item").groupBy("item").count()
-
-    roots = connected_components(links).toDF("item", "family_id")
+    links = Overlap(at_least, one_in).links(baskets)
+    roots = connected_components(links.edges).toDF("item", "family_id")
     sizes = roots.groupBy("family_id").agg(F.count("*").alias("others"))
-    members = (
-        products.join(link_counts, "item", "left")
-        .join(roots, "item", "left")
-        .withColumn("family_id", F.coalesce("family_id", "item"))
-    )
+    members = links.items.join(roots, "item", "left")
+    members = members.withColumn("family_id", F.coalesce("family_id", "item"))
     return lookup(members, sizes, ["family_id"], "left", HotKeys(roots, ["family_id"])).selectExpr(
         "item AS product_id",
         "family_id",
         "zeroifnull(others) + 1 AS family_size",
-        "zeroifnull(count) AS link_count",
+        "link_count",
     )
 
 
@@ -75,12 +69,6 @@ def purchase_pagerank(dated_sales: DataFrame) -> DataFrame:
     return pagerank(materialize(transitions(dated_sales))).withColumnRenamed("node", "product_id")
 
 
-def _counted(baskets: Baskets, at_least: int) -> tuple[DataFrame, DataFrame]:
-    """The baskets of each product, and those of each pair beside those of its two products."""
-    products, pairs = materialize_all(baskets.item_counts(), baskets.pair_counts(at_least))
-    return products, lookup_each(pairs, products, ["a", "b"])
-
-
 @query
 def product_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of products that share checkouts, with confidence and lift."""
