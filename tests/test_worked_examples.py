@@ -6,19 +6,20 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import at, dated_sales, frame, raw, sales, transaction
+from tests.builders import at, dated_sales, frame, message, raw, sales, transaction
 from tests.comparison import assert_same_rows, rows_of
-from tillworks.quality.drift import population_stability
+from tillworks.quality.drift import drift_of_topic, population_stability
 from tillworks.quality.spelling import accounts_sharing_an_email
 from tillworks.reports.customers import time_to_second_purchase
 from tillworks.reports.payments import daily_failures, velocity
 from tillworks.reports.sales import monthly_bridge
-from tillworks.schemas import CUSTOMER
+from tillworks.schemas import CUSTOMER, RECORD
 
 
 def test_addresses_match_across_case_padding_and_unicode_form_but_not_accents(spark):
     emails = {"a": "zo\u00eb@x.example", "b": " ZOE\u0308@x.example", "c": "zoe@x.example"}
     emails |= {"d": " ", "e": "", "f": None, "g": None}
+    emails |= {"h": "-", "i": "-", "j": "@", "k": "@", "l": "none@x.example", "m": "None@x.example"}
     accounts = frame(spark, [{"customer_id": c, "email": e} for c, e in emails.items()], CUSTOMER)
     sold = sales(spark, [transaction(customer_id=who, total_amount=600.0) for who in "abc"])
     assert_same_rows(
@@ -63,6 +64,24 @@ def test_an_outage_is_a_spike_and_one_failure_on_a_quiet_day_is_not(spark):
     assert rows_of(spikes.select("transaction_date")) == [(date(2024, 1, 3),)]
 
 
+@pytest.mark.parametrize(
+    ("decided", "failed", "spikes"),
+    [
+        ([20, 1], [0, 1], []),
+        ([200_000] * 10, [40_000, 42_000] * 5, []),
+        ([200_000] * 9, [40_000, 42_000] * 4 + [70_000], [(date(2024, 1, 9),)]),
+    ],
+)
+def test_neither_a_lone_failure_nor_a_wobble_is_a_spike(spark, decided, failed, spikes):
+    days = frame(spark, zip(range(len(failed)), decided, failed), "day int, decided int, failed int")
+    payments = days.selectExpr("*", "explode(sequence(1, decided)) AS number").selectExpr(
+        "'Card' AS payment_method",
+        "string(DATE'2024-01-01' + day) AS transaction_date",
+        "IF(number <= failed, 'failed', 'completed') AS status",
+    )
+    assert rows_of(daily_failures(payments).where("is_spike").select("transaction_date")) == spikes
+
+
 def test_velocity_reaches_back_exactly_its_span_and_leaves_out_the_present(spark):
     tries = [(0, "failed"), (0, "failed"), (60, "completed"), (60.000001, "pending")]
     rows = [transaction(transaction_date=str(at(second)), status=s) for second, s in tries]
@@ -78,3 +97,20 @@ def test_only_a_changed_mix_has_a_stability_index(spark):
     found = {name: rest for name, *rest in rows_of(population_stability(before, after, features))}
     assert found["changed"] == pytest.approx([4, 4, 4, 2 * (0.9 - 0.1) * math.log(0.9 / 0.1)])
     assert found["steady"] == [4, 4, 0, 0]
+
+
+@pytest.mark.parametrize(
+    ("change", "drifting"),
+    [
+        ({"status": "refunded"}, ["status"]),
+        ({"total_amount": "lots"}, ["order_size"]),
+        ({"transaction_date": "2024-01-15T03:00:00"}, ["hours"]),
+        ({"payment_method": " CARD"}, []),
+    ],
+)
+def test_a_change_on_the_topic_raises_the_index_of_its_feature(spark, change, drifting):
+    large = {"total_amount": 500.0}
+    history = raw(spark, [transaction(**large)] * 50)
+    records = frame(spark, [message(0, **large | change)] * 50, RECORD)
+    shifted = drift_of_topic(history, records).where("stability_index > 0.25")
+    assert rows_of(shifted.select("feature", "unseen_rows")) == [(name, 50) for name in drifting]

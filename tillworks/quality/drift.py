@@ -6,13 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions.money import order_size
-from tillworks.functions.rules import STATUSES, has_status
+from tillworks.models.payment_failure import RISK_FIELDS, risk_labels
 from tillworks.operators import messages
+from tillworks.operators.curation import timed
 from tillworks.registry import query
 from tillworks.sources import tables
 
-_LABELS = ("payment_method", "status", "customer_country", "product_category")
-
 
 def population_stability(
     expected: DataFrame, actual: DataFrame, features: Mapping[str, Column]
@@ -42,11 +41,21 @@ def population_stability(
 
 
 def drift_of_topic(transactions: DataFrame, records: DataFrame) -> DataFrame:
-    """How far the topic's payments have moved from the history's, in their labels and size."""
-    live = messages.decode(records, [*_LABELS, "total_amount"])
-    features = {name: F.col(name) for name in _LABELS} | {"order_size": order_size("total_amount")}
-    is_payment = has_status(*STATUSES)
-    return population_stability(transactions.where(is_payment), live.where(is_payment), features)
+    """How far the topic has moved from the history, in status, category and the risk model's inputs.
+
+    All rows count, of any status. Unreadable fields and unusable amounts are a value of their own.
+    """
+    labels = risk_labels()
+    features = {
+        "status": F.col("status"),
+        "product_category": F.col("product_category"),
+        "payment_method": labels["method"],
+        "customer_country": labels["country"],
+        "hours": labels["hours"],
+        "order_size": F.when(labels["amount"].isNotNull(), order_size("total_amount")),
+    }
+    live = messages.decode(records, ["status", "product_category", *RISK_FIELDS])
+    return population_stability(timed(transactions), timed(live), features)
 
 
 @query

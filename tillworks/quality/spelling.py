@@ -16,6 +16,10 @@ from tillworks.sources.scratch import materialize
 
 LABEL_COLUMNS = ("payment_method", "status", "customer_country", "product_category")
 
+_ADDRESS = r"^[^@\s]+@[^@\s]+\.[^@\s]+\z"
+# What people type before the @ when a form demands an address that they will not give.
+_PLACEHOLDER_NAMES = ("-", "n/a", "no-reply", "noemail", "none", "noreply", "null", "test", "unknown")
+
 
 def stray_spellings(rows: DataFrame, columns: Sequence[str] = LABEL_COLUMNS) -> DataFrame:
     """Each spelling in `columns` that has a more usual one, and the rows of both.
@@ -37,11 +41,14 @@ def stray_spellings(rows: DataFrame, columns: Sequence[str] = LABEL_COLUMNS) ->
 def accounts_sharing_an_email(accounts: DataFrame, sales: DataFrame) -> DataFrame:
     """Each account of a person who has several, with its own segment and the person's.
 
-    A person is all accounts with one address, and goes by the least of their ids. Accounts are
-    combined per spelling first, so a placeholder address that many share cannot flood a task.
+    A person is all accounts with one address, and goes by the least of their ids. Placeholders,
+    and text without the shape of an address, join nobody. Accounts are combined per spelling first,
+    so an address that many share cannot flood a task.
     """
     spend = sales.groupBy("customer_id").agg(revenue().alias("spend"))
-    addressed = accounts.select("customer_id", "email").where("trim(email) <> ''")
+    email = F.lower(F.trim("email"))
+    is_address = email.rlike(_ADDRESS) & ~F.substring_index(email, "@", 1).isin(*_PLACEHOLDER_NAMES)
+    addressed = accounts.select("customer_id", "email").where(is_address)
     holders = materialize(addressed.join(spend, "customer_id", "left"))
     person = Window.partitionBy(_loosely("email"))
     people = holders.groupBy("email").agg(

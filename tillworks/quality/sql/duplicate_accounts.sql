@@ -4,7 +4,8 @@ shared AS (
         count(*) OVER person AS person_accounts, spend, sum(spend) OVER person AS joint_spend
     FROM shop_customers
     LEFT JOIN spends USING (customer_id)
-    WHERE trim(email, ' ') <> ''
+    WHERE regexp_full_match(trim(email, ' '), '[^@\s]+@[^@\s]+\.[^@\s]+')
+        AND NOT regexp_matches(lower(email), '^ *(-|n/a|no-?reply|noemail|none|null|test|unknown)@')
     WINDOW person AS (PARTITION BY nfc_normalize(lower(trim(email, ' '))))
     QUALIFY person_accounts > 1
 )

@@ -1,15 +1,17 @@
 WITH payments AS (
-    SELECT origin, payment_method, status, customer_country, product_category,
-        amount_category AS order_size
+    SELECT origin, status, product_category, lower(trim(payment_method, ' ')) AS payment_method,
+        lower(trim(customer_country, ' ')) AS customer_country, (hour_of_day // 3)::TEXT AS hours,
+        CASE WHEN total_amount > 0 AND isfinite(total_amount) THEN amount_category END AS order_size
     FROM judged_rows
-    WHERE origin IN ('history', 'topic') AND status IN ('completed', 'pending', 'failed')
+    WHERE origin IN ('history', 'topic')
 ),
 counts AS (
     SELECT feature, count(*) FILTER (origin = 'history') AS stored,
         count(*) FILTER (origin = 'topic') AS live
     FROM payments
     UNPIVOT INCLUDE NULLS (
-        label FOR feature IN (payment_method, status, customer_country, product_category, order_size)
+        label FOR feature
+        IN (status, product_category, payment_method, customer_country, hours, order_size)
     )
     GROUP BY feature, label
 ),
