@@ -1,15 +1,17 @@
 """Jobs that store results: what they report, and that running them again does no harm."""
 
 import json
+from collections import Counter
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
 from tests.builders import at, frame, lines_of, message, raw, sales, transaction
 from tests.comparison import assert_same_rows, rows_of
 from tillworks.plans import analysis, customer_merge, ledger
-from tillworks.plans.curation import run_curation
+from tillworks.plans.curation import read_statuses, run_curation
 from tillworks.plans.restatement import refresh_daily_report
 from tillworks.quality.topic import reconcile
 from tillworks.reports.standard import STANDARD_REPORTS, by_customer
@@ -46,6 +48,7 @@ def test_status_counts_stay_exact_with_very_many_statuses(spark, tmp_path):
     source = write_lines(tmp_path, [{"status": str(n % 300)} for n in range(600)])
     curation = run_curation(spark, source, str(tmp_path / "curated"))
     assert dict(rows_of(curation.statuses)) == {str(n): 2 for n in range(300)}
+    assert_same_rows(read_statuses(spark, str(tmp_path / "curated")), curation.statuses)
 
 
 def test_a_rerun_on_empty_input_replaces_all_reports_by_empty_ones(spark, tmp_path):
@@ -93,6 +96,18 @@ def test_a_delivery_restates_only_its_dates_and_can_be_repeated(spark, tmp_path)
         )
 
 
+def test_replacing_a_delivery_restates_the_dates_that_it_leaves(spark, tmp_path):
+    def deliver(number: int, *purchases) -> dict:
+        rows = [transaction(transaction_date=day, total_amount=paid) for day, paid in purchases]
+        report = refresh_daily_report(sales(spark, rows), number, str(tmp_path))
+        return {str(row.transaction_date): row.daily_revenue for row in report.collect()}
+
+    deliver(0, ("2024-01-31", 10.0))
+    assert deliver(1, ("2024-01-31", 500.0), (None, 1.0)) == {"2024-01-31": 510, "None": 1}
+    assert deliver(1, ("2024-02-01", 500.0)) == {"2024-01-31": 10, "2024-02-01": 500}
+    assert deliver(1) == {"2024-01-31": 10}
+
+
 def test_a_file_is_merged_into_the_customer_report_only_once(spark, tmp_path):
     history = [transaction(), transaction(customer_id="old", transaction_id=None)]
     first = [transaction(total_amount=600.0, transaction_id=None)]
@@ -127,6 +142,27 @@ def test_an_older_message_never_overwrites_a_newer_one_in_the_ledger(spark, tmp_
     )
 
 
+@pytest.mark.parametrize("session", ["spark", "strict_spark"])
+def test_a_merge_writes_only_its_messages_until_they_are_folded_in(request, session, tmp_path):
+    spark = request.getfixturevalue(session)
+
+    def merge(second: int, amount: float) -> int:
+        sent = (message(second, transaction_id=f"T{n}", total_amount=amount) for n in range(95, 105))
+        ledger.merge_messages(records(spark, *enumerate(sent)), str(tmp_path), merges_per_fold=3)
+        return sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet"))
+
+    def current() -> Counter:
+        rows = ledger.read_ledger(spark, str(tmp_path)).select("merge_action", "total_amount")
+        return Counter(rows_of(rows))
+
+    history = raw(spark, [transaction(transaction_id=f"T{n}") for n in range(100)])
+    ledger.start_ledger(history, str(tmp_path))
+    expected = {("kept", 10.0): 95, ("updated", 2.0): 5, ("inserted", 2.0): 5}
+    assert (merge(20, 2.0), merge(10, 1.0), current()) == (110, 120, expected)
+    assert (merge(0, 3.0), current()) == (130 + 105, expected)
+    assert (merge(0, 3.0), current()) == (140 + 105, expected)
+
+
 def test_reconciliation_stores_both_amounts_of_differing_ids(spark, tmp_path):
     history = raw(spark, [transaction(), transaction(transaction_id="T2")])
     topic = records(spark, (0, message(0, total_amount=12.0)), (1, message(0, transaction_id="T2")))

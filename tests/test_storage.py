@@ -1,5 +1,6 @@
 """Working space, versions, upserts and the topic's connector settings."""
 
+import json
 import shutil
 import threading
 from functools import partial
@@ -25,6 +26,14 @@ def test_lineage_is_cut_in_the_folder_that_the_session_names(spark, tmp_path, mo
     assert_same_rows(stored, [(0,), (1,), (2,)])
 
 
+def test_releasing_frees_only_tables_that_were_materialized(spark, tmp_path):
+    stored = scratch.materialize(spark.range(3))
+    given = overwrite_table(spark.range(3), str(tmp_path / "table"))
+    paths = [table.inputFiles()[0] for table in (stored, given)]
+    scratch.release(stored, given)
+    assert [files.exists(spark, path) for path in paths] == [False, True]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(spark.conf, "get", {"spark.master": "yarn"}.get)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
@@ -138,6 +147,15 @@ def test_lines_keep_their_numbers_when_many_tasks_read_one_file(spark, tmp_path)
     assert all(line == f"{Path(file).name} {number}" for file, number, _, line in lines)
 
 
+def test_only_a_line_feed_ends_a_line(spark, tmp_path):
+    sale = json.dumps(transaction())
+    inside = sale.replace(", ", ",\r", 1)
+    (tmp_path / "file.json").write_bytes(f"{inside}\n{sale}\r\n\r\n{sale}".encode())
+    assert_same_rows(jsonl.read_transactions(spark, str(tmp_path)), raw(spark, [transaction()] * 3))
+    lines = jsonl.read_lines(spark, str(tmp_path)).select("line_no", "line")
+    assert_same_rows(lines, enumerate([inside, sale, "", sale], 1))
+
+
 def test_kafka_settings():
     topic = KafkaTopic("broker:9092", "payments", options={"kafka.security.protocol": "SSL"})
     shared = {"kafka.bootstrap.servers": "broker:9092", "kafka.security.protocol": "SSL"}

@@ -3,6 +3,7 @@
 import logging
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +12,7 @@ from tillworks.quality.history import count_statuses
 from tillworks.registry import query
 from tillworks.sources import files, jsonl, tables
 from tillworks.sources.parquet import overwrite_table
-from tillworks.sources.scratch import materialize, scratch_folder
+from tillworks.sources.scratch import scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -32,8 +33,8 @@ class Curation:
 def run_curation(spark: SparkSession, input_path: str, curated_path: str) -> Curation:
     """Overwrite the curated table from the JSON Lines files at `input_path`.
 
-    The counts are taken while the table is written, so the files are parsed once. Only a status
-    column full of garbage takes a second pass.
+    The count of every raw status is stored with it. The counts are taken while the table is
+    written, so the files are parsed once. Only a status column full of garbage takes a second pass.
     """
     files.require_apart(spark, input_path, curated_path)
     raw = jsonl.read_transactions(spark, input_path)
@@ -43,15 +44,23 @@ def run_curation(spark: SparkSession, input_path: str, curated_path: str) -> Cur
     table = overwrite_table(curated.observe(after, F.count("*").alias("rows")), curated_path)
 
     raw_rows, clean_rows = before.get["rows"], after.get["rows"]
-    commonest = dict(before.get["statuses"])
-    if len(commonest) < _STATUSES_COUNTED_IN_PASSING and sum(commonest.values()) == raw_rows:
-        statuses = spark.createDataFrame(commonest.items(), "status string, count bigint")
+    counts = dict(before.get["statuses"])
+    if len(counts) < _STATUSES_COUNTED_IN_PASSING and sum(counts.values()) == raw_rows:
+        columns = [pa.array(list(counts), "string"), pa.array(counts.values(), "int64")]
+        statuses = spark.createDataFrame(pa.table(columns, ["status", "count"])).coalesce(1)
     else:
-        statuses = materialize(count_statuses(raw))
-        commonest = dict(statuses.orderBy(F.desc("count")).take(_STATUSES_COUNTED_IN_PASSING))
+        statuses = count_statuses(raw)
     log.info("Curated %d of %d raw rows", clean_rows, raw_rows)
-    log.info("Raw rows of the commonest statuses: %s", commonest)
-    return Curation(table, raw_rows, clean_rows, statuses)
+    return Curation(table, raw_rows, clean_rows, overwrite_table(statuses, _statuses(curated_path)))
+
+
+def read_statuses(spark: SparkSession, curated_path: str) -> DataFrame:
+    """The raw rows of every status, most first, as stored with the curated table."""
+    return spark.read.parquet(_statuses(curated_path)).orderBy(F.desc("count"), "status")
+
+
+def _statuses(curated_path: str) -> str:
+    return f"{curated_path}/_counts/statuses"
 
 
 def landed_files(spark: SparkSession, data_dir: str) -> str:

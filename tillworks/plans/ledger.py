@@ -2,6 +2,9 @@
 
 A row remembers which record it came from and gives way only to a later one. So messages can be
 merged in any order and any number of times, with the same result.
+
+A merge writes only its own messages, as a version of changes. Readers lay those over the last whole
+table, and from time to time they are folded into a new one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,11 +12,15 @@ from pyspark.sql import functions as F
 
 from tillworks.operators import messages
 from tillworks.operators.ranking import top_per_group
+from tillworks.operators.skew import fits_broadcast
 from tillworks.registry import query
-from tillworks.sources import tables
+from tillworks.sources import files, tables
 from tillworks.sources.scratch import scratch_folder
-from tillworks.sources.versions import current_version, new_version
+from tillworks.sources.versions import new_version, published_versions
+
+MERGES_PER_FOLD = 100
 
+_ID = "transaction_id"
 _FIELDS = ("customer_id", "total_amount", "status", "transaction_date")
 _HISTORY_PRECEDENCE = ("transaction_date", "status", "total_amount", "customer_id")
 _RECORD_PRECEDENCE = ("updated_at", "topic_partition", "record_offset")
@@ -28,29 +35,25 @@ def start_ledger(transactions: DataFrame, path: str) -> None:
     """Start the ledger afresh from the history. Of rows with one id, the latest counts."""
     rows = _greatest_per_id(transactions.select("transaction_id", *_FIELDS), _HISTORY_PRECEDENCE)
     with new_version(transactions.sparkSession, path) as folder:
-        rows.withColumn("in_history", F.lit(True)).write.parquet(folder)
+        rows.withColumn("in_history", F.lit(True)).write.parquet(f"{folder}/whole")
 
 
-def merge_messages(records: DataFrame, path: str) -> None:
+def merge_messages(records: DataFrame, path: str, merges_per_fold: int = MERGES_PER_FOLD) -> None:
     """Upsert each transaction's latest message, nulls included, unless a later one is stored."""
     spark = records.sparkSession
-    columns = ("transaction_id", *_FIELDS, *_RECORD_PRECEDENCE)
-    decoded = messages.decode(records, ["transaction_id", *_FIELDS])
-    updates = decoded.withColumnRenamed("timestamp", "updated_at").select(*columns)
+    _, earlier_merges = _parts(spark, path)
+    decoded = messages.decode(records, [_ID, *_FIELDS]).withColumnRenamed("timestamp", "updated_at")
+    updates = decoded.select(_ID, *_FIELDS, *_RECORD_PRECEDENCE)
+    with new_version(spark, path) as folder:
+        _greatest_per_id(updates, _RECORD_PRECEDENCE).write.parquet(f"{folder}/changes")
+    if len(earlier_merges) + 1 >= merges_per_fold:
+        fold_ledger(spark, path)
 
-    # Structs compare field by field, nulls first, so a row from the history loses to any message.
-    version = F.struct(*_RECORD_PRECEDENCE, *_FIELDS)
-    stored = _read(spark, path).select("transaction_id", "in_history", version.alias("stored"))
-    offered = _greatest_per_id(updates, _RECORD_PRECEDENCE).select(
-        "transaction_id", version.alias("offered")
-    )
-    merged = (
-        stored.join(offered, "transaction_id", "full")
-        .withColumn("current", F.greatest("stored", "offered"))
-        .selectExpr("transaction_id", "current.*", "in_history IS TRUE AS in_history")
-    )
+
+def fold_ledger(spark: SparkSession, path: str) -> None:
+    """Store the current rows as one whole table. All earlier versions can then be expired."""
     with new_version(spark, path) as folder:
-        merged.write.parquet(folder)
+        _read(spark, path).write.parquet(f"{folder}/whole")
 
 
 def read_ledger(spark: SparkSession, path: str) -> DataFrame:
@@ -65,8 +68,39 @@ def read_ledger(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _parts(spark: SparkSession, path: str) -> tuple[str, list[str]]:
+    """The folder of the last whole table, and those of the changes since."""
+    changes = []
+    for version in reversed(published_versions(spark, path)):
+        if files.exists(spark, f"{version}/whole"):
+            return f"{version}/whole", changes
+        changes.append(f"{version}/changes")
+    raise FileNotFoundError(f"no ledger has been started under {path}")
+
+
 def _read(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(_SCHEMA).parquet(current_version(spark, path))
+    whole_path, change_paths = _parts(spark, path)
+    whole = spark.read.schema(_SCHEMA).parquet(whole_path)
+    if not change_paths:
+        return whole
+    changes = spark.read.schema(_SCHEMA).parquet(*change_paths)
+    latest = _greatest_per_id(changes, _RECORD_PRECEDENCE) if change_paths[1:] else changes
+
+    # Structs compare field by field, nulls first, so a row from the history loses to any message.
+    version = F.struct(*_RECORD_PRECEDENCE, *_FIELDS)
+    stored = whole.select(_ID, "in_history", version.alias("stored"))
+    offered = latest.select(_ID, version.alias("offered"))
+    if fits_broadcast(changes):
+        # A full join cannot broadcast. Taken in two halves, it leaves the whole table unshuffled.
+        matched = stored.select(_ID).join(F.broadcast(offered), _ID, "left_semi")
+        both = stored.join(F.broadcast(offered), _ID, "left").unionByName(
+            offered.join(F.broadcast(matched), _ID, "left_anti"), allowMissingColumns=True
+        )
+    else:
+        both = stored.join(offered, _ID, "full")
+    return both.withColumn("current", F.greatest("stored", "offered")).selectExpr(
+        _ID, "current.*", "in_history IS TRUE AS in_history"
+    )
 
 
 def _greatest_per_id(rows: DataFrame, precedence: tuple[str, ...]) -> DataFrame:

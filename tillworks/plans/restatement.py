@@ -13,12 +13,13 @@ from tillworks.operators.calendar import latest_date
 from tillworks.operators.curation import clean
 from tillworks.operators.messages import decode_lines
 from tillworks.registry import query
-from tillworks.sources import tables
+from tillworks.sources import files, tables
 from tillworks.sources.parquet import among_values_of, read_table, write_folders
 from tillworks.sources.scratch import scratch_folder
 from tillworks.sources.upserts import latest_by, upsert
 
 _DATE = "transaction_date"
+_DATES_SCHEMA = "transaction_date date, week date"
 _SALES_SCHEMA = (
     "transaction_id string, customer_id string, total_amount double, transaction_date date, "
     "delivery int, week date"
@@ -32,18 +33,29 @@ _REPORT_SCHEMA = (
 def refresh_daily_report(sales: DataFrame, delivery: int, store_path: str) -> DataFrame:
     """Add a delivery of sales to the store, restate the dates it touches, and return the report.
 
-    Deliveries are numbered upwards. Running one again replaces it, and so changes nothing. The
-    result tells for each date what this delivery did to it, and what its revenue was before.
+    Deliveries are numbered upwards. One that is given again replaces its earlier content, and the
+    dates of both are restated. The result tells for each date with sales what this delivery did to
+    it, and its revenue from the deliveries before.
     """
     spark = sales.sparkSession
     delivered = sales.select(
         "transaction_id", "customer_id", "total_amount", _DATE, monday_of(_DATE).alias("week")
     )
     delivery_path = f"{store_path}/sales/delivery={delivery}"
-    write_folders(delivered, delivery_path, "week", mode="overwrite")
-    is_touched = among_values_of(read_table(spark, delivery_path, _SALES_SCHEMA), "week", _DATE)
+    # The dates of replaced sales are noted first, so that an interrupted run cannot forget them.
+    vacated_path = f"{store_path}/vacated/delivery={delivery}"
+    if files.exists(spark, delivery_path):
+        replaced = read_table(spark, delivery_path, _DATES_SCHEMA).distinct()
+        replaced.write.parquet(vacated_path, mode="append")
+    write_folders(delivered, delivery_path, "week", mode="overwrite", partitionOverwriteMode="static")
+
+    vacated = read_table(spark, vacated_path, _DATES_SCHEMA)
+    dates = read_table(spark, delivery_path, _DATES_SCHEMA).unionByName(vacated)
+    is_touched = among_values_of(dates, "week", _DATE)
     if is_touched is not None:
         touched = read_table(spark, f"{store_path}/sales", _SALES_SCHEMA).where(is_touched)
+        # A date that is left without sales gets an empty row, which takes the old one's place.
+        touched = touched.unionByName(vacated, allowMissingColumns=True)
         restated = _report_rows(touched, delivery).withColumn("month", F.trunc(_DATE, "month"))
         upsert(spark, restated, f"{store_path}/report", "month", latest_by([_DATE]))
     return _read_report(spark, store_path, delivery)
@@ -61,7 +73,8 @@ def _report_rows(sales: DataFrame, delivery: int) -> DataFrame:
 
 def _read_report(spark: SparkSession, store_path: str, delivery: int) -> DataFrame:
     is_kept = f"delivery <> {delivery}"
-    return read_table(spark, f"{store_path}/report", _REPORT_SCHEMA).selectExpr(
+    report = read_table(spark, f"{store_path}/report", _REPORT_SCHEMA)
+    return report.where("daily_revenue IS NOT NULL").selectExpr(
         _DATE,
         "daily_revenue",
         "daily_orders",

@@ -24,7 +24,9 @@ from tillworks.sources.parquet import write_folders
 
 _FILE_SCHEMA = with_unread(TRANSACTION)
 _LANDING_SCHEMA = extend(_FILE_SCHEMA, drop_date=DateType(), file_name=StringType())
-_FILE_OPTIONS = {**READ_OPTIONS, "mode": "PERMISSIVE", "allowNonNumericNumbers": "false"}
+# By default Spark also ends a line at a carriage return, which in JSON is only white space.
+_LINE_END = {"lineSep": "\n"}
+_FILE_OPTIONS = {**READ_OPTIONS, **_LINE_END, "mode": "PERMISSIVE", "allowNonNumericNumbers": "false"}
 
 
 def read_transactions(spark: SparkSession, path: str) -> DataFrame:
@@ -38,17 +40,25 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     A file goes by its whole path and the day it was last modified. Its lines count from 1, also
     where several tasks each read a part of it. A job that ignores `line_no` pays no shuffle for it.
     """
-    lines = spark.read.text(path).select(
+    counted = running.with_preceding(
+        read_placed_lines(spark, path),
+        ["file_name"],
+        ["place"],
+        F.col("part"),
+        lines_before=running.total(F.lit(1)),
+    )
+    return counted.withColumn("line_no", F.col("lines_before") + 1).select(LANDED_LINE.names)
+
+
+def read_placed_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Like `read_lines`, but a file's lines are ordered by `part` and `place`, and not numbered."""
+    return spark.read.text(path, **_LINE_END).select(
         F.col("_metadata.file_path").alias("file_name"),
         utc_date("_metadata.file_modification_time").alias("drop_date"),
-        F.col("value").alias("line"),
+        F.expr(r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS line"),
         F.col("_metadata.file_block_start").alias("part"),
         F.monotonically_increasing_id().alias("place"),
     )
-    counted = running.with_preceding(
-        lines, ["file_name"], ["place"], F.col("part"), lines_before=running.total(F.lit(1))
-    )
-    return counted.withColumn("line_no", F.col("lines_before") + 1).select(LANDED_LINE.names)
 
 
 def watch_landing(
