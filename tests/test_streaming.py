@@ -3,6 +3,7 @@
 import json
 import time
 from dataclasses import replace
+from functools import partial
 
 import pytest
 from pyspark.errors import AnalysisException, IllegalArgumentException, StreamingQueryException
@@ -21,7 +22,7 @@ from tillworks.operators.windows import Windows
 from tillworks.reports.topic import decode_messages, window_metrics
 from tillworks.sources import jsonl, tables
 from tillworks.sources.archive import read_archive
-from tillworks.streaming import customers, dashboard, metrics, products, settlement
+from tillworks.streaming import console, customers, dashboard, metrics, products, settlement
 from tillworks.streaming.archive import start_deduplicated_archive
 from tillworks.streaming.dead_letters import start_dead_letters
 from tillworks.streaming.landing import start_curation
@@ -105,12 +106,31 @@ def test_a_window_is_written_when_it_closes_and_never_revised(spark, deliver, ta
     assert rows_of(spark.read.parquet(target.table)) == [(at(0), at(300), None, None, 20.0, 2, 2)]
 
 
-def test_copies_are_recognized_across_restarts_and_then_forgotten(spark, deliver, target):
+def test_copies_are_recognized_across_restarts(spark, deliver, target):
     start = start_deduplicated_archive
     deliver(start, message(0), message(0), message(1))
     assert deliver(start, message(0), message(0, quantity=2)) == [3]
-    assert deliver(start, message(2 * 86_400)) == [1]
-    assert read_archive(spark, target.table).count() == 4
+    assert read_archive(spark, target.table).count() == 3
+
+
+def test_messages_are_forgotten_after_the_horizon(spark, deliver, target):
+    start = partial(start_deduplicated_archive, horizon="1 millisecond")
+    assert deliver(start, message(0), message(1)) == [2]
+    assert deliver(start, message(2)) == [1]
+    assert read_archive(spark, target.table).count() == 3
+
+
+def test_no_timestamp_costs_the_deduplicated_archive_a_message(spark, deliver, target):
+    far_ahead, before_1970 = 3 * 86_400, -60 * 365 * 86_400
+    start = start_deduplicated_archive
+    deliver(start, message(0), message(far_ahead), message(before_1970))
+    deliver(start, message(0), message(1), message(1), message(2))
+    forget_last_commit(target)
+    deliver(start, message(2), message(before_1970))
+    assert_same_rows(
+        read_archive(spark, target.table).select("timestamp"),
+        [(at(second),) for second in (0, 1, 2, far_ahead, before_1970)],
+    )
 
 
 def test_dead_letters_keep_the_original_bytes(spark, deliver, target):
@@ -181,10 +201,24 @@ def test_brand_revenue_sees_catalog_edits_and_adds_a_replay_once(spark, deliver,
     )
 
 
-def test_payments_are_matched_across_batches_and_then_released(spark, deliver, target):
-    def payment(second: float, name: str, status: str) -> dict:
-        return message(second, transaction_id=name, status=status)
+def payment(second: float, name: str, status: str) -> dict:
+    return message(second, transaction_id=name, status=status)
+
+
+def test_a_late_pending_is_decided_against_released_outcomes(spark, deliver, target, caplog):
+    start = settlement.start_settlement
+    deliver(start, payment(3_700, "paid", "completed"), payment(4_600, "other", "failed"))
+    deliver(start, payment(3_500, "paid", "pending"), payment(3_550, "unpaid", "pending"))
+    forget_last_commit(target)
+    deliver(start)
+    assert_same_rows(
+        settlement.read_settlements(spark, target.table),
+        [("paid", at(3_500), at(3_700), "completed"), ("unpaid", at(3_550), None, "overdue")],
+    )
+    assert "batch 1 has 2 late messages" in caplog.text
 
+
+def test_payments_are_matched_across_batches_and_then_released(spark, deliver, target):
     start = settlement.start_settlement
     deliver(
         start,
@@ -268,3 +302,29 @@ def test_one_failing_stream_stops_the_other(spark, topic, tmp_path):
     with pytest.raises(StreamingQueryException, match="no screen"):
         dashboard.start_dashboard(spark, topic.files, *targets, display=broken_display).wait()
     assert spark.streams.active == []
+
+
+def test_the_consoles_last_changes_are_the_totals_without_late_messages(spark, shop):
+    changes = console.live_console(spark, shop).orderBy("delivery")
+    expected = metrics.stream_late_data(spark, shop)
+    rows = rows_of(changes.select("delivery", *expected.columns))
+    assert len({row[:4] for row in rows}) == len(rows) > expected.count()
+    assert_same_rows({row[1:4]: row[1:] for row in rows}.values(), expected)
+
+
+def test_the_console_prints_ten_groups_and_runs_until_it_is_stopped(spark, topic, capsys):
+    topic.send(*(message(60 * minute) for minute in range(20)))
+    reported = []
+    running = console.Console(interval="1 second").start(
+        spark, topic.files, lambda changes, _: reported.append(changes.count())
+    )
+    running.processAllAvailable()
+    assert running.isActive
+    running.stop()
+    assert (reported, capsys.readouterr().out.count("Toys")) == ([40], 10)
+
+
+def test_a_failed_start_of_the_console_is_reported(spark, topic, caplog):
+    with pytest.raises(AnalysisException):
+        console.Console(Windows(length="a while")).start(spark, topic.files)
+    assert "could not start" in caplog.text

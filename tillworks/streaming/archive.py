@@ -15,7 +15,7 @@ from tillworks.streaming.sinks import Destination, append_to, wait_for
 
 ARCHIVE_INTERVAL = "30 seconds"
 
-# How long after its record timestamp a message may still arrive, or arrive again.
+# How long after its first arrival a message may arrive again.
 RESEND_HORIZON = "24 hours"
 
 
@@ -30,16 +30,18 @@ def start_deduplicated_archive(
     """Archive each completed message once, however often its sender retried.
 
     Copies have the same bytes and record timestamp. The state holds only a digest of each message,
-    and drops it after `horizon`; a record that is later still is not archived. Copies are thinned
-    before the shuffle, so that a storm of retries cannot flood one task.
+    for `horizon` after it first arrives. That goes by the stream's own clock, so no timestamp,
+    however old or far ahead, can cost a message; at worst a copy later than that is archived too.
+    Copies are thinned before the shuffle, so that a storm of retries cannot flood one task.
     """
     thinned = thin_copies(possibly_completed(records), ["timestamp", "value"])
     fingerprinted = thinned.withColumn("digest", F.unhex(F.sha2("value", 256)))
     first_copies = (
         to_archive(fingerprinted)
-        .withWatermark("timestamp", horizon)
-        .dropDuplicates(["digest", "timestamp"])
-        .drop("digest")
+        .withColumn("arrived_at", F.current_timestamp())
+        .withWatermark("arrived_at", horizon)
+        .dropDuplicatesWithinWatermark(["digest", "timestamp"])
+        .drop("digest", "arrived_at")
     )
     return append_to(first_copies, destination, DATE, interval=ARCHIVE_INTERVAL)
 

@@ -5,6 +5,7 @@ Python state function would be called once per payment. Instead, each batch is j
 recent messages carried over from the one before, as plain DataFrames.
 """
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,16 +13,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillworks.functions.rules import PENDING, STATUSES, has_status
-from tillworks.functions.times import MICROS_PER_SECOND
+from tillworks.functions.times import MICROS_PER_SECOND, SECONDS_PER_HOUR, hour_label
 from tillworks.operators import messages
 from tillworks.operators.ranking import top_per_group
 from tillworks.operators.skew import lookup
 from tillworks.registry import query
-from tillworks.sources import tables
-from tillworks.sources.parquet import overwrite_table, read_table
+from tillworks.sources import files, tables
+from tillworks.sources.parquet import overwrite_table, read_table, write_folders
 from tillworks.sources.scratch import persisted
 from tillworks.streaming.sinks import Destination, for_each_change, wait_for
 
+log = logging.getLogger(__name__)
+
 OVERDUE = "overdue"
 
 _ID = ["transaction_id"]
@@ -73,8 +76,13 @@ def start_settlement(
 
     Only messages that can still matter are carried on. They lie beside the checkpoint in two
     folders used in turn, so that a replayed batch finds its starting point untouched.
+
+    Outcomes that are no longer carried are filed there by hour, and a pending message that arrives
+    after its own deadline is decided against those. An outcome that late is logged, but does not
+    revise a decision.
     """
     spark = records.sparkSession
+    released = f"{destination.checkpoint}/released"
     decoded = messages.decode(records, [*_ID, "status"])
     payments = decoded.where(F.isnotnull(*_ID) & has_status(*STATUSES))
 
@@ -83,19 +91,41 @@ def start_settlement(
 
     def settle(batch: DataFrame, number: int) -> None:
         carried = read_table(spark, carried_after(number - 1), _MESSAGE_SCHEMA)
-        too_late = F.col("timestamp") < deadline.decided_before(carried)
-        with persisted(carried.unionByName(batch.where(~too_late.eqNullSafe(True)))) as seen:
+        is_late = F.col("timestamp") < deadline.decided_before(carried)
+        with persisted(carried.unionByName(batch)) as seen:
             horizon = deadline.decided_before(seen)
-            overwrite_table(decide(seen, horizon, deadline), f"{destination.table}/batch={number}")
+            late = seen.where(is_late)
+            known = seen
+            if count := late.count():
+                log.warning("%s: batch %d has %d late messages", destination.table, number, count)
+                known = seen.unionByName(_outcomes_after(late, released, deadline))
+            overwrite_table(decide(known, horizon, deadline), f"{destination.table}/batch={number}")
+
+            # A replayed batch appends these again, which changes no decision.
+            done = seen.where((F.col("timestamp") < horizon) & ~has_status(PENDING))
+            done = done.withColumn("hour", hour_label("timestamp"))
+            write_folders(done, released, "hour", mode="append")
             overwrite_table(seen.where(F.col("timestamp") >= horizon), carried_after(number))
 
     return for_each_change(payments.select(*_ID, "status", "timestamp"), destination, settle)
 
 
+def _outcomes_after(late: DataFrame, released: str, deadline: Deadline) -> DataFrame:
+    """The released outcomes of only those hours in which a late pending could have been settled."""
+    spark = late.sparkSession
+    steps = [*range(0, deadline.seconds, SECONDS_PER_HOUR), deadline.seconds]
+    moments = late.where(has_status(PENDING)).withColumn("step", F.explode(F.lit(steps)))
+    moments = moments.withColumn("moment", F.expr("timestampadd(SECOND, step, timestamp)"))
+    hours = moments.select(hour_label("moment")).distinct().collect()
+    folders = (f"{released}/hour={hour}" for (hour,) in hours)
+    reader = spark.read.schema(_MESSAGE_SCHEMA)
+    return reader.parquet(*(folder for folder in folders if files.exists(spark, folder)))
+
+
 def read_settlements(spark: SparkSession, table: str) -> DataFrame:
     """Each decided payment. If an id went pending again much later, its first decision counts."""
-    decisions = read_table(spark, table, _DECISION_SCHEMA).drop("batch")
-    return top_per_group(decisions, _ID, ["pending_at"], 1).drop("position")
+    decisions = read_table(spark, table, f"{_DECISION_SCHEMA}, batch bigint")
+    return top_per_group(decisions, _ID, ["pending_at", "batch"], 1).drop("position", "batch")
 
 
 @query
