@@ -85,6 +85,33 @@ def test_a_published_correction_reaches_the_jobs_on_the_topic(spark, run, two_fi
     assert_same_rows(revenue, [("Acme", 12.0)])
 
 
+def test_raw_files_can_be_looked_at_without_storing_anything(run, two_files, tmp_path):
+    shown = run("peek --input @second.json")
+    assert all(part in shown for part in ("2 records", "12.0", "quantity: integer"))
+    assert {path.name for path in tmp_path.iterdir()} == {"first.json", "second.json"}
+    with pytest.raises(FileNotFoundError, match="no input at .*missing"):
+        run("peek --input @missing")
+
+
+def test_the_console_needs_nothing_but_the_topic(run, two_files, tmp_path):
+    run("publish --input @first.json --topic-folder @topic")
+    assert "Toys" in run("console --topic-folder @topic --until-drained")
+    assert {path.name for path in tmp_path.iterdir()} == {"first.json", "second.json", "topic"}
+
+
+def test_the_gate_takes_the_allowed_share(run, two_files):
+    command = "gate --input @second.json --output @out --quarantine @held"
+    assert "damaged" in run(command)
+    assert "published" in run(f"{command} --max-malformed-share 0.5")
+
+
+def test_erasure_takes_the_cutoff(spark, run, tmp_path):
+    write_shop(tmp_path, raw_transactions=[transaction()])
+    stores = "--history @raw_transactions.parquet --accounts @shop_customers.parquet"
+    run(f"erase {stores} --cutoff 2024-02-01")
+    assert spark.read.parquet(f"{tmp_path}/raw_transactions.parquet").first().customer_id == "ERASED"
+
+
 def test_a_named_query_is_shown_or_stored(spark, run, shop, tmp_path):
     assert "completed" in run(f"query status_distribution --data {shop}")
     run(f"query cleaning_counts --data {shop} --output @counts")

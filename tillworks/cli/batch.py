@@ -10,9 +10,12 @@ from tillworks.cli.options import Commands, now, show, topic_of, topic_options
 from tillworks.models.payment_failure import FailureModel
 from tillworks.operators.curation import timed
 from tillworks.plans import analysis, curation, publishing, sample_data
+from tillworks.plans.gate import MAX_MALFORMED_SHARE, gate_files
 from tillworks.quality import landing, topic
+from tillworks.quality.preview import preview_files
 from tillworks.registry import all_queries
 from tillworks.reports.leaders import preview
+from tillworks.schemas import TRANSACTION
 from tillworks.sources import files, jsonl
 
 
@@ -23,14 +26,30 @@ def generate(spark: SparkSession, args: Namespace) -> None:
     sample_data.write_sample(accounts, catalog, args.output, args.rows, args.seed, args.as_of)
 
 
+def peek(spark: SparkSession, args: Namespace) -> None:
+    """Show the number of raw records, the first five and their schema, before any cleaning."""
+    first = spark.createDataFrame(preview_files(spark, args.input).toArrow())
+    print(f"{max((row.raw_rows for row in first.collect()), default=0)} records")
+    show({"first records": first.drop("raw_rows")})
+    first.select(TRANSACTION.names).printSchema()
+
+
 def curate(spark: SparkSession, args: Namespace) -> None:
     """Clean JSON Lines transactions into the curated table."""
-    show({"curated": preview(curation.run_curation(spark, args.input, args.curated).table)})
+    table = curation.run_curation(spark, args.input, args.curated).table
+    show({"raw statuses": curation.read_statuses(spark, args.curated), "curated": preview(table)})
+
+
+def gate(spark: SparkSession, args: Namespace) -> None:
+    """Curate only the sound JSON Lines files, and hold back damaged ones whole."""
+    audit = gate_files(spark, args.input, args.output, args.quarantine, args.max_malformed_share)
+    show({"files": audit.groupBy("decision").count()})
 
 
 def analyze(spark: SparkSession, args: Namespace) -> None:
     """Curate JSON Lines transactions and store the six standard reports."""
-    show(analysis.first_rows(analysis.run_analysis(spark, args.input, args.curated, args.reports)))
+    heads = analysis.first_rows(analysis.run_analysis(spark, args.input, args.curated, args.reports))
+    show({"raw statuses": curation.read_statuses(spark, args.curated), **heads})
 
 
 def views(spark: SparkSession, args: Namespace) -> None:
@@ -84,7 +103,10 @@ def register(commands: Commands) -> None:
     generating.add_argument(
         "--as-of", type=datetime.datetime.fromisoformat, default=now(), help="UTC; by default now"
     )
+    commands.add(peek, "input")
     commands.add(curate, "input", "curated")
+    gating = commands.add(gate, "input", "output", "quarantine")
+    gating.add_argument("--max-malformed-share", type=float, default=MAX_MALFORMED_SHARE)
     commands.add(analyze, "input", "curated", "reports")
     commands.add(views, "reports", "archive")
     commands.add(quarantine, "input", "output")

@@ -18,6 +18,7 @@ from tillworks.streaming import (
     scoring,
     settlement,
 )
+from tillworks.streaming.console import Console
 from tillworks.streaming.sinks import DEFAULT_INTERVAL, Destination, wait_for
 
 # The streams that need nothing but the topic and a destination.
@@ -48,6 +49,12 @@ def live(spark: SparkSession, args: Namespace) -> None:
     ).wait()
 
 
+def console(spark: SparkSession, args: Namespace) -> None:
+    """Show the sliding-window category metrics as they change, and store nothing."""
+    windows = Windows(args.window, args.slide, args.lateness)
+    wait_for(Console(windows, args.interval, args.until_drained).start(spark, topic_of(args)))
+
+
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Run one stream from the topic into a table."""
     wait_for(TOPIC_STREAMS[args.job](topic_of(args).stream(spark), _destination(args)))
@@ -78,10 +85,12 @@ def register(commands: Commands) -> None:
     trigger.add_argument("--until-drained", action="store_true", help="stop when caught up")
     from_topic, into = [topic_options(), trigger], ("table", "checkpoint")
 
-    showing = commands.add(live, "archive", "metrics", "checkpoints", parents=from_topic)
+    showing = ArgumentParser(add_help=False)
     showing.add_argument("--window", default=Windows.length, help="how long a window is")
     showing.add_argument("--slide", default=Windows.slide, help="how often a window starts")
     showing.add_argument("--lateness", default=Windows.lateness, help="how late a message may be")
+    commands.add(live, "archive", "metrics", "checkpoints", parents=[*from_topic, showing])
+    commands.add(console, parents=[*from_topic, showing])
     commands.add(stream, *into, parents=from_topic).add_argument("job", choices=TOPIC_STREAMS)
     commands.add(brands, "catalog", "accounts", *into, parents=from_topic)
     commands.add(score, "model", *into, parents=from_topic)

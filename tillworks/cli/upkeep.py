@@ -1,12 +1,13 @@
 """Subcommands that bring stored tables up to date. Each can be run again without harm."""
 
+import datetime
 from argparse import Namespace
 
 from pyspark.sql import SparkSession
 
 from tillworks.cli.options import Commands, show, topic_of, topic_options
 from tillworks.operators.curation import clean
-from tillworks.plans import archive_upkeep, customer_merge, ledger, restatement
+from tillworks.plans import archive_upkeep, customer_merge, erasure, ledger, restatement
 from tillworks.sources import jsonl
 
 
@@ -50,6 +51,12 @@ def compact(spark: SparkSession, args: Namespace) -> None:
     show({"archive": archive_upkeep.compact(spark, args.archive, args.rows_per_file)})
 
 
+def erase(spark: SparkSession, args: Namespace) -> None:
+    """Erase customers last seen before a date from the Parquet history and accounts, for good."""
+    left = erasure.erase_dormant(spark, args.history, args.accounts, args.cutoff)
+    show({"customers": left.groupBy("has_account").count()})
+
+
 def register(commands: Commands) -> None:
     """Add these subcommands and their options."""
     restating = commands.add(restate, "input", "store")
@@ -63,3 +70,5 @@ def register(commands: Commands) -> None:
     commands.add(backfill, "archive", parents=[topic_options()])
     compacting = commands.add(compact, "archive")
     compacting.add_argument("--rows-per-file", type=int, default=archive_upkeep.ROWS_PER_FILE)
+    erasing = commands.add(erase, "history", "accounts")
+    erasing.add_argument("--cutoff", type=datetime.date.fromisoformat, required=True)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -51,9 +51,14 @@ def completed(records: DataFrame, fields: Sequence[str] = tuple(PAYLOAD.names))
     return decoded.where(has_status(COMPLETED)).drop("value")
 
 
-def decode_lines(lines: DataFrame) -> DataFrame:
-    """Add the transaction fields to stored JSON lines."""
-    return parse_column(lines, "line", TRANSACTION)
+def is_written() -> Column:
+    """Whether a stored line holds more than white space."""
+    return F.col("line").rlike(r"\S")
+
+
+def decode_lines(lines: DataFrame, fields: Sequence[str] = tuple(TRANSACTION.names)) -> DataFrame:
+    """Add transaction fields to stored JSON lines."""
+    return parse_column(lines, "line", StructType([TRANSACTION[name] for name in fields]))
 
 
 def encode(events: DataFrame) -> DataFrame:

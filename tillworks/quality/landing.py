@@ -1,6 +1,6 @@
 """Checks on the JSON Lines files as they land."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions.evaluation import computed_once
@@ -8,7 +8,7 @@ from tillworks.functions.json_text import field_names, is_object
 from tillworks.functions.money import revenue
 from tillworks.functions.rules import broken_rule
 from tillworks.operators.curation import curate_dated
-from tillworks.operators.messages import decode_lines
+from tillworks.operators.messages import decode_lines, is_written
 from tillworks.registry import query
 from tillworks.schemas import TRANSACTION
 from tillworks.sources import tables
@@ -16,12 +16,16 @@ from tillworks.sources.parquet import overwrite_table
 from tillworks.sources.scratch import materialize, scratch_folder
 
 
+def is_malformed() -> Column:
+    """Whether a decoded line is anything but one complete JSON object."""
+    # A line that yielded a status is an object, so only the others are parsed a second time.
+    return F.isnull("status") & ~is_object("line")
+
+
 def rejects(lines: DataFrame) -> DataFrame:
     """Every line that curation drops, blank ones aside, with the first reason that applies."""
-    written = decode_lines(lines.where(r"line RLIKE r'\S'"))
-    # A line that yielded a status is an object, so only the others are parsed a second time.
-    malformed = F.isnull("status") & ~is_object("line")
-    reason = F.when(malformed, "malformed").otherwise(broken_rule())
+    written = decode_lines(lines.where(is_written()))
+    reason = F.when(is_malformed(), "malformed").otherwise(broken_rule())
     return written.where(broken_rule().isNotNull()).select(
         "file_name", "line_no", reason.alias("reason"), "line"
     )
