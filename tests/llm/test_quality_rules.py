@@ -10,6 +10,7 @@ import pytest
 from tests.builders import frame
 from tests.comparison import assert_same_rows, rows_of
 from tests.llm.builders import ODD_TEXTS, documents, junk, prose, with_columns_named
+from tillworks.llm import corpus
 from tillworks.llm.quality_rules import BUCKETS, apply_quality_rules, fit_log_ratios
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -45,32 +46,38 @@ def test_measures_equal_plain_counts(spark):
 def test_a_value_on_a_threshold_passes(spark):
     twice = numbered(0, 15) * 2
     texts = [numbered(0, 49), numbered(0, 50), twice + numbered(50, 29), twice + numbered(50, 30)]
-    for ratio, passes in ((-100, True), (-101, False)):
+    for ratio, passes in ((-60, True), (-61, False)):
         result = apply_quality_rules(documents(spark, texts), [ratio] * BUCKETS)
         assert rows_of(result.select("base_failed", "kept")) == [(True, False), (False, passes)] * 2
 
 
-def test_the_ratio_is_that_of_smoothed_counts(spark):
-    docs = documents(spark, ["a b", "a", "c c", None])
-    ratios = fit_log_ratios(docs, frame(spark, [(0,), (0,), (None,)], "doc_id long"))
-
-    # The trusted text has 3 of all 7 words and pairs.
-    def weight(in_trusted: int, in_all: int) -> float:
-        return math.log((in_trusted + 2) / (in_all * 3 / 7 + 2))
-
-    a, b, c = weight(1, 2), weight(1, 1), weight(0, 2)
-    expected = [(a + b + weight(1, 1)) / 3, a, (2 * c + weight(0, 1)) / 3, 0]
-    found = [row.log_ratio for row in apply_quality_rules(docs, ratios).collect()]
-    assert found == pytest.approx(expected, abs=1e-3)
+def test_the_ratio_is_that_of_counts_less_what_chance_explains(spark):
+    docs = documents(spark, [*["a"] * 99, *["b c"] * 99, "rare", None])
+    trusted = frame(spark, zip([*range(99), 0, None]), "doc_id long")
+    result = apply_quality_rules(docs, fit_log_ratios(docs, trusted))
+    # The trusted text has 99 of all 397 words and pairs. Chance explains 20 of 99, and 2 of none.
+    expected = 99 * 99 / 397
+    assert dict(rows_of(result.select("text", "log_ratio"))) == pytest.approx(
+        {"a": math.log(79 / expected), "b c": math.log(2 / expected), "rare": 0, None: 0}, abs=1e-3
+    )
 
 
 def test_junk_that_passes_the_base_rules_is_rejected_and_prose_is_not(spark):
     texts = [*map(prose, range(200)), *map(junk, range(200, 260))]
     docs = with_columns_named(documents(spark, texts), "trusted", "word", "bucket")
-    result = apply_quality_rules(docs, fit_log_ratios(docs, spark.range(80).toDF("doc_id"))).collect()
+    ratios = fit_log_ratios(docs, spark.range(80).toDF("doc_id"))
+    result = apply_quality_rules(docs, ratios).collect()
     assert [row.doc_id for row in result if row.kept] == list(range(200))
     assert sum(row.base_failed for row in result) == 20
 
 
 def test_without_trusted_text_only_the_base_rules_apply(spark):
     assert fit_log_ratios(documents(spark, [junk(0)]), spark.range(0).toDF("doc_id")) == NEUTRAL
+
+
+def test_good_documents_outside_a_small_trusted_set_are_kept(spark, shop):
+    docs, labels = corpus.documents(spark, shop), corpus.labels(spark, shop)
+    ratios = fit_log_ratios(docs, labels.where("quality = 1 AND doc_id % 4 > 0"))
+    unseen = docs.join(labels.where("doc_id % 4 = 0"), "doc_id")
+    judged = [row for row in apply_quality_rules(unseen, ratios).collect() if not row.base_failed]
+    assert {(row.quality, row.kept) for row in judged} == {(0, False), (1, True)}

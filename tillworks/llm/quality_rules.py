@@ -26,8 +26,8 @@ _SYMBOL = r"[#*$%&|<>]"
 _START_BITS = 32
 # Log ratios are held as whole thousandths, so their sums are exact.
 _UNITS_PER_NAT = 1000
-# So many imagined occurrences pull a rarely seen bucket's ratio toward one.
-_SMOOTHING = 2.0
+# So many standard errors of a trusted count are put down to chance.
+_CHANCE_ERRORS = 2.0
 # Up to so many trusted ids are broadcast, which spares the texts a shuffle.
 _MAX_BROADCAST_IDS = 1_000_000
 
@@ -38,7 +38,7 @@ class Thresholds:
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    min_log_ratio: float = -0.1
+    min_log_ratio: float = -0.06
 
 
 def _words() -> Column:
@@ -83,11 +83,20 @@ def fit_log_ratios(docs: DataFrame, trusted_ids: DataFrame) -> list[int]:
     share = sum(row[1] for row in counts) / max(1, sum(row[2] for row in counts))
     ratios = [0] * BUCKETS
     for bucket, in_trusted, in_all in counts:
-        ratio = (in_trusted + _SMOOTHING) / (share * in_all + _SMOOTHING)
-        ratios[bucket] = round(_UNITS_PER_NAT * math.log(ratio))
+        ratios[bucket] = round(_UNITS_PER_NAT * _smoothed_log_ratio(in_trusted, share * in_all))
     return ratios
 
 
+def _smoothed_log_ratio(count: int, expected: float) -> float:
+    """The count is first moved toward the expected one by as much as chance explains.
+
+    Otherwise a small trusted set would count against every good text that is not part of it.
+    """
+    chance = _CHANCE_ERRORS * math.sqrt(count + 1)
+    smoothed = min(max(expected, count - chance), count + chance)
+    return math.log(smoothed / expected) if expected else 0.0
+
+
 def _mean_log_ratio(hashes: Column, log_ratios: Sequence[int]) -> Column:
     def total(table: Column) -> Column:
         zero, pairs = F.lit(0).cast("long"), _with_next(hashes, _pair_bucket)
