@@ -35,12 +35,12 @@ CASES = {
     BSD_SOURCE: ([], "none"),
     HOLDER + MIT: (["MIT"], "permissive"),
     GPL: (["GPL-3.0-or-later"], "copyleft"),
-    "It is licensed under the GNU General Public License, version 2.": (["GPL-2.0-only"], "copyleft"),
+    "Licensed under the GNU General Public License, version 2.": (["GPL-2.0-only"], "copyleft"),
     "Under the GNU Lesser General Public Licence v2.1+": (["LGPL-2.1-or-later"], "copyleft"),
     "License: AGPLv3": (["AGPL-3.0-only"], "copyleft"),
     "Distributed under the GPL.": (["GPL"], "copyleft"),
     "subject to the terms of the Mozilla Public\nLicense, v. 2.0.": (["MPL-2.0"], "copyleft"),
-    'Licensed under the Apache License, Version 2.0 (the "License");': (["Apache-2.0"], "permissive"),
+    'Licensed under the Apache License, Version 2.0 ("License");': (["Apache-2.0"], "permissive"),
     "// SPDX-License-Identifier: MIT OR Apache-2.0": (["Apache-2.0", "MIT"], "permissive"),
     "// SPDX-License-Identifier: BSD-3-Clause": (["BSD-3-Clause"], "permissive"),
     "RELEASED UNDER THE MIT LICENCE!!": (["MIT"], "permissive"),

@@ -82,7 +82,8 @@ def test_nearly_all_that_a_full_comparison_removes_goes_and_nothing_else(strict_
     ]
     lines = draw.sample(originals + edited, len(originals) + len(edited))
     normal = [normalized_lines(it)[0].decode() for it in lines]
-    groups = least_reachable(range(len(lines)), lambda a, b: are_similar(normal[a], normal[b], 0.85))
+    numbers = range(len(lines))
+    groups = least_reachable(numbers, lambda a, b: are_similar(normal[a], normal[b], 0.85))
     repeats = {number for number, first in groups.items() if number != first}
 
     after = texts_after(strict_spark, lines, LineMatching(tile_rows=tile_rows))

@@ -18,11 +18,13 @@ def test_every_pair_of_a_hot_bucket_meets_once_in_a_small_tile(strict_spark):
     def pairs_of(tile: pa.Table) -> pa.Table:
         rows = sorted(zip(tile["node"].to_pylist(), tile["side"].to_pylist()))
         met = [[a, b] for (a, one), (b, other) in combinations(rows, 2) if one == -other]
-        return pa.table({"size": [len(rows)], "met": pa.array([met], pa.list_(pa.list_(pa.int64())))})
+        pairs = pa.array([met], pa.list_(pa.list_(pa.int64())))
+        return pa.table({"size": [len(rows)], "met": pairs})
 
     rows = strict_spark.range(120).toDF("node")
     bucket = (F.col("node") >= 115).cast("long")
-    tiles = compare_in_tiles(rows, bucket, pairs_of, "size long, met array<array<long>>", 30).collect()
+    schema = "size long, met array<array<long>>"
+    tiles = compare_in_tiles(rows, bucket, pairs_of, schema, 30).collect()
     expected = [*combinations(range(115), 2), *combinations(range(115, 120), 2)]
     assert Counter(tuple(pair) for tile in tiles for pair in tile.met) == Counter(expected)
     assert max(tile.size for tile in tiles) <= 45

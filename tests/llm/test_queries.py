@@ -82,7 +82,8 @@ def test_scoring_shuffles_nothing_and_enters_python_once_at_most(odd, query, cap
 
 def test_embedding_duplicates_agree_with_their_sql(odd, odd_corpus):
     with duckdb.connect() as connection:
-        connection.read_parquet(f"{odd_corpus}/embeddings.parquet/*.parquet").create_view("embeddings")
+        vectors = connection.read_parquet(f"{odd_corpus}/embeddings.parquet/*.parquet")
+        vectors.create_view("embeddings")
         expected = connection.sql(equivalent_sql(queries.embedding_duplicates)).fetchall()
     assert_same_rows(odd[queries.embedding_duplicates], expected)
     assert not all(kept for *_, kept in expected)

@@ -10,7 +10,7 @@ from tests.llm.builders import ODD_TEXTS, documents, prose, with_columns_named
 from tillworks.llm.randomness import ENCODINGS, infer_encoding, least_evidence, run_battery
 from tillworks.llm.secret_scan import find_secrets, redact_secrets
 
-NAME_PARTS = "Get Set User Account Http Response Factory Manager Builder Stream Config Value".split()
+WORDS = "Get Set User Account Http Response Factory Manager Builder Stream Config Value".split()
 
 
 def key(seed: int, encoding: str = "base62", length: int = 40) -> str:
@@ -68,7 +68,7 @@ def test_bare_keys_are_found_among_long_names_with_few_false_alarms(spark):
     encodings = ["upper_hex", "base32", "base62", "base64", "base64url"] * 40
     keys = [key(seed, encoding, draw.randint(32, 64)) for seed, encoding in enumerate(encodings)]
     names = [
-        joint.join(draw.choices(NAME_PARTS, k=draw.randint(4, 9))) + ending
+        joint.join(draw.choices(WORDS, k=draw.randint(4, 9))) + ending
         for joint in ("", "_", "/")
         for ending in ("", "2", "V10") * 150
     ]

@@ -79,7 +79,8 @@ def test_a_crowd_of_close_fingerprints_loses_no_link(spark, tile_rows):
 
 def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     a, b, c, d = map(prose, range(4))
-    rows = [(5, a), (3, a.upper()), (None, a), (7, b), (7, b), (7, c), (None, d), (9, None), (8, "")]
+    rows = [(5, a), (3, a.upper()), (None, a), (7, b), (7, b), (7, c), (None, d)]
+    rows += [(9, None), (8, "")]
     docs = with_columns_named(documents(spark, rows), "_identity", "leader")
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns

@@ -168,6 +168,30 @@ def _search(
     return found
 
 
+def _verdicts(rows: DataFrame, min_cosine: float, settings: IndexSettings) -> DataFrame:
+    """The `n_links` and the group's `leader` of each distinct vector, by its 128-bit `key`."""
+    distinct = rows.groupBy("key", "label", "vector").agg(
+        F.min("vec_id").alias("least"), F.count("*").alias("copies")
+    )
+    nodes, seen = materialize_measured(
+        distinct.withColumn("node", F.monotonically_increasing_id()), width=F.max(F.size("vector"))
+    )
+    if not seen["width"]:
+        return nodes.selectExpr("key", "0L AS n_links", "least AS leader")
+
+    index = _fit(nodes, nodes.count(), seen["width"], settings)
+    found = _search(nodes, index, min_cosine, settings)
+    groups = linking.group_leaders(nodes.select("node", "least"), found, "least")
+    links = found.groupBy("node").agg(F.sum("links").alias("links"))
+    verdicts = materialize(
+        nodes.join(groups.drop("least").join(links, "node"), "node", "left").selectExpr(
+            "key", "copies - 1 + zeroifnull(links) AS n_links", "coalesce(leader, least) AS leader"
+        )
+    )
+    release(nodes, found, groups)
+    return verdicts
+
+
 def near_duplicate_vectors(
     embeddings: DataFrame, min_cosine: float = MIN_COSINE, settings: IndexSettings = IndexSettings()
 ) -> DataFrame:
@@ -183,38 +207,17 @@ def near_duplicate_vectors(
     """
     vector = F.col("embedding")
     key = F.struct(
-        F.xxhash64("label", vector).alias("low"), F.xxhash64(F.lit(1), vector, "label").alias("high")
+        F.xxhash64("label", vector).alias("low"),
+        F.xxhash64(F.lit(1), vector, "label").alias("high"),
     )
     rows = embeddings.select(
         "vec_id", "label", vector.alias("vector"), F.when(_is_comparable(vector), key).alias("key")
     )
-    distinct = rows.where("key IS NOT NULL").groupBy("key", "label", "vector").agg(
-        F.min("vec_id").alias("least"), F.count("*").alias("copies")
-    )
-    nodes, seen = materialize_measured(
-        distinct.withColumn("node", F.monotonically_increasing_id()),
-        width=F.max(F.size("vector")),
-    )
-    verdicts = nodes.select("key", "copies", F.lit(0).alias("links"), F.col("least").alias("leader"))
-    if seen["width"]:
-        index = _fit(nodes, nodes.count(), seen["width"], settings)
-        found = _search(nodes, index, min_cosine, settings)
-        linked = linking.group_leaders(nodes.select("node", "least"), found, "least")
-        linked = linked.drop("least").join(found.groupBy("node").sum("links"), "node")
-        verdicts = materialize(
-            nodes.join(linked, "node", "left").select(
-                "key",
-                "copies",
-                F.coalesce("sum(links)", F.lit(0)).alias("links"),
-                F.coalesce("leader", "least").alias("leader"),
-            )
-        )
-        release(nodes, found)
-
+    verdicts = _verdicts(rows.where("key IS NOT NULL"), min_cosine, settings)
     component = F.coalesce("leader", "vec_id").cast("long")
     return lookup(materialize(rows.select("vec_id", "key")), verdicts, ["key"], "left").select(
         "vec_id",
-        F.coalesce(F.col("links") + F.col("copies") - 1, F.lit(0)).alias("n_links"),
+        F.zeroifnull("n_links").alias("n_links"),
         component.alias("component_id"),
         F.coalesce(F.col("vec_id") == component, F.lit(False)).alias("kept"),
     )

@@ -31,8 +31,12 @@ _COMMONS_KINDS = {
 }
 
 # A sentence can concern licensing only in a text that has one of these, in lower case.
-KEYWORDS = ("licen", "copyright", "©", "reserved", "commons", "domain", "redistribution")
-KEYWORDS += ("permission", "warrant", "gpl", "gfdl", "cc by", "cc-by", "cc0", "apache")
+KEYWORDS = (
+    "licen", "copyright", "©", "reserved", "commons", "domain", "redistribution", "permission",
+    "warrant", "gpl", "gfdl", "cc by", "cc-by", "cc0", "apache", "bsd", "mpl-", "epl-", "under",
+)
+# Every known sentence has one of these, which spares ordinary prose the many patterns.
+SENTENCE_CUES = (*KEYWORDS, "covered", "advertising", "software", "as is", "later", "newer", "pl ")
 
 # Identifier and pattern of each known sentence. An earlier entry takes its words from later ones.
 # `$1` in an identifier is the pattern's first group.

@@ -14,15 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.llm.columns import let, whole_text, with_fields
-from tillworks.llm.license_catalog import CATEGORIES, KEYWORDS, RULES, SENTENCES
+from tillworks.llm.license_catalog import CATEGORIES, KEYWORDS, RULES, SENTENCE_CUES, SENTENCES
 
 NO_LICENSE = "none"
 
 # A single line break does not end a sentence, since notices are often wrapped. Nor does "v. 2.0".
 _SENTENCE_END = r"[.!?](?<!\b[vV]\.)[\"')]*\s|\n[^\p{L}\p{N}\n]*+\n"
-# Every known sentence has one of these, which spares ordinary prose the many patterns.
-_SENTENCE_CUES = (*KEYWORDS, "under", "covered", "advertising", "software", "as is", "later", "newer")
-_SENTENCE_CUES += ("clause", "mpl ", "epl ")
 
 
 def _rewritten(text: Column, replacements: Iterable[tuple[str, str]]) -> Column:
@@ -48,7 +45,7 @@ def _identifiers(sentence: Column) -> Column:
     """The known sentences within one normalised sentence, in order, each as `<IDENTIFIER>`."""
     marked = _rewritten(sentence, ((rf"\b(?:{it})\b", f"<{name}>") for name, it in SENTENCES))
     known = F.array_join(F.regexp_extract_all(marked, F.lit("<[^>]+>"), 0), "")
-    return F.when(_has_any(sentence, _SENTENCE_CUES), known).otherwise("")
+    return F.when(_has_any(sentence, SENTENCE_CUES), known).otherwise("")
 
 
 def _sentences(text: Column) -> Column:
@@ -97,5 +94,6 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
             ),
         )
 
-    relevant = let(F.lower(whole_text()), lambda it: F.when(_has_any(it, KEYWORDS), it).otherwise(""))
+    lowered = F.lower(whole_text())
+    relevant = let(lowered, lambda text: F.when(_has_any(text, KEYWORDS), text).otherwise(""))
     return with_fields(docs, let(_sentences(relevant), verdict))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.operators.components import connected_components
-from tillworks.operators.skew import lookup
+from tillworks.operators.skew import lookup, shuffle_width
 from tillworks.sources.scratch import materialize, release
 
 # One task joins up to so many links in memory, which takes about 100 MB.
@@ -52,14 +52,15 @@ def compare_in_tiles(
         F.pmod(F.xxhash64("node"), chunks).alias("_own"),
         F.explode(F.sequence(F.lit(0), chunks - 1)).alias("_other"),
     )
+    pair = (F.least("_own", "_other"), F.greatest("_own", "_other"))
     tiles = placed.select(
-        F.xxhash64("_bucket", F.least("_own", "_other"), F.greatest("_own", "_other")).alias("tile"),
+        F.xxhash64("_bucket", *pair).alias("tile"),
         F.signum(F.col("_own") - F.col("_other")).cast("byte").alias("side"),
         *rows.columns,
     )
     # A set number of partitions stops Spark from merging those that are small but slow to compare.
-    width = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return tiles.repartition(width, "tile").groupBy("tile").applyInArrow(compare, schema)
+    spread = tiles.repartition(shuffle_width(rows.sparkSession), "tile")
+    return spread.groupBy("tile").applyInArrow(compare, schema)
 
 
 def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:

@@ -78,7 +78,7 @@ class ProductQuantizer:
         return np.concatenate(homes), probed
 
     def encode(self, vectors: np.ndarray, homes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each vector's code, a byte per subspace, and its distance from what the code stands for."""
+        """Each vector's code, a byte per subspace, and its distance from what that stands for."""
         parts = _subspaces(vectors - self.centroids[homes])
         codes = [_nearest(part, codebook) for part, codebook in zip(parts, self.codebooks)]
         errors = [part - book[code] for part, book, code in zip(parts, self.codebooks, codes)]

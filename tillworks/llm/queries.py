@@ -54,7 +54,7 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each piece of each document lies in the training sequences, with its tokens' checksum."""
+    """Where each piece of a document lies in the training sequences, with its checksum."""
     docs = corpus.documents(spark, data_dir)
     pieces = packing.cut_documents(docs, bpe.BytePairCodec.load(VOCABULARY), END_OF_DOCUMENT_ID)
     digests = pieces.select(
@@ -83,9 +83,11 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds secrets, and how many of each kind. No secret itself is shown."""
 
+    def spelled(secret: Column) -> Column:
+        return F.concat_ws(":", secret["kind"], secret["start"], secret["end"])
+
     def listed(secrets: Column) -> Column:
-        spans = F.transform(secrets, lambda it: F.concat_ws(":", it["kind"], it["start"], it["end"]))
-        return F.array_join(spans, ",")
+        return F.array_join(F.transform(secrets, spelled), ",")
 
     def count(kind: str) -> Column:
         found = F.filter("secrets", lambda it: it["kind"] == kind)
@@ -135,7 +137,7 @@ def shard_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's measures and verdict, with the documents labelled good as the trusted text."""
+    """Each document's measures and verdict, with those labelled good as the trusted text."""
     docs = corpus.documents(spark, data_dir).select("doc_id", "text")
     trusted = corpus.labels(spark, data_dir).where("quality = 1")
     log_ratios = quality_rules.fit_log_ratios(docs, trusted)

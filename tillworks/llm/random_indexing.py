@@ -71,9 +71,10 @@ def context_vectors(
 
     schema = "block int, sums binary"
     partial_sums = docs.select(whole_text().alias("text")).mapInArrow(accumulate, schema)
+    totals = partial_sums.repartition("block").mapInArrow(_add_blocks, schema)
     sums = np.zeros(slots * dimensions, np.int64)
     blocks = np.array_split(sums, _BLOCKS)
-    for number, total in partial_sums.repartition("block").mapInArrow(_add_blocks, schema).collect():
+    for number, total in totals.collect():
         blocks[number] += np.frombuffer(total, np.int64)
     return sums.reshape(slots, dimensions)
 

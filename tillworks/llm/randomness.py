@@ -82,7 +82,7 @@ def _chi_squared_below(value: float, freedom: int, shift: float = 0.0) -> float:
 
 
 def evidence(token: str, encoding: str) -> int:
-    """How unlikely ordinary text of this length is to test as evenly, as a step of the p-value grid.
+    """How unlikely ordinary text of this length is to test as evenly, as a step of the grid.
 
     A short token cannot gather much evidence, and one that plainly fails the battery has none.
     """

@@ -139,7 +139,7 @@ def calibrate(docs: DataFrame, false_discovery_rate: float = FALSE_DISCOVERY_RAT
 
 
 def find_secrets(docs: DataFrame, false_discovery_rate: float = FALSE_DISCOVERY_RATE) -> DataFrame:
-    """Add `secrets`, the `kind`, `start` and `end` of each finding, replacing a column of that name.
+    """Add `secrets`, each finding's `kind`, `start` and `end`, replacing a column of that name.
 
     The kinds are those of `PATTERNS`, then `random`, and findings that start together come in that
     order. Texts are scanned whole; null and empty ones have no findings. Other columns pass

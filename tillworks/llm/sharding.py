@@ -76,7 +76,8 @@ def assign_shards(
     spark = docs.sparkSession
     index, place = spare_name(docs, "index"), spare_name(docs, "place")
     cells = side_by_side(spark, *(partial(_rank_cell, docs, column, bits) for column in dimensions))
-    ordered = _in_blocks(docs.withColumn(index, hilbert_index(cells, bits)), [index, "doc_id"], place)
+    indexed = docs.withColumn(index, hilbert_index(cells, bits))
+    ordered = _in_blocks(indexed, [index, "doc_id"], place)
 
     earlier, total = _before_block(ordered, place, F.lit(1))
     rank = earlier + F.col(place) % (1 << _PLACE_BITS)
