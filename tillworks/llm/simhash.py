@@ -144,6 +144,7 @@ def drop_near_duplicates(
     groups = group_fingerprints(prints, "identity", max_distance)
     key = spare_name(docs, "identity")
     leaders = groups.where("identity = leader").select(F.col("identity").alias(key)).distinct()
-    # Repeated rows collapse before the shuffle, and the join then reuses that shuffle.
+    # Repeated rows collapse before the shuffle. An inner join reuses that shuffle, while Spark
+    # would move a semi join ahead of it and shuffle the texts twice.
     rows = docs.withColumn(key, identity).dropDuplicates([key])
-    return rows.join(leaders, key, "left_semi").drop(key)
+    return rows.join(leaders, key).drop(key)
