@@ -147,7 +147,8 @@ def test_a_merge_writes_only_its_messages_until_they_are_folded_in(request, sess
     spark = request.getfixturevalue(session)
 
     def merge(second: int, amount: float) -> int:
-        sent = (message(second, transaction_id=f"T{n}", total_amount=amount) for n in range(95, 105))
+        ids = (f"T{n}" for n in range(95, 105))
+        sent = (message(second, transaction_id=it, total_amount=amount) for it in ids)
         ledger.merge_messages(records(spark, *enumerate(sent)), str(tmp_path), merges_per_fold=3)
         return sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet"))
 

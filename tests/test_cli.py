@@ -109,7 +109,8 @@ def test_erasure_takes_the_cutoff(spark, run, tmp_path):
     write_shop(tmp_path, raw_transactions=[transaction()])
     stores = "--history @raw_transactions.parquet --accounts @shop_customers.parquet"
     run(f"erase {stores} --cutoff 2024-02-01")
-    assert spark.read.parquet(f"{tmp_path}/raw_transactions.parquet").first().customer_id == "ERASED"
+    history = spark.read.parquet(f"{tmp_path}/raw_transactions.parquet")
+    assert history.first().customer_id == "ERASED"
 
 
 def test_a_named_query_is_shown_or_stored(spark, run, shop, tmp_path):

@@ -89,7 +89,7 @@ def test_no_file_holds_an_erased_customer_and_a_second_run_writes_nothing(spark,
     assert set(tmp_path.rglob("*.parquet")) == files
 
 
-def test_an_erasure_cut_off_while_replacing_the_history_is_finished_later(spark, stores, monkeypatch):
+def test_an_erasure_cut_off_halfway_is_finished_later(spark, stores, monkeypatch):
     def stop_halfway(*_):
         shutil.rmtree(stores[0])
         raise InterruptedError

@@ -86,7 +86,8 @@ def test_families_are_exact_with_oversized_baskets(spark, mixed_baskets, one_in)
 def test_a_family_of_the_whole_catalog_is_found_without_listing_its_links(spark):
     # There are 200 million of them.
     catalog = list(range(20_000))
-    found = families(baskets_of(spark, [catalog, catalog, *map(list, pairwise(range(0, 9_000, 3)))]))
+    ordinary = map(list, pairwise(range(0, 9_000, 3)))
+    found = families(baskets_of(spark, [catalog, catalog, *ordinary]))
     assert Counter(rows_of(found.drop("product_id"))) == {("00000", 20_000, 19_999): 20_000}
 
 

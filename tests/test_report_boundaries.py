@@ -107,7 +107,8 @@ def test_a_pause_of_exactly_thirty_minutes_continues_a_session(report):
 
 
 def test_a_recovery_comes_strictly_later_and_within_exactly_a_day(report):
-    bought_after = {"at once": [0], "twice": [1.9, 5], "in time": [DAY], "late": [DAY + MICROSECOND]}
+    bought_after = {"at once": [0], "twice": [1.9, 5], "in time": [DAY]}
+    bought_after["late"] = [DAY + MICROSECOND]
     history = [sale(0, who, status="failed") for who in bought_after]
     history += [sale(wait, who) for who, waits in bought_after.items() for wait in waits]
     history += [sale(1, "late", product_id="P2")]
@@ -124,7 +125,11 @@ def test_a_price_that_returns_starts_a_new_period_and_a_tie_takes_the_lower(repo
     history = [sale(n * DAY, unit_price=price) for n, seen in prices.items() for price in seen]
     assert_same_rows(
         report("price_history", history),
-        [("P1", day(0), day(4), 5.0, 2), ("P1", day(4), day(9), 6.0, 1), ("P1", day(9), None, 5.0, 1)],
+        [
+            ("P1", day(0), day(4), 5.0, 2),
+            ("P1", day(4), day(9), 6.0, 1),
+            ("P1", day(9), None, 5.0, 1),
+        ],
     )
 
 
@@ -207,7 +212,8 @@ def test_lookups_match_exactly_and_half_cents_round_away_from_zero(report):
 def test_products_tied_in_cents_for_the_last_place_go_by_id(report):
     history = [sale(product_id=f"P{n:02d}", amount=5.0) for n in range(14)]
     history += [sale(product_id="b", amount=15.004), sale(product_id="a", amount=14.996)]
-    found = sorted(report("top_products", history, shop_products=[{"product_id": "a", "brand": "X"}]))
+    catalog = [{"product_id": "a", "brand": "X"}]
+    found = sorted(report("top_products", history, shop_products=catalog))
     assert [row[1] for row in found] == ["a", "b", *(f"P{n:02d}" for n in range(13))]
     assert_same_rows(found[:1], [(1, "a", "Toys", None, "X", 14.996, 1, 0.14996)])
 
@@ -222,7 +228,8 @@ def test_a_product_is_idle_from_its_thirtieth_day(report):
 
 
 def test_trending_compares_exactly_the_last_two_weeks(report):
-    units = [("up", 0, 50), ("up", 1, 1), ("up", 7, 2), ("up", 8, 4), ("flat", 7, 1), ("flat", 14, 1)]
+    units = [("up", 0, 50), ("up", 1, 1), ("up", 7, 2), ("up", 8, 4)]
+    units += [("flat", 7, 1), ("flat", 14, 1)]
     history = [sale(n * DAY, product_id=product, quantity=count) for product, n, count in units]
     assert report("trending_products", history) == [(1, "up", 4, 3, 1)]
 

@@ -73,7 +73,8 @@ def test_an_outage_is_a_spike_and_one_failure_on_a_quiet_day_is_not(spark):
     ],
 )
 def test_neither_a_lone_failure_nor_a_wobble_is_a_spike(spark, decided, failed, spikes):
-    days = frame(spark, zip(range(len(failed)), decided, failed), "day int, decided int, failed int")
+    counts = zip(range(len(failed)), decided, failed, strict=True)
+    days = frame(spark, counts, "day int, decided int, failed int")
     payments = days.selectExpr("*", "explode(sequence(1, decided)) AS number").selectExpr(
         "'Card' AS payment_method",
         "string(DATE'2024-01-01' + day) AS transaction_date",

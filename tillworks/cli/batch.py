@@ -48,8 +48,9 @@ def gate(spark: SparkSession, args: Namespace) -> None:
 
 def analyze(spark: SparkSession, args: Namespace) -> None:
     """Curate JSON Lines transactions and store the six standard reports."""
-    heads = analysis.first_rows(analysis.run_analysis(spark, args.input, args.curated, args.reports))
-    show({"raw statuses": curation.read_statuses(spark, args.curated), **heads})
+    reports = analysis.run_analysis(spark, args.input, args.curated, args.reports)
+    show({"raw statuses": curation.read_statuses(spark, args.curated)})
+    show(analysis.first_rows(reports))
 
 
 def views(spark: SparkSession, args: Namespace) -> None:

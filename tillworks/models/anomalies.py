@@ -58,11 +58,11 @@ def score_transactions(
     (products, shop), customers, hours = side_by_side(
         transactions.sparkSession,
         lambda: materialize_measured(
-            _amount_moments(moments, "product").join(listed, "product_id", "left"),
+            _amounts_of(moments, "product").join(listed, "product_id", "left"),
             mean=F.expr("zeroifnull(try_divide(sum(product_sum), sum(product_rows)))"),
             mean_square=F.expr("zeroifnull(try_divide(sum(product_squares), sum(product_rows)))"),
         ),
-        lambda: materialize(_amount_moments(moments, "customer").join(homes, "customer_id", "left")),
+        lambda: materialize(_amounts_of(moments, "customer").join(homes, "customer_id", "left")),
         lambda: materialize(_hour_shares(moments)),
     )
 
@@ -111,7 +111,7 @@ def _moments(rows: DataFrame) -> DataFrame:
     )
 
 
-def _amount_moments(moments: DataFrame, entity: str) -> DataFrame:
+def _amounts_of(moments: DataFrame, entity: str) -> DataFrame:
     named = (f"{name} AS {entity}_{name}" for name in ("rows", "sum", "squares"))
     return moments.where(F.col("profile") == entity).selectExpr(f"{entity}_id", *named)
 

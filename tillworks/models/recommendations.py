@@ -67,19 +67,20 @@ def _rules(dated_sales: DataFrame) -> DataFrame:
     )
 
 
-def _proven_picks(owned: DataFrame, rules: DataFrame, count: int, depth: int) -> Iterator[DataFrame]:
+def _proven_picks(
+    owned: DataFrame, rules: DataFrame, count: int, depth: int
+) -> Iterator[DataFrame]:
     """At ever greater depths, the lists of the customers for whom that depth is enough."""
-    open_cases = owned.select("*")
+    open_cases = owned
     while True:
-        ranked, seen = materialize_measured(
-            _search(open_cases, rules, count, depth), unproven=F.count_if(~F.col("is_proven"))
-        )
+        ranked = _search(open_cases, rules, count, depth)
         yield ranked.where("is_proven AND product_id IS NOT NULL").drop("is_proven")
-        if not seen["unproven"]:
+        if ranked.where("NOT is_proven").isEmpty():
             return
         unproven = open_cases.join(ranked.where("NOT is_proven"), "customer_id", "left_semi")
         searched, open_cases = open_cases, materialize(unproven)
-        release(searched)
+        if searched is not owned:
+            release(searched)
         depth *= _DEEPENING
 
 
@@ -92,9 +93,10 @@ def _search(owned: DataFrame, rules: DataFrame, count: int, depth: int) -> DataF
     """
     is_strong = F.col("strength") >= _FULL_STRENGTH // depth
     slack = F.zeroifnull(F.max(F.when(~is_strong, F.col("strength")))).alias("slack")
-    voters = lookup(owned, materialize(rules.groupBy("product_id").agg(slack)), ["product_id"])
-    strong = materialize(rules.where(is_strong))
-    excesses = lookup(voters, strong, ["product_id"], hot=HotKeys(owned, ["product_id"])).selectExpr(
+    slacks, strong = materialize_all(rules.groupBy("product_id").agg(slack), rules.where(is_strong))
+    customers, products = HotKeys.together(owned, ["customer_id"], ["product_id"])
+    voters = lookup(owned, slacks, products.keys, hot=products)
+    excesses = lookup(voters, strong, products.keys, hot=products).selectExpr(
         "customer_id", "other_id AS product_id", "(strength - slack) * times AS merit"
     )
     length = count + depth // _DEPTH_PER_SHORTLIST_PLACE
@@ -107,7 +109,7 @@ def _search(owned: DataFrame, rules: DataFrame, count: int, depth: int) -> DataF
     )
 
     shortlist = leading.where(f"position <= {length}").select(_PURCHASE)
-    ballots = lookup(owned, shortlist.toDF("customer_id", "other_id"), ["customer_id"])
+    ballots = lookup(owned, shortlist.toDF("customer_id", "other_id"), customers.keys, hot=customers)
     merits = (
         lookup(ballots, rules, ["product_id", "other_id"])
         .groupBy("customer_id", F.col("other_id").alias("product_id"))
@@ -116,7 +118,10 @@ def _search(owned: DataFrame, rules: DataFrame, count: int, depth: int) -> DataF
     best = top_per_group(merits, ["customer_id"], [F.desc("merit"), "product_id"], count)
     winners = F.count_if(F.col("merit") > F.col("rival")).over(Window.partitionBy("customer_id"))
     is_proven = (F.col("rival") == 0) | (winners == count)
-    return rivals.join(best, "customer_id", "left").select(*_PICK, is_proven.alias("is_proven"))
+    judged = rivals.join(best, "customer_id", "left").select(*_PICK, is_proven.alias("is_proven"))
+    ranked = materialize(judged)
+    release(slacks, strong, leading)
+    return ranked
 
 
 def _best_unowned(votes: DataFrame, taken: DataFrame, count: int) -> DataFrame:
@@ -128,7 +133,8 @@ def _best_unowned(votes: DataFrame, taken: DataFrame, count: int) -> DataFrame:
         .agg(F.expr("count(merit) < count(*) AS is_taken"), F.sum("merit").alias("merit"))
         .where("NOT is_taken")
     )
-    return top_per_group(unowned, ["customer_id"], [F.desc("merit"), "product_id"], count).select(*_PICK, "merit")
+    best = top_per_group(unowned, ["customer_id"], [F.desc("merit"), "product_id"], count)
+    return best.select(*_PICK, "merit")
 
 
 def _fill_with_popular(

@@ -69,7 +69,8 @@ class Baskets:
 
     def ordinary_pair_counts(self) -> DataFrame:
         """Each two items `a` < `b` that share an ordinary basket, and how many such `baskets`."""
-        return self._ordinary_pairs(min_items=2).groupBy("a", "b").agg(F.count("*").alias("baskets"))
+        pairs = self._ordinary_pairs(min_items=2)
+        return pairs.groupBy("a", "b").agg(F.count("*").alias("baskets"))
 
     def pair_counts(self, at_least: int) -> DataFrame:
         """Each two items `a` < `b` that share `at_least` so many `baskets`."""

@@ -29,7 +29,9 @@ class Communities:
     modularity: float
 
 
-def find_communities(edges: DataFrame, left: str, right: str, min_gain: float = 0.01) -> Communities:
+def find_communities(
+    edges: DataFrame, left: str, right: str, min_gain: float = 0.01
+) -> Communities:
     """Split a graph whose edges have a `left` and a `right` node and a positive `weight`.
 
     Passes go on until one gains no more than `min_gain`, and the best split counts. Every community
@@ -104,7 +106,7 @@ class _Graph:
         return stored, seen["gain"] / self.total
 
     def wishes(self, ties: DataFrame, lefts: DataFrame, rights: DataFrame) -> DataFrame:
-        """Each `label` that gains most from a larger one, `united`, given the right side's `ties`."""
+        """Each `label` that gains most from a larger one, `united`, by the right side's `ties`."""
         labelled = self._attach(
             ties.selectExpr(self.right, "label AS a", "tie"),
             rights.selectExpr(self.right, "label AS b"),

@@ -42,7 +42,8 @@ class Overlap:
         pairs = materialize(
             lookup_each(pairs, twins, ["a", "b"])
             .where(self._suffices("baskets + least(a_oversized, b_oversized)"))
-            .selectExpr("*", "least(a_stand_in, b_stand_in) x", "greatest(a_stand_in, b_stand_in) y")
+            .withColumn("x", F.least("a_stand_in", "b_stand_in"))
+            .withColumn("y", F.greatest("a_stand_in", "b_stand_in"))
         )
         shared = self._shared_by_stand_ins(baskets.oversized, twins, pairs)
         single = materialize(
@@ -54,7 +55,8 @@ class Overlap:
 
         whole = shared.where(self._suffices("baskets"))
         # Twins that are linked among themselves count all their number but one.
-        reached = whole.selectExpr("stack(2, a, b_twins, b, IF(a = b, -1, a_twins)) (stand_in, links)")
+        both_ends = "stack(2, a, b_twins, b, IF(a = b, -1, a_twins)) AS (stand_in, links)"
+        reached = whole.selectExpr(both_ends)
         reached = materialize(reached.groupBy("stand_in").agg(F.sum("links").alias("links")))
         in_bulk = lookup(twins, reached, ["stand_in"])
         return Links(
@@ -73,7 +75,7 @@ class Overlap:
     def _shared_by_stand_ins(
         self, oversized: DataFrame, twins: DataFrame, pairs: DataFrame
     ) -> DataFrame:
-        """The oversized `baskets` of stand-ins `a` <= `b` that may be linked, or that `pairs` name."""
+        """The oversized `baskets` of stand-ins `a` <= `b` that may link, or that `pairs` name."""
         stand_ins = twins.where("item = stand_in AND oversized > 0")
         needed = f"greatest({self.at_least}, ceil(baskets / {self.one_in})) AS needed"
         members = materialize(lookup(oversized, stand_ins.selectExpr("item", needed), ["item"]))
@@ -84,13 +86,15 @@ class Overlap:
 
 
 def _with_twins(items: DataFrame, oversized: DataFrame) -> DataFrame:
-    """Add each item's number of `oversized` baskets, its number of `twins`, and their `stand_in`."""
+    """Add each item's number of `oversized` baskets, its number of `twins` and their `stand_in`."""
     # Two 64-bit hashes stand for an item's set of oversized baskets.
     marks = (F.bit_xor(F.xxhash64(F.lit(seed), "basket")).alias(f"mark{seed}") for seed in (0, 1))
     profiles = oversized.groupBy("item").agg(F.count("*").alias("oversized"), *marks)
     profiles = materialize(profiles.join(items, "item"))
     alike = ["baskets", "oversized", "mark0", "mark1"]
-    classes = profiles.groupBy(alike).agg(F.min("item").alias("stand_in"), F.count("*").alias("twins"))
+    classes = profiles.groupBy(alike).agg(
+        F.min("item").alias("stand_in"), F.count("*").alias("twins")
+    )
     found = lookup(profiles, classes, alike).drop("baskets")
     return materialize(
         items.join(found, "item", "left").selectExpr(

@@ -68,7 +68,8 @@ def erase_dormant(
     def swap_in(folder: str) -> None:
         for name, path in stores.items():
             staged = spark.read.parquet(f"{folder}/{name}")
-            staged.write.parquet(path, mode="overwrite", partitionBy=_folder_columns(staged))
+            writer = staged.write.option("partitionOverwriteMode", "static")
+            writer.parquet(path, mode="overwrite", partitionBy=_folder_columns(staged))
             _require_rows(spark, path, staged.count())
 
     staging = Staging(spark, f"{history_path.rstrip('/')}.erasure", swap_in)
@@ -79,8 +80,9 @@ def erase_dormant(
     )
     if seen["customers"]:
         with staging.replacing() as folder:
-            marked = lookup(history, dormant.withColumn("_id", F.lit(ERASED)), ["customer_id"], "left")
-            anonymous = marked.withColumn("customer_id", F.coalesce("_id", "customer_id"))
+            new_ids = dormant.withColumn("_new_id", F.lit(ERASED))
+            marked = lookup(history, new_ids, ["customer_id"], "left")
+            anonymous = marked.withColumn("customer_id", F.coalesce("_new_id", "customer_id"))
             remaining = lookup(accounts, dormant, ["customer_id"], "left_anti")
             _write_like(anonymous, history, f"{folder}/history")
             _write_like(remaining, accounts, f"{folder}/accounts")

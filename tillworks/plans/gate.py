@@ -70,11 +70,11 @@ def gate_lines(
         lambda: overwrite_table(sales, f"{output_path}/curated"),
         lambda: overwrite_table(lookup(lines, held, ["file_name"], "left_semi"), quarantine_path),
     )
-    totals = curated.groupBy("file_name").agg(F.count("*").alias("rows"), revenue().alias("revenue"))
+    totals = curated.groupBy("file_name").agg(F.count("*").alias("rows"), revenue().alias("sum"))
     return audited.join(totals, "file_name", "left").select(
         *audited.columns,
         F.zeroifnull("rows").alias("published_rows"),
-        F.zeroifnull("revenue").alias("published_revenue"),
+        F.zeroifnull("sum").alias("published_revenue"),
     )
 
 

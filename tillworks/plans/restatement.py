@@ -47,7 +47,9 @@ def refresh_daily_report(sales: DataFrame, delivery: int, store_path: str) -> Da
     if files.exists(spark, delivery_path):
         replaced = read_table(spark, delivery_path, _DATES_SCHEMA).distinct()
         replaced.write.parquet(vacated_path, mode="append")
-    write_folders(delivered, delivery_path, "week", mode="overwrite", partitionOverwriteMode="static")
+    write_folders(
+        delivered, delivery_path, "week", mode="overwrite", partitionOverwriteMode="static"
+    )
 
     vacated = read_table(spark, vacated_path, _DATES_SCHEMA)
     dates = read_table(spark, delivery_path, _DATES_SCHEMA).unionByName(vacated)

@@ -1,7 +1,8 @@
 WITH traces AS (
     SELECT customer_id, false AS is_account, day, total_amount FROM history
     UNION ALL
-    SELECT customer_id, true, try_cast(regexp_extract(signup_date, '^\d{4}-\d\d-\d\d$') AS DATE), NULL
+    SELECT customer_id, true,
+        try_cast(regexp_extract(signup_date, '^\d{4}-\d\d-\d\d$') AS DATE), NULL
     FROM shop_customers
 ),
 judged AS (

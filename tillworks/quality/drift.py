@@ -41,7 +41,7 @@ def population_stability(
 
 
 def drift_of_topic(transactions: DataFrame, records: DataFrame) -> DataFrame:
-    """How far the topic has moved from the history, in status, category and the risk model's inputs.
+    """How far the topic has moved from the history, in status, category and the risk inputs.
 
     All rows count, of any status. Unreadable fields and unusable amounts are a value of their own.
     """

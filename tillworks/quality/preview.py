@@ -14,7 +14,9 @@ from tillworks.sources import files, jsonl, tables
 ROWS_SHOWN = 5
 
 
-def first_records(lines: DataFrame, line_order: Sequence[str], count: int = ROWS_SHOWN) -> DataFrame:
+def first_records(
+    lines: DataFrame, line_order: Sequence[str], count: int = ROWS_SHOWN
+) -> DataFrame:
     """The first records by file and `line_order`, uncleaned, each with the number of all records.
 
     Only the lines that are shown are parsed.

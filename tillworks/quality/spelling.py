@@ -18,7 +18,7 @@ LABEL_COLUMNS = ("payment_method", "status", "customer_country", "product_catego
 
 _ADDRESS = r"^[^@\s]+@[^@\s]+\.[^@\s]+\z"
 # What people type before the @ when a form demands an address that they will not give.
-_PLACEHOLDER_NAMES = ("-", "n/a", "no-reply", "noemail", "none", "noreply", "null", "test", "unknown")
+_PLACEHOLDERS = ("-", "n/a", "no-reply", "noemail", "none", "noreply", "null", "test", "unknown")
 
 
 def stray_spellings(rows: DataFrame, columns: Sequence[str] = LABEL_COLUMNS) -> DataFrame:
@@ -47,7 +47,7 @@ def accounts_sharing_an_email(accounts: DataFrame, sales: DataFrame) -> DataFram
     """
     spend = sales.groupBy("customer_id").agg(revenue().alias("spend"))
     email = F.lower(F.trim("email"))
-    is_address = email.rlike(_ADDRESS) & ~F.substring_index(email, "@", 1).isin(*_PLACEHOLDER_NAMES)
+    is_address = email.rlike(_ADDRESS) & ~F.substring_index(email, "@", 1).isin(*_PLACEHOLDERS)
     addressed = accounts.select("customer_id", "email").where(is_address)
     holders = materialize(addressed.join(spend, "customer_id", "left"))
     person = Window.partitionBy(_loosely("email"))

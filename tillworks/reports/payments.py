@@ -73,10 +73,9 @@ def daily_failures(
     by_chance = pooled * (1 - pooled) * (1 / decided + 1 / decided_before)
     day_to_day = F.greatest(squares_before / decided_before - usual**2, F.lit(0))
     z_score = F.try_divide(failed / decided - usual, F.sqrt(by_chance + day_to_day))
-    matters = (failed >= min_failures) & (
-        failed * (decided_before - failed_before) > min_odds_ratio * failed_before * (decided - failed)
-    )
-    is_spike = ((z_score > threshold) & matters).eqNullSafe(True)
+    completed, completed_before = decided - failed, decided_before - failed_before
+    odds_rose = failed * completed_before > min_odds_ratio * failed_before * completed
+    is_spike = ((z_score > threshold) & odds_rose & (failed >= min_failures)).eqNullSafe(True)
     return days.withColumns({"usual_rate": usual, "z_score": z_score, "is_spike": is_spike})
 
 

@@ -26,7 +26,7 @@ _FILE_SCHEMA = with_unread(TRANSACTION)
 _LANDING_SCHEMA = extend(_FILE_SCHEMA, drop_date=DateType(), file_name=StringType())
 # By default Spark also ends a line at a carriage return, which in JSON is only white space.
 _LINE_END = {"lineSep": "\n"}
-_FILE_OPTIONS = {**READ_OPTIONS, **_LINE_END, "mode": "PERMISSIVE", "allowNonNumericNumbers": "false"}
+_FILE_OPTIONS = READ_OPTIONS | _LINE_END | {"mode": "PERMISSIVE", "allowNonNumericNumbers": "false"}
 
 
 def read_transactions(spark: SparkSession, path: str) -> DataFrame:

@@ -36,7 +36,7 @@ class Staging:
 
     @contextmanager
     def replacing(self) -> Iterator[str]:
-        """Give a folder to write and check the new rows in, and apply them if the block succeeds."""
+        """Give a folder to write and check new rows in, and apply them if the block succeeds."""
         if self.pending():
             raise RuntimeError(f"the replacement in {self.pending()} must be recovered first")
         folder = files.OwnFolder(self.spark, self.prefix)

@@ -55,7 +55,8 @@ class Console:
 
         try:
             checkpoint = self.checkpoint or scratch_folder(spark, "console")
-            screen = Destination(f"console {checkpoint}", checkpoint, self.interval, self.until_drained)
+            name = f"console {checkpoint}"
+            screen = Destination(name, checkpoint, self.interval, self.until_drained)
             return for_each_change(self.metrics(topic.stream(spark)), screen, report)
         except Exception:
             log.exception("The console could not start")
@@ -68,7 +69,7 @@ class Console:
 
 @query
 def live_console(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every change that the console reports while the retained topic arrives in three deliveries."""
+    """Every change that the console reports while the topic arrives in three deliveries."""
     folder = scratch_folder(spark, "console")
     console = Console(until_drained=True, checkpoint=f"{folder}/checkpoint")
     records = tables.topic(data_dir).replay(spark)
