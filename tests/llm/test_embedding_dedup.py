@@ -42,11 +42,20 @@ def test_the_layout_of_the_search_changes_no_link(strict_spark, planted, full_co
 
 
 def test_without_probes_links_across_lists_are_missed(spark, planted, full_comparison):
-    settings = IndexSettings(lists=60, probe_share=0)
+    settings = IndexSettings(lists=60, probe_deviations=0)
     result = near_duplicate_vectors(frame(spark, planted, EMBEDDINGS), settings=settings)
     assert 0 < sum(row[1] for row in rows_of(result)) < sum(row[1] for row in full_comparison)
 
 
+def test_narrowed_probes_recall_the_pairs_of_long_vectors(spark):
+    draw = np.random.default_rng(2)
+    lone = draw.normal(size=(300, 384))
+    vectors = np.vstack([lone, lone + draw.normal(scale=0.16, size=lone.shape)])
+    rows = frame(spark, [(n, vector.tolist(), 0) for n, vector in enumerate(vectors)], EMBEDDINGS)
+    result = near_duplicate_vectors(rows, settings=IndexSettings(lists=30, sample_values=384 * 60))
+    assert_same_rows(result, [(n, 1, n % 300, n < 300) for n in range(600)])
+
+
 def test_table_distances_are_within_the_error_and_rule_out_most_pairs():
     vectors = np.random.default_rng(1).normal(size=(1500, 30))
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)

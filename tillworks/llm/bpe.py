@@ -156,7 +156,8 @@ def encode_documents(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
     """Add `ids`, the tokens of the whole `text`, replacing a column of that name.
 
     Null and empty texts have no ids. Each row is encoded on its own, whatever its other columns
-    hold, so repeated rows stay.
+    hold, so repeated rows stay and an empty table gives no rows. Of equal pairs in a word, the
+    leftmost merges first.
     """
     shared = share(docs.sparkSession, codec)
     encode = sliced_udf(lambda texts: shared.value.encode(texts), "array<int>", SLICE_BYTES)

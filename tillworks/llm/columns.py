@@ -24,8 +24,8 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 def integer_table(values: Iterable[int]) -> Column:
     """A constant array of integers. It reaches the JVM as one string, however long it is.
 
-    Bind it with `let` before use in an array function: for rows held on the driver, Spark does not
-    fold constants and would parse the string for every element.
+    Bind it with `let` before use in an array function: over a table made from local rows, Spark
+    does not fold constants and would parse the string for every element.
     """
     return F.from_json(F.lit(json.dumps(list(values), separators=(",", ":"))), "array<int>")
 

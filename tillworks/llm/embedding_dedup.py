@@ -6,8 +6,9 @@
 3. Table lookups give its distance to each code there. Allowing for the code's known error, that
    rules out all but a shortlist, whose cosines are then computed exactly.
 
-Neither step can lose a pair, so the fit affects only the speed. Links are counted and reduced to a
-forest inside each tile, and pairs are never listed.
+Neither step can lose a pair, so the fit affects only the speed; `IndexSettings` tells how step 2 is
+narrowed for long vectors. Links are counted and reduced to a forest inside each tile, and pairs are
+never listed.
 """
 
 import math
@@ -24,6 +25,7 @@ from tillworks.llm import linking
 from tillworks.llm.batches import byte_strings, flat_bytes, positions_within, share, slices
 from tillworks.llm.linking import unite
 from tillworks.llm.product_quantizer import ProductQuantizer
+from tillworks.llm.samples import lowest_draws
 from tillworks.operators.skew import lookup
 from tillworks.sources.scratch import materialize, materialize_measured, release
 
@@ -42,13 +44,17 @@ class IndexSettings:
     The index is fitted on a sample of at most `sample_values` numbers, 65,536 vectors of 64 by
     default. It has `lists` lists, by default a quarter of the root of the number of vectors, and at
     most one for 16 sampled vectors. A task holds up to `tile_rows` vectors. None of these changes
-    the result. A `probe_share` below 1 searches fewer lists and may miss links.
+    the result, as long as the search is exact.
+
+    In many dimensions, little of the difference between two vectors points across any one border,
+    and nearly every list would be probed for nothing. So probes cover `probe_deviations` standard
+    deviations of that part. This is exact up to their square, by default 64 dimensions.
     """
 
     sample_values: int = 1 << 22
     lists: int | None = None
     tile_rows: int = 4096
-    probe_share: float = 1.0
+    probe_deviations: float = 8.0
 
 
 def _unit_vectors(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
@@ -77,13 +83,11 @@ def _is_comparable(vector: Column) -> Column:
     return F.isnotnull("label") & finite & F.exists(vector, lambda it: it != 0)
 
 
-def _fit(nodes: DataFrame, count: int, width: int, settings: IndexSettings) -> ProductQuantizer:
+def _fit(nodes: DataFrame, width: int, settings: IndexSettings) -> ProductQuantizer:
     size = max(1, settings.sample_values // width)
-    # The filter lets about twice the sample through, so that no task sends many more.
-    thinned = nodes.where(F.pmod("key.low", F.lit(max(1, count // (2 * size)))) == 0)
-    sample = thinned.orderBy("key").limit(size).select("vector").toArrow()["vector"]
-    lists = settings.lists or min(math.isqrt(count) // 4, len(sample) // _EXAMPLES_PER_LIST)
-    return ProductQuantizer.fit(_unit_vectors(sample, width), max(1, lists))
+    sample = lowest_draws(nodes, F.col("key.low"), size).select("vector").toArrow()["vector"]
+    usual_lists = min(math.isqrt(nodes.count()) // 4, len(sample) // _EXAMPLES_PER_LIST)
+    return ProductQuantizer.fit(_unit_vectors(sample, width), settings.lists or max(1, usual_lists))
 
 
 def _indexed(nodes: DataFrame, index: Broadcast, reach: float) -> DataFrame:
@@ -155,7 +159,8 @@ def _search(
         return pa.table({"node": ids, "root": ids[roots], "links": links}).filter(links > 0)
 
     scope = F.xxhash64("label", F.size("vector")).alias("scope")
-    reach = settings.probe_share * _radius(min_cosine) / 2
+    covered = min(1, settings.probe_deviations / math.sqrt(index.centroids.shape[1]))
+    reach = covered * _radius(min_cosine) / 2
     indexed = materialize(_indexed(nodes.select("node", "copies", "vector", scope), shared, reach))
     visits = indexed.withColumn("list", F.explode("probes"))
     schema = f"{linking.LINK_SCHEMA}, links long"
@@ -179,7 +184,7 @@ def _verdicts(rows: DataFrame, min_cosine: float, settings: IndexSettings) -> Da
     if not seen["width"]:
         return nodes.selectExpr("key", "0L AS n_links", "least AS leader")
 
-    index = _fit(nodes, nodes.count(), seen["width"], settings)
+    index = _fit(nodes, seen["width"], settings)
     found = _search(nodes, index, min_cosine, settings)
     groups = linking.group_leaders(nodes.select("node", "least"), found, "least")
     links = found.groupBy("node").agg(F.sum("links").alias("links"))

@@ -79,8 +79,8 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     - `license_category`: the most restrictive of their `CATEGORIES`, or `none`.
     - `license_sentences`: the evidence, each a normalised `sentence` with its `identifiers`.
 
-    A null or empty text has no licence. Other columns pass through, whatever they hold, and
-    repeated rows stay.
+    A null or empty text has no licence. Other columns pass through, whatever they hold. Repeated
+    rows stay, and an empty table gives no rows.
     """
 
     def verdict(sentences: Column) -> Column:

@@ -257,7 +257,7 @@ def drop_repeated_lines(docs: DataFrame, matching: LineMatching = LineMatching()
     between rows of one id. Rows equal in id and text are one document and get the same result.
     Lines without words always stay, and lines of any length are compared whole. A null text stays
     null, and a text that loses all lines becomes empty. `n_lines` and `n_removed_lines` replace
-    columns of those names; all other columns pass through.
+    columns of those names; all other columns pass through. An empty table gives no rows.
     """
     with using_defaults(docs.sparkSession, _FREE_SHUFFLE_FILES):
         kept_lines = _kept_lines(docs, matching)

@@ -118,7 +118,7 @@ def group_leaders(
 ) -> DataFrame:
     """The linked rows of `nodes`, each with the least `rank` of its connected group as `leader`.
 
-    The links are counted first. Up to `links_per_task` are joined in one step, and more by rounds
+    The links are counted first. Up to `links_per_task` are joined in one step, and more by passes
     of distributed star contraction. The groups are the same either way.
     """
     links = materialize(links.select("node", "root").where("node <> root").distinct())

@@ -11,7 +11,7 @@ import numpy as np
 CODEWORDS = 256
 SUBSPACE_DIMENSIONS = 8
 
-_LLOYD_ROUNDS = 8
+_LLOYD_STEPS = 8
 _EXAMPLES_PER_CODEWORD = 32
 _DISTANCES_AT_ONCE = 1 << 20
 
@@ -36,7 +36,7 @@ def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
 def _k_means(points: np.ndarray, count: int) -> np.ndarray:
     """Up to `count` centres, from the first points. Better ones only make a search faster."""
     centres = points[:count]
-    for _ in range(_LLOYD_ROUNDS):
+    for _ in range(_LLOYD_STEPS):
         nearest = _nearest(points, centres)
         sums, sizes = np.zeros_like(centres), np.bincount(nearest, minlength=len(centres))
         np.add.at(sums, nearest, points)

@@ -15,6 +15,8 @@ from tillworks.llm.batches import share, sliced_udf
 from tillworks.llm.columns import whole_text
 from tillworks.llm.network import Network, train
 from tillworks.llm.random_indexing import pool, word_vectors
+from tillworks.llm.samples import lowest_draws
+from tillworks.sources.scratch import materialize
 
 MAX_EXAMPLES = 20_000
 MIN_SCORE = 0.3
@@ -42,8 +44,8 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
     """The `text` and `label` of the labelled documents with the least hashes of their ids."""
     usable = labels.where(F.col("quality").isin(0, 1) & ~is_held_out())
     usable = usable.groupBy("doc_id").agg(F.min("quality").cast("int").alias("label"))
-    present = usable.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
-    sample = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
+    present = materialize(usable.join(docs.select("doc_id").distinct(), "doc_id"))
+    sample = lowest_draws(present, F.xxhash64("doc_id"), max_examples)
     return docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
 
 
@@ -83,7 +85,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Add `score`, from 0 to 1, for the whole `text`, replacing a column of that name.
 
     A null text scores as an empty one, and equal texts score alike. Other columns pass through,
-    whatever they hold, and repeated rows stay.
+    whatever they hold. Repeated rows stay, and an empty table gives no rows.
     """
     return docs.withColumn("score", _score(docs, model))
 

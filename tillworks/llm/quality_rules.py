@@ -159,7 +159,7 @@ def apply_quality_rules(
     - `kept`: not that, and `log_ratio` is high enough; a value on a threshold passes
 
     Texts are measured whole. A null or empty text measures zero throughout and is not kept. Other
-    columns pass through, whatever they hold, and repeated rows stay.
+    columns pass through, whatever they hold. Repeated rows stay, and an empty table gives no rows.
     """
 
     def measures(words: Column, hashes: Column) -> Column:

@@ -143,7 +143,8 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = FALSE_DISCOVERY_
 
     The kinds are those of `PATTERNS`, then `random`, and findings that start together come in that
     order. Texts are scanned whole; null and empty ones have no findings. Other columns pass
-    through, whatever they hold. Repeated rows stay, and each counts toward the cut-offs.
+    through, whatever they hold. Repeated rows stay, and each counts toward the cut-offs. An empty
+    table gives no rows.
     """
     scan = partial(findings, cut_offs=calibrate(docs, false_discovery_rate))
     found = _on_suspect_texts(scan, "array<struct<kind string, start int, end int>>")

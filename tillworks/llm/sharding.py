@@ -71,7 +71,8 @@ def assign_shards(
     The shards' row counts are at most one apart, so a cell that holds many rows is simply cut. Rows
     of one cell go in order of `doc_id`, nulls first; rows that tie there too take neighbouring
     places. Nulls in a dimension lie at its low end. With fewer rows than shards, some stay empty.
-    The three columns replace any of the same names, and all others pass through unread.
+    The three columns replace any of the same names, and all others pass through unread. An empty
+    table gives no rows.
     """
     spark = docs.sparkSession
     index, place = spare_name(docs, "index"), spare_name(docs, "place")

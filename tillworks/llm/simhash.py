@@ -119,7 +119,8 @@ def near_duplicate_groups(
     Documents are linked when their fingerprints differ in at most `max_distance` bits, and a group
     is all that links connect. Null and empty texts have the fingerprint zero and link like any
     other. Texts are hashed whole. Repeated rows each get a row. A null id is passed over when a
-    group is named, so only a group without any id is null. Other columns are ignored.
+    group is named, so only a group without any id is null. Other columns are ignored, and an empty
+    table gives no rows.
     """
     prints = docs.select("doc_id", fingerprint(whole_text(), shingle_words).alias("fingerprint"))
     groups = group_fingerprints(prints, "doc_id", max_distance)
@@ -132,7 +133,7 @@ def drop_near_duplicates(
     """One row of `docs`, unchanged, for each group of `near_duplicate_groups`.
 
     The least id stays, and a null id only if the group has no other. Between rows of one id, a hash
-    of the text decides. Of rows equal in id and text, any one stays.
+    of the text decides. Of rows equal in id and text, any one stays. All columns pass through.
     """
     doc_id = F.col("doc_id").cast("long")
     identity = F.struct(
