@@ -293,6 +293,12 @@ def test_neighbours_match_an_exhaustive_search_and_predict_later_baskets(spark,
     assert len(listed & together) / len(listed) > 20 * len(together) / len(found) ** 2
 
 
+def test_a_product_that_is_only_bought_alone_has_a_full_list_of_neighbours(spark):
+    rows = [transaction(customer_id=name, product_id=name) for name in "abcdefg"]
+    found = embeddings.similar_products(dated_sales(spark, rows)).collect()
+    assert [len(set(row.neighbours) - {row.product_id}) for row in found] == [5] * 7
+
+
 def test_planted_anomalies_score_highest_for_the_right_reason(spark):
     usual = [
         on_day(

@@ -96,7 +96,9 @@ class Baskets:
             listed = _extend(lookup(unfinished, level, ["itemset"], "left_semi"))
             occurrences = listed.select("itemset")
             if probed is not None:
-                probed = self._probe(lookup(probed, level, ["itemset"], "left_semi"), pairs)
+                shorter = probed
+                probed = self._probe(lookup(shorter, level, ["itemset"], "left_semi"), pairs)
+                release(shorter)
                 occurrences = occurrences.union(probed.select("itemset"))
             counts = occurrences.groupBy("itemset").agg(F.count("*").alias("baskets"))
             level, found = materialize_measured(

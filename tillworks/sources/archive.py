@@ -100,7 +100,7 @@ def _staging(spark: SparkSession, path: str, layout: Layout = lambda rows: rows)
 def _overlay(logged: DataFrame, path: str, versions: list[str]) -> DataFrame:
     """Each rewritten date's newest folder, and what the stream has written besides.
 
-    Only names of files are collected, which Spark holds on the driver for any scan.
+    Only names of files are collected, of which Spark keeps a list for any scan.
     """
     spark = logged.sparkSession
 
