@@ -83,11 +83,11 @@ def _is_comparable(vector: Column) -> Column:
     return F.isnotnull("label") & finite & F.exists(vector, lambda it: it != 0)
 
 
-def _fit(nodes: DataFrame, width: int, settings: IndexSettings) -> ProductQuantizer:
+def _fit(nodes: DataFrame, width: int, radius: float, settings: IndexSettings) -> ProductQuantizer:
     size = max(1, settings.sample_values // width)
     sample = lowest_draws(nodes, F.col("key.low"), size).select("vector").toArrow()["vector"]
-    usual_lists = min(math.isqrt(nodes.count()) // 4, len(sample) // _EXAMPLES_PER_LIST)
-    return ProductQuantizer.fit(_unit_vectors(sample, width), settings.lists or max(1, usual_lists))
+    lists = settings.lists or min(math.isqrt(nodes.count()) // 4, len(sample) // _EXAMPLES_PER_LIST)
+    return ProductQuantizer.fit(_unit_vectors(sample, width), max(1, lists), radius)
 
 
 def _indexed(nodes: DataFrame, index: Broadcast, reach: float) -> DataFrame:
@@ -184,7 +184,7 @@ def _verdicts(rows: DataFrame, min_cosine: float, settings: IndexSettings) -> Da
     if not seen["width"]:
         return nodes.selectExpr("key", "0L AS n_links", "least AS leader")
 
-    index = _fit(nodes, seen["width"], settings)
+    index = _fit(nodes, seen["width"], _radius(min_cosine), settings)
     found = _search(nodes, index, min_cosine, settings)
     groups = linking.group_leaders(nodes.select("node", "least"), found, "least")
     links = found.groupBy("node").agg(F.sum("links").alias("links"))

@@ -33,9 +33,15 @@ def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.concatenate([squared_distances(block, centres).argmin(axis=1) for block in blocks])
 
 
-def _k_means(points: np.ndarray, count: int) -> np.ndarray:
-    """Up to `count` centres, from the first points. Better ones only make a search faster."""
-    centres = points[:count]
+def _set_apart(points: np.ndarray, gap: float) -> np.ndarray:
+    """The points that have no earlier one within `gap`."""
+    blocks = _row_blocks(points, len(points))
+    firsts = [(squared_distances(it, points) <= gap**2 + 1e-9).argmax(axis=1) for it in blocks]
+    return points[np.concatenate(firsts) == np.arange(len(points))]
+
+
+def _k_means(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Move the centres to the means of their points, dropping any that is left without points."""
     for _ in range(_LLOYD_STEPS):
         nearest = _nearest(points, centres)
         sums, sizes = np.zeros_like(centres), np.bincount(nearest, minlength=len(centres))
@@ -56,12 +62,15 @@ class ProductQuantizer:
     codebooks: list[np.ndarray]
 
     @classmethod
-    def fit(cls, sample: np.ndarray, lists: int) -> "ProductQuantizer":
-        """Learn up to `lists` centroids and the codewords from unit vectors in random order."""
-        centroids = _k_means(sample, lists)
+    def fit(cls, sample: np.ndarray, lists: int, gap: float = 0.0) -> "ProductQuantizer":
+        """Learn up to `lists` centroids and the codewords from unit vectors in random order.
+
+        Centroids start over `gap` apart, so that no border is drawn right between near copies.
+        """
+        centroids = _k_means(sample, _set_apart(sample[:lists], gap))
         sample = sample[: CODEWORDS * _EXAMPLES_PER_CODEWORD]
         residuals = sample - centroids[_nearest(sample, centroids)]
-        return cls(centroids, [_k_means(part, CODEWORDS) for part in _subspaces(residuals)])
+        return cls(centroids, [_k_means(part, part[:CODEWORDS]) for part in _subspaces(residuals)])
 
     def probes(self, vectors: np.ndarray, reach: float) -> tuple[np.ndarray, list[np.ndarray]]:
         """Each vector's own list, and the lists to search: those whose border is within `reach`.
