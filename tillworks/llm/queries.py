@@ -43,14 +43,9 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many lines each document loses as repeats, and the size and digest of what is left."""
-    return line_dedup.drop_repeated_lines(corpus.documents(spark, data_dir)).select(
-        "doc_id",
-        "n_lines",
-        "n_removed_lines",
-        F.length(whole_text()).cast("long").alias("n_chars"),
-        F.sha2(whole_text(), 256).alias("text_sha256"),
-    )
+    """Each document's text without the lines that repeat earlier ones, and how many it lost."""
+    cleaned = line_dedup.drop_repeated_lines(corpus.documents(spark, data_dir))
+    return cleaned.select("doc_id", "n_lines", "n_removed_lines", "text")
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
