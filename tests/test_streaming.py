@@ -205,17 +205,21 @@ def payment(second: float, name: str, status: str) -> dict:
     return message(second, transaction_id=name, status=status)
 
 
-def test_a_late_pending_is_decided_against_released_outcomes(spark, deliver, target, caplog):
+def test_a_late_pending_is_decided_by_outcomes_before_and_after_it(spark, deliver, target, caplog):
     start = settlement.start_settlement
-    deliver(start, payment(3_700, "paid", "completed"), payment(4_600, "other", "failed"))
-    deliver(start, payment(3_500, "paid", "pending"), payment(3_550, "unpaid", "pending"))
+    deliver(start, payment(200, "paid", "completed"), payment(1_020, "other", "failed"))
+    deliver(start, *(payment(0, name, "pending") for name in ("paid", "unpaid", "refused")))
     forget_last_commit(target)
-    deliver(start)
+    deliver(start, payment(1, "refused", "failed"))
     assert_same_rows(
         settlement.read_settlements(spark, target.table),
-        [("paid", at(3_500), at(3_700), "completed"), ("unpaid", at(3_550), None, "overdue")],
+        [
+            ("paid", at(0), at(200), "completed"),
+            ("unpaid", at(0), None, "overdue"),
+            ("refused", at(0), at(1), "failed"),
+        ],
     )
-    assert "batch 1 has 2 late messages" in caplog.text
+    assert "batch 1 has 3 late messages" in caplog.text
 
 
 def test_payments_are_matched_across_batches_and_then_released(spark, deliver, target):

@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillworks.functions.rules import PENDING, STATUSES, has_status
-from tillworks.functions.times import MICROS_PER_SECOND, SECONDS_PER_HOUR, hour_label
+from tillworks.functions.times import MICROS_PER_SECOND
 from tillworks.operators import messages
 from tillworks.operators.ranking import top_per_group
 from tillworks.operators.skew import lookup
 from tillworks.registry import query
 from tillworks.sources import files, tables
-from tillworks.sources.parquet import overwrite_table, read_table, write_folders
+from tillworks.sources.parquet import overwrite_table, read_table
 from tillworks.sources.scratch import persisted
 from tillworks.streaming.sinks import Destination, for_each_change, wait_for
 
@@ -28,6 +28,7 @@ log = logging.getLogger(__name__)
 OVERDUE = "overdue"
 
 _ID = ["transaction_id"]
+_LATE_PENDING, _OUTCOMES = "_filed/late_pending/", "_filed/outcomes/"
 _MESSAGE_SCHEMA = "transaction_id string, status string, timestamp timestamp"
 _DECISION_SCHEMA = (
     "transaction_id string, pending_at timestamp, settled_at timestamp, outcome string"
@@ -48,12 +49,12 @@ class Deadline:
         return F.timestamp_micros(F.lit(newest).cast("bigint") - wait)
 
 
-def decide(seen: DataFrame, before: Column, deadline: Deadline) -> DataFrame:
-    """The outcome of each payment that first went pending `before` a time.
+def decide(seen: DataFrame, deadline: Deadline) -> DataFrame:
+    """The outcome of each payment that has a pending message among those `seen`.
 
     The earliest outcome within the deadline counts; 'completed' sorts first and so wins a tie.
     """
-    pending = seen.where(has_status(PENDING) & (F.col("timestamp") < before))
+    pending = seen.where(has_status(PENDING))
     due = pending.groupBy(_ID).agg(F.min("timestamp").alias("pending_at"))
     waited = F.expr("unix_micros(timestamp) - unix_micros(pending_at)")
     outcomes = (
@@ -77,12 +78,11 @@ def start_settlement(
     Only messages that can still matter are carried on. They lie beside the checkpoint in two
     folders used in turn, so that a replayed batch finds its starting point untouched.
 
-    Outcomes that are no longer carried are filed there by hour, and a pending message that arrives
-    after its own deadline is decided against those. An outcome that late is logged, but does not
-    revise a decision.
+    A pending message can arrive after the outcomes that it needs have been let go. So all outcomes
+    and such late pendings are also filed beside the table, where `read_settlements` matches them.
+    An outcome that late is logged, but does not revise a decision.
     """
     spark = records.sparkSession
-    released = f"{destination.checkpoint}/released"
     decoded = messages.decode(records, [*_ID, "status"])
     payments = decoded.where(F.isnotnull(*_ID) & has_status(*STATUSES))
 
@@ -90,42 +90,40 @@ def start_settlement(
         return f"{destination.checkpoint}/undecided/{number % 2}"
 
     def settle(batch: DataFrame, number: int) -> None:
+        def store(rows: DataFrame, folder: str = "") -> None:
+            overwrite_table(rows, f"{destination.table}/{folder}batch={number}")
+
         carried = read_table(spark, carried_after(number - 1), _MESSAGE_SCHEMA)
-        is_late = F.col("timestamp") < deadline.decided_before(carried)
-        with persisted(carried.unionByName(batch)) as seen:
-            horizon = deadline.decided_before(seen)
-            late = seen.where(is_late)
-            known = seen
-            if count := late.count():
+        is_late = (F.col("timestamp") < deadline.decided_before(carried)).eqNullSafe(True)
+        with persisted(batch):
+            if count := batch.where(is_late).count():
                 log.warning("%s: batch %d has %d late messages", destination.table, number, count)
-                known = seen.unionByName(_outcomes_after(late, released, deadline))
-            overwrite_table(decide(known, horizon, deadline), f"{destination.table}/batch={number}")
+                store(batch.where(is_late & has_status(PENDING)), _LATE_PENDING)
+            store(batch.where(~has_status(PENDING)), _OUTCOMES)
 
-            # A replayed batch appends these again, which changes no decision.
-            done = seen.where((F.col("timestamp") < horizon) & ~has_status(PENDING))
-            done = done.withColumn("hour", hour_label("timestamp"))
-            write_folders(done, released, "hour", mode="append")
-            overwrite_table(seen.where(F.col("timestamp") >= horizon), carried_after(number))
+            seen = carried.unionByName(batch.where(~is_late))
+            is_recent = F.col("timestamp") >= deadline.decided_before(seen)
+            store(decide(seen.where(~(has_status(PENDING) & is_recent)), deadline))
+            overwrite_table(seen.where(is_recent), carried_after(number))
 
     return for_each_change(payments.select(*_ID, "status", "timestamp"), destination, settle)
 
 
-def _outcomes_after(late: DataFrame, released: str, deadline: Deadline) -> DataFrame:
-    """The released outcomes of only those hours in which a late pending could have been settled."""
-    spark = late.sparkSession
-    steps = [*range(0, deadline.seconds, SECONDS_PER_HOUR), deadline.seconds]
-    moments = late.where(has_status(PENDING)).withColumn("step", F.explode(F.lit(steps)))
-    moments = moments.withColumn("moment", F.expr("timestampadd(SECOND, step, timestamp)"))
-    hours = moments.select(hour_label("moment")).distinct().collect()
-    folders = (f"{released}/hour={hour}" for (hour,) in hours)
-    reader = spark.read.schema(_MESSAGE_SCHEMA)
-    return reader.parquet(*(folder for folder in folders if files.exists(spark, folder)))
-
+def read_settlements(spark: SparkSession, table: str, deadline: Deadline = Deadline()) -> DataFrame:
+    """Each decided payment. If an id went pending again much later, its first decision counts.
 
-def read_settlements(spark: SparkSession, table: str) -> DataFrame:
-    """Each decided payment. If an id went pending again much later, its first decision counts."""
+    Payments whose pending message came late are decided here, from all outcomes filed so far.
+    """
     decisions = read_table(spark, table, f"{_DECISION_SCHEMA}, batch bigint")
-    return top_per_group(decisions, _ID, ["pending_at", "batch"], 1).drop("position", "batch")
+    if files.exists(spark, f"{table}/{_LATE_PENDING}"):
+        late, outcomes = (
+            read_table(spark, f"{table}/{folder}", _MESSAGE_SCHEMA).drop("batch")
+            for folder in (_LATE_PENDING, _OUTCOMES)
+        )
+        decided_now = decide(late.union(outcomes), deadline)
+        decisions = decisions.unionByName(decided_now, allowMissingColumns=True)
+    order = ["pending_at", F.asc_nulls_last("batch")]
+    return top_per_group(decisions, _ID, order, 1).drop("position", "batch")
 
 
 @query
