@@ -23,10 +23,10 @@ _PURCHASE = ["customer_id", "product_id"]
 _PICK = ("customer_id", "position", "product_id")
 _FULL_STRENGTH = 10**9
 _DEEPENING = 16
-_DEPTH_PER_SHORTLIST_PLACE = 8
+_DEPTH_PER_SHORTLIST_PLACE = 32
 
 
-def recommend(dated_sales: DataFrame, count: int = 5, first_depth: int = 64) -> DataFrame:
+def recommend(dated_sales: DataFrame, count: int = 5, first_depth: int = 256) -> DataFrame:
     """For every customer, `count` products that they have not bought, best first.
 
     The model is a set of rules "this product goes with that one", each with the share of the
@@ -108,8 +108,9 @@ def _search(owned: DataFrame, rules: DataFrame, count: int, depth: int) -> DataF
         .agg(F.expr("IF(sum(slack) = 0, 0, sum(slack + excess)) AS rival"))
     )
 
-    shortlist = leading.where(f"position <= {length}").select(_PURCHASE)
-    ballots = lookup(owned, shortlist.toDF("customer_id", "other_id"), customers.keys, hot=customers)
+    shortlist = leading.where(f"position <= {length}")
+    shortlist = shortlist.selectExpr("customer_id", "product_id AS other_id")
+    ballots = lookup(owned, shortlist, customers.keys, hot=customers)
     merits = (
         lookup(ballots, rules, ["product_id", "other_id"])
         .groupBy("customer_id", F.col("other_id").alias("product_id"))
