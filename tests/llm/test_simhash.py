@@ -81,7 +81,7 @@ def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     a, b, c, d = map(prose, range(4))
     rows = [(5, a), (3, a.upper()), (None, a), (7, b), (7, b), (7, c), (None, d)]
     rows += [(9, None), (8, "")]
-    docs = with_columns_named(documents(spark, rows), "_identity", "leader")
+    docs = with_columns_named(documents(spark, rows), "_doc", "leader")
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert_same_rows(
@@ -91,3 +91,8 @@ def test_one_row_of_each_group_stays_whatever_the_ids(spark):
         near_duplicate_groups(docs).select("doc_id", "component_id"),
         [(5, 3), (3, 3), (None, 3), *[(7, 7)] * 3, (None, None), (9, 8), (8, 8)],
     )
+
+
+def test_the_texts_are_shuffled_once(strict_spark, capsys):
+    drop_near_duplicates(documents(strict_spark, ["one", "two"])).explain()
+    assert len(re.findall(r"Exchange hashpartitioning\(_doc", capsys.readouterr().out)) == 1

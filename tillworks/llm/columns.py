@@ -12,6 +12,12 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
+def identity() -> list[Column]:
+    """What tells documents apart, as `doc` and `text_hash`. They sort by id, with null ids last."""
+    doc_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1))
+    return [doc_id.alias("doc"), F.xxhash64("text").alias("text_hash")]
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)`, with `value` computed once per row.
 

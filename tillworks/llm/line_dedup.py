@@ -27,7 +27,7 @@ from tillworks.llm.batches import (
     share,
     slices,
 )
-from tillworks.llm.columns import let, spare_name, whole_text, with_fields
+from tillworks.llm.columns import identity, let, spare_name, whole_text, with_fields
 from tillworks.llm.edit_distance import are_similar
 from tillworks.llm.linking import close_forest, forest_links
 from tillworks.llm.words import hashed_words, sum_rows
@@ -108,12 +108,6 @@ def line_fingerprints(lines: list[bytes], votes: np.ndarray) -> np.ndarray:
     return np.packbits(sum_rows(votes, words % _WORD_SLOTS, np.searchsorted(words, bounds)) > 0, 1)
 
 
-def _identity() -> list[Column]:
-    """What tells documents apart, in the order in which they get to keep a line."""
-    doc_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1))
-    return [doc_id.alias("doc"), F.xxhash64("text").alias("text_hash")]
-
-
 def _distinct_lines(docs: DataFrame, matching: LineMatching) -> DataFrame:
     """A `node` id, `fingerprint` and `first` occurrence for each distinct normalised line.
 
@@ -139,7 +133,7 @@ def _distinct_lines(docs: DataFrame, matching: LineMatching) -> DataFrame:
                 }
             )
 
-    lines = docs.select(*_identity(), whole_text().alias("text")).mapInArrow(
+    lines = docs.select(*identity(), whole_text().alias("text")).mapInArrow(
         describe, "doc long, text_hash long, line_no int, digest binary, fingerprint binary"
     )
     place = F.struct("doc", "text_hash", "line_no")
@@ -189,7 +183,7 @@ def _texts_of(lines: DataFrame, docs: DataFrame) -> DataFrame:
     wanted = lines.groupBy("first.doc", "first.text_hash").agg(
         F.collect_list(F.struct("node", "fingerprint", "first.line_no")).alias("wanted")
     )
-    found = docs.select(*_identity(), "text").join(wanted, ["doc", "text_hash"])
+    found = docs.select(*identity(), "text").join(wanted, ["doc", "text_hash"])
     picked = let(
         F.split(whole_text(), "\n"),
         lambda texts: F.transform("wanted", lambda it: it.withField("line", texts[it["line_no"]])),
@@ -262,7 +256,7 @@ def drop_repeated_lines(docs: DataFrame, matching: LineMatching = LineMatching()
     with using_defaults(docs.sparkSession, _FREE_SHUFFLE_FILES):
         kept_lines = _kept_lines(docs, matching)
     *keys, kept = (spare_name(docs, name) for name in kept_lines.columns)
-    rows = docs.withColumns(dict(zip(keys, _identity())))
+    rows = docs.withColumns(dict(zip(keys, identity())))
     rows = rows.join(kept_lines.toDF(*keys, kept), keys, "left")
     numbers = F.coalesce(kept, F.array())
 

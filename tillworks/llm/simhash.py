@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillworks.llm import linking
 from tillworks.llm.batches import as_bytes, sliced_udf
-from tillworks.llm.columns import spare_name, whole_text
+from tillworks.llm.columns import identity, spare_name, whole_text
 from tillworks.llm.linking import close_forest, forest_links
 from tillworks.operators.skew import lookup
 from tillworks.sources.scratch import materialize, release
@@ -135,17 +135,13 @@ def drop_near_duplicates(
     The least id stays, and a null id only if the group has no other. Between rows of one id, a hash
     of the text decides. Of rows equal in id and text, any one stays. All columns pass through.
     """
-    doc_id = F.col("doc_id").cast("long")
-    identity = F.struct(
-        doc_id.isNull().alias("unnamed"), doc_id.alias("id"), F.xxhash64("text").alias("hash")
-    )
     prints = docs.select(
-        identity.alias("identity"), fingerprint(whole_text(), shingle_words).alias("fingerprint")
+        F.struct(*identity()).alias("identity"),
+        fingerprint(whole_text(), shingle_words).alias("fingerprint"),
     )
     groups = group_fingerprints(prints, "identity", max_distance)
-    key = spare_name(docs, "identity")
-    leaders = groups.where("identity = leader").select(F.col("identity").alias(key)).distinct()
-    # Repeated rows collapse before the shuffle. An inner join reuses that shuffle, while Spark
-    # would move a semi join ahead of it and shuffle the texts twice.
-    rows = docs.withColumn(key, identity).dropDuplicates([key])
-    return rows.join(leaders, key).drop(key)
+    leaders = groups.where("identity = leader").select("identity.*").distinct()
+    keys = [spare_name(docs, name) for name in leaders.columns]
+    # Repeated rows collapse before the shuffle, and the join then reuses that shuffle.
+    rows = docs.withColumns(dict(zip(keys, identity()))).dropDuplicates(keys)
+    return rows.join(leaders.toDF(*keys), keys).drop(*keys)
