@@ -4,6 +4,7 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.builders import frame
 from tests.comparison import rows_of
 from tests.llm.builders import least_reachable
-from tillworks.llm.linking import LINK_SCHEMA, compare_in_tiles, group_leaders
+from tillworks.llm.linking import LINK_SCHEMA, close_forest, compare_in_tiles, group_leaders
 
 
 def test_every_pair_of_a_hot_bucket_meets_once_in_a_small_tile(strict_spark):
@@ -30,6 +31,27 @@ def test_every_pair_of_a_hot_bucket_meets_once_in_a_small_tile(strict_spark):
     assert max(tile.size for tile in tiles) <= 45
 
 
+@pytest.mark.parametrize("seed", range(20))
+def test_a_forest_connects_what_comparing_all_pairs_does(seed):
+    draw = np.random.RandomState(seed)
+    buckets, prints = draw.randint(3, size=90), draw.randint(1 << 9, size=(90, 1), dtype=np.uint64)
+    roots = close_forest(buckets, prints, seed % 5, lambda left, right: (left + right) % 4 > 0)
+
+    def are_linked(a: int, b: int) -> bool:
+        is_close = int(prints[a, 0] ^ prints[b, 0]).bit_count() <= seed % 5
+        return buckets[a] == buckets[b] and is_close and (a + b) % 4 > 0
+
+    assert dict(enumerate(roots)) == least_reachable(range(90), are_linked)
+
+
+def test_a_connected_crowd_is_not_compared_again(monkeypatch):
+    steps, count_bits = [], np.bitwise_count
+    monkeypatch.setattr(np, "bitwise_count", lambda bits: steps.append(bits) or count_bits(bits))
+    prints = np.arange(1024, dtype=np.uint64)[:, None]
+    assert not close_forest(np.zeros(1024), prints, 10).any()
+    assert len(steps) == 1
+
+
 @pytest.mark.parametrize("links_per_task", [0, 1000])
 def test_groups_follow_chains_of_any_length(spark, links_per_task):
     order = random.Random(0).sample(range(-40, 40), 80)

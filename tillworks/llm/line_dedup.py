@@ -39,6 +39,8 @@ BLOCKS = 8
 _WORD_SLOTS = 8192
 _BYTES_PER_WEIGHT = 1024
 _TEXT_ROW_WEIGHT = 8
+# In a cluster of more lines than this, verifying a link twice is cheaper than visiting every pair.
+_CROWD = 64
 _ASCII_SYMBOLS_TO_SPACES = bytes(
     byte if byte > 127 or chr(byte).isalnum() or chr(byte) == "\n" else ord(" ")
     for byte in range(256)
@@ -199,16 +201,17 @@ def _verified_links(
     def verify(tile: pa.Table) -> pa.Table:
         lines = [line.decode() for line in normalized_lines("\n".join(as_strings(tile["line"])))]
         prints, own_blocks = _fingerprints(tile), tile["block"].to_numpy()
+        _, clusters, sizes = np.unique(tile["cluster"], return_inverse=True, return_counts=True)
+        in_crowd = sizes[clusters] > _CROWD
 
         def confirm(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-            # A pair that meets under several blocks is verified only under the first of them.
+            # Outside crowds, a pair that meets under several blocks is verified under the first.
             shared = (prints[left] == prints[right]).reshape(len(left), BLOCKS, -1).all(axis=2)
-            linked = shared.argmax(axis=1) == own_blocks[left]
+            linked = in_crowd[left] | (shared.argmax(axis=1) == own_blocks[left])
             for at in np.flatnonzero(linked):
                 linked[at] = are_similar(lines[left[at]], lines[right[at]], matching.min_similarity)
             return linked
 
-        clusters = tile["cluster"].to_numpy()
         roots = close_forest(clusters, prints.view(np.uint64), matching.max_distance, confirm)
         return forest_links(tile["node"].to_numpy(), roots)
 

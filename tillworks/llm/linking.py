@@ -81,7 +81,8 @@ def close_forest(
     """Each row's root, when rows of one bucket are linked at up to `max_distance` differing bits.
 
     `fingerprints` has a row of 64-bit words for each row. `confirm` tells which of some pairs of
-    rows to link, and is asked only about those that other links have not connected yet.
+    rows to link, and is asked only about those that other links have not connected yet. A row is
+    done once it is connected with the rest of its bucket, so a crowd of near copies ends early.
     """
     order = np.argsort(buckets, kind="stable")
     buckets, words = buckets[order], np.ascontiguousarray(fingerprints[order].T)
@@ -93,9 +94,14 @@ def close_forest(
         left = left[distances <= max_distance]
         if confirm is not None and len(left):
             left = left[confirm(order[left], order[left + gap])]
-        unite(roots, left, left + gap)
+        if len(left):
+            unite(roots, left, left + gap)
+            changes = np.cumsum(np.diff(roots, prepend=0) != 0)
+            rows = rows[changes[rows] != changes[ends[rows] - 1]]
         gap += 1
-    return order[roots][np.argsort(order)]
+    unsorted = np.empty_like(roots)
+    unsorted[order] = order[roots]
+    return unsorted
 
 
 def forest_links(nodes: np.ndarray, roots: np.ndarray) -> pa.Table:
