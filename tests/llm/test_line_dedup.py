@@ -45,6 +45,18 @@ def test_the_shortcuts_agree_with_the_textbook_distance(first, second, tenths):
     assert are_similar(first, second, tenths / 10) == (10 * distance <= (10 - tenths) * longest)
 
 
+@pytest.mark.parametrize("seed", range(20))
+def test_a_limit_cuts_the_distance_short_only_above_it(seed):
+    draw = random.Random(seed)
+    first = line(seed, 70)
+    second = "".join(draw.choices([it, "", "x", f"{it}y"], [60, 1, seed, 1])[0] for it in first)
+    distance, longest = plain_distance(first, second), max(len(first), len(second))
+    assert edit_distance(first, second, distance) == distance
+    assert all(limit < edit_distance(first, second, limit) <= distance for limit in range(distance))
+    assert are_similar(first, second, 1 - distance / longest)
+    assert not are_similar(first, second, 1 - (distance - 1) / longest)
+
+
 def test_normalising_drops_case_punctuation_and_spacing():
     lines = normalized_lines("  Héllo,\t“WORLD” 42!\r\n--\n日本。ｘ")
     assert [it.decode() for it in lines] == ["héllo world 42", "", "日 本 x"]

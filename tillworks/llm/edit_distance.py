@@ -1,29 +1,42 @@
 """Exact Levenshtein similarity, with shortcuts that settle most pairs in linear time."""
 
+import math
 from collections import Counter
-from itertools import product
-from os.path import commonprefix
+from collections.abc import Sequence
+from itertools import compress, count, product
+from operator import ne
 
 # How many words to pass over on each side after a difference, fewest first.
 _SKIPS = sorted(product(range(5), repeat=2), key=lambda skips: (max(skips), -min(skips)))[1:]
+_CHARACTERS_PER_CHECK = 16
+_WORDS_AT_ONCE = 64
 
 
-def edit_distance(first: str, second: str) -> int:
-    """The fewest insertions, deletions and substitutions, by Myers's bit-vector method (1999)."""
+def edit_distance(first: str, second: str, limit: float = math.inf) -> int:
+    """The fewest insertions, deletions and substitutions, by Myers's bit-vector method (1999).
+
+    Distances never fall along the table's last diagonal, so the first seen above `limit` ends the
+    work and is returned.
+    """
     short, long = sorted((first, second), key=len)
     places: dict[str, int] = {}
     for position, character in enumerate(long):
         places[character] = places.get(character, 0) | 1 << position
     everywhere = (1 << len(long)) - 1
     rising, falling = everywhere, 0
-    for character in short:
-        matches = places.get(character, 0) | falling
-        level = (((matches & rising) + rising) ^ rising) | matches
-        gains = (falling | (level | rising) ^ everywhere) << 1 | 1
-        losses = (rising & level) << 1
-        rising = (losses | (level | gains) ^ everywhere) & everywhere
-        falling = gains & level & everywhere
-    return len(short) + rising.bit_count() - falling.bit_count()
+    done, distance = 0, len(long) - len(short)
+    while done < len(short) and distance <= limit:
+        for character in short[done : done + _CHARACTERS_PER_CHECK]:
+            matches = places.get(character, 0) | falling
+            level = (((matches & rising) + rising) ^ rising) | matches
+            gains = (falling | (level | rising) ^ everywhere) << 1 | 1
+            losses = (rising & level) << 1
+            rising = (losses | (level | gains) ^ everywhere) & everywhere
+            falling = gains & level & everywhere
+        done = min(len(short), done + _CHARACTERS_PER_CHECK)
+        passed = everywhere >> len(short) - done
+        distance = done + (rising & passed).bit_count() - (falling & passed).bit_count()
+    return distance
 
 
 def are_similar(first: str, second: str, min_similarity: float) -> bool:
@@ -39,7 +52,7 @@ def are_similar(first: str, second: str, min_similarity: float) -> bool:
         return True
     if longest - (Counter(first) & Counter(second)).total() > allowed:
         return False
-    return edit_distance(first, second) <= allowed
+    return edit_distance(first, second, allowed) <= allowed
 
 
 def _word_for_word_cost(first: str, second: str, limit: int) -> int:
@@ -51,7 +64,9 @@ def _word_for_word_cost(first: str, second: str, limit: int) -> int:
     at = to = cost = 0
     while at < len(words) and to < len(others) and cost <= limit:
         if words[at] == others[to]:
-            at, to = at + 1, to + 1
+            ahead = words[at : at + _WORDS_AT_ONCE], others[to : to + _WORDS_AT_ONCE]
+            shared = _shared_start(*ahead)
+            at, to = at + shared, to + shared
             continue
         for skipped, added in _SKIPS:
             if words[at + skipped : at + skipped + 2] == others[to + added : to + added + 2]:
@@ -67,8 +82,12 @@ def _rewriting_cost(words: list[str], others: list[str]) -> int:
     return max(len(" ".join(words)), len(" ".join(others))) + (bool(words) != bool(others))
 
 
+def _shared_start(first: Sequence, second: Sequence) -> int:
+    return next(compress(count(), map(ne, first, second)), min(len(first), len(second)))
+
+
 def _without_shared_ends(first: str, second: str) -> tuple[str, str]:
     for _ in range(2):
-        shared = len(commonprefix([first, second]))
+        shared = _shared_start(first, second)
         first, second = first[shared:][::-1], second[shared:][::-1]
     return first, second
