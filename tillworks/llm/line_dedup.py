@@ -87,8 +87,10 @@ def normalized_lines(text: str) -> list[bytes]:
     text = unicodedata.normalize("NFKC", text).casefold()
     if not text.isascii():
         text = _WORD_BREAKS.sub(r" \1 ", text)
-    lines = text.encode().translate(_ASCII_SYMBOLS_TO_SPACES).split(b"\n")
-    return [b" ".join(line.split()) for line in lines]
+    spaced = text.encode().translate(_ASCII_SYMBOLS_TO_SPACES)
+    while b"  " in spaced:
+        spaced = spaced.replace(b"  ", b" ")
+    return [line.strip() for line in spaced.split(b"\n")]
 
 
 def word_votes(bits: int) -> np.ndarray:
