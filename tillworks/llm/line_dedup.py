@@ -159,25 +159,27 @@ def _candidates(lines: DataFrame, matching: LineMatching) -> DataFrame:
     A cluster is named after its members, so one that shows up under several blocks counts once.
     """
     width = matching.block_bytes
-    blocks = [F.substring("fingerprint", 1 + block * width, width) for block in range(BLOCKS)]
-    keyed = lines.where(F.isnotnull("fingerprint")).select("*", F.posexplode(F.array(*blocks)))
-    # A bucket's remainder tells which block it is of.
-    bucket = F.shiftright(F.xxhash64("col"), 8) * BLOCKS + F.col("pos")
-    keyed = keyed.select("node", "fingerprint", bucket.alias("bucket"))
+    keyed = lines.where(F.isnotnull("fingerprint")).select(
+        "node", "fingerprint", F.explode(F.lit(list(range(BLOCKS)))).alias("block")
+    )
+    bucket = F.xxhash64("block", F.substring("fingerprint", 1 + F.col("block") * width, width))
 
     def cluster(tile: pa.Table) -> pa.Table:
-        nodes, buckets = tile["node"].to_numpy(), tile["bucket"].to_numpy()
-        roots = close_forest(buckets, _fingerprints(tile).view(np.uint64), matching.max_distance)
+        nodes, blocks = tile["node"].to_numpy(), tile["block"].to_numpy()
+        prints = _fingerprints(tile)
+        own_bytes = prints.reshape(-1, BLOCKS, width)[np.arange(len(nodes)), blocks]
+        buckets = own_bytes @ 256 ** np.arange(width) * BLOCKS + blocks
+        roots = close_forest(buckets, prints.view(np.uint64), matching.max_distance)
         rows = np.flatnonzero(np.bincount(roots)[roots] > 1)
         rows = rows[np.lexsort((nodes[rows], roots[rows]))]
         nodes = nodes[rows]
         _, starts, sizes = np.unique(roots[rows], return_index=True, return_counts=True)
         names = [xxhash.xxh3_64_intdigest(nodes[at : at + size]) for at, size in zip(starts, sizes)]
         names = np.repeat(np.array(names, np.uint64).view(np.int64), sizes)
-        return pa.table({"node": nodes, "cluster": names, "block": buckets[rows] % BLOCKS})
+        return pa.table({"node": nodes, "cluster": names, "block": blocks[rows]})
 
-    pool = linking.pooled(F.col("bucket"), lines.count() * BLOCKS, matching.tile_rows)
-    schema = "node long, cluster long, block long"
+    pool = linking.pooled(bucket, lines.count() * BLOCKS, matching.tile_rows)
+    schema = "node long, cluster long, block int"
     members = linking.compare_in_tiles(keyed, pool, cluster, schema, matching.tile_rows)
     return members.groupBy("node", "cluster").agg(F.min("block").alias("block"))
 
@@ -225,7 +227,8 @@ def _verified_links(
 def _kept_lines(docs: DataFrame, matching: LineMatching) -> DataFrame:
     """For each `doc` and `text_hash`, the ascending numbers of the lines that stay, `kept`."""
     lines = materialize(_distinct_lines(docs, matching))
-    candidates = materialize(_candidates(lines, matching))
+    with using_defaults(docs.sparkSession, linking.UNMEASURED_TILES):
+        candidates = materialize(_candidates(lines, matching))
     weight = _TEXT_ROW_WEIGHT + F.floor(F.octet_length("line") / _BYTES_PER_WEIGHT)
     texts, seen = materialize_measured(
         _texts_of(lines.join(candidates, "node", "left_semi"), docs).withColumn(

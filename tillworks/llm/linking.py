@@ -19,6 +19,8 @@ from tillworks.sources.scratch import materialize, release
 # One task joins up to so many links in memory, which takes about 100 MB.
 LINKS_PER_TASK = 1_000_000
 LINK_SCHEMA = "node long, root long"
+# Tiles are bounded already. At this value Spark does not measure its Arrow batch after every row.
+UNMEASURED_TILES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1)}
 
 
 def pooled(bucket: Column, total_weight: int, tile_weight: int) -> Column:
