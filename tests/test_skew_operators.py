@@ -33,6 +33,11 @@ def test_only_keys_that_would_overload_a_task_are_hot(skewed):
     assert rows_of(hot.select("key").distinct()) == [("hot",)]
 
 
+@pytest.mark.parametrize("min_rows, found", [(9_000, 1), (11_000, 0)])
+def test_a_key_with_too_few_rows_is_not_hot(skewed, min_rows, found):
+    assert len(HotKeys(skewed, ["key"], min_rows).fingerprints) == found
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_lookup_equals_a_plain_join(strict_spark, skewed, how):
     facts = skewed.withColumn("key", F.expr("IF(id % 5 = 1, NULL, key)"))

@@ -24,11 +24,14 @@ def shuffle_width(spark: SparkSession) -> int:
 
 
 class HotKeys:
-    """The hot values of `keys` in `rows`. They are looked for once, and only if they are needed."""
+    """The hot values of `keys` in `rows`. They are looked for once, and only if they are needed.
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+    A value with fewer than about `min_rows` rows is not hot, however great its share.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], min_rows: int = 0):
         self.keys = keys
-        self._search = cache(partial(_hot_hashes, rows, [keys]))
+        self._search = cache(partial(_hot_hashes, rows, [keys], min_rows))
 
     @classmethod
     def together(cls, rows: DataFrame, *key_sets: Sequence[str]) -> list["HotKeys"]:
@@ -59,14 +62,16 @@ def _hash_of(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(keys)})"
 
 
-def _hot_hashes(rows: DataFrame, key_sets: Sequence[Sequence[str]]) -> dict[str, list[int]]:
+def _hot_hashes(
+    rows: DataFrame, key_sets: Sequence[Sequence[str]], min_rows: int = 0
+) -> dict[str, list[int]]:
     most = int(shuffle_width(rows.sparkSession) / HOT_TASK_SHARE)
     most = min(most, _MAX_COUNTERS // _COUNTERS_PER_HOT_KEY)
     hashes = list(map(_hash_of, key_sets))
     sketches = (f"approx_top_k({it}, {most}, {most * _COUNTERS_PER_HOT_KEY})" for it in hashes)
     total, *frequent = rows.selectExpr("count(*)", *sketches).first()
     return {
-        name: [value for value, count in counts if count * most >= total]
+        name: [value for value, count in counts if count * most >= total and count >= min_rows]
         for name, counts in zip(hashes, frequent, strict=True)
     }
 
