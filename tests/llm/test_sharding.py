@@ -60,6 +60,16 @@ def test_a_hot_cell_is_cut_and_partitioning_changes_nothing(spark, many_blocks):
     assert_same_rows(assigned, assign_shards(reordered, ["a", "b"], shards=7))
 
 
+@pytest.mark.parametrize("hot_id", ["-1", "NULL"])
+def test_the_rows_of_a_hot_id_are_sorted_by_many_tasks(many_blocks, hot_id):
+    docs = many_blocks.range(4_000, numPartitions=16).selectExpr(
+        f"IF(id % 2 = 0, {hot_id}, id) AS doc_id", "IF(id % 2 = 0, 0, id % 37) AS a"
+    )
+    assigned = assign_shards(docs, ["a"])
+    assert_even_and_gapless(assigned, 4_000, 16)
+    assert max(Counter(rows_of(assigned.select(F.input_file_name()))).values()) < 1_000
+
+
 def test_odd_rows_each_get_a_place(many_blocks):
     day = datetime.date(2024, 1, 1)
     rows = [(1, None, None, day), (1, None, None, day), (None, math.nan, None, None)]

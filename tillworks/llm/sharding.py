@@ -75,17 +75,19 @@ def assign_shards(
     table gives no rows.
     """
     spark = docs.sparkSession
-    index, place = spare_name(docs, "index"), spare_name(docs, "place")
+    index, origin, place = (spare_name(docs, name) for name in ("index", "origin", "place"))
     cells = side_by_side(spark, *(partial(_rank_cell, docs, column, bits) for column in dimensions))
     indexed = docs.withColumn(index, hilbert_index(cells, bits))
-    ordered = _in_blocks(indexed, [index, "doc_id"], place)
+    # Ties go by the task that they come from, so that the rows of a hot id fall in many ranges.
+    indexed = indexed.withColumn(origin, F.spark_partition_id())
+    ordered = _in_blocks(indexed, [index, "doc_id", origin], place)
 
     earlier, total = _before_block(ordered, place, F.lit(1))
     rank = earlier + F.col(place) % (1 << _PLACE_BITS)
     shard = F.call_function("div", rank * shards, F.lit(max(total, 1)))
     first_rank = F.call_function("div", shard * total + shards - 1, F.lit(shards))
     columns = {"curve_index": F.col(index), "shard": shard.cast("int"), "slot": rank - first_rank}
-    return ordered.withColumns(columns).drop(index, place)
+    return ordered.withColumns(columns).drop(index, origin, place)
 
 
 def write_shards(assigned: DataFrame, path: str) -> None:
