@@ -1,7 +1,7 @@
 """Packing loses no token, wastes little, and is best-fit decreasing."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -12,6 +12,7 @@ from tillworks.llm.packing import (
     OpenSequences,
     assemble_sequences,
     cut_documents,
+    has_hot_id,
     pack_documents,
     place_pieces,
 )
@@ -96,3 +97,13 @@ def test_each_group_is_packed_as_by_a_full_search_whatever_the_partitioning(spar
                 rooms.remove(room)
             rooms.append(room - length)
         assert len({piece.sequence_id for piece in group}) == len(rooms)
+
+
+@pytest.mark.parametrize("hot_id", ["-1", "NULL"])
+def test_the_pieces_of_a_hot_id_are_dealt_over_many_groups(spark, hot_id):
+    pieces = spark.range(6_000, numPartitions=16).selectExpr(
+        f"IF(id % 3 = 0, {hot_id}, id) AS doc_id", "0L AS start", "8L AS length", "8L AS doc_tokens"
+    )
+    placed = place_pieces(pieces, 30, 64, has_hot_id(pieces, 200)).collect()
+    assert len({(it.sequence_id, it.offset) for it in placed}) == len(placed) == 6_000
+    assert max(Counter(it.sequence_id >> 32 for it in placed).values()) < 700

@@ -13,13 +13,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillworks.llm.batches import byte_strings, offsets_of, positions_within, share, slices
 from tillworks.llm.bpe import SLICE_BYTES, BytePairCodec
 from tillworks.llm.columns import spare_name, whole_text
+from tillworks.operators.skew import HotKeys
 
 WINDOW = 2048
 DOCUMENTS_PER_GROUP = 8192
@@ -118,12 +119,21 @@ def group_count(docs: DataFrame, documents_per_group: int = DOCUMENTS_PER_GROUP)
     return max(1, -(-docs.count() // documents_per_group))
 
 
-def place_pieces(pieces: DataFrame, groups: int, window: int = WINDOW) -> DataFrame:
+def has_hot_id(docs: DataFrame, documents_per_group: int = DOCUMENTS_PER_GROUP) -> Column:
+    """Whether so many of `docs` share a row's `doc_id`, or its null, as to overload one task."""
+    ids = docs.select(F.col("doc_id").cast("long"))
+    return HotKeys(ids, ["doc_id"], min_rows=documents_per_group).condition
+
+
+def place_pieces(
+    pieces: DataFrame, groups: int, window: int = WINDOW, is_hot: Column | bool = False
+) -> DataFrame:
     """Add each piece's `sequence_id` and its `offset` in that sequence; other columns ride along.
 
     A hash deals the pieces into `groups` of like size and mix, and each group is packed on its own
-    while its pieces stream by in order of length. The result does not depend on partitioning.
-    Sequence ids are unique but not consecutive.
+    while its pieces stream by in order of length. Pieces for which `is_hot` holds are also dealt by
+    the task that they come from; without any, the result does not depend on partitioning. Sequence
+    ids are unique but not consecutive.
     """
     pieces = pieces.drop("sequence_id", "offset")
     group = spare_name(pieces, "group")
@@ -141,7 +151,8 @@ def place_pieces(pieces: DataFrame, groups: int, window: int = WINDOW) -> DataFr
             batch = batch.append_column("sequence_id", numbers * _SEQUENCES_PER_GROUP + within)
             yield batch.append_column("offset", pa.array(offsets))
 
-    dealt = pieces.withColumn(group, F.pmod(F.xxhash64("doc_id", "start", "length"), F.lit(groups)))
+    draw = F.xxhash64("doc_id", "start", "length", F.when(F.lit(is_hot), F.spark_partition_id()))
+    dealt = pieces.withColumn(group, F.pmod(draw, F.lit(groups)))
     ordered = dealt.repartition(group).sortWithinPartitions(
         F.col(group) * (window + 1) - F.col("length"), "doc_id", "start", "doc_tokens"
     )
@@ -155,10 +166,11 @@ def pack_documents(
     """The pieces of `cut_documents`, placed in sequences of at most `window` tokens.
 
     Every token of every row lies in exactly one piece. Repeated rows and rows with a null id are
-    packed like any other, and pieces of equal length go in order of `doc_id` and `start`. An empty
-    table gives no pieces.
+    packed like any other, by many tasks if there are many of them. Pieces of equal length go in
+    order of `doc_id` and `start`. An empty table gives no pieces.
     """
-    return place_pieces(cut_documents(docs, codec, end_id, window), group_count(docs), window)
+    pieces = cut_documents(docs, codec, end_id, window)
+    return place_pieces(pieces, group_count(docs), window, has_hot_id(docs))
 
 
 def assemble_sequences(placed: DataFrame, pad_id: int = 0, window: int = WINDOW) -> DataFrame:

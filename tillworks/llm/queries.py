@@ -55,7 +55,7 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     digests = pieces.select(
         "doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens"
     )
-    return packing.place_pieces(digests, packing.group_count(docs))
+    return packing.place_pieces(digests, packing.group_count(docs), is_hot=packing.has_hot_id(docs))
 
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
