@@ -2,6 +2,7 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -17,6 +18,7 @@ from tests.llm.builders import (
 )
 from tillworks.llm.edit_distance import are_similar, edit_distance
 from tillworks.llm.line_dedup import LineMatching, drop_repeated_lines, normalized_lines
+from tillworks.llm.words import hashed_trigrams
 
 
 def plain_distance(first: str, second: str) -> int:
@@ -104,6 +106,29 @@ def test_nearly_all_that_a_full_comparison_removes_goes_and_nothing_else(strict_
     assert len(removed) >= 0.97 * len(repeats)
 
 
+def test_short_lines_with_a_typo_are_found_by_their_trigrams(spark):
+    originals = [line(seed, 8) for seed in range(300)]
+    mistyped = [f"{it[:20]}q{it[21:]}" for it in originals]
+
+    def removed(matching: LineMatching) -> set[int]:
+        after = texts_after(spark, originals + mistyped, matching)
+        assert after[: len(originals)] == originals
+        return {number for number, text in enumerate(after) if not text}
+
+    by_words, by_both = removed(LineMatching(short_bytes=0)), removed(LineMatching())
+    assert by_words < by_both
+    assert len(by_both) >= 0.75 * len(mistyped)
+
+
+@settings(deadline=None, database=None, derandomize=True)
+@given(st.lists(st.binary(max_size=6), max_size=6))
+def test_trigrams_do_not_reach_into_the_text_before(texts):
+    def slots(*some: bytes) -> list[int]:
+        return hashed_trigrams(pa.array(some, pa.binary()), 8192)[0].tolist()
+
+    assert slots(*texts) == [slot for text in texts for slot in slots(text)]
+
+
 def test_odd_rows_have_defined_results(spark):
     a, b, long = line(1), line(2), line(3, 30_000)
     rows = [*enumerate(ODD_TEXTS), (20, a), (20, a), (None, f"{a}\n{b}"), (21, long)]

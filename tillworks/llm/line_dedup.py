@@ -1,10 +1,12 @@
 """Removing lines that repeat across a corpus, exactly or nearly.
 
 1. Lines are normalised, and equal ones are merged into their first occurrence.
-2. Each distinct line's SimHash is cut into eight blocks. Lines that share a block and have close
-   fingerprints become candidates. Two that differ in under eight bits always share one.
-3. Only the candidates' texts are fetched, and their edit similarity decides on a link.
-4. Each connected group keeps its first occurrence, and the documents are put together again.
+2. Each distinct line gets a SimHash of its words. In a short line, one changed character spoils too
+   great a share of the words, so it also gets a SimHash of its trigrams.
+3. A fingerprint is cut into eight blocks. Lines that share a block and are close in that
+   fingerprint become candidates. Two that differ in under eight bits always share one.
+4. Only the candidates' texts are fetched, and their edit similarity decides on a link.
+5. Each connected group keeps its first occurrence, and the documents are put together again.
 """
 
 import re
@@ -23,6 +25,7 @@ from tillworks.llm.batches import (
     as_strings,
     byte_strings,
     flat_bytes,
+    offsets_of,
     positions_within,
     share,
     slices,
@@ -30,13 +33,13 @@ from tillworks.llm.batches import (
 from tillworks.llm.columns import identity, let, spare_name, whole_text, with_fields
 from tillworks.llm.edit_distance import are_similar
 from tillworks.llm.linking import close_forest, forest_links
-from tillworks.llm.words import hashed_words, sum_rows
+from tillworks.llm.words import hashed_trigrams, hashed_words, sum_rows
 from tillworks.session import using_defaults
 from tillworks.sources.scratch import materialize, materialize_measured, release
 
 BLOCKS = 8
 
-_WORD_SLOTS = 8192
+_SLOTS = 8192
 _BYTES_PER_WEIGHT = 1024
 _TEXT_ROW_WEIGHT = 8
 # In a cluster of more lines than this, verifying a link twice is cheaper than visiting every pair.
@@ -59,13 +62,15 @@ class LineMatching:
 
     `min_similarity` is 1 - edit distance / greater length, of the normalised lines. A block has
     `block_bytes` bytes: each one more makes chance meetings 256 times rarer, and finds fewer of the
-    barely similar pairs. Candidates differ in at most `max_bit_share` of their bits. `tile_rows`
-    bounds the lines that a task holds at once, and does not change the result.
+    barely similar pairs. Candidates differ in at most `max_bit_share` of their bits. A normalised
+    line of up to `short_bytes` is also matched by its trigrams. `tile_rows` bounds the lines that a
+    task holds at once, and does not change the result.
     """
 
     min_similarity: float = 0.85
     block_bytes: int = 3
     max_bit_share: float = 0.2
+    short_bytes: int = 128
     tile_rows: int = 16384
 
     @property
@@ -93,39 +98,48 @@ def normalized_lines(text: str) -> list[bytes]:
     return [line.strip() for line in spaced.split(b"\n")]
 
 
-def word_votes(bits: int) -> np.ndarray:
-    """The signed vote of each hashed word on each bit of a fingerprint.
+def feature_votes(bits: int) -> np.ndarray:
+    """The signed vote of each hashed word or trigram on each bit of a fingerprint.
 
     A line has few words. With votes of equal size, one changed word in 40 flips 7% of the bits.
     With heavy-tailed sizes it flips under 3%, while unrelated lines stay as far apart (sign stable
     projections: Li, Samorodnitsky and Hopcroft, 2013).
     """
-    return (np.random.RandomState(0).standard_cauchy((_WORD_SLOTS, bits)) ** 3).astype(np.float32)
+    return (np.random.RandomState(0).standard_cauchy((_SLOTS, bits)) ** 3).astype(np.float32)
 
 
-def line_fingerprints(lines: list[bytes], votes: np.ndarray) -> np.ndarray:
-    """The SimHash of each normalised line's set of words, as a row of bytes."""
-    slots, offsets = hashed_words(pa.array(lines, pa.large_binary()), _WORD_SLOTS)
-    bounds = np.arange(len(offsets)) * _WORD_SLOTS
-    words = np.sort(np.repeat(bounds[:-1], np.diff(offsets)) + slots)
-    words = words[np.diff(words, prepend=-1) > 0]
-    return np.packbits(sum_rows(votes, words % _WORD_SLOTS, np.searchsorted(words, bounds)) > 0, 1)
+def _simhashes(slots: np.ndarray, offsets: np.ndarray, votes: np.ndarray) -> np.ndarray:
+    """The SimHash of the set of `slots` between each two offsets, as a row of bytes."""
+    bounds = np.arange(len(offsets)) * _SLOTS
+    features = np.sort(np.repeat(bounds[:-1], np.diff(offsets)) + slots)
+    features = features[np.diff(features, prepend=-1) > 0]
+    return np.packbits(sum_rows(votes, features % _SLOTS, np.searchsorted(features, bounds)) > 0, 1)
+
+
+def line_fingerprints(lines: list[bytes], votes: np.ndarray, short_bytes: int) -> pa.Array:
+    """Each normalised line's SimHash of words, followed by that of trigrams if the line is short."""
+    texts = pa.array(lines, pa.large_binary())
+    is_short = np.diff(flat_bytes(texts)[1]) <= short_bytes
+    starts, size = offsets_of(1 + is_short), votes.shape[1] // 8
+    prints = np.empty((starts[-1], size), np.uint8)
+    prints[starts[:-1]] = _simhashes(*hashed_words(texts, _SLOTS), votes)
+    trigrams = hashed_trigrams(texts.filter(is_short), _SLOTS)
+    prints[starts[:-1][is_short] + 1] = _simhashes(*trigrams, votes)
+    return byte_strings(prints, starts * size).cast(pa.binary())
 
 
 def _distinct_lines(docs: DataFrame, matching: LineMatching) -> DataFrame:
-    """A `node` id, `fingerprint` and `first` occurrence for each distinct normalised line.
+    """A `node` id, the `fingerprints` and the `first` occurrence of each distinct normalised line.
 
-    Each line without words counts as distinct, and has no fingerprint.
+    Each line without words counts as distinct, and has no fingerprints.
     """
-    votes = share(docs.sparkSession, word_votes(matching.bits))
+    votes = share(docs.sparkSession, feature_votes(matching.bits))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (whole[part] for whole in batches for part in slices(whole["text"])):
             by_document = [normalized_lines(text) for text in as_strings(batch["text"])]
             counts = np.array([len(lines) for lines in by_document])
             lines = [line for lines in by_document for line in lines]
-            prints = line_fingerprints(lines, votes.value)
-            prints = byte_strings(prints, np.arange(len(lines) + 1) * prints.shape[1])
             digests = [xxhash.xxh3_128_digest(line) if line else None for line in lines]
             yield pa.record_batch(
                 {
@@ -133,19 +147,26 @@ def _distinct_lines(docs: DataFrame, matching: LineMatching) -> DataFrame:
                     "text_hash": np.repeat(batch["text_hash"].to_numpy(), counts),
                     "line_no": positions_within(counts).astype(np.int32),
                     "digest": pa.array(digests, pa.binary()),
-                    "fingerprint": prints.cast(pa.binary()),
+                    "fingerprints": line_fingerprints(lines, votes.value, matching.short_bytes),
                 }
             )
 
     lines = docs.select(*identity(), whole_text().alias("text")).mapInArrow(
-        describe, "doc long, text_hash long, line_no int, digest binary, fingerprint binary"
+        describe, "doc long, text_hash long, line_no int, digest binary, fingerprints binary"
     )
     place = F.struct("doc", "text_hash", "line_no")
     distinct = lines.groupBy(
         F.coalesce("digest", place.cast("string").cast("binary")),
-        F.when(F.isnotnull("digest"), F.col("fingerprint")).alias("fingerprint"),
+        F.when(F.isnotnull("digest"), F.col("fingerprints")).alias("fingerprints"),
     ).agg(F.min(place).alias("first"))
-    return distinct.select(F.monotonically_increasing_id().alias("node"), "fingerprint", "first")
+    return distinct.select(F.monotonically_increasing_id().alias("node"), "fingerprints", "first")
+
+
+def _fingerprint_of_block(matching: LineMatching) -> Column:
+    """The `fingerprint` that `block` lies in. Blocks are numbered through all `fingerprints`."""
+    size = matching.bits // 8
+    start = F.expr(f"int(block div {BLOCKS})") * size
+    return F.substring("fingerprints", 1 + start, size).alias("fingerprint")
 
 
 def _fingerprints(tile: pa.Table) -> np.ndarray:
@@ -156,25 +177,28 @@ def _fingerprints(tile: pa.Table) -> np.ndarray:
 def _candidates(lines: DataFrame, matching: LineMatching) -> DataFrame:
     """Each `node` with the `cluster`s it is in: sets of lines with a shared `block` and close bits.
 
-    A cluster is named after its members, so one that shows up under several blocks counts once.
+    A cluster is named after its members, so one that shows up under several blocks of a fingerprint
+    counts once.
     """
     width = matching.block_bytes
-    keyed = lines.where(F.isnotnull("fingerprint")).select(
-        "node", "fingerprint", F.explode(F.lit(list(range(BLOCKS)))).alias("block")
-    )
-    bucket = F.xxhash64("block", F.substring("fingerprint", 1 + F.col("block") * width, width))
+    last_block = (F.length("fingerprints") / width).cast("int") - 1
+    keyed = lines.withColumn("block", F.explode(F.sequence(F.lit(0), last_block)))
+    keyed = keyed.select("node", _fingerprint_of_block(matching), "block")
+    start = F.col("block") % BLOCKS * width
+    bucket = F.xxhash64("block", F.substring("fingerprint", 1 + start, width))
 
     def cluster(tile: pa.Table) -> pa.Table:
         nodes, blocks = tile["node"].to_numpy(), tile["block"].to_numpy()
         prints = _fingerprints(tile)
-        own_bytes = prints.reshape(-1, BLOCKS, width)[np.arange(len(nodes)), blocks]
-        buckets = own_bytes @ 256 ** np.arange(width) * BLOCKS + blocks
+        own_bytes = prints.reshape(-1, BLOCKS, width)[np.arange(len(nodes)), blocks % BLOCKS]
+        buckets = own_bytes @ 256 ** np.arange(1, width + 1) + blocks
         roots = close_forest(buckets, prints.view(np.uint64), matching.max_distance)
         rows = np.flatnonzero(np.bincount(roots)[roots] > 1)
         rows = rows[np.lexsort((nodes[rows], roots[rows]))]
         nodes = nodes[rows]
         _, starts, sizes = np.unique(roots[rows], return_index=True, return_counts=True)
-        names = [xxhash.xxh3_64_intdigest(nodes[at : at + size]) for at, size in zip(starts, sizes)]
+        named = np.column_stack([nodes, blocks[rows] // BLOCKS])
+        names = [xxhash.xxh3_64_intdigest(named[at : at + size]) for at, size in zip(starts, sizes)]
         names = np.repeat(np.array(names, np.uint64).view(np.int64), sizes)
         return pa.table({"node": nodes, "cluster": names, "block": blocks[rows]})
 
@@ -185,9 +209,9 @@ def _candidates(lines: DataFrame, matching: LineMatching) -> DataFrame:
 
 
 def _texts_of(lines: DataFrame, docs: DataFrame) -> DataFrame:
-    """The `node`, `fingerprint` and text, `line`, of some of the distinct lines."""
+    """The `node`, `fingerprints` and text, `line`, of some of the distinct lines."""
     wanted = lines.groupBy("first.doc", "first.text_hash").agg(
-        F.collect_list(F.struct("node", "fingerprint", "first.line_no")).alias("wanted")
+        F.collect_list(F.struct("node", "fingerprints", "first.line_no")).alias("wanted")
     )
     found = docs.select(*identity(), "text").join(wanted, ["doc", "text_hash"])
     picked = let(
@@ -204,7 +228,7 @@ def _verified_links(
 
     def verify(tile: pa.Table) -> pa.Table:
         lines = [line.decode() for line in normalized_lines("\n".join(as_strings(tile["line"])))]
-        prints, own_blocks = _fingerprints(tile), tile["block"].to_numpy()
+        prints, own_blocks = _fingerprints(tile), tile["block"].to_numpy() % BLOCKS
         _, clusters, sizes = np.unique(tile["cluster"], return_inverse=True, return_counts=True)
         in_crowd = sizes[clusters] > _CROWD
 
@@ -219,7 +243,10 @@ def _verified_links(
         roots = close_forest(clusters, prints.view(np.uint64), matching.max_distance, confirm)
         return forest_links(tile["node"].to_numpy(), roots)
 
-    rows, limit = candidates.join(texts, "node"), matching.tile_rows
+    rows = candidates.join(texts, "node").select(
+        *candidates.columns, _fingerprint_of_block(matching), "line", "weight"
+    )
+    limit = matching.tile_rows
     pool = linking.pooled(F.col("cluster"), int(candidates.count() * mean_weight), limit)
     return linking.compare_in_tiles(rows, pool, verify, linking.LINK_SCHEMA, limit, F.col("weight"))
 

@@ -1,4 +1,4 @@
-"""Hashed words of many texts at once, and sums of the table rows that they stand for."""
+"""Hashed words and trigrams of many texts at once, and sums of the table rows they stand for."""
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +14,8 @@ _KINDS = np.array(
     np.uint8,
 )
 _PAIR_HASHES = np.random.RandomState(0).randint(1 << 32, size=1 << 16, dtype=np.uint32)
+# 2 ** 32 over the golden ratio, the multiplier of Fibonacci hashing.
+_GOLDEN = np.uint32(0x9E3779B9)
 # So many table rows are gathered at a time, which keeps them in the processor's cache.
 _GATHERED_ROWS = 1024
 
@@ -39,6 +41,17 @@ def hashed_words(texts: pa.Array, slots: int) -> tuple[np.ndarray, np.ndarray]:
     return (hashes[is_word] % slots).astype(np.int64), np.searchsorted(starts[is_word], offsets)
 
 
+def hashed_trigrams(texts: pa.Array, slots: int) -> tuple[np.ndarray, np.ndarray]:
+    """Like `hashed_words`, for every byte together with the two before it in its text."""
+    data, offsets = flat_bytes(texts)
+    starts = offsets[offsets < len(data)]
+    grams = data.astype(np.uint32)
+    for _ in range(2):
+        grams[1:] = grams[:-1] << 8 | data[1:]
+        grams[starts] = data[starts]
+    return (grams * _GOLDEN).astype(np.int64) * slots >> 32, offsets
+
+
 def sum_rows(table: np.ndarray, rows: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """For each run of `rows` between two offsets, the sum of those rows of `table`.
 
