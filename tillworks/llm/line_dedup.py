@@ -39,7 +39,7 @@ from tillworks.sources.scratch import materialize, materialize_measured, release
 
 BLOCKS = 8
 
-_SLOTS = 8192
+_SLOTS = 1 << 13
 _BYTES_PER_WEIGHT = 1024
 _TEXT_ROW_WEIGHT = 8
 # In a cluster of more lines than this, verifying a link twice is cheaper than visiting every pair.
@@ -84,18 +84,22 @@ class LineMatching:
         return int(self.bits * self.max_bit_share)
 
 
-def normalized_lines(text: str) -> list[bytes]:
-    """The lines of a text in UTF-8: compatibility form, no case, no punctuation, single spaces.
+def _folded(text: str) -> bytes:
+    if text.isascii():
+        return text.encode().lower()
+    return _WORD_BREAKS.sub(r" \1 ", unicodedata.normalize("NFKC", text).casefold()).encode()
+
+
+def normalized_lines(*texts: str) -> list[bytes]:
+    """The lines of the texts in UTF-8: compatibility form, no case, no punctuation, single spaces.
 
     In scripts that are written without spaces, each character becomes a word.
     """
-    text = unicodedata.normalize("NFKC", text).casefold()
-    if not text.isascii():
-        text = _WORD_BREAKS.sub(r" \1 ", text)
-    spaced = text.encode().translate(_ASCII_SYMBOLS_TO_SPACES)
-    while b"  " in spaced:
-        spaced = spaced.replace(b"  ", b" ")
-    return [line.strip() for line in spaced.split(b"\n")]
+    spaced = b"\n".join(map(_folded, texts)).translate(_ASCII_SYMBOLS_TO_SPACES)
+    data = np.frombuffer(spaced, np.uint8)
+    stays = data != ord(" ")
+    stays[1:] |= stays[:-1]
+    return [line.strip() for line in data[stays].tobytes().split(b"\n")]
 
 
 def feature_votes(bits: int) -> np.ndarray:
@@ -112,12 +116,13 @@ def _simhashes(slots: np.ndarray, offsets: np.ndarray, votes: np.ndarray) -> np.
     """The SimHash of the set of `slots` between each two offsets, as a row of bytes."""
     bounds = np.arange(len(offsets)) * _SLOTS
     features = np.sort(np.repeat(bounds[:-1], np.diff(offsets)) + slots)
-    features = features[np.diff(features, prepend=-1) > 0]
-    return np.packbits(sum_rows(votes, features % _SLOTS, np.searchsorted(features, bounds)) > 0, 1)
+    features = features.compress(np.diff(features, prepend=-1) > 0)
+    totals = sum_rows(votes, features & _SLOTS - 1, np.searchsorted(features, bounds))
+    return np.packbits(totals > 0, axis=1)
 
 
 def line_fingerprints(lines: list[bytes], votes: np.ndarray, short_bytes: int) -> pa.Array:
-    """Each normalised line's SimHash of words, followed by that of trigrams if the line is short."""
+    """Each normalised line's SimHash of words, followed by that of trigrams if it is short."""
     texts = pa.array(lines, pa.large_binary())
     is_short = np.diff(flat_bytes(texts)[1]) <= short_bytes
     starts, size = offsets_of(1 + is_short), votes.shape[1] // 8
@@ -137,9 +142,9 @@ def _distinct_lines(docs: DataFrame, matching: LineMatching) -> DataFrame:
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (whole[part] for whole in batches for part in slices(whole["text"])):
-            by_document = [normalized_lines(text) for text in as_strings(batch["text"])]
-            counts = np.array([len(lines) for lines in by_document])
-            lines = [line for lines in by_document for line in lines]
+            texts = as_strings(batch["text"])
+            counts = np.array([text.count("\n") + 1 for text in texts])
+            lines = normalized_lines(*texts)
             digests = [xxhash.xxh3_128_digest(line) if line else None for line in lines]
             yield pa.record_batch(
                 {
@@ -227,7 +232,7 @@ def _verified_links(
     """Enough links to connect all candidates whose edit similarity is high enough."""
 
     def verify(tile: pa.Table) -> pa.Table:
-        lines = [line.decode() for line in normalized_lines("\n".join(as_strings(tile["line"])))]
+        lines = [line.decode() for line in normalized_lines(*as_strings(tile["line"]))]
         prints, own_blocks = _fingerprints(tile), tile["block"].to_numpy() % BLOCKS
         _, clusters, sizes = np.unique(tile["cluster"], return_inverse=True, return_counts=True)
         in_crowd = sizes[clusters] > _CROWD

@@ -6,12 +6,9 @@ import pyarrow as pa
 from tillworks.llm.batches import flat_bytes
 
 _SPACE, _LETTER, _SYMBOL = range(3)
-_KINDS = np.array(
-    [
-        _SPACE if byte <= ord(" ") else _LETTER if byte > 127 or chr(byte).isalnum() else _SYMBOL
-        for byte in range(256)
-    ],
-    np.uint8,
+_KINDS = bytes(
+    _SPACE if byte <= ord(" ") else _LETTER if byte > 127 or chr(byte).isalnum() else _SYMBOL
+    for byte in range(256)
 )
 _PAIR_HASHES = np.random.RandomState(0).randint(1 << 32, size=1 << 16, dtype=np.uint32)
 # 2 ** 32 over the golden ratio, the multiplier of Fibonacci hashing.
@@ -27,18 +24,21 @@ def hashed_words(texts: pa.Array, slots: int) -> tuple[np.ndarray, np.ndarray]:
     random number for each pair of neighbouring bytes.
     """
     data, offsets = flat_bytes(texts)
-    kinds = _KINDS[data]
+    kinds = np.frombuffer(data.tobytes().translate(_KINDS), np.uint8)
     begins = np.ones(len(data) + 1, bool)
     begins[1:-1] = kinds[1:] != kinds[:-1]
     begins[offsets] = True
-    starts = np.flatnonzero(begins[:-1])
+    bounds = np.flatnonzero(begins)
+    runs = np.flatnonzero(kinds[bounds[:-1]] != _SPACE)
+    starts, ends = bounds[runs], bounds[runs + 1]
 
     pairs = data.astype(np.uint16)
     pairs[1:] |= pairs[:-1] << 8
     pairs[starts] = data[starts]
-    hashes = np.add.reduceat(_PAIR_HASHES[pairs], starts, dtype=np.uint32)
-    is_word = kinds[starts] != _SPACE
-    return (hashes[is_word] % slots).astype(np.int64), np.searchsorted(starts[is_word], offsets)
+    so_far = np.zeros(len(data) + 1, np.uint32)
+    np.cumsum(_PAIR_HASHES.take(pairs, mode="clip"), dtype=np.uint32, out=so_far[1:])
+    hashes = so_far[ends] - so_far[starts]
+    return (hashes % slots).astype(np.int64), np.searchsorted(starts, offsets)
 
 
 def hashed_trigrams(texts: pa.Array, slots: int) -> tuple[np.ndarray, np.ndarray]:
@@ -59,12 +59,18 @@ def sum_rows(table: np.ndarray, rows: np.ndarray, offsets: np.ndarray) -> np.nda
     """
     lengths = np.diff(offsets)
     sums = np.zeros((len(lengths), table.shape[1]), table.dtype)
+    # One buffer serves every step, since the system would hand out a new one page by page.
+    buffer = np.empty((_GATHERED_ROWS, table.shape[1]), table.dtype)
     for length in np.unique(lengths[lengths > 0]).tolist():
         alike = np.flatnonzero(lengths == length)
+        picked = rows[offsets[alike] + np.arange(length)[:, None]]
         together = max(1, _GATHERED_ROWS // length)
+        totals = np.zeros((len(alike), table.shape[1]), table.dtype)
         for first in range(0, len(alike), together):
-            runs = alike[first : first + together]
-            picked = rows[offsets[runs] + np.arange(length)[:, None]]
             for start in range(0, length, _GATHERED_ROWS):
-                sums[runs] += table.take(picked[start : start + _GATHERED_ROWS], axis=0).sum(axis=0)
+                part = picked[start : start + _GATHERED_ROWS, first : first + together]
+                gathered = buffer[: part.size].reshape(*part.shape, -1)
+                table.take(part, axis=0, out=gathered, mode="clip")
+                totals[first : first + together] += gathered.sum(axis=0)
+        sums[alike] = totals
     return sums
