@@ -2,7 +2,6 @@
 
 import random
 
-import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -18,7 +17,7 @@ from tests.llm.builders import (
 )
 from tillworks.llm.edit_distance import are_similar, edit_distance
 from tillworks.llm.line_dedup import LineMatching, drop_repeated_lines, normalized_lines
-from tillworks.llm.words import hashed_trigrams
+from tillworks.llm.words import hashed_grams
 
 
 def plain_distance(first: str, second: str) -> int:
@@ -39,6 +38,12 @@ def texts_after(spark, texts, matching=LineMatching()) -> list[str]:
     return [text for _, text in sorted(rows_of(result.select("doc_id", "text")))]
 
 
+def share_removed(spark, originals: list[str], copies: list[str]) -> float:
+    after = texts_after(spark, originals + copies)
+    assert after[: len(originals)] == originals
+    return after.count("") / len(copies)
+
+
 @settings(max_examples=500, deadline=None, database=None, derandomize=True)
 @given(st.text("abé ", max_size=30), st.text("abé ", max_size=30), st.integers(0, 10))
 def test_the_shortcuts_agree_with_the_textbook_distance(first, second, tenths):
@@ -106,27 +111,47 @@ def test_nearly_all_that_a_full_comparison_removes_goes_and_nothing_else(strict_
     assert len(removed) >= 0.97 * len(repeats)
 
 
-def test_short_lines_with_a_typo_are_found_by_their_trigrams(spark):
+def test_short_lines_with_a_typo_are_found(spark):
     originals = [line(seed, 8) for seed in range(300)]
+    # The typos are made up for the test.
     mistyped = [f"{it[:20]}q{it[21:]}" for it in originals]
+    assert share_removed(spark, originals, mistyped) >= 0.99
+
+
+def test_lines_reworded_down_to_the_threshold_are_found(spark):
+    draw = random.Random(0)
+    originals = [line(seed, draw.randint(20, 100)).lower().rstrip(".") for seed in range(150)]
+
+    # The rewording is made up for the test.
+    def reworded(original: str) -> str:
+        similarity, copy, words = draw.uniform(0.85, 0.92), original, len(original.split())
+        for place in draw.sample(range(words), words):
+            further = with_word(copy, place, draw.choice(draw.choice(originals).split()))
+            copy = further if are_similar(original, further, similarity) else copy
+        return copy
+
+    lines = originals + list(map(reworded, originals))
+    groups = least_reachable(range(len(lines)), lambda a, b: are_similar(lines[a], lines[b], 0.85))
+    repeats = {number for number, first in groups.items() if number != first}
+    removed = {number for number, text in enumerate(texts_after(spark, lines)) if not text}
+    assert len(repeats) == len(originals)
+    assert removed == repeats
 
-    def removed(matching: LineMatching) -> set[int]:
-        after = texts_after(spark, originals + mistyped, matching)
-        assert after[: len(originals)] == originals
-        return {number for number, text in enumerate(after) if not text}
 
-    by_words, by_both = removed(LineMatching(short_bytes=0)), removed(LineMatching())
-    assert by_words < by_both
-    assert len(by_both) >= 0.75 * len(mistyped)
+def test_a_line_is_found_in_a_longer_one_at_any_length(spark):
+    lengths = [int(20 * 1.1**step) for step in range(68)]
+    originals = [line(seed, size).replace(" ", "")[:size] for seed, size in enumerate(lengths)]
+    extended = [it + "x" * (len(it) // 6) for it in originals]
+    assert share_removed(spark, originals, extended) == 1
 
 
 @settings(deadline=None, database=None, derandomize=True)
-@given(st.lists(st.binary(max_size=6), max_size=6))
-def test_trigrams_do_not_reach_into_the_text_before(texts):
-    def slots(*some: bytes) -> list[int]:
-        return hashed_trigrams(pa.array(some, pa.binary()), 8192)[0].tolist()
+@given(st.lists(st.text(max_size=6), max_size=6), st.integers(3, 8))
+def test_grams_do_not_reach_into_other_lines(lines, size):
+    def hashes(*some: str) -> list[int]:
+        return hashed_grams(list(some), size)[0].tolist()
 
-    assert slots(*texts) == [slot for text in texts for slot in slots(text)]
+    assert hashes(*lines) == [it for one in lines for it in hashes(one)]
 
 
 def test_odd_rows_have_defined_results(spark):

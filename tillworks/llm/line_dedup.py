@@ -1,10 +1,10 @@
 """Removing lines that repeat across a corpus, exactly or nearly.
 
 1. Lines are normalised, and equal ones are merged into their first occurrence.
-2. Each distinct line gets a SimHash of its words. In a short line, one changed character spoils too
-   great a share of the words, so it also gets a SimHash of its trigrams.
-3. A fingerprint is cut into eight blocks. Lines that share a block and are close in that
-   fingerprint become candidates. Two that differ in under eight bits always share one.
+2. Each distinct line gets a sketch, from the MinHashes of its character n-grams: a fingerprint of
+   two bits from each, and a key for each band of three. Longer lines have longer n-grams.
+3. Lines that share a key, and are close in length and fingerprint, become candidates. Of pairs with
+   half of all their n-grams in common, 99.8% share a key; with a third in common, 84%.
 4. Only the candidates' texts are fetched, and their edit similarity decides on a link.
 5. Each connected group keeps its first occurrence, and the documents are put together again.
 """
@@ -13,9 +13,11 @@ import re
 import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,23 +29,28 @@ from tillworks.llm.batches import (
     flat_bytes,
     offsets_of,
     positions_within,
-    share,
     slices,
 )
 from tillworks.llm.columns import identity, let, spare_name, whole_text, with_fields
 from tillworks.llm.edit_distance import are_similar
 from tillworks.llm.linking import close_forest, forest_links
-from tillworks.llm.words import hashed_trigrams, hashed_words, sum_rows
+from tillworks.llm.words import hashed_grams
 from tillworks.session import using_defaults
 from tillworks.sources.scratch import materialize, materialize_measured, release
 
-BLOCKS = 8
-
-_SLOTS = 1 << 13
+_FINGERPRINT_BYTES = 32
+_FINGERPRINT_HASHES = 4 * _FINGERPRINT_BYTES
+_KEY_BYTES = 4
+_HASHES_PER_BAND = 3
+# So many bands are shuffled at a time, which bounds the disk in use.
+_BANDS_PER_PASS = 8
+# N-grams grow by a character at each of these line lengths, so that unrelated lines share few.
+_SHORTEST_GRAM = 3
+_GRAM_STEPS = (24, 72, 240, 1024, 4096)
+# So many bytes are hashed at a time, which keeps their n-grams in the processor's cache.
+_HASHED_BYTES = 1 << 16
 _BYTES_PER_WEIGHT = 1024
 _TEXT_ROW_WEIGHT = 8
-# In a cluster of more lines than this, verifying a link twice is cheaper than visiting every pair.
-_CROWD = 64
 _ASCII_SYMBOLS_TO_SPACES = bytes(
     byte if byte > 127 or chr(byte).isalnum() or chr(byte) == "\n" else ord(" ")
     for byte in range(256)
@@ -60,28 +67,32 @@ _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 class LineMatching:
     """When two lines count as the same.
 
-    `min_similarity` is 1 - edit distance / greater length, of the normalised lines. A block has
-    `block_bytes` bytes: each one more makes chance meetings 256 times rarer, and finds fewer of the
-    barely similar pairs. Candidates differ in at most `max_bit_share` of their bits. A normalised
-    line of up to `short_bytes` is also matched by its trigrams. `tile_rows` bounds the lines that a
-    task holds at once, and does not change the result.
+    `min_similarity` is 1 - edit distance / greater length, of the normalised lines. Each of the
+    `bands` is an independent chance for a pair to meet. The fingerprints of candidates differ in at
+    most `max_bit_share` of their bits; by default, as those of lines with a quarter of their
+    n-grams in common do. Edits spread over nearly every word can leave fewer than that, so such a
+    pair may be missed. `tile_rows` bounds the lines that a task holds at once, and does not change
+    the result.
     """
 
     min_similarity: float = 0.85
-    block_bytes: int = 3
-    max_bit_share: float = 0.2
-    short_bytes: int = 128
+    bands: int = 48
+    max_bit_share: float = 0.375
     tile_rows: int = 16384
 
     @property
-    def bits(self) -> int:
-        """The length of a fingerprint."""
-        return 8 * self.block_bytes * BLOCKS
+    def sketch_bytes(self) -> int:
+        """The length of a sketch: a fingerprint, then the key of each band."""
+        return _FINGERPRINT_BYTES + self.bands * _KEY_BYTES
 
     @property
     def max_distance(self) -> int:
         """The most bits in which candidates differ."""
-        return int(self.bits * self.max_bit_share)
+        return int(8 * _FINGERPRINT_BYTES * self.max_bit_share)
+
+    def shortest_match(self, lengths: np.ndarray) -> np.ndarray:
+        """For lines of these lengths, the least length that a similar line can have."""
+        return lengths - ((1 - self.min_similarity) * lengths + 1e-9).astype(np.int64)
 
 
 def _folded(text: str) -> bytes:
@@ -102,43 +113,46 @@ def normalized_lines(*texts: str) -> list[bytes]:
     return [line.strip() for line in data[stays].tobytes().split(b"\n")]
 
 
-def feature_votes(bits: int) -> np.ndarray:
-    """The signed vote of each hashed word or trigram on each bit of a fingerprint.
-
-    A line has few words. With votes of equal size, one changed word in 40 flips 7% of the bits.
-    With heavy-tailed sizes it flips under 3%, while unrelated lines stay as far apart (sign stable
-    projections: Li, Samorodnitsky and Hopcroft, 2013).
+def _sketches(lines: pa.Array, gram: int, bands: int) -> np.ndarray:
+    """The sketch of each line's set of n-grams of one size, as a row of bytes."""
+    banded = bands * _HASHES_PER_BAND
+    count = max(banded, _FINGERPRINT_HASHES)
+    factors, mixers = np.random.RandomState(0).randint(1 << 32, size=(2, count), dtype="u4") | 1
+    least = np.empty((count, len(lines)), np.uint32)
+    for part in slices(lines, _HASHED_BYTES):
+        grams, offsets = hashed_grams(as_strings(lines[part]), gram)
+        permuted = np.empty_like(grams)
+        for factor, row in zip(factors, least[:, part]):
+            np.minimum.reduceat(np.multiply(grams, factor, out=permuted), offsets[:-1], out=row)
+    mixed = (least ^ least >> 15) * mixers[:, None]
+    voters = mixed[:_FINGERPRINT_HASHES]
+    prints = np.packbits(np.vstack([voters >> 31, voters >> 30 & 1]).astype(bool), axis=0)
+    keys = np.bitwise_xor.reduce(mixed[:banded].reshape(bands, _HASHES_PER_BAND, -1), axis=1)
+    return np.hstack([prints.T, np.ascontiguousarray(keys.T).view(np.uint8)])
+
+
+def line_sketches(lines: pa.Array, matching: LineMatching) -> pa.Array:
+    """Each normalised line's sketches, end to end; an empty line has none.
+
+    A line is sketched with its own size of n-gram, and with that of any shorter line that it could
+    match. So a similar pair always has a size in common.
     """
-    return (np.random.RandomState(0).standard_cauchy((_SLOTS, bits)) ** 3).astype(np.float32)
-
-
-def _simhashes(slots: np.ndarray, offsets: np.ndarray, votes: np.ndarray) -> np.ndarray:
-    """The SimHash of the set of `slots` between each two offsets, as a row of bytes."""
-    bounds = np.arange(len(offsets)) * _SLOTS
-    features = np.sort(np.repeat(bounds[:-1], np.diff(offsets)) + slots)
-    features = features.compress(np.diff(features, prepend=-1) > 0)
-    totals = sum_rows(votes, features & _SLOTS - 1, np.searchsorted(features, bounds))
-    return np.packbits(totals > 0, axis=1)
-
-
-def line_fingerprints(lines: list[bytes], votes: np.ndarray, short_bytes: int) -> pa.Array:
-    """Each normalised line's SimHash of words, followed by that of trigrams if it is short."""
-    texts = pa.array(lines, pa.large_binary())
-    is_short = np.diff(flat_bytes(texts)[1]) <= short_bytes
-    starts, size = offsets_of(1 + is_short), votes.shape[1] // 8
-    prints = np.empty((starts[-1], size), np.uint8)
-    prints[starts[:-1]] = _simhashes(*hashed_words(texts, _SLOTS), votes)
-    trigrams = hashed_trigrams(texts.filter(is_short), _SLOTS)
-    prints[starts[:-1][is_short] + 1] = _simhashes(*trigrams, votes)
-    return byte_strings(prints, starts * size).cast(pa.binary())
+    lengths = pc.utf8_length(lines).to_numpy()
+    lowest = np.searchsorted(_GRAM_STEPS, matching.shortest_match(lengths), side="right")
+    counts = (np.searchsorted(_GRAM_STEPS, lengths, side="right") - lowest + 1) * (lengths > 0)
+    owners = np.repeat(np.arange(len(lines)), counts)
+    grams = _SHORTEST_GRAM + lowest[owners] + positions_within(counts)
+    sketches = np.empty((len(owners), matching.sketch_bytes), np.uint8)
+    for gram in np.unique(grams).tolist():
+        sketches[grams == gram] = _sketches(lines.take(owners[grams == gram]), gram, matching.bands)
+    return byte_strings(sketches.ravel(), offsets_of(counts) * sketches.shape[1]).cast(pa.binary())
 
 
 def _distinct_lines(docs: DataFrame, matching: LineMatching) -> DataFrame:
-    """A `node` id, the `fingerprints` and the `first` occurrence of each distinct normalised line.
+    """A `node` id, the `length`, `sketches` and `first` place of each distinct normalised line.
 
-    Each line without words counts as distinct, and has no fingerprints.
+    Each line without words counts as distinct, and has no sketches.
     """
-    votes = share(docs.sparkSession, feature_votes(matching.bits))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (whole[part] for whole in batches for part in slices(whole["text"])):
@@ -146,71 +160,102 @@ def _distinct_lines(docs: DataFrame, matching: LineMatching) -> DataFrame:
             counts = np.array([text.count("\n") + 1 for text in texts])
             lines = normalized_lines(*texts)
             digests = [xxhash.xxh3_128_digest(line) if line else None for line in lines]
+            lines = pa.array(lines, pa.large_string())
             yield pa.record_batch(
                 {
                     "doc": np.repeat(batch["doc"].to_numpy(), counts),
                     "text_hash": np.repeat(batch["text_hash"].to_numpy(), counts),
                     "line_no": positions_within(counts).astype(np.int32),
                     "digest": pa.array(digests, pa.binary()),
-                    "fingerprints": line_fingerprints(lines, votes.value, matching.short_bytes),
+                    "length": pc.utf8_length(lines).cast(pa.int32()),
+                    "sketches": line_sketches(lines, matching),
                 }
             )
 
     lines = docs.select(*identity(), whole_text().alias("text")).mapInArrow(
-        describe, "doc long, text_hash long, line_no int, digest binary, fingerprints binary"
+        describe,
+        "doc long, text_hash long, line_no int, digest binary, length int, sketches binary",
     )
     place = F.struct("doc", "text_hash", "line_no")
     distinct = lines.groupBy(
         F.coalesce("digest", place.cast("string").cast("binary")),
-        F.when(F.isnotnull("digest"), F.col("fingerprints")).alias("fingerprints"),
+        "length",
+        "sketches",
     ).agg(F.min(place).alias("first"))
-    return distinct.select(F.monotonically_increasing_id().alias("node"), "fingerprints", "first")
+    node = F.monotonically_increasing_id().alias("node")
+    return distinct.select(node, "length", "sketches", "first")
 
 
-def _fingerprint_of_block(matching: LineMatching) -> Column:
-    """The `fingerprint` that `block` lies in. Blocks are numbered through all `fingerprints`."""
-    size = matching.bits // 8
-    start = F.expr(f"int(block div {BLOCKS})") * size
-    return F.substring("fingerprints", 1 + start, size).alias("fingerprint")
+def _from_sketch(number: Column, start: Column | int, size: int, matching: LineMatching) -> Column:
+    """Some bytes of the sketch with this number among a line's `sketches`."""
+    return F.substring("sketches", 1 + number * matching.sketch_bytes + start, size)
 
 
-def _fingerprints(tile: pa.Table) -> np.ndarray:
-    data, _ = flat_bytes(tile["fingerprint"].combine_chunks())
-    return data.reshape(tile.num_rows, -1)
+def _sketch_numbers(matching: LineMatching) -> Column:
+    count = (F.length("sketches") / matching.sketch_bytes).cast("int")
+    return F.when(count > 0, F.sequence(F.lit(0), count - 1))
 
 
-def _candidates(lines: DataFrame, matching: LineMatching) -> DataFrame:
-    """Each `node` with the `cluster`s it is in: sets of lines with a shared `block` and close bits.
+def _without_keys(lines: DataFrame, matching: LineMatching) -> DataFrame:
+    """The lines with only the `fingerprints` of their sketches, which take far less room."""
+    prints = F.transform(
+        _sketch_numbers(matching), lambda it: _from_sketch(it, 0, _FINGERPRINT_BYTES, matching)
+    )
+    return lines.select("node", prints.alias("fingerprints"), "first")
 
-    A cluster is named after its members, so one that shows up under several blocks of a fingerprint
-    counts once.
-    """
-    width = matching.block_bytes
-    last_block = (F.length("fingerprints") / width).cast("int") - 1
-    keyed = lines.withColumn("block", F.explode(F.sequence(F.lit(0), last_block)))
-    keyed = keyed.select("node", _fingerprint_of_block(matching), "block")
-    start = F.col("block") % BLOCKS * width
-    bucket = F.xxhash64("block", F.substring("fingerprint", 1 + start, width))
+
+def _byte_rows(values: pa.ChunkedArray) -> np.ndarray:
+    data, _ = flat_bytes(values.combine_chunks())
+    return data.reshape(len(values), -1)
+
+
+def _clusters(lines: DataFrame, bands: range, matching: LineMatching) -> DataFrame:
+    """Each `node` with the `cluster`s it is in: close lines that share the key of a band."""
+    keyed = lines.withColumn("sketch_no", F.explode(_sketch_numbers(matching)))
+    number, start = F.col("sketch_no"), _FINGERPRINT_BYTES + F.col("band") * _KEY_BYTES
+    keyed = keyed.withColumn("band", F.explode(F.lit(list(bands)))).select(
+        "node",
+        "length",
+        "sketch_no",
+        F.hash(_from_sketch(number, start, _KEY_BYTES, matching)).alias("key"),
+        _from_sketch(number, 0, _FINGERPRINT_BYTES, matching).alias("fingerprint"),
+    )
 
     def cluster(tile: pa.Table) -> pa.Table:
-        nodes, blocks = tile["node"].to_numpy(), tile["block"].to_numpy()
-        prints = _fingerprints(tile)
-        own_bytes = prints.reshape(-1, BLOCKS, width)[np.arange(len(nodes)), blocks % BLOCKS]
-        buckets = own_bytes @ 256 ** np.arange(1, width + 1) + blocks
-        roots = close_forest(buckets, prints.view(np.uint64), matching.max_distance)
+        nodes, lengths = tile["node"].to_numpy(), tile["length"].to_numpy()
+        shortest = matching.shortest_match(lengths)
+
+        def lengths_fit(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+            return (shortest[left] <= lengths[right]) & (shortest[right] <= lengths[left])
+
+        prints = _byte_rows(tile["fingerprint"]).view(np.uint64)
+        roots = close_forest(tile["key"].to_numpy(), prints, matching.max_distance, lengths_fit)
         rows = np.flatnonzero(np.bincount(roots)[roots] > 1)
         rows = rows[np.lexsort((nodes[rows], roots[rows]))]
-        nodes = nodes[rows]
+        nodes, numbers = nodes[rows], tile["sketch_no"].to_numpy()[rows]
         _, starts, sizes = np.unique(roots[rows], return_index=True, return_counts=True)
-        named = np.column_stack([nodes, blocks[rows] // BLOCKS])
-        names = [xxhash.xxh3_64_intdigest(named[at : at + size]) for at, size in zip(starts, sizes)]
-        names = np.repeat(np.array(names, np.uint64).view(np.int64), sizes)
-        return pa.table({"node": nodes, "cluster": names, "block": blocks[rows]})
+        names = nodes[starts] * (len(_GRAM_STEPS) + 1) + numbers[starts]
+        return pa.table({"node": nodes, "sketch_no": numbers, "cluster": np.repeat(names, sizes)})
 
-    pool = linking.pooled(bucket, lines.count() * BLOCKS, matching.tile_rows)
-    schema = "node long, cluster long, block int"
-    members = linking.compare_in_tiles(keyed, pool, cluster, schema, matching.tile_rows)
-    return members.groupBy("node", "cluster").agg(F.min("block").alias("block"))
+    pool = linking.pooled(F.col("key"), lines.count() * len(bands), matching.tile_rows)
+    schema = "node long, sketch_no int, cluster long"
+    return linking.compare_in_tiles(keyed, pool, cluster, schema, matching.tile_rows)
+
+
+def _candidates(lines: DataFrame, matching: LineMatching) -> DataFrame:
+    """The stored `_clusters` of all bands.
+
+    A cluster is named after its least member. So those that the same near copies form under many
+    bands mostly merge, and their texts are fetched only a few times.
+    """
+    bands = range(matching.bands)
+    passes = [
+        materialize(_clusters(lines, bands[first : first + _BANDS_PER_PASS], matching))
+        for first in bands[::_BANDS_PER_PASS]
+    ]
+    candidates = materialize(reduce(DataFrame.unionByName, passes).distinct())
+    release(*passes)
+    return candidates
 
 
 def _texts_of(lines: DataFrame, docs: DataFrame) -> DataFrame:
@@ -233,23 +278,17 @@ def _verified_links(
 
     def verify(tile: pa.Table) -> pa.Table:
         lines = [line.decode() for line in normalized_lines(*as_strings(tile["line"]))]
-        prints, own_blocks = _fingerprints(tile), tile["block"].to_numpy() % BLOCKS
-        _, clusters, sizes = np.unique(tile["cluster"], return_inverse=True, return_counts=True)
-        in_crowd = sizes[clusters] > _CROWD
+        prints = _byte_rows(tile["fingerprint"]).view(np.uint64)
 
         def confirm(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-            # Outside crowds, a pair that meets under several blocks is verified under the first.
-            shared = (prints[left] == prints[right]).reshape(len(left), BLOCKS, -1).all(axis=2)
-            linked = in_crowd[left] | (shared.argmax(axis=1) == own_blocks[left])
-            for at in np.flatnonzero(linked):
-                linked[at] = are_similar(lines[left[at]], lines[right[at]], matching.min_similarity)
-            return linked
-
-        roots = close_forest(clusters, prints.view(np.uint64), matching.max_distance, confirm)
+            pairs = ((lines[one], lines[other]) for one, other in zip(left, right))
+            return np.array([are_similar(*pair, matching.min_similarity) for pair in pairs])
+
+        roots = close_forest(tile["cluster"].to_numpy(), prints, matching.max_distance, confirm)
         return forest_links(tile["node"].to_numpy(), roots)
 
-    rows = candidates.join(texts, "node").select(
-        *candidates.columns, _fingerprint_of_block(matching), "line", "weight"
+    rows = candidates.join(texts, "node").selectExpr(
+        "node", "cluster", "fingerprints[sketch_no] AS fingerprint", "line", "weight"
     )
     limit = matching.tile_rows
     pool = linking.pooled(F.col("cluster"), int(candidates.count() * mean_weight), limit)
@@ -258,9 +297,11 @@ def _verified_links(
 
 def _kept_lines(docs: DataFrame, matching: LineMatching) -> DataFrame:
     """For each `doc` and `text_hash`, the ascending numbers of the lines that stay, `kept`."""
-    lines = materialize(_distinct_lines(docs, matching))
+    sketched = materialize(_distinct_lines(docs, matching))
     with using_defaults(docs.sparkSession, linking.UNMEASURED_TILES):
-        candidates = materialize(_candidates(lines, matching))
+        candidates = _candidates(sketched, matching)
+    lines = materialize(_without_keys(sketched, matching))
+    release(sketched)
     weight = _TEXT_ROW_WEIGHT + F.floor(F.octet_length("line") / _BYTES_PER_WEIGHT)
     texts, seen = materialize_measured(
         _texts_of(lines.join(candidates, "node", "left_semi"), docs).withColumn(

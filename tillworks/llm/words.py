@@ -1,9 +1,9 @@
-"""Hashed words and trigrams of many texts at once, and sums of the table rows they stand for."""
+"""Hashed words and n-grams of many texts at once, and sums of the table rows they stand for."""
 
 import numpy as np
 import pyarrow as pa
 
-from tillworks.llm.batches import flat_bytes
+from tillworks.llm.batches import flat_bytes, offsets_of
 
 _SPACE, _LETTER, _SYMBOL = range(3)
 _KINDS = bytes(
@@ -11,8 +11,8 @@ _KINDS = bytes(
     for byte in range(256)
 )
 _PAIR_HASHES = np.random.RandomState(0).randint(1 << 32, size=1 << 16, dtype=np.uint32)
-# 2 ** 32 over the golden ratio, the multiplier of Fibonacci hashing.
-_GOLDEN = np.uint32(0x9E3779B9)
+# 2 ** 64 over the golden ratio, the multiplier of Fibonacci hashing.
+_GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 # So many table rows are gathered at a time, which keeps them in the processor's cache.
 _GATHERED_ROWS = 1024
 
@@ -41,15 +41,19 @@ def hashed_words(texts: pa.Array, slots: int) -> tuple[np.ndarray, np.ndarray]:
     return (hashes % slots).astype(np.int64), np.searchsorted(starts, offsets)
 
 
-def hashed_trigrams(texts: pa.Array, slots: int) -> tuple[np.ndarray, np.ndarray]:
-    """Like `hashed_words`, for every byte together with the two before it in its text."""
-    data, offsets = flat_bytes(texts)
-    starts = offsets[offsets < len(data)]
-    grams = data.astype(np.uint32)
-    for _ in range(2):
-        grams[1:] = grams[:-1] << 8 | data[1:]
-        grams[starts] = data[starts]
-    return (grams * _GOLDEN).astype(np.int64) * slots >> 32, offsets
+def hashed_grams(lines: list[str], size: int) -> tuple[np.ndarray, np.ndarray]:
+    """A 32-bit hash of every run of `size` characters, and the offsets at which each line's start.
+
+    Lines are padded with line feeds, so a character at either end is in as many runs as any other.
+    """
+    padded = ("\n" * (size - 1)).join(["", *lines, ""])
+    characters = np.frombuffer(padded.encode("utf-32-le"), "<u4")
+    offsets = offsets_of(np.array([len(line) + size - 1 for line in lines], np.int64))
+    hashes = np.zeros(offsets[-1], np.uint64)
+    for start in range(size):
+        hashes ^= characters[start : start + len(hashes)]
+        hashes *= _GOLDEN
+    return (hashes >> 32).astype(np.uint32), offsets
 
 
 def sum_rows(table: np.ndarray, rows: np.ndarray, offsets: np.ndarray) -> np.ndarray:
