@@ -138,6 +138,23 @@ def test_lines_reworded_down_to_the_threshold_are_found(spark):
     assert removed == repeats
 
 
+@pytest.mark.parametrize("share", [0.1, 0.2])
+def test_long_lines_with_scattered_typos_are_found(spark, share):
+    draw = random.Random(0)
+    originals = [line(seed, draw.choice([40, 60, 100, 400, 1500])) for seed in range(200)]
+
+    # The typos are made up for the test.
+    def mistyped(original: str) -> str:
+        words = original.split()
+        for place in draw.sample(range(len(words)), round(share * len(words))):
+            at = draw.randrange(len(words[place]))
+            words[place] = f"{words[place][:at]}q{words[place][at + 1 :]}"
+        return " ".join(words)
+
+    assert min(map(len, originals)) > 128
+    assert share_removed(spark, originals, list(map(mistyped, originals))) >= 0.99
+
+
 def test_a_line_is_found_in_a_longer_one_at_any_length(spark):
     lengths = [int(20 * 1.1**step) for step in range(68)]
     originals = [line(seed, size).replace(" ", "")[:size] for seed, size in enumerate(lengths)]
