@@ -52,10 +52,23 @@ def test_narrowed_probes_recall_the_pairs_of_long_vectors(spark):
     lone = draw.normal(size=(300, 384))
     vectors = np.vstack([lone, lone + draw.normal(scale=0.16, size=lone.shape)])
     rows = frame(spark, [(n, vector.tolist(), 0) for n, vector in enumerate(vectors)], EMBEDDINGS)
-    result = near_duplicate_vectors(rows, settings=IndexSettings(lists=30, sample_values=384 * 60))
+    settings = IndexSettings(lists=30, sample_values=384 * 60, probe_deviations=8)
+    result = near_duplicate_vectors(rows, settings=settings)
     assert_same_rows(result, [(n, 1, n % 300, n < 300) for n in range(600)])
 
 
+@pytest.mark.parametrize("width", [64, 768])
+def test_long_vectors_in_the_table_cost_no_link(spark, width):
+    # The vectors vary in only three directions, so their differences point across list borders.
+    draw = np.random.default_rng(3)
+    vectors = draw.normal(size=(400, 3)) @ draw.normal(size=(3, width))
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    links = (units @ units.T >= 0.98).sum(axis=1) - 1
+    rows = [(n, vector, 0) for n, vector in enumerate([*vectors.tolist(), [1.0] * 768])]
+    result = near_duplicate_vectors(frame(spark, rows, EMBEDDINGS.replace("float", "double")))
+    assert_same_rows(result.select("vec_id", "n_links"), enumerate([*links.tolist(), 0]))
+
+
 def test_table_distances_are_within_the_error_and_rule_out_most_pairs():
     vectors = np.random.default_rng(1).normal(size=(1500, 30))
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)

@@ -6,9 +6,8 @@
 3. Table lookups give its distance to each code there. Allowing for the code's known error, that
    rules out all but a shortlist, whose cosines are then computed exactly.
 
-Neither step can lose a pair, so the fit affects only the speed; `IndexSettings` tells how step 2 is
-narrowed for long vectors. Links are counted and reduced to a forest inside each tile, and pairs are
-never listed.
+Neither step can lose a pair, so the fit affects only the speed. Links are counted and reduced to a
+forest inside each tile, and pairs are never listed.
 """
 
 import math
@@ -46,15 +45,16 @@ class IndexSettings:
     most one for 16 sampled vectors. A task holds up to `tile_rows` vectors. None of these changes
     the result, as long as the search is exact.
 
-    In many dimensions, little of the difference between two vectors points across any one border,
-    and nearly every list would be probed for nothing. So probes cover `probe_deviations` standard
-    deviations of that part. This is exact up to their square, by default 64 dimensions.
+    By default it is exact at any width, though long vectors may then probe nearly every list. A
+    finite `probe_deviations` gives up pairs for speed: probes cover only so many standard
+    deviations of the part of a random difference that points across a border. That is exact only
+    while the table's longest vector has at most their square of dimensions.
     """
 
     sample_values: int = 1 << 22
     lists: int | None = None
     tile_rows: int = 4096
-    probe_deviations: float = 8.0
+    probe_deviations: float = math.inf
 
 
 def _unit_vectors(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
