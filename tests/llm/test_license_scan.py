@@ -1,7 +1,10 @@
 """Licences are recognised from their sentences, in order."""
 
+from pyspark.sql import functions as F
+
 from tests.comparison import assert_same_rows, rows_of
 from tests.llm.builders import ODD_TEXTS, documents, prose, with_columns_named
+from tillworks.llm import license_scan
 from tillworks.llm.license_scan import scan_licenses
 
 # The notices follow the public licence texts. Their holders are made up for the test.
@@ -47,6 +50,12 @@ CASES = {
     "Licensed under CC BY-NC 4.0.": (["CC-BY-NC-4.0"], "non-commercial"),
     "Creative Commons Attribution-ShareAlike 3.0 Unported": (["CC-BY-SA-3.0"], "copyleft"),
     "Photo under a CC BY-ND license": (["CC-BY-ND"], "no-derivatives"),
+    "Available under MPL 2.0.": (["MPL-2.0"], "copyleft"),
+    "EPL v2.0": (["EPL-2.0"], "copyleft"),
+    "CC\nBY-NC 4.0": (["CC-BY-NC-4.0"], "non-commercial"),
+    "CC\N{NO-BREAK SPACE}BY-NC 4.0": (["CC-BY-NC-4.0"], "non-commercial"),
+    "Identifier: BSL-1.0": (["BSL-1.0"], "permissive"),
+    "Not provided by post, and never available by phone.": ([], "none"),
     "This work is dedicated to the public domain.": (["Public-Domain"], "public-domain"),
     "Licensed under the Example Friendly License.": (["Unknown"], "unknown"),
     "© 2021 Example Holder, all rights reserved": (["All-Rights-Reserved"], "proprietary"),
@@ -64,6 +73,13 @@ def test_notices_are_recognised_and_mere_mentions_are_not(spark):
     assert rows_of(result.select("licenses", "license_category")) == list(CASES.values())
 
 
+def test_the_cues_hide_no_known_sentence(spark, monkeypatch):
+    docs = documents(spark, CASES)
+    with_cues = scan_licenses(docs).orderBy("doc_id").collect()
+    monkeypatch.setattr(license_scan, "_has_any", lambda text, cues: F.lit(True))
+    assert with_cues == scan_licenses(docs).orderBy("doc_id").collect()
+
+
 def test_the_evidence_is_the_sequence_of_known_sentences(spark):
     found = scan_licenses(documents(spark, [f"{prose(0)}\n{HOLDER}{MIT}"])).first()
     names = ["COPYRIGHT", "RESERVED", "MIT-GRANT", "MIT-NOTICE", "AS-IS"]

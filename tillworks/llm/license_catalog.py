@@ -30,14 +30,11 @@ _COMMONS_KINDS = {
     "CC-BY": _BY,
 }
 
-# A sentence can concern licensing only in a text that has one of these, in lower case.
-KEYWORDS = (
-    "licen", "copyright", "©", "reserved", "commons", "domain", "redistribution", "permission",
-    "warrant", "gpl", "gfdl", "cc by", "cc-by", "cc0", "apache", "bsd", "mpl-", "epl-", "ed under",
-)
-# Every known sentence has one of these, which spares ordinary prose the many patterns.
+# Every known sentence has one of these once normalised, which spares other prose the many patterns.
 SENTENCE_CUES = (
-    *KEYWORDS, "under", "covered", "advertising", "software", "as is", "later", "newer", "pl ",
+    "licen", "copyright", "reserved", "commons", "domain", "redistribution", "permission", "gpl",
+    "gfdl", "cc by", "cc0", "apache", "bsd", "bsl", "under", "ed by", "available by", "advertising",
+    "software", "as is", "later", "newer", "pl ",
 )
 
 # Identifier and pattern of each known sentence. An earlier entry takes its words from later ones.

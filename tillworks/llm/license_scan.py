@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.llm.columns import let, whole_text, with_fields
-from tillworks.llm.license_catalog import CATEGORIES, KEYWORDS, RULES, SENTENCE_CUES, SENTENCES
+from tillworks.llm.license_catalog import CATEGORIES, RULES, SENTENCE_CUES, SENTENCES
 
 NO_LICENSE = "none"
 
@@ -94,6 +94,4 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
             ),
         )
 
-    lowered = F.lower(whole_text())
-    relevant = let(lowered, lambda text: F.when(_has_any(text, KEYWORDS), text).otherwise(""))
-    return with_fields(docs, let(_sentences(relevant), verdict))
+    return with_fields(docs, let(_sentences(F.lower(whole_text())), verdict))
