@@ -7,10 +7,11 @@ from concurrent.futures import ThreadPoolExecutor
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows, rows_of
 from tests.llm.builders import ODD_TEXTS, documents, prose, write_corpus
-from tillworks.llm import corpus, queries
+from tillworks.llm import corpus, packing, queries, sharding
 from tillworks.registry import equivalent_sql
 
 NATIVE = [queries.document_licenses, queries.shard_assignments, queries.quality_verdicts]
@@ -104,6 +105,26 @@ def test_token_digests(odd, tokenizer):
     )
 
 
+@pytest.mark.parametrize(
+    "query, module, step, payload, digest",
+    [
+        (queries.packed_pieces, packing, "place_pieces", "tokens", "ids_crc32"),
+        (queries.shard_assignments, sharding, "assign_shards", "text", "text_crc32"),
+    ],
+)
+def test_digests_tell_of_a_payload_lost_in_placing(
+    spark, odd_corpus, monkeypatch, query, module, step, payload, digest
+):
+    place = getattr(module, step)
+
+    def losing_payload(rows, *args, **options):
+        assert payload in rows.columns
+        return place(rows, *args, **options).withColumn(payload, F.substring(payload, 1, 0))
+
+    monkeypatch.setattr(module, step, losing_payload)
+    assert rows_of(query(spark, odd_corpus).select(digest)) == [(zlib.crc32(b""),)] * len(TEXTS)
+
+
 def test_spans_fingerprints_and_sizes_are_spelled_out(odd):
     spans = "assign:8:32,hex:8:32"
     assert max(rows_of(odd[queries.secret_findings])) == (11, 1, 0, 1, sha256(spans), spans, 0)

@@ -20,7 +20,6 @@ from tillworks.llm import (
     simhash,
 )
 from tillworks.llm.columns import whole_text
-from tillworks.sources.scratch import materialize
 
 VOCABULARY = "word_bpe_49k.json"
 END_OF_DOCUMENT_ID = 1
@@ -51,11 +50,11 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of a document lies in the training sequences, with its checksum."""
     docs = corpus.documents(spark, data_dir)
-    pieces = packing.cut_documents(docs, bpe.BytePairCodec.load(VOCABULARY), END_OF_DOCUMENT_ID)
-    digests = pieces.select(
-        "doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens"
+    pieces = packing.pack_documents(docs, bpe.BytePairCodec.load(VOCABULARY), END_OF_DOCUMENT_ID)
+    checksum = F.crc32("tokens").alias("ids_crc32")
+    return pieces.select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
     )
-    return packing.place_pieces(digests, packing.group_count(docs), is_hot=packing.has_hot_id(docs))
 
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,17 +111,12 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shard_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard and slot, along a curve through language, source and size."""
-    described = corpus.documents(spark, data_dir).select(
-        "doc_id",
-        "lang",
-        "source",
-        (F.octet_length(whole_text()).cast("long") + 1).alias("size"),
-        F.crc32(whole_text()).alias("text_crc32"),
-    )
-    return sharding.assign_shards(materialize(described), ["lang", "source", "size"]).select(
+    size = F.octet_length(whole_text()).cast("long") + 1
+    docs = corpus.documents(spark, data_dir).withColumn("size", size)
+    return sharding.assign_shards(docs, ["lang", "source", "size"]).select(
         "doc_id",
         "size",
-        "text_crc32",
+        F.crc32(whole_text()).alias("text_crc32"),
         F.lit("rows").alias("law"),
         "shard",
         "slot",
