@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.builders import frame
 from tests.comparison import rows_of
 from tests.llm.builders import least_reachable
+from tillworks.llm import linking
 from tillworks.llm.linking import LINK_SCHEMA, close_forest, compare_in_tiles, group_leaders
 
 
@@ -61,3 +62,16 @@ def test_groups_follow_chains_of_any_length(spark, links_per_task):
     linked = sorted({-node for link in links for node in link})
     expected = least_reachable(linked, lambda a, b: bool({(-a, -b), (-b, -a)} & links))
     assert dict(rows_of(leaders.select("rank", "leader"))) == expected
+
+
+def test_even_few_links_are_joined_across_tasks(spark, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    parts, join = [], linking.connected_components
+    monkeypatch.setattr(
+        linking, "connected_components", lambda it: parts.extend(it.inputFiles()) or join(it)
+    )
+    nodes = session.range(60).selectExpr("id AS node", "id AS rank")
+    leaders = group_leaders(nodes, nodes.selectExpr("node", "node div 2 AS root"), "rank")
+    assert dict(rows_of(leaders.select("node", "leader"))) == dict.fromkeys(range(60), 0)
+    assert len(parts) > 1

@@ -16,7 +16,7 @@ from tillworks.operators.components import connected_components
 from tillworks.operators.skew import lookup, shuffle_width
 from tillworks.sources.scratch import materialize, release
 
-# One task joins up to so many links in memory, which takes about 100 MB.
+# A task joins about so many links at a time in memory, which takes about 100 MB.
 LINKS_PER_TASK = 1_000_000
 LINK_SCHEMA = "node long, root long"
 # Tiles are bounded already. At this value Spark does not measure its Arrow batch after every row.
@@ -112,13 +112,23 @@ def forest_links(nodes: np.ndarray, roots: np.ndarray) -> pa.Table:
     return pa.table({"node": nodes[linked], "root": nodes[roots[linked]]})
 
 
-def _join_forests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    links = [np.stack([batch["node"], batch["root"]]) for batch in batches]
+def _forest(links: list[np.ndarray]) -> list[pa.RecordBatch]:
+    nodes, ends = np.unique(np.hstack(links).ravel(), return_inverse=True)
+    roots = np.arange(len(nodes))
+    unite(roots, *ends.reshape(2, -1))
+    return forest_links(nodes, roots).to_batches()
+
+
+def _join_forests(batches: Iterator[pa.RecordBatch], at_once: int) -> Iterator[pa.RecordBatch]:
+    links, held = [], 0
+    for batch in batches:
+        links.append(np.stack([batch["node"], batch["root"]]))
+        held += batch.num_rows
+        if held >= at_once:
+            yield from _forest(links)
+            links, held = [], 0
     if links:
-        nodes, ends = np.unique(np.hstack(links).ravel(), return_inverse=True)
-        roots = np.arange(len(nodes))
-        unite(roots, *ends.reshape(2, -1))
-        yield from forest_links(nodes, roots).to_batches()
+        yield from _forest(links)
 
 
 def group_leaders(
@@ -126,17 +136,17 @@ def group_leaders(
 ) -> DataFrame:
     """The linked rows of `nodes`, each with the least `rank` of its connected group as `leader`.
 
-    The links are counted first. Up to `links_per_task` are joined in one step, and more by passes
-    of distributed star contraction. The groups are the same either way.
+    Each task reduces its own links to forests, about `links_per_task` at a time, which does not
+    change the groups. Passes of distributed star contraction then join the forests.
     """
-    links = materialize(links.select("node", "root").where("node <> root").distinct())
-    if links.count() <= links_per_task:
-        stars = materialize(links.coalesce(1).mapInArrow(_join_forests, LINK_SCHEMA))
-    else:
-        stars = connected_components(links)
+    links = links.select("node", "root").where("node <> root").distinct()
+    forests = materialize(
+        links.mapInArrow(lambda batches: _join_forests(batches, links_per_task), LINK_SCHEMA)
+    )
+    stars = connected_components(forests)
     centres = stars.select(F.col("root").alias("node"), "root").distinct()
     members = materialize(nodes.join(stars.unionByName(centres), "node"))
     leaders = members.groupBy("root").agg(F.min(rank).alias("leader"))
     result = materialize(lookup(members, leaders, ["root"]).drop("root"))
-    release(links, stars, members)
+    release(forests, stars, members)
     return result
