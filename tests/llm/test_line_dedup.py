@@ -15,6 +15,7 @@ from tests.llm.builders import (
     with_columns_named,
     with_word,
 )
+from tillworks.llm import linking
 from tillworks.llm.edit_distance import are_similar, edit_distance
 from tillworks.llm.line_dedup import LineMatching, drop_repeated_lines, normalized_lines
 from tillworks.llm.words import hashed_grams
@@ -185,3 +186,16 @@ def test_odd_rows_have_defined_results(spark):
     assert_same_rows(
         result.where("_doc = '_doc'").select("doc_id", "text", "n_removed_lines"), expected
     )
+
+
+def test_band_keys_are_shuffled_many_to_a_row(spark, monkeypatch):
+    shuffled, compare = [], linking.compare_in_tiles
+
+    def counting(rows, *args, **options):
+        shuffled.append(rows.count())
+        return compare(rows, *args, **options)
+
+    monkeypatch.setattr(linking, "compare_in_tiles", counting)
+    originals = list(map(line, range(400)))
+    assert share_removed(spark, originals, [with_word(originals[0], 3, "other")]) == 1
+    assert sum(shuffled) < len(originals)
