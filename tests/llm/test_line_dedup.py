@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -16,7 +17,7 @@ from tests.llm.builders import (
     with_word,
 )
 from tillworks.llm import linking
-from tillworks.llm.edit_distance import are_similar, edit_distance
+from tillworks.llm.edit_distance import are_similar, edit_distance, similarity_screen
 from tillworks.llm.line_dedup import LineMatching, drop_repeated_lines, normalized_lines
 from tillworks.llm.words import hashed_grams
 
@@ -65,6 +66,37 @@ def test_a_limit_cuts_the_distance_short_only_above_it(seed):
     assert not are_similar(first, second, 1 - (distance - 1) / longest)
 
 
+@pytest.mark.parametrize("length", [3, 20, 55, 64, 70, 200, 600])
+def test_the_screen_passes_every_similar_pair(length):
+    draw = random.Random(length)
+    original = line(length, 200)[:length]
+    # The typos are made up for the test.
+    lines = [
+        "".join(draw.choices([it, "", "é", f"{it}日"], [30, 1, 1, 1])[0] for it in original[cut:])
+        for cut in [0, length // 8] * 15
+    ]
+    left, right = np.triu_indices(len(lines), 1)
+    similar = [are_similar(lines[a], lines[b], 0.85) for a, b in zip(left, right)]
+    assert any(similar) and similarity_screen(lines, 0.85)(left, right)[similar].all()
+
+
+def test_the_screen_stops_lines_that_only_share_a_phrase():
+    lines = [f"as is well known {line(seed, 8)}" for seed in range(300)]
+    assert similarity_screen(lines, 0.85)(*np.triu_indices(len(lines), 1)).mean() < 0.001
+
+
+@pytest.mark.parametrize("words", [12, 40, 100, 250])
+def test_the_screen_tells_related_long_lines_from_similar_ones(words):
+    draw, original = random.Random(words), line(0, words)
+    # The cuts and typos are made up for the test.
+    parts = [original[draw.randrange(words) : -1 - draw.randrange(words)] for _ in range(40)]
+    lines = ["".join(draw.choices([c, "", "x"], [60, 1, 1])[0] for c in it) for it in parts]
+    left, right = np.tile(np.triu_indices(len(lines), 1), 4)
+    similar = [are_similar(lines[a], lines[b], 0.85) for a, b in zip(left[:780], right[:780])]
+    assert any(similar) and not all(similar)
+    assert similarity_screen(lines, 0.85)(left, right).tolist() == similar * 4
+
+
 def test_normalising_drops_case_punctuation_and_spacing():
     lines = normalized_lines("  Héllo,\t“WORLD” 42!\r\n--\n日本。ｘ")
     assert [it.decode() for it in lines] == ["héllo world 42", "", "日 本 x"]

@@ -45,6 +45,28 @@ def test_a_forest_connects_what_comparing_all_pairs_does(seed):
     assert dict(enumerate(roots)) == least_reachable(range(90), are_linked)
 
 
+@pytest.mark.parametrize("max_distance", [2, 4, 6, 9])
+def test_large_buckets_are_linked_as_by_all_pairs_with_overlapping_spans(max_distance):
+    draw = np.random.RandomState(max_distance)
+    buckets, highs = draw.randint(2, size=2500), draw.randint(40, 60, size=2500)
+    prints, lows = draw.randint(1 << 12, size=(2500, 2), dtype=np.uint64), highs - 9
+
+    def screen(left, right):
+        return (left + right) % 3 > 0
+
+    def confirm(left, right):
+        assert screen(left, right).all()
+        return (left + right) % 4 > 0
+
+    roots = close_forest(buckets, prints, max_distance, confirm, screen, (lows, highs))
+    a, b = np.triu_indices(2500, 1)
+    close = np.bitwise_count(prints[a] ^ prints[b]).sum(axis=1) <= max_distance
+    met = close & (buckets[a] == buckets[b]) & (abs(highs[a] - highs[b]) <= 9) & screen(a, b)
+    expected = np.arange(2500)
+    linking.unite(expected, *np.array([a[met], b[met]])[:, confirm(a[met], b[met])])
+    assert len(set(zip(roots, expected))) == len(set(roots)) == len(set(expected))
+
+
 def test_a_connected_crowd_is_not_compared_again(monkeypatch):
     steps, count_bits = [], np.bitwise_count
     monkeypatch.setattr(np, "bitwise_count", lambda bits: steps.append(bits) or count_bits(bits))
