@@ -126,7 +126,7 @@ def test_digests_tell_of_a_payload_lost_in_placing(
 
 
 def test_spans_fingerprints_and_sizes_are_spelled_out(odd):
-    spans = "assign:8:32,hex:8:32"
+    spans = "assign:2:32,hex:8:32"
     assert max(rows_of(odd[queries.secret_findings])) == (11, 1, 0, 1, sha256(spans), spans, 0)
     assert sorted(rows_of(odd[queries.simhash_groups]))[2] == (2, "0" * 16, 0)
     encoded = [(text or "").encode() for text in TEXTS]

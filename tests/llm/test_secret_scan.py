@@ -25,19 +25,25 @@ def found_in(spark, texts) -> list[list[tuple]]:
 def test_patterns_match_from_their_least_length(spark):
     access, digest = "AKIA" + "A" * 16, "ab" * 12
     cases = {
-        "😀 PassWord = 'hunter2'": [("assign", "hunter2")],
-        '"apiKey":"abcdef"': [("assign", "abcdef")],
+        "😀 PassWord = 'hunter2'": [("assign", "PassWord = 'hunter2")],
+        '"apiKey":"abcdef"': [("assign", 'apiKey":"abcdef')],
         "token=short secret:\tabcdefgh": [],
-        "token=token=abc": [("assign", "token=abc")],
+        "token=token=abc": [("assign", "token=token=abc")],
         "secret:token : abcdefgh": [],
         "to\N{KELVIN SIGN}en=abcdefgh": [],
         f"x{access} {access[:-1]}": [("access", access)],
         f"g{digest}g {digest[:-1]} {digest.upper()}": [("hex", digest)],
-        f"passwd={digest}": [("assign", digest), ("hex", digest)],
+        f"passwd={digest}": [("assign", f"passwd={digest}"), ("hex", digest)],
     }
     assert found_in(spark, cases) == list(cases.values())
 
 
+def test_an_assignment_starts_at_its_keyword_and_only_its_value_is_redacted(spark):
+    docs = documents(spark, ["é my_token : 'abcdefgh' end"])
+    assert find_secrets(docs).first().secrets == [("assign", 5, 22, 14)]
+    assert redact_secrets(docs).first().text == "é my_token : '[REDACTED]' end"
+
+
 @pytest.mark.parametrize("encoding", ENCODINGS)
 def test_the_smallest_alphabet_is_inferred(encoding):
     assert infer_encoding(key(0, encoding, 500)) == encoding
