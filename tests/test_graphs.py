@@ -9,6 +9,7 @@ import pytest
 
 from tests.builders import at, dated_sales, frame, transaction
 from tests.comparison import assert_same_rows, rows_of
+from tillworks.operators import skew
 from tillworks.operators.baskets import Baskets
 from tillworks.operators.communities import find_communities
 from tillworks.operators.components import connected_components
@@ -203,3 +204,10 @@ def test_planted_communities_are_found_in_spite_of_hubs(spark):
         a * b for who, _, a in rows for _, what, b in rows if lefts[who] == rights[what]
     )
     assert found.modularity == pytest.approx(inside - by_chance / total**2)
+
+
+def test_communities_are_found_when_degrees_fit_a_broadcast_but_labels_do_not(spark, monkeypatch):
+    monkeypatch.setattr(skew, "fits_broadcast", lambda rows: "label" not in rows.columns)
+    rows = [(f"{club}{member}", club, 1) for club in "xy" for member in range(3)]
+    edges = frame(spark, rows, "who string, what string, weight bigint")
+    assert find_communities(edges, "who", "what").modularity == pytest.approx(0.5)

@@ -73,13 +73,15 @@ class _Graph:
         stored, seen = materialize_measured(edges, weight=F.sum("weight"))
         self.total = float(seen["weight"] or 1)
         self.left, self.right = sides = left, right
-        self.hubs = dict(zip(sides, HotKeys.together(stored, [left], [right]), strict=True))
+        self.hubs = self._hubs_of(stored)
         sums = (stored.groupBy(side).agg(F.sum("weight").alias("degree")) for side in sides)
         self.degrees = dict(zip(sides, materialize_all(*sums), strict=True))
         edges = stored
         for side, degrees in self.degrees.items():
             edges = self._attach(edges, degrees.toDF(side, f"{side}_degree"), side)
         self.edges = materialize(edges)
+        # Hubs are looked for at their first use, so they need a table that is still there then.
+        self.hubs = self._hubs_of(self.edges)
         release(stored)
 
     def offers(self, nodes: DataFrame, side: str) -> DataFrame:
@@ -134,5 +136,9 @@ class _Graph:
         release(pairs, volumes)
         return wishes
 
+    def _hubs_of(self, edges: DataFrame) -> dict[str, HotKeys]:
+        hubs = HotKeys.together(edges, [self.left], [self.right])
+        return dict(zip((self.left, self.right), hubs, strict=True))
+
     def _attach(self, edges: DataFrame, nodes: DataFrame, side: str) -> DataFrame:
         return lookup(edges, nodes, [side], hot=self.hubs[side])
