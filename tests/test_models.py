@@ -259,6 +259,41 @@ def test_recommendations_equal_those_of_casting_every_vote(spark, first_depth):
     assert expected <= set(found) and len(found) == 5 * len(histories)
 
 
+def bought_in_turn(spark, histories: dict[str, list[str]]):
+    rows = [
+        on_day(day, customer_id=who, product_id=product)
+        for who, bought in histories.items()
+        for day, product in enumerate(bought)
+    ]
+    return dated_sales(spark, rows)
+
+
+def test_ties_are_settled_without_casting_all_the_votes_of_a_best_seller(spark, monkeypatch):
+    histories = {f"A{n}": ["hit", f"P{n:03d}"] for n in range(10, 600)}
+    histories |= {f"B{n}": ["niche", f"P{n:03d}"] for n in range(20)} | {"both": ["niche", "hit"]}
+    searches, search = [], recommendations._search
+
+    def counting(owned, *args):
+        searches.append(not owned.where("customer_id = 'both'").isEmpty())
+        return search(owned, *args)
+
+    monkeypatch.setattr(recommendations, "_search", counting)
+    picks = recommendations.recommend(bought_in_turn(spark, histories), 5, 32)
+    expected = [("both", n + 1, f"P{n + 10:03d}") for n in range(5)]
+    assert sorted(rows_of(picks.where("customer_id = 'both'"))) == expected
+    assert sum(searches) == 1
+
+
+def test_customers_too_large_for_one_task_get_the_same_lists(spark, monkeypatch):
+    draw = random.Random(1)
+    products, popularity = zip(*((f"P{n:03d}", 1 / n) for n in range(1, 400)), strict=True)
+    histories = {f"C{n}": draw.choices(products, popularity, k=n % 25 + 1) for n in range(150)}
+    sales = bought_in_turn(spark, histories)
+    expected = sorted(rows_of(recommendations.recommend(sales)))
+    monkeypatch.setattr(recommendations, "_MOST_VOTES", 0)
+    assert sorted(rows_of(recommendations.recommend(sales, 5, 8))) == expected
+
+
 def test_popular_products_fill_short_lists_until_none_are_left(strict_spark):
     histories = {"all": "abcdefg", "most": "abcde", "ab": "ab", "a": "a", "loner": "z"}
     rows = [

@@ -4,11 +4,12 @@ import logging
 from collections.abc import Iterator
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.operators import running
+from tillworks.operators import running, votes
 from tillworks.operators.calendar import split_latest
+from tillworks.operators.catalog import Catalog
 from tillworks.operators.copies import repeat_rows
 from tillworks.operators.ranking import top_per_group
 from tillworks.operators.sequences import proximity
@@ -23,7 +24,8 @@ _PURCHASE = ["customer_id", "product_id"]
 _PICK = ("customer_id", "position", "product_id")
 _FULL_STRENGTH = 10**9
 _DEEPENING = 16
-_DEPTH_PER_SHORTLIST_PLACE = 32
+# The most votes of one customer that a single task adds up.
+_MOST_VOTES = 1 << 22
 
 
 def recommend(dated_sales: DataFrame, count: int = 5, first_depth: int = 256) -> DataFrame:
@@ -33,14 +35,18 @@ def recommend(dated_sales: DataFrame, count: int = 5, first_depth: int = 256) ->
     purchases around the first that it holds for. Each product a customer owns votes through all its
     rules. Where that yields too few products, the most widely bought ones fill the list.
 
-    A best-seller has many buyers and many rules, so not all votes can be cast. The search starts
-    with at most `first_depth` of a product's strongest rules, and goes deeper only for customers
+    A best-seller has many buyers and many rules, so not all its votes can be cast. The search
+    starts with at most `first_depth` of its strongest rules, and goes deeper only for customers
     whose list the weaker ones could still change. The result is that of casting every vote.
     """
+    catalog = Catalog.of(dated_sales)
+    purchases = catalog.purchases(dated_sales)
     owned, rules = materialize_all(
-        dated_sales.groupBy(_PURCHASE).agg(F.count("*").alias("times")), _rules(dated_sales)
+        purchases.groupBy(_PURCHASE).agg(F.count("*").alias("times")), _rules(purchases)
     )
-    picks = reduce(DataFrame.union, _proven_picks(owned, rules, count, first_depth))
+    release(purchases)
+    width = votes.number_width(catalog.size)
+    picks = reduce(DataFrame.union, _proven_picks(owned, rules, count, first_depth, width))
 
     short, found = materialize_measured(
         owned.selectExpr("customer_id", "0 AS picked")
@@ -50,9 +56,9 @@ def recommend(dated_sales: DataFrame, count: int = 5, first_depth: int = 256) ->
         .where(f"picked < {count}"),
         customers=F.count("*"),
     )
-    if not found["customers"]:
-        return picks
-    return picks.union(_fill_with_popular(short, owned, picks, count))
+    if found["customers"]:
+        picks = picks.union(materialize(_fill_with_popular(short, owned, picks, count)))
+    return catalog.named(picks, "product_id")
 
 
 def _rules(dated_sales: DataFrame) -> DataFrame:
@@ -60,75 +66,106 @@ def _rules(dated_sales: DataFrame) -> DataFrame:
 
     That is in whole billionths, so that a sum of votes does not depend on the order of adding.
     """
-    near = materialize(proximity(dated_sales))
-    surroundings = near.groupBy("product_id").agg(F.sum("weight").alias("all_weight"))
-    return lookup(near, surroundings, ["product_id"]).selectExpr(
-        "product_id", "other_id", f"ceil(weight / all_weight * {_FULL_STRENGTH}) AS strength"
+    share = "weight / sum(weight) OVER (PARTITION BY product_id)"
+    return proximity(dated_sales).selectExpr(
+        "product_id", "other_id", f"ceil({share} * {_FULL_STRENGTH}) AS strength"
     )
 
 
 def _proven_picks(
-    owned: DataFrame, rules: DataFrame, count: int, depth: int
+    owned: DataFrame, rules: DataFrame, count: int, depth: int, width: int
 ) -> Iterator[DataFrame]:
     """At ever greater depths, the lists of the customers for whom that depth is enough."""
     open_cases = owned
     while True:
-        ranked = _search(open_cases, rules, count, depth)
-        yield ranked.where("is_proven AND product_id IS NOT NULL").drop("is_proven")
-        if ranked.where("NOT is_proven").isEmpty():
+        picks, unproven = _search(open_cases, rules, count, depth, width)
+        yield picks
+        if unproven.isEmpty():
             return
-        unproven = open_cases.join(ranked.where("NOT is_proven"), "customer_id", "left_semi")
-        searched, open_cases = open_cases, materialize(unproven)
+        searched, consulted = open_cases, rules
+        open_cases = materialize(lookup(searched, unproven, ["customer_id"], "left_semi"))
+        products = materialize(open_cases.select("product_id").distinct())
+        rules = materialize(lookup(consulted, products, ["product_id"], "left_semi"))
+        release(unproven, products, consulted)
         if searched is not owned:
             release(searched)
         depth *= _DEEPENING
 
 
-def _search(owned: DataFrame, rules: DataFrame, count: int, depth: int) -> DataFrame:
-    """Each customer's best products among those that strong rules suggest, and if that is proven.
-
-    No weak rule of a product is stronger than its `slack`. So a product's merit is at most the sum
-    of a customer's slacks, plus what strong rules give it in `excess` of those. The products with
-    the most excess are scored by all rules, and the bound on the others becomes a `rival` merit.
-    """
-    is_strong = F.col("strength") >= _FULL_STRENGTH // depth
-    slack = F.zeroifnull(F.max(F.when(~is_strong, F.col("strength")))).alias("slack")
-    slacks, strong = materialize_all(rules.groupBy("product_id").agg(slack), rules.where(is_strong))
-    customers, products = HotKeys.together(owned, ["customer_id"], ["product_id"])
-    voters = lookup(owned, slacks, products.keys, hot=products)
-    excesses = lookup(voters, strong, products.keys, hot=products).selectExpr(
-        "customer_id", "other_id AS product_id", "(strength - slack) * times AS merit"
-    )
-    length = count + depth // _DEPTH_PER_SHORTLIST_PLACE
-    leading = materialize(_best_unowned(excesses, owned, length + 1))
-    rivals = (
-        voters.selectExpr("customer_id", "slack * times AS slack", "0 AS excess")
-        .union(leading.where(f"position > {length}").selectExpr("customer_id", "0", "merit"))
-        .groupBy("customer_id")
-        .agg(F.expr("IF(sum(slack) = 0, 0, sum(slack + excess)) AS rival"))
+def _slacks(rules: DataFrame, depth: int) -> DataFrame:
+    """For each product with far more than `depth` rules, the strength of the next one, `slack`."""
+    return (
+        rules.groupBy("product_id", "strength")
+        .count()
+        .selectExpr(
+            "*",
+            "sum(count) OVER (PARTITION BY product_id ORDER BY strength DESC) AS reached",
+            "sum(count) OVER (PARTITION BY product_id) AS rules",
+        )
+        .where(f"reached > {depth} AND rules > {depth * _DEEPENING}")
+        .groupBy("product_id")
+        .agg(F.max("strength").alias("slack"))
     )
 
-    shortlist = leading.where(f"position <= {length}")
-    shortlist = shortlist.selectExpr("customer_id", "product_id AS other_id")
-    ballots = lookup(owned, shortlist, customers.keys, hot=customers)
+
+def _search(
+    owned: DataFrame, rules: DataFrame, count: int, depth: int, width: int
+) -> list[DataFrame]:
+    """The lists that strong rules prove, and the customers who need a deeper search.
+
+    No weak rule of a product is stronger than its `slack`. So weak rules add at most the sum of a
+    customer's slacks to a merit, and are consulted only for products that close to the list.
+    """
+    slacks = materialize(_slacks(rules, depth))
+    marked = lookup(rules, slacks, ["product_id"], "left")
+    strong = votes.packed_rules(marked.where("strength > coalesce(slack, 0)"), width)
+    packed = materialize(strong.join(slacks, "product_id", "full"))
+    parts = _shortlists(owned, packed, count, _MOST_VOTES // (depth * _DEEPENING), width)
+    judged = reduce(DataFrame.union, parts)
+    shortlist = judged.where("other_id IS NOT NULL")
+
+    voters = materialize(lookup(owned, slacks, ["product_id"], "left_semi"))
+    unsettled = shortlist.where("slack > 0").select("customer_id", "other_id")
+    ballots = lookup(voters, unsettled, ["customer_id"])
+    weak_votes = lookup(ballots, marked.where("strength <= slack"), ["product_id", "other_id"])
     merits = (
-        lookup(ballots, rules, ["product_id", "other_id"])
-        .groupBy("customer_id", F.col("other_id").alias("product_id"))
-        .agg(F.expr("sum(strength * times) AS merit"))
+        shortlist.selectExpr("customer_id", "other_id AS product_id", "merit")
+        .union(weak_votes.selectExpr("customer_id", "other_id", "strength * times"))
+        .groupBy(_PURCHASE)
+        .agg(F.sum("merit").alias("merit"))
     )
     best = top_per_group(merits, ["customer_id"], [F.desc("merit"), "product_id"], count)
-    winners = F.count_if(F.col("merit") > F.col("rival")).over(Window.partitionBy("customer_id"))
-    is_proven = (F.col("rival") == 0) | (winners == count)
-    judged = rivals.join(best, "customer_id", "left").select(*_PICK, is_proven.alias("is_proven"))
-    ranked = materialize(judged)
-    release(slacks, strong, leading)
-    return ranked
+    unproven = judged.where("other_id IS NULL").select("customer_id")
+    results = materialize_all(best.select(*_PICK), unproven)
+    release(slacks, packed, voters, *parts)
+    return results
+
+
+def _shortlists(
+    owned: DataFrame, packed: DataFrame, count: int, most_owned: int, width: int
+) -> list[DataFrame]:
+    """The stored shortlists of the customers with up to `most_owned` products, and of the rest."""
+    customers, products = HotKeys.together(owned, ["customer_id"], ["product_id"])
+    large, found = materialize_measured(
+        owned.groupBy("customer_id").count().where(f"count > {most_owned}"), customers=F.count("*")
+    )
+
+    def voters(how: str) -> DataFrame:
+        chosen = lookup(owned, large, customers.keys, how, customers)
+        return lookup(chosen, packed, products.keys, "left", products).fillna({"slack": 0})
+
+    sent = owned.groupBy("product_id").count().join(packed, "product_id")
+    total_bytes = sent.selectExpr("coalesce(sum(count * length(others)), 0)").first()[0]
+    parts = [votes.shortlists(voters("left_anti"), count, width, total_bytes)]
+    if found["customers"]:
+        parts.append(votes.spread_shortlists(voters("left_semi"), count, width))
+    return parts
 
 
-def _best_unowned(votes: DataFrame, taken: DataFrame, count: int) -> DataFrame:
+def _best_unowned(merits: DataFrame, taken: DataFrame, count: int) -> DataFrame:
     """Each customer's products with the most `merit`. A taken one is vetoed in the same shuffle."""
     unowned = (
-        votes.select(*_PURCHASE, "merit")
+        merits.select(*_PURCHASE, "merit")
         .union(taken.selectExpr(*_PURCHASE, "NULL"))
         .groupBy(_PURCHASE)
         .agg(F.expr("count(merit) < count(*) AS is_taken"), F.sum("merit").alias("merit"))
@@ -154,6 +191,7 @@ def _fill_with_popular(
     depths = short.selectExpr("customer_id", f"taken + {count} - picked AS depth")
     candidates = lookup(repeat_rows(depths, "depth", "rank"), popularity, ["rank"])
     taken = owned.select(_PURCHASE).union(picks.select(_PURCHASE))
+    taken = lookup(taken, short, ["customer_id"], "left_semi")
     return (
         _best_unowned(candidates, taken, count)
         .join(short, "customer_id")
