@@ -16,7 +16,7 @@ from tests.llm.builders import (
     with_columns_named,
     with_word,
 )
-from tillworks.llm import linking
+from tillworks.llm import line_dedup, linking
 from tillworks.llm.edit_distance import are_similar, edit_distance, similarity_screen
 from tillworks.llm.line_dedup import LineMatching, drop_repeated_lines, normalized_lines
 from tillworks.llm.words import hashed_grams
@@ -97,6 +97,24 @@ def test_the_screen_tells_related_long_lines_from_similar_ones(words):
     assert similarity_screen(lines, 0.85)(left, right).tolist() == similar * 4
 
 
+@pytest.mark.parametrize("letters", ["ab ", "aš日", "aš\U00020061"])
+@pytest.mark.parametrize("percent", [0, 50, 85, 100])
+def test_the_screen_alone_decides_any_number_of_pairs_in_any_script(letters, percent):
+    draw, lines = random.Random(percent), []
+    # The lines and their typos are made up for the test.
+    for length in [*range(1, 70), *range(70, 700, 9)]:
+        original, odds = draw.choices(letters, k=length), [draw.randint(3, 25), 1, 1, 1]
+        copy = [draw.choices([c, "", draw.choice(letters), c * 2], odds)[0] for c in original]
+        lines += ["".join(original), "".join(copy[draw.randint(0, length // 8) :])]
+    similar = [
+        100 * edit_distance(a, b) <= (100 - percent) * max(len(a), len(b))
+        for a, b in zip(lines[::2], lines[1::2])
+    ]
+    screen, pairs = similarity_screen(lines, percent / 100), np.arange(len(lines)).reshape(-1, 2)
+    assert screen(*np.tile(pairs.T, 3)).tolist() == similar * 3
+    assert [screen(pair[:1], pair[1:])[0] for pair in pairs] == similar
+
+
 def test_normalising_drops_case_punctuation_and_spacing():
     lines = normalized_lines("  Héllo,\t“WORLD” 42!\r\n--\n日本。ｘ")
     assert [it.decode() for it in lines] == ["héllo world 42", "", "日 本 x"]
@@ -220,6 +238,24 @@ def test_odd_rows_have_defined_results(spark):
     )
 
 
+def test_a_corpus_without_words_stays_whole(spark):
+    texts = ["", "--\n--", "\n\n", "--"]
+    assert texts_after(spark, texts) == texts
+
+
+def test_equal_lines_are_sketched_once(spark, monkeypatch):
+    sketched, sketch = spark.sparkContext.accumulator(0), line_dedup.line_sketches
+
+    def counting(lines, matching):
+        sketched.add(len(lines))
+        return sketch(lines, matching)
+
+    monkeypatch.setattr(line_dedup, "line_sketches", counting)
+    originals = list(map(line, range(20)))
+    assert share_removed(spark, originals, originals * 10) == 1
+    assert sketched.value == len(originals)
+
+
 def test_band_keys_are_shuffled_many_to_a_row(spark, monkeypatch):
     shuffled, compare = [], linking.compare_in_tiles
 

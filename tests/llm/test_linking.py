@@ -32,6 +32,15 @@ def test_every_pair_of_a_hot_bucket_meets_once_in_a_small_tile(strict_spark):
     assert max(tile.size for tile in tiles) <= 45
 
 
+@pytest.mark.parametrize(("tile_rows", "expected"), [(30, 2), (10, 8)])
+def test_tiles_share_few_tasks_unless_a_bucket_is_hot(spark, tile_rows, expected):
+    rows, bucket = spark.range(120).toDF("node"), F.col("node") % 6
+    tiles = compare_in_tiles(
+        rows, bucket, lambda tile: tile.select(["node"]), "node long", tile_rows, tasks=2
+    )
+    assert tiles.rdd.getNumPartitions() == expected
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_a_forest_connects_what_comparing_all_pairs_does(seed):
     draw = np.random.RandomState(seed)
