@@ -1,5 +1,6 @@
 """Each group of similar lines keeps its first occurrence, and nothing else is touched."""
 
+import math
 import random
 
 import numpy as np
@@ -267,3 +268,56 @@ def test_band_keys_are_shuffled_many_to_a_row(spark, monkeypatch):
     originals = list(map(line, range(400)))
     assert share_removed(spark, originals, [with_word(originals[0], 3, "other")]) == 1
     assert sum(shuffled) < len(originals)
+
+
+def test_related_lines_are_compared_about_once_however_many_bands_they_share(spark, monkeypatch):
+    compared = spark.sparkContext.accumulator(0)
+
+    def counting(lines, min_similarity):
+        screen = similarity_screen(lines, min_similarity)
+        return lambda left, right: compared.add(len(left)) or screen(left, right)
+
+    monkeypatch.setattr(line_dedup, "similarity_screen", counting)
+    draw, passage = random.Random(0), line(0, 100)[:300]
+    # The codes are made up for the test.
+    related = [f"{draw.randbytes(45).hex()} {passage}" for _ in range(300)]
+    assert share_removed(spark, related, [with_word(it, 9, "other") for it in related[:20]]) == 1
+    assert compared.value < 2 * math.comb(320, 2)
+
+
+@pytest.mark.parametrize("batch_rows", [1, 7])
+def test_the_first_of_equal_lines_stays_wherever_batches_end(spark, batch_rows):
+    session, draw = spark.newSession(), random.Random(batch_rows)
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+    rows, expected, seen = [], [], set()
+    for doc_id in range(40):
+        own, kept = draw.choices([*map(line, range(30)), "--"], k=6), []
+        for it in own:
+            if it == "--" or it not in seen:
+                kept.append(it)
+            seen.add(it)
+        copies = draw.randint(1, 3)
+        rows += [(doc_id, "\n".join(own))] * copies
+        expected += [(doc_id, "\n".join(kept), len(own) - len(kept))] * copies
+    result = drop_repeated_lines(documents(session, draw.sample(rows, len(rows))))
+    assert_same_rows(result.select("doc_id", "text", "n_removed_lines"), expected)
+
+
+@pytest.mark.parametrize("letters", ["ab", "abcdefgh日 "])
+def test_the_screen_is_exact_for_lines_with_shared_ends(letters):
+    draw, lines = random.Random(0), []
+
+    # The lines are made up for the test.
+    def drawn(most: int) -> str:
+        return "".join(draw.choices(letters, k=draw.randrange(most)))
+
+    for _ in range(1000):
+        start, end = drawn(draw.choice([2, 200])), drawn(draw.choice([2, 200]))
+        lines += [start + drawn(70) + end, start + drawn(70) + end]
+    similar = [
+        100 * edit_distance(a, b) <= 15 * max(len(a), len(b))
+        for a, b in zip(lines[::2], lines[1::2])
+    ]
+    assert any(similar) and not all(similar)
+    pairs = np.arange(len(lines)).reshape(-1, 2).T
+    assert similarity_screen(lines, 0.85)(*pairs).tolist() == similar

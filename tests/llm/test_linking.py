@@ -106,3 +106,22 @@ def test_even_few_links_are_joined_across_tasks(spark, monkeypatch):
     leaders = group_leaders(nodes, nodes.selectExpr("node", "node div 2 AS root"), "rank")
     assert dict(rows_of(leaders.select("node", "leader"))) == dict.fromkeys(range(60), 0)
     assert len(parts) > 1
+
+
+@pytest.mark.parametrize("n_buckets", [3, 20, 100])
+def test_leaving_pairs_to_an_earlier_bucket_loses_no_link(n_buckets):
+    draw = np.random.RandomState(n_buckets)
+    member, linked = draw.rand(400, n_buckets) < 0.2, np.triu(draw.rand(400, 400) < 0.003)
+    linked |= linked.T
+    nodes, buckets = np.nonzero(member)
+    earlier = pa.array([np.flatnonzero(member[node, :it]) for node, it in zip(nodes, buckets)])
+    roots = close_forest(
+        buckets,
+        np.zeros((len(nodes), 1), np.uint64),
+        0,
+        screen=lambda left, right: linked[nodes[left], nodes[right]],
+        met=linking.met_earlier(buckets, earlier),
+    )
+    groups, meet = np.arange(400), member @ member.T
+    linking.unite(groups, nodes, nodes[roots])
+    assert dict(enumerate(groups)) == least_reachable(range(400), (linked & meet).item)
