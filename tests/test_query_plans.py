@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from tests.builders import frame
 from tillworks.operators.skew import lookup
-from tillworks.reports import leaders, standard, topic
+from tillworks.reports import leaders, sales, standard, topic
 from tillworks.sources import jsonl, tables
 from tillworks.sources.archive import create_archive, read_archive, to_archive
 
@@ -46,6 +46,14 @@ def test_the_revenue_share_of_top_products_needs_no_second_scan(verbose_spark, s
     assert final_plan(leaders.top_products(verbose_spark, shop)).count("raw_transactions") == 1
 
 
+def test_the_cube_shuffles_no_customer_once_per_level(strict_spark, shop):
+    plan = final_plan(sales.sales_cube(strict_spark, shop))
+    after_copying, before_copying = re.split("Generate|Expand", plan)
+    assert not re.search("Exchange.*customer_id", after_copying)
+    assert "HashAggregate" in before_copying.rpartition("Exchange")[2]
+    assert plan.count("FileScan") == 1
+
+
 def test_messages_are_parsed_once_however_many_fields_are_checked(spark, shop):
     plan = final_plan(topic.flash_sale_impact(spark, shop))
     assert plan.count("from_json(StructField(product_category") == 1

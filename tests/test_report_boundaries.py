@@ -174,6 +174,24 @@ def test_the_cube_tells_a_null_country_from_a_subtotal(report):
     )
 
 
+@pytest.mark.parametrize("session", ["spark", "strict_spark"])
+def test_the_cube_counts_every_repeat_but_a_buyer_once_in_each_group(request, session, tmp_path):
+    history = [sale(), sale(), sale(payment_method=None), sale(who=None)]
+    history += [sale(who=""), sale(who="", product_category="toys")]
+    data_dir = write_shop(tmp_path, raw_transactions=history)
+    cube = rows_of(all_queries()["sales_cube"](request.getfixturevalue(session), data_dir))
+    assert {row[:4]: row[4:] for row in cube if row[0] >= 4} == {
+        (4, None, "Toys", "Card"): (30.0, 3, 2),
+        (4, None, "Toys", None): (10.0, 1, 1),
+        (4, None, "toys", "Card"): (10.0, 1, 1),
+        (5, None, "Toys", None): (40.0, 4, 2),
+        (5, None, "toys", None): (10.0, 1, 1),
+        (6, None, None, "Card"): (40.0, 4, 2),
+        (6, None, None, None): (10.0, 1, 1),
+        (7, None, None, None): (50.0, 5, 2),
+    }
+
+
 def test_a_message_counts_once_and_only_if_the_history_has_no_such_sale(report):
     history = [transaction(), transaction(), transaction(transaction_id="T2", status="pending")]
     topic = records(

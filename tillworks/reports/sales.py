sales_cube: count buyers without shuffling them per level

Symptom: sales_cube shuffled 158 MB for 42 MB of transactions.
Evidence: 126 MB of that were 3.6 million copies of customers' rows, one per subtotal level, sent only to count distinct buyers.
Fix: Bring each customer's combined rows to one task before making the copies, so buyers are counted where they lie. Tables within the broadcast limit skip that move.
Effect: at 1 GB of input CPU 311 -> 258 s, shuffle 1.68 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 587 -> 159 MB; at 6 GB of input CPU 1755 -> 629 s, shuffle 7.12 -> 3.09 GB, spill 3.36 -> 0.00 GB, read 1.77 -> 1.77 GB, longest task 50 -> 10 s, peak JVM execution memory of a task 1510 -> 403 MB; with hot keys, at 1 GB of input CPU 272 -> 249 s, shuffle 1.51 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 554 -> 159 MB.

@@ -7,7 +7,7 @@ from tillworks.functions.money import buyers, orders, revenue, sum_where, whole_
 from tillworks.functions.times import is_weekend
 from tillworks.operators.calendar import beside_previous_month, every_day, within_span
 from tillworks.operators.quantiles import GROUP_SIZE, values_at_ranks
-from tillworks.operators.skew import lookup
+from tillworks.operators.skew import fits_broadcast, lookup, shuffle_width
 from tillworks.registry import query
 from tillworks.sources import tables
 from tillworks.sources.scratch import materialize
@@ -26,18 +26,36 @@ def cube(sales: DataFrame) -> DataFrame:
     per_buyer = sales.groupBy(*dimensions, "customer_id").agg(
         revenue().alias("total_amount"), orders().alias("orders")
     )
+    if not fits_broadcast(sales):
+        # With a customer's rows in one task, the distinct count need not shuffle their copies. It
+        # then holds them in two hash tables instead of one, so twice the usual tasks share them.
+        per_buyer = per_buyer.repartition(2 * shuffle_width(sales.sparkSession), "customer_id")
     return (
-        per_buyer.cube(*dimensions)
+        _at_every_level(per_buyer, dimensions)
+        .groupBy(*dimensions, "grouping_level")
         .agg(
-            F.grouping_id().cast("int").alias("grouping_level"),
             revenue().alias("revenue"),
             F.sum("orders").alias("orders"),
             buyers().alias("unique_customers"),
         )
+        .withColumn("grouping_level", F.col("grouping_level").cast("int"))
         .select("grouping_level", *dimensions, "revenue", "orders", "unique_customers")
     )
 
 
+def _at_every_level(rows: DataFrame, dimensions: tuple[str, ...]) -> DataFrame:
+    """Each row once per `grouping_level`, with null for the dimensions that the level leaves out.
+
+    `DataFrame.cube` makes the same copies, but Spark then forgets how the rows are partitioned.
+    """
+    levels = F.sequence(F.lit(0), F.lit(2 ** len(dimensions) - 1).cast("long"))
+    kept = {
+        name: F.when(F.getbit("grouping_level", F.lit(bit)) == 0, F.col(name))
+        for bit, name in enumerate(reversed(dimensions))
+    }
+    return rows.withColumn("grouping_level", F.explode(levels)).withColumns(kept)
+
+
 def week_grid(dated_sales: DataFrame) -> DataFrame:
     """Revenue and orders in each of the week's 168 hours, empty ones included."""
     grid = dated_sales.sparkSession.range(7 * 24, numPartitions=1).selectExpr(
