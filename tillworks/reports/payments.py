@@ -1,8 +1,8 @@
 """Payment attempts of any status: outcomes, sessions, and recovery after a failure."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions.money import is_positive, sum_where
@@ -16,7 +16,7 @@ from tillworks.functions.times import (
 )
 from tillworks.operators import running
 from tillworks.operators.curation import dated
-from tillworks.operators.skew import HotKeys, lookup
+from tillworks.operators.skew import HotKeys, lookup, shuffle_width
 from tillworks.registry import query
 from tillworks.sources import tables
 from tillworks.sources.scratch import materialize
@@ -25,6 +25,10 @@ VELOCITY_SPANS = {"last_hour": SECONDS_PER_HOUR, "last_day": SECONDS_PER_DAY}
 
 _PURCHASE = ["customer_id", "product_id"]
 
+# A slot's row is nearly twice as wide as an attempt's, and is shuffled twice. So combining pays
+# only where slots hold more than this many attempts.
+_FULL_SLOT = 3
+
 
 def outcomes(transactions: DataFrame) -> DataFrame:
     """Attempts by status for each payment method and country, and the money lost to failures."""
@@ -99,27 +103,71 @@ def velocity(transactions: DataFrame, spans: Mapping[str, int] = VELOCITY_SPANS)
 def sessions(transactions: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     """Each customer's runs of attempts with no pause of more than `gap_seconds` between them.
 
-    Attempts in one clock slot as wide as the gap always share a session. They are combined first,
-    so the window sees one row per slot however busy the customer is.
+    Most attempts are shuffled once, straight to their customer's task. Those of a busy customer
+    are first combined per clock slot as wide as the gap, where they always share a session. So the
+    window sees one row per slot however busy that customer is.
     """
     attempts = dated(transactions.where("customer_id IS NOT NULL"))
-    slots = attempts.groupBy("customer_id", time_slot("transaction_timestamp", gap_seconds)).agg(
-        F.min("transaction_timestamp").alias("slot_start"),
-        F.max("transaction_timestamp").alias("slot_end"),
+    instant = "transaction_timestamp"
+    slot = time_slot(instant, gap_seconds)
+    is_busy = _has_busy_customer(attempts, slot)
+    narrow = attempts.select(
+        "customer_id",
+        has_status(COMPLETED).alias("completed"),
+        has_status(FAILED).alias("failed"),
+        F.when(has_status(COMPLETED), F.col("total_amount")).otherwise(0).alias("total_amount"),
+        instant,
+    )
+    measures = {
+        "attempts": F.count("*"),
+        "completed": F.count_if("completed"),
+        "failed": F.count_if("failed"),
+        "revenue": sum_where(is_positive("total_amount")),
+    }
+    of_attempts = [measure.alias(name) for name, measure in measures.items()]
+    of_slots = [F.sum(name).alias(name) for name in measures]
+
+    # Attempts take more room to sort than their slots would, so twice the usual tasks share them.
+    tasks = 2 * shuffle_width(transactions.sparkSession)
+    singles = narrow.where(~is_busy).repartition(tasks, "customer_id")
+    slots = (
+        narrow.where(is_busy)
+        .groupBy("customer_id", slot)
+        .agg(F.min(instant).alias("slot_start"), F.max(instant).alias("slot_end"), *of_attempts)
+    )
+    return _cut_at_pauses(singles, instant, instant, gap_seconds, of_attempts).unionByName(
+        _cut_at_pauses(slots, "slot_start", "slot_end", gap_seconds, of_slots)
+    )
+
+
+def _has_busy_customer(attempts: DataFrame, slot: Column) -> Column:
+    """Whether an attempt is better combined with the others in its slot than sent on its own.
+
+    That holds for hot customers, and for everyone in a shop whose slots are full on average, as
+    with large baskets. One pass finds out both. It only steers the work, never the result.
+    """
+    counted = Observation()
+    observed = attempts.select("customer_id", slot.alias("slot")).observe(
+        counted,
         F.count("*").alias("attempts"),
-        F.count_if(has_status(COMPLETED)).alias("completed"),
-        F.count_if(has_status(FAILED)).alias("failed"),
-        sum_where(has_status(COMPLETED) & is_positive("total_amount")).alias("revenue"),
+        F.approx_count_distinct(F.xxhash64("customer_id", "slot")).alias("slots"),
     )
-    in_order = Window.partitionBy("customer_id").orderBy("slot_start")
-    pause = F.unix_micros("slot_start") - F.unix_micros(F.lag("slot_end").over(in_order))
-    opening = F.when(pause <= gap_seconds * MICROS_PER_SECOND, None).otherwise(F.col("slot_start"))
-    measures = ("attempts", "completed", "failed", "revenue")
+    is_hot = HotKeys(observed, ["customer_id"]).condition
+    return is_hot | F.lit(counted.get["attempts"] > _FULL_SLOT * counted.get["slots"])
+
+
+def _cut_at_pauses(
+    spans: DataFrame, start: str, end: str, gap_seconds: int, measures: Sequence[Column]
+) -> DataFrame:
+    """Join each customer's spans of time, which must not overlap, into sessions."""
+    in_order = Window.partitionBy("customer_id").orderBy(start)
+    pause = F.unix_micros(start) - F.unix_micros(F.lag(end).over(in_order))
+    opening = F.when(pause <= gap_seconds * MICROS_PER_SECOND, None).otherwise(F.col(start))
     return (
-        slots.withColumn("opening", opening)
+        spans.withColumn("opening", opening)
         .withColumn("session_start", F.max("opening").over(in_order))
         .groupBy("customer_id", "session_start")
-        .agg(F.max("slot_end").alias("session_end"), *(F.sum(m).alias(m) for m in measures))
+        .agg(F.max(end).alias("session_end"), *measures)
     )
 
 
