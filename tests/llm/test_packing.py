@@ -1,5 +1,6 @@
 """Packing loses no token, wastes little, and is best-fit decreasing."""
 
+import json
 import random
 from collections import Counter, defaultdict
 
@@ -8,6 +9,8 @@ import pytest
 
 from tests.comparison import assert_same_rows
 from tests.llm.builders import ODD_TEXTS, documents, prose, with_columns_named
+from tillworks.llm.batches import SLICE_SIZE
+from tillworks.llm.bpe import BytePairCodec
 from tillworks.llm.packing import (
     OpenSequences,
     assemble_sequences,
@@ -16,6 +19,7 @@ from tillworks.llm.packing import (
     pack_documents,
     place_pieces,
 )
+from tillworks.llm.queries import VOCABULARY
 
 END = 1
 
@@ -80,6 +84,40 @@ def test_repeated_rows_and_null_ids_are_packed_like_any_other(spark, codec):
     assert_same_rows(pieces, [(1, 3, 0), (1, 3, 3), (None, 2, 6), (None, 1, 8)])
 
 
+def test_tokens_are_shuffled_as_smallints(spark, codec):
+    pieces = pack_documents(documents(spark, ["a"]), codec, END)
+    node = pieces._jdf.queryExecution().sparkPlan()
+    while node.nodeName() != "Exchange":
+        node = node.child()
+    assert node.schema().apply("tokens").dataType().simpleString() == "array<smallint>"
+
+
+@pytest.mark.parametrize("end_id", [-1, 32_767, 32_768, 65_535, 65_536])
+def test_narrow_tokens_change_no_piece(spark, codec, end_id):
+    odd = [*enumerate(ODD_TEXTS), (1, "a a"), (1, "a a"), (None, prose(0, 300)), (None, None)]
+    docs = documents(spark, odd)
+    packed = pack_documents(docs, codec, end_id, 64)
+    wide = place_pieces(cut_documents(docs, codec, end_id, 64), 1, 64)
+    assert packed.schema == wide.schema
+    assert_same_rows(packed, wide)
+
+
+def test_narrow_tokens_are_restored_across_slices(spark, codec):
+    docs = documents(spark, [prose(seed, 100) * 300 for seed in range(40)])
+    packed = pack_documents(docs, codec, END)
+    assert packed.groupBy().sum("length").first()[0] > SLICE_SIZE
+    assert_same_rows(packed, place_pieces(cut_documents(docs, codec, END), 1))
+
+
+def test_a_vocabulary_too_large_for_smallints_keeps_its_ids(spark, vocabularies):
+    spec = json.loads((vocabularies / VOCABULARY).read_text(encoding="utf-8"))
+    spec["added_tokens"].append({**spec["added_tokens"][0], "content": "<far>", "id": 65_536})
+    docs, codec = documents(spark, ["<far>"]), BytePairCodec(spec)
+    assert ids_of(pack_documents(docs, codec, END).first().tokens) == [65_536, END]
+    with pytest.raises(ValueError, match="narrow tokens"):
+        cut_documents(docs, codec, END, narrow=True)
+
+
 def test_each_group_is_packed_as_by_a_full_search_whatever_the_partitioning(spark, codec):
     docs = documents(spark, [prose(seed, seed % 150) for seed in range(1500)])
     pieces = with_columns_named(cut_documents(docs, codec, END, 256), "_group", "offset")

@@ -94,6 +94,11 @@ class BytePairCodec:
         path = Path(folder or os.environ["TOKENIZER_DIR"], name)
         return cls(json.loads(path.read_text(encoding="utf-8")))
 
+    @property
+    def greatest_id(self) -> int:
+        """The greatest id in the vocabulary, added tokens included."""
+        return len(self._spellings) - 1
+
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text. A null text has none."""
         segments, bounds, added, added_before = [], [0], [], []

@@ -5,7 +5,8 @@ then placed from longest to shortest, each in the open sequence that it fills mo
 al., "Fewer Truncations Improve Language Modeling", 2024).
 
 Tokens are held as little-endian unsigned 32-bit integers in a binary column, which a data loader
-can view as an array without parsing.
+can view as an array without parsing. They make up nearly all that packing shuffles, so where the
+vocabulary allows it they travel as smallints, and take that form only once they are placed.
 """
 
 from collections import defaultdict
@@ -26,6 +27,7 @@ WINDOW = 2048
 DOCUMENTS_PER_GROUP = 8192
 
 _SEQUENCES_PER_GROUP = 1 << 32
+_SMALLINT_VALUES = 1 << 16
 
 
 class OpenSequences:
@@ -77,14 +79,42 @@ class OpenSequences:
             node //= 2
 
 
+def _fits_smallints(codec: BytePairCodec, end_id: int) -> bool:
+    return 0 <= end_id < _SMALLINT_VALUES and codec.greatest_id < _SMALLINT_VALUES
+
+
+def _stored_tokens(ids: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    return byte_strings(ids.astype("<u4"), 4 * offsets_of(lengths)).cast(pa.binary())
+
+
+def _narrow_tokens(ids: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """Spark has no unsigned types, so ids from 32,768 on wrap around to negative smallints."""
+    return pa.ListArray.from_arrays(offsets_of(lengths), ids.astype(np.int16))
+
+
+def _widened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn narrow `tokens` into stored ones, a slice at a time since they double in size."""
+    for batch in batches:
+        column = batch.schema.get_field_index("tokens")
+        for part in slices(batch["tokens"]):
+            pieces = batch[part]
+            ids = pieces["tokens"].flatten().to_numpy().astype(np.uint16)
+            tokens = _stored_tokens(ids, pieces["length"].to_numpy())
+            yield pieces.set_column(column, "tokens", tokens)
+
+
 def cut_documents(
-    docs: DataFrame, codec: BytePairCodec, end_id: int, window: int = WINDOW
+    docs: DataFrame, codec: BytePairCodec, end_id: int, window: int = WINDOW, narrow: bool = False
 ) -> DataFrame:
     """Tokenize each text, end it with `end_id`, and cut it into full windows and a remainder.
 
     A piece has `doc_id`, `start` (the document's tokens before it), `length`, `doc_tokens` and
     `tokens`. A null or empty text is the end id alone. Other columns of `docs` are ignored.
+    With `narrow`, which needs all ids to fit 16 bits, `tokens` are smallints for `place_pieces`.
     """
+    if narrow and not _fits_smallints(codec, end_id):
+        raise ValueError(f"narrow tokens need ids from 0 to {_SMALLINT_VALUES - 1}")
+    as_tokens, kind = (_narrow_tokens, "array<smallint>") if narrow else (_stored_tokens, "binary")
     shared = share(docs.sparkSession, codec)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,7 +122,7 @@ def cut_documents(
             for part in slices(batch["text"], SLICE_BYTES):
                 encoded = shared.value.encode(batch["text"][part])
                 offsets = encoded.offsets.to_numpy().astype(np.int64)
-                ids = np.insert(encoded.values.to_numpy(), offsets[1:], end_id).astype("<u4")
+                ids = np.insert(encoded.values.to_numpy(), offsets[1:], end_id)
                 totals = np.diff(offsets) + 1
                 counts = -(-totals // window)
                 owners = np.repeat(np.arange(len(totals)), counts)
@@ -104,13 +134,13 @@ def cut_documents(
                         "start": starts,
                         "length": lengths,
                         "doc_tokens": totals[owners],
-                        "tokens": byte_strings(ids, 4 * offsets_of(lengths)).cast(pa.binary()),
+                        "tokens": as_tokens(ids, lengths),
                     }
                 )
 
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     return texts.mapInArrow(
-        cut, "doc_id long, start long, length long, doc_tokens long, tokens binary"
+        cut, f"doc_id long, start long, length long, doc_tokens long, tokens {kind}"
     )
 
 
@@ -126,21 +156,26 @@ def has_hot_id(docs: DataFrame, documents_per_group: int = DOCUMENTS_PER_GROUP)
 
 
 def place_pieces(
-    pieces: DataFrame, groups: int, window: int = WINDOW, is_hot: Column | bool = False
+    pieces: DataFrame,
+    groups: int,
+    window: int = WINDOW,
+    is_hot: Column | bool = False,
+    narrow: bool = False,
 ) -> DataFrame:
     """Add each piece's `sequence_id` and its `offset` in that sequence; other columns ride along.
 
     A hash deals the pieces into `groups` of like size and mix, and each group is packed on its own
     while its pieces stream by in order of length. Pieces for which `is_hot` holds are also dealt by
     the task that they come from; without any, the result does not depend on partitioning. Sequence
-    ids are unique but not consecutive.
+    ids are unique but not consecutive. Pass `narrow` for pieces that were cut with it, to get their
+    `tokens` back in the binary form.
     """
     pieces = pieces.drop("sequence_id", "offset")
     group = spare_name(pieces, "group")
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current = sequences = None
-        for batch in batches:
+        for batch in _widened(batches) if narrow else batches:
             numbers, places = batch[group].to_numpy(), []
             for number, length in zip(numbers.tolist(), batch["length"].to_pylist()):
                 if number != current:
@@ -156,7 +191,8 @@ def place_pieces(
     ordered = dealt.repartition(group).sortWithinPartitions(
         F.col(group) * (window + 1) - F.col("length"), "doc_id", "start", "doc_tokens"
     )
-    schema = StructType(pieces.schema.fields[:]).add("sequence_id", "long").add("offset", "long")
+    stored = pieces.withColumn("tokens", F.lit(None).cast("binary")) if narrow else pieces
+    schema = StructType(stored.schema.fields[:]).add("sequence_id", "long").add("offset", "long")
     return ordered.mapInArrow(place, schema)
 
 
@@ -169,8 +205,9 @@ def pack_documents(
     packed like any other, by many tasks if there are many of them. Pieces of equal length go in
     order of `doc_id` and `start`. An empty table gives no pieces.
     """
-    pieces = cut_documents(docs, codec, end_id, window)
-    return place_pieces(pieces, group_count(docs), window, has_hot_id(docs))
+    narrow = _fits_smallints(codec, end_id)
+    pieces = cut_documents(docs, codec, end_id, window, narrow)
+    return place_pieces(pieces, group_count(docs), window, has_hot_id(docs), narrow)
 
 
 def assemble_sequences(placed: DataFrame, pad_id: int = 0, window: int = WINDOW) -> DataFrame:
